@@ -1,0 +1,49 @@
+"""The index of file contents that have been loaded.
+
+A load takes the next number, writes its output under that number, and enters its digests here
+last. If it stops halfway, the restart takes the same number and replaces the unfinished output.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rollbook.sources.batches import KeyedTable
+
+_ENTRY = "input_md5 string, file_id bigint, load bigint, withdrawn boolean"
+
+
+class ContentIndex:
+    """Digests by MD5, each with the file and the load that brought it."""
+
+    def __init__(self, spark: SparkSession, output_dir: str):
+        self.spark = spark
+        self._table = KeyedTable(spark, f"{output_dir}/index", _ENTRY, ["input_md5"])
+
+    def start_from(self, processed: DataFrame) -> None:
+        """Begin a new index with digests that were loaded elsewhere. An existing one is left alone."""
+        if not self._table.exists():
+            self._table.upsert(processed.select("input_md5").distinct())
+
+    def entries(self) -> DataFrame:
+        """One row per digest. ``file_id`` and ``load`` are null for those loaded elsewhere."""
+        return self._table.rows().where(F.isnull("withdrawn")).drop("withdrawn")
+
+    def finished_loads(self) -> list[int]:
+        """The numbers under which entries were made."""
+        return self._table.batches.numbers()
+
+    def next_load(self) -> int:
+        """The number for the load that begins now."""
+        return self._table.batches.next_number()
+
+    def record(self, files: DataFrame, load: int) -> None:
+        """Finish a load by entering the digests of the files whose output it has written."""
+        entries = files.groupBy("input_md5").agg(F.min("file_id").alias("file_id"))
+        self._table.upsert(entries.withColumn("load", F.lit(load)), load)
+
+    def forget(self, digests: Sequence[str]) -> None:
+        """Withdraw entries, so that their contents are loaded again when next delivered."""
+        listed = F.explode(F.lit(sorted(set(digests))).cast("array<string>")).alias("input_md5")
+        self._table.upsert(self.spark.range(1).select(listed, F.lit(True).alias("withdrawn")))
