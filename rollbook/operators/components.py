@@ -3,36 +3,44 @@
 Each step gives every node the name of the neighbour, or itself, that hashes lowest, and so merges
 nodes. A step removes a fixed share of the nodes whatever the graph's shape, so even a chain takes a
 logarithmic number of steps, each on a smaller graph (Bögeholz, Brand and Todor, "In-database
-Connected Component Analysis", 2020).
+Connected Component Analysis", 2020). Once the remaining edges have been counted and take only a
+few megabytes, a single task finishes them, which spares the long tail of tiny steps.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.operators import joins
+from rollbook.operators.joins import salted_join
 from rollbook.workspace import stage
 
+MAX_EDGES_IN_MEMORY = 500_000
+
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(
+    links: DataFrame, max_edges_in_memory: int = MAX_EDGES_IN_MEMORY
+) -> DataFrame:
     """Label the ends of ``links``, given as bigint ``node_a`` and ``node_b``, by their component.
 
-    Returns ``node`` and ``component`` for each node that is linked to another. The label is one of
-    the component's nodes.
+    Returns a staged table of ``node`` and ``component`` for each node that is linked to another.
+    The label is one of the component's nodes.
     """
     steps = []
     edges = stage(_simplified(links), "edges")
-    while size := edges.count():
+    while edges.count() > max_edges_in_memory:
         names = stage(_lowest_neighbours(edges, seed=len(steps)), "names")
-        steps.append((names, size))
-        half_renamed = _rename(edges, "node_a", "node_b", names, size)
-        renamed = _rename(half_renamed.distinct(), "node_b", "node_a", names, size)
-        edges = stage(_simplified(renamed), "edges")
+        steps.append(names)
+        half_renamed = _rename(edges, "node_a", "node_b", names).distinct()
+        edges = stage(_simplified(_rename(half_renamed, "node_b", "node_a", names)), "edges")
 
     # A node's last name is its label. Working backwards joins the small tables first.
-    labels = steps.pop()[0] if steps else edges.toDF("node", "name")
-    for names, size in reversed(steps):
-        labels = _rename(names, "name", "node", labels, size)
-    return labels.select("node", F.col("name").alias("component"))
+    labels = _finish_in_memory(edges)
+    for names in reversed(steps):
+        labels = _rename(names, "name", "node", labels)
+    return stage(labels.select("node", F.col("name").alias("component")), "components")
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
@@ -52,11 +60,28 @@ def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _rename(df: DataFrame, column: str, other: str, names: DataFrame, size: int) -> DataFrame:
-    """Replace the nodes in ``column`` that have a new name. ``size`` bounds any node's rows."""
+def _rename(df: DataFrame, column: str, other: str, names: DataFrame) -> DataFrame:
+    """Replace the nodes in ``column`` that have a new name."""
     lookup = names.select(F.col("node").alias(column), F.col("name").alias("_name"))
-    if size > joins.ROWS_PER_SLICE:
-        named = joins.salted_join(df, lookup, [column], "left", spread_by=[other])
-    else:
-        named = df.join(lookup, column, "left")
+    named = salted_join(df, lookup, [column], "left", spread_by=[other])
     return named.select(F.coalesce("_name", column).alias(column), other)
+
+
+def _finish_in_memory(edges: DataFrame) -> DataFrame:
+    """Name each node of a small graph after the lowest node that it is connected to."""
+
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (batches := list(batches)):
+            return
+        ends = np.concatenate([end.to_numpy() for end in pa.Table.from_batches(batches).columns])
+        nodes, places = np.unique(ends, return_inverse=True)
+        a, b = places.reshape(2, -1)
+        root = np.arange(len(nodes))
+        while (a != b).any():
+            np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+            while (root != root[root]).any():
+                root = root[root]
+            a, b = root[a], root[b]
+        yield pa.record_batch({"node": nodes, "name": nodes[root]})
+
+    return edges.coalesce(1).mapInArrow(label, "node bigint, name bigint")

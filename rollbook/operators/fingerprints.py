@@ -13,9 +13,14 @@ from rollbook.functions.columns import quoted
 from rollbook.functions.numbers import total
 
 
-def fingerprint(columns: Iterable[str], copies: Column | int = 1) -> Column:
-    """Aggregate: ``<rows>:<sum of row hashes>``, each row standing for ``copies`` equal ones."""
+def row_hash(columns: Iterable[str], seed: int = 0) -> Column:
+    """A 64-bit hash of a row's values. Different seeds give independent hashes."""
     # The hash passes over nulls, so a flag in front of each value keeps it tied to its column.
-    parts = [part for name in map(quoted, columns) for part in (F.isnull(name), name)]
-    weighted = F.xxhash64(*parts).cast("decimal(19,0)") * copies
+    parts = (f"isnull({name}), {name}" for name in map(quoted, columns))
+    return F.expr(f"xxhash64({seed}, {', '.join(parts)})")
+
+
+def fingerprint(hashes: Column, copies: Column | int = 1) -> Column:
+    """Aggregate: ``<rows>:<sum of row hashes>``, each row standing for ``copies`` equal ones."""
+    weighted = hashes.cast("decimal(19,0)") * copies
     return F.concat_ws(":", total(F.lit(copies)), total(weighted.cast("decimal(38,0)")))

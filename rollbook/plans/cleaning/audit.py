@@ -9,10 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions.columns import quoted
 from rollbook.functions.numbers import total
-from rollbook.operators.fingerprints import fingerprint
-from rollbook.plans.cleaning.rules import Cleaner
+from rollbook.operators.fingerprints import fingerprint, row_hash
+from rollbook.plans.cleaning.rules import TRACES, Cleaner
 from rollbook.schemas import POSITION
 from rollbook.sources.tables import union_all
 
@@ -21,17 +20,14 @@ OFFENDERS_SHOWN = 5
 
 
 def audit(
-    cleaner: Cleaner, raw: DataFrame, kept: DataFrame, scope: Sequence[str] = ()
+    cleaner: Cleaner, raw: DataFrame, traced: DataFrame, scope: Sequence[str] = ()
 ) -> DataFrame:
-    """One row per ``scope`` that compares the ``raw`` rows with the cleaner's ``kept`` rows.
+    """One row per ``scope`` that compares the ``raw`` rows with the cleaner's ``traced`` result.
 
     It has a column for every count, and ``issues_found``: those that occurred, in step order.
     """
-    flaws = _flaws(cleaner, kept.columns)
-    parts = [_arrivals(cleaner, raw, scope), _survivors(cleaner, kept, flaws, scope)]
-    if "state" in cleaner.source.types:
-        parts.append(_spellings(cleaner, kept, scope))
-    stacked = union_all(parts)
+    flaws = _flaws(cleaner, traced.columns)
+    stacked = union_all([_arrivals(cleaner, raw, scope), _survivors(traced, flaws, scope)])
     counts = (
         stacked.groupBy(*scope)
         .agg(*(F.max(name).alias(name) for name in stacked.columns if name not in scope))
@@ -48,7 +44,7 @@ def audit(
     ]
     removals = {name: count for name, count in steps if name}
     issues = [_counted_issue(name) for name in (*removals, *flaws)]
-    if "state" in cleaner.source.types:
+    if "state" in cleaner.traces:
         issues.insert(len(removals), _spelling_issue())
     return (
         counts.withColumns({"rows_dropped": rows_in - rows_out, **removals})
@@ -72,31 +68,33 @@ def first_offenders(cleaner: Cleaner, raw: DataFrame, n: int = OFFENDERS_SHOWN)
 
 
 def _values(df: DataFrame, scope: Sequence[str]) -> list[str]:
-    return [name for name in df.columns if name != POSITION and name not in scope]
+    return [name for name in df.columns if name not in (POSITION, *scope, *TRACES.values())]
 
 
 def _arrivals(cleaner: Cleaner, raw: DataFrame, scope: Sequence[str]) -> DataFrame:
-    values, copies = _values(raw, scope), F.col("_copies")
+    # Equal rows are counted by 128 bits of hash, so that the table isn't shuffled a second time.
+    digest = [row_hash(_values(raw, scope), seed).alias(f"hash{seed}") for seed in (0, 1)]
+    rejected, copies = F.col("rejected"), F.col("count")
     return (
-        raw.groupBy(*scope, *map(quoted, values))
-        .agg(F.count("*").alias("_copies"))
+        raw.groupBy(*scope, *digest, cleaner.rejects().alias("rejected"))
+        .count()
         .groupBy(*scope)
         .agg(
             total(copies).alias("rows_in"),
-            total(F.when(cleaner.rejects(), copies)).alias("_set_aside"),
-            F.count_if(cleaner.accepts()).alias("_versions"),
-            fingerprint(values, copies).alias("input_fingerprint"),
+            total(F.when(rejected, copies)).alias("_set_aside"),
+            F.count_if(~rejected).alias("_versions"),
+            fingerprint(F.col("hash0"), copies).alias("input_fingerprint"),
         )
     )
 
 
 def _flaws(cleaner: Cleaner, columns: Sequence[str]) -> dict[str, Column]:
-    """The faults that are counted although the row stays, as tests of a standardised row."""
+    """The faults that are counted although the row stays, as tests of a traced row."""
     date_column = cleaner.source.date_column
     present = cleaner.source.types.keys() & columns
     flaws = {}
     if "alc_code" in present:
-        flaws["missing_alc_code"] = F.isnull("_raw.alc_code")
+        flaws["missing_alc_code"] = F.isnull(TRACES["alc_code"])
     if date_column:
         flaws[f"unparseable_{date_column}"] = F.isnull(date_column)
     if "phone_number" in present:
@@ -104,24 +102,16 @@ def _flaws(cleaner: Cleaner, columns: Sequence[str]) -> dict[str, Column]:
     return flaws
 
 
-def _survivors(
-    cleaner: Cleaner, kept: DataFrame, flaws: dict[str, Column], scope: Sequence[str]
-) -> DataFrame:
-    cleaned = cleaner.standardise(kept.withColumn("_raw", F.struct("*")))
-    return cleaned.groupBy(*scope).agg(
-        F.count("*").alias("rows_out"),
-        fingerprint(_values(kept, scope)).alias("output_fingerprint"),
-        *(F.count_if(test).alias(name) for name, test in flaws.items()),
-    )
-
-
-def _spellings(cleaner: Cleaner, kept: DataFrame, scope: Sequence[str]) -> DataFrame:
-    spellings = kept.select(*scope, "state").distinct()
-    return (
-        cleaner.standardise(spellings)
-        .groupBy(*scope)
-        .agg(F.count("state").alias("states_before"), F.count_distinct("state").alias("states_after"))
-    )
+def _survivors(traced: DataFrame, flaws: dict[str, Column], scope: Sequence[str]) -> DataFrame:
+    figures = {
+        "rows_out": F.count("*"),
+        "output_fingerprint": fingerprint(row_hash(_values(traced, scope))),
+        **{name: F.count_if(test) for name, test in flaws.items()},
+    }
+    if TRACES["state"] in traced.columns:
+        figures["states_before"] = F.count_distinct(TRACES["state"])
+        figures["states_after"] = F.count_distinct("state")
+    return traced.groupBy(*scope).agg(*(figure.alias(name) for name, figure in figures.items()))
 
 
 def _issue(name: str, **figures: Column) -> Column:

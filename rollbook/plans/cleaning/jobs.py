@@ -1,7 +1,7 @@
 """Cleaning runs, from an input path to an output folder.
 
-A run writes ``<source>_cleaned`` and ``<source>_quarantine`` as headed CSV and appends a record to
-``run_logs``. Running it again leaves the same data and one more log.
+A run writes ``<source>_cleaned.csv`` and ``<source>_quarantine.csv``, each a folder of headed
+files, and appends a record to ``run_logs``. Running it again leaves the same data and one more log.
 """
 
 from dataclasses import dataclass, replace
@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.plans.cleaning.audit import audit, first_offenders
-from rollbook.plans.cleaning.rules import CLEANERS, EARLIEST_ENROLMENT, Cleaner
-from rollbook.schemas import ENGAGEMENTS, POSITION, ROSTER, SURVEY, WEEKLY_LOG
-from rollbook.sources.csv_files import export_csv
+from rollbook.plans.cleaning.rules import CLEANERS, EARLIEST_ENROLMENT, Cleaner, without_traces
+from rollbook.schemas import ENGAGEMENTS, POSITION, ROSTER, SURVEY, WEEKLY_LOG, InputError
+from rollbook.sources import filesystem
+from rollbook.sources.csv_files import export_csv, export_path
 from rollbook.sources.inputs import read_input
 from rollbook.sources.run_log import log_folder, logged_run
 from rollbook.sources.tables import table_path
@@ -45,33 +46,48 @@ def run_cleaning(
     with logged_run(spark, "clean", input_path, output_dir) as log:
         source, raw = read_input(spark, input_path, cleaner and cleaner.source)
         cleaner = cleaner or CLEANERS[source.name]
-        kept = stage(cleaner.kept_rows(cleaner.checked(raw)), "kept-rows")
-        cleaned = cleaner.standardise(kept)
+        cleaner.checked(raw)
+        cleaned_name, quarantine_name = f"{source.name}_cleaned", f"{source.name}_quarantine"
+        for name in (cleaned_name, quarantine_name):
+            if filesystem.lies_in(spark, input_path, export_path(output_dir, name)):
+                raise InputError("This run would replace its input. Choose another output folder.")
+
+        traced, offenders = run_together(
+            spark,
+            [
+                lambda: stage(cleaner.traced(raw), "cleaned"),
+                lambda: _set_aside(cleaner, raw, output_dir, quarantine_name),
+            ],
+        )
+        cleaned = without_traces(traced)
         if dict(raw.dtypes)[POSITION] == "string":
-            # Such a position was made up while reading, and isn't one of the sender's columns.
+            # Such a position was assigned while reading, and isn't one of the sender's columns.
             cleaned = cleaned.drop(POSITION)
-
-        output_path, figures, offenders = run_together(
+        output_path, figures = run_together(
             spark,
             [
-                lambda: export_csv(cleaned, output_dir, f"{source.name}_cleaned"),
-                lambda: audit(cleaner, raw, kept).first().asDict(recursive=True),
-                lambda: _set_aside(cleaner, raw, output_dir),
+                lambda: export_csv(cleaned, output_dir, cleaned_name),
+                lambda: audit(cleaner, raw, traced).first().asDict(recursive=True),
             ],
         )
+
         issues = [_describe(issue, cleaner, offenders) for issue in figures["issues_found"]]
         log.update(figures, issues_found=issues, first_bad_rows=offenders)
         log.update(file_type=source.name, output_path=output_path)
     return CleaningRun(cleaned, log)
 
 
-def _set_aside(cleaner: Cleaner, raw: DataFrame, output_dir: str) -> str:
+def _set_aside(cleaner: Cleaner, raw: DataFrame, output_dir: str, name: str) -> str:
     """Export the quarantined rows, and return the positions of the first few."""
     if not cleaner.quarantine_issue:
         return ""
-    rejected = stage(cleaner.quarantine(raw), "quarantine")
-    export_csv(rejected, output_dir, f"{cleaner.source.name}_quarantine")
-    offenders = first_offenders(cleaner, rejected).select(POSITION).collect()
+    _, offenders = run_together(
+        raw.sparkSession,
+        [
+            lambda: export_csv(cleaner.quarantine(raw), output_dir, name),
+            lambda: first_offenders(cleaner, raw).select(POSITION).collect(),
+        ],
+    )
     return ",".join(str(position) for (position,) in offenders)
 
 

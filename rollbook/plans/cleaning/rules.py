@@ -34,6 +34,14 @@ from rollbook.schemas import (
     check_columns,
 )
 
+# Under these names a traced row keeps the raw values that the audit of a run asks about.
+TRACES = {"state": "_raw_state", "alc_code": "_raw_alc_code"}
+
+
+def without_traces(traced: DataFrame) -> DataFrame:
+    """Cleaned rows as they are handed on."""
+    return traced.drop(*TRACES.values())
+
 
 @dataclass(frozen=True)
 class Cleaner(ABC):
@@ -48,15 +56,22 @@ class Cleaner(ABC):
 
     def clean(self, raw: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
         """The cleaned table."""
-        return self.standardise(self.kept_rows(self.checked(raw), scope))
+        return without_traces(self.traced(self.checked(raw), scope))
 
     def checked(self, raw: DataFrame) -> DataFrame:
         """Return ``raw``, or raise ``InputError`` if it lacks a column that the source requires."""
         return check_columns(raw, [*self.source.required, POSITION])
 
-    def kept_rows(self, raw: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-        """The rows that survive, still with their raw values."""
-        return self.deduplicate(raw.where(self.accepts()), scope)
+    def traced(self, raw: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+        """The cleaned table with its :attr:`traces`."""
+        kept = self.deduplicate(raw.where(self.accepts()), scope)
+        copies = {trace: F.col(name) for name, trace in self.traces.items()}
+        return self.standardise(kept.withColumns(copies))
+
+    @property
+    def traces(self) -> dict[str, str]:
+        """Those of :data:`TRACES` for which the source has a column."""
+        return {name: trace for name, trace in TRACES.items() if name in self.source.types}
 
     def quarantine(self, raw: DataFrame) -> DataFrame:
         """The rows set aside, whole and with a ``quarantine_reason``."""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rollbook.operators.joins import salted_join, with_group_totals
 from rollbook.plans.cleaning.audit import audit, issues_for_header
-from rollbook.plans.cleaning.rules import CLEANERS, EARLIEST_ENROLMENT, Cleaner
+from rollbook.plans.cleaning.rules import CLEANERS, EARLIEST_ENROLMENT, Cleaner, without_traces
 from rollbook.plans.ingest.index import ContentIndex
 from rollbook.plans.ingest.triage import rejection_message, rejection_reason
 from rollbook.schemas import INBOX, PROCESSED_FILES, ROSTER, SOURCES, InputError
@@ -22,7 +22,7 @@ from rollbook.sources.inbox import (
 )
 from rollbook.sources.run_log import Run
 from rollbook.sources.tables import read_tables, union_all
-from rollbook.workspace import new_folder, run_together, stage
+from rollbook.workspace import new_folder, run_together, stage, staged
 
 LOADED = "success"
 SKIPPED = "skipped_duplicate"
@@ -52,34 +52,31 @@ class InboxLoader:
         load = self.index.next_load()
 
         known = self._known_files(inbox)
-        opened = self._open(inbox.join(known, "file_id", "left_anti"))
-        verdicts = stage(_judge(opened), "verdicts")
-        accepted = opened.join(verdicts.where(F.col("status") == LOADED), "file_id", "left_semi")
-        audits = run_together(
-            self.spark, [partial(self._store, each, accepted, load) for each in _CLEANERS.values()]
-        )
-
-        loaded = F.col("status") == LOADED
-        outcomes = (
-            union_all([verdicts, known.withColumn("status", F.lit(SKIPPED))])
-            .join(union_all(audits), "file_id", "left")
-            .withColumn("rows_out", F.when(loaded, F.coalesce("rows_out", F.lit(0))))
-            .withColumn("issues_found", issues_for_header())
-            .drop("header")
-        )
+        others = inbox.join(known, "file_id", "left_anti")
+        with staged(_open(others), "opened-files", partition_by="file_type") as opened:
+            verdicts = stage(_judge(opened), "verdicts")
+            accepted = verdicts.where(F.col("status") == LOADED)
+            stores = [
+                partial(self._store, cleaner, opened, accepted.select("file_id"), load)
+                for cleaner in _CLEANERS.values()
+            ]
+            audits = union_all(run_together(self.spark, stores))
+            files = union_all([verdicts, known.withColumn("status", F.lit(SKIPPED))])
+            outcomes = stage(_with_findings(files, audits), "outcomes")
         run.log_each(outcomes.withColumnRenamed("file_path", "input_path"))
-        self.index.record(verdicts.where(loaded), load)
+        self.index.record(accepted, load)
         return outcomes
 
     def cleaned(self, source_name: str) -> DataFrame:
         """The cleaned records of that source from all finished loads."""
-        folder = self._cleaned_folder(source_name)
+        folder = self._cleaned_folder(_CLEANERS[source_name])
         finished = sorted(set(folder.numbers()) & set(self.index.finished_loads()))
-        return folder.read(finished).withColumnRenamed(BATCH, "load")
+        return without_traces(folder.read(finished)).withColumnRenamed(BATCH, "load")
 
-    def _cleaned_folder(self, name: str) -> BatchFolder:
-        path = f"{self.output_dir}/cleaned/{name}"
-        return BatchFolder(self.spark, path, f"file_id bigint, {SOURCES[name].cleaned_schema}")
+    def _cleaned_folder(self, cleaner: Cleaner) -> BatchFolder:
+        traces = (f"{trace} string" for trace in cleaner.traces.values())
+        schema = ", ".join(["file_id bigint", cleaner.source.cleaned_schema, *traces])
+        return BatchFolder(self.spark, f"{self.output_dir}/cleaned/{cleaner.source.name}", schema)
 
     def _known_files(self, inbox: DataFrame) -> DataFrame:
         """The files that the index rules out, which need not be decoded at all."""
@@ -89,28 +86,39 @@ class InboxLoader:
         known = salted_join(files, digests, ["input_md5"], "left_semi", spread_by=["file_id"])
         return stage(known, "known-files")
 
-    def _open(self, inbox: DataFrame) -> DataFrame:
-        findings = {
-            "file_type": detected_source(declared_source()),
-            "reason": rejection_reason(),
-            "rows_in": F.size("records").cast("bigint"),
-        }
-        return stage(open_files(with_digest(inbox)).withColumns(findings), "opened-files")
-
-    def _store(self, cleaner: Cleaner, accepted: DataFrame, load: int) -> DataFrame:
-        """Write the cleaned and quarantined records of one source, and return its files' audits."""
+    def _store(
+        self, cleaner: Cleaner, opened: DataFrame, accepted: DataFrame, load: int
+    ) -> DataFrame:
+        """Write what the ``accepted`` files of one source hold, and return its files' audits."""
         source, scope = cleaner.source, ["file_id"]
-        files = accepted.where(F.col("file_type") == source.name)
-        raw = stage(source_records(files, source, keep=scope), "records")
-        kept = stage(cleaner.kept_rows(raw, scope), "kept-rows")
-        cleaned = cleaner.standardise(kept).sortWithinPartitions(*scope)
-        self._cleaned_folder(source.name).write(cleaned, load)
+        raw = source_records(opened.where(F.col("file_type") == source.name), source, keep=scope)
+        traced = cleaner.traced(raw.join(accepted, scope, "left_semi"), scope)
+        stored = self._cleaned_folder(cleaner).write(traced.sortWithinPartitions(*scope), load)
         if cleaner.quarantine_issue:
             path = f"{self.output_dir}/quarantine/{source.name}"
             schema = f"file_id bigint, {source.schema}, quarantine_reason string"
-            BatchFolder(self.spark, path, schema).write(cleaner.quarantine(raw), load)
-        findings = audit(cleaner, raw, kept, scope).select(*scope, "rows_out", "issues_found")
-        return stage(findings, "audit")
+            set_aside = cleaner.quarantine(raw).join(accepted, scope)
+            BatchFolder(self.spark, path, schema).write(set_aside, load)
+        return audit(cleaner, raw, stored, scope).select(*scope, "rows_out", "issues_found")
+
+
+def _open(inbox: DataFrame) -> DataFrame:
+    findings = {
+        "file_type": detected_source(declared_source()),
+        "reason": rejection_reason(),
+        "rows_in": F.size("records").cast("bigint"),
+    }
+    return open_files(with_digest(inbox)).withColumns(findings)
+
+
+def _with_findings(files: DataFrame, audits: DataFrame) -> DataFrame:
+    """Add ``rows_out`` and ``issues_found``. Only a file that was loaded has any."""
+    loaded = F.col("status") == LOADED
+    findings = {
+        "rows_out": F.when(loaded, F.coalesce("rows_out", F.lit(0))),
+        "issues_found": F.when(loaded, issues_for_header()).otherwise(F.array()),
+    }
+    return files.join(audits, "file_id", "left").withColumns(findings).drop("header")
 
 
 def _judge(opened: DataFrame) -> DataFrame:

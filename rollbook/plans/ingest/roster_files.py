@@ -1,6 +1,6 @@
 """Cleaning delivered roster files one by one, so that each sender gets their own file back."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.fields import unless_missing
@@ -9,12 +9,19 @@ from rollbook.plans.cleaning.rules import RosterCleaner
 from rollbook.plans.ingest.triage import rejection_message
 from rollbook.schemas import INBOX, POSITION, ROSTER
 from rollbook.sources import csv_text
-from rollbook.sources.inbox import CSV, is_delivery_of, open_files, records, with_digest
+from rollbook.sources.inbox import (
+    CSV,
+    header_places,
+    is_delivery_of,
+    open_files,
+    records,
+    with_digest,
+)
 from rollbook.sources.run_log import ERROR, SUCCESS, Run
 from rollbook.sources.tables import read_table, write_table
-from rollbook.workspace import new_folder, run_together, stage
+from rollbook.workspace import new_folder, run_together, stage, staged
 
-# The columns that cleaning looks at. All others travel untouched in each record's array of fields.
+# The columns that cleaning looks at. All others travel untouched in each record's ``fields``.
 _INSPECTED = ("fellow_id", "state", "alc_code", "enrollment_date", "phone_number")
 
 _COUNTS = (
@@ -36,52 +43,54 @@ def clean_each_roster(
     """
     spark, scope = inbox.sparkSession, ["file_id"]
     run = Run(spark, "clean_each_roster", output_dir)
-    opened = stage(open_files(with_digest(inbox), [CSV]), "opened-files")
-    rosters = opened.where(is_delivery_of(ROSTER))
-    raw = records(rosters, dict.fromkeys(_INSPECTED, "string"), keep=[*scope, "fields"])
-    raw = raw.withColumn("fields", F.transform("fields", unless_missing))
-    kept = stage(cleaner.kept_rows(raw, scope), "kept-rows")
-
-    outcomes, *_ = run_together(
-        spark,
-        [
-            lambda: stage(_outcomes(opened, audit(cleaner, raw, kept, scope)), "audit"),
-            lambda: _write_files(rosters, kept, cleaner, output_dir),
-            lambda: write_table(cleaner.quarantine(raw), output_dir, "quarantine"),
-        ],
-    )
+    with staged(open_files(with_digest(inbox), [CSV]), "opened-files") as opened:
+        rosters = opened.where(is_delivery_of(ROSTER))
+        raw = _whole_records(rosters)
+        with staged(cleaner.traced(raw, scope), "cleaned") as traced:
+            actions = [
+                lambda: stage(_outcomes(opened, audit(cleaner, raw, traced, scope)), "outcomes"),
+                lambda: _write_files(rosters, traced, output_dir),
+                lambda: write_table(cleaner.quarantine(raw.drop("places")), output_dir, "quarantine"),
+            ]
+            outcomes, *_ = run_together(spark, actions)
     run.log_each(outcomes)
     return outcomes
 
 
-def _write_files(
-    rosters: DataFrame, kept: DataFrame, cleaner: RosterCleaner, output_dir: str
-) -> None:
-    """Write each file's header, then its kept records in their order with standard values."""
-    rewrites = cleaner.rewrites(_INSPECTED)
-    standard = F.map_from_arrays(
-        F.lit(list(rewrites)), F.array(*(value.cast("string") for value in rewrites.values()))
+def _whole_records(rosters: DataFrame) -> DataFrame:
+    """The inspected values, their ``places``, and a field per column with ``''`` for missing."""
+
+    def field_under(_name: Column, index: Column) -> Column:
+        return F.coalesce(unless_missing(F.get("fields", index)), F.lit(""))
+
+    rows = records(
+        rosters.withColumn("places", header_places(_INSPECTED)),
+        dict.fromkeys(_INSPECTED, "string"),
+        keep=["file_id", "header", "places", "fields"],
     )
+    return rows.withColumn("fields", F.transform("header", field_under)).drop("header")
 
-    def output_field(name, index):
-        is_rewritten = name.isin(*rewrites) & (F.array_position("header", name) == index + 1)
-        return F.when(is_rewritten, F.col("standard")[name]).otherwise(F.get("fields", index))
 
+def _write_files(rosters: DataFrame, cleaned: DataFrame, output_dir: str) -> None:
+    """Write each file's header, then its kept records in their order with standard values."""
+
+    def output_field(field: Column, index: Column) -> Column:
+        inspected = F.array_position("places", index).cast("int")
+        return F.when(inspected > 0, F.get("standard", inspected - 1)).otherwise(field)
+
+    standard = F.array(*(F.col(name).cast("string") for name in _INSPECTED))
+    body = cleaned.withColumn("standard", standard).select(
+        "file_id", POSITION, F.transform("fields", output_field).alias("fields")
+    )
     # A file arrived as a single value, so its records fit one task. Without a stated number of
     # tasks Spark would go by bytes, and leave thousands of small files for one task to create.
-    tasks = int(kept.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    headers = rosters.select("file_id", "header")
-    body = kept.select("file_id", POSITION, "fields", standard.alias("standard"))
-    lines = headers.select("file_id", F.lit(0).alias(POSITION), "header").union(
-        body.join(headers, "file_id").select(
-            "file_id", POSITION, F.transform("header", output_field)
-        )
-    )
+    tasks = int(cleaned.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
-        lines.toDF("file_id", POSITION, "fields")
+        body.union(rosters.select("file_id", F.lit(0), "header"))
+        .select("file_id", POSITION, csv_text.join_fields(F.col("fields")).alias("line"))
         .repartition(tasks, "file_id")
         .sortWithinPartitions("file_id", POSITION)
-        .select("file_id", csv_text.join_fields(F.col("fields")))
+        .select("file_id", "line")
         .write.mode("overwrite")
         .partitionBy("file_id")
         .text(f"{output_dir}/cleaned")

@@ -69,7 +69,7 @@ def first_bad_roster_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _dry_run(name: str, raw: DataFrame) -> DataFrame:
-    findings = audit(CLEANERS[name], raw, CLEANERS[name].kept_rows(raw))
+    findings = audit(CLEANERS[name], raw, CLEANERS[name].traced(raw))
     return findings.withColumn("source_table", F.lit(name))
 
 

@@ -93,7 +93,7 @@ def cluster_by_contacts(survey: DataFrame) -> DataFrame:
     sharers = contact_sharers(stage(distinct_contacts(survey), "contacts"))
     links = sharers.select(F.array_min("nodes").alias("node_a"), F.explode("nodes").alias("node_b"))
     clusters = with_group_totals(
-        stage(connected_components(links), "components"),
+        connected_components(links),
         ["component"],
         F.min("node").alias("lowest"),
         F.count("*").alias("cluster_size"),

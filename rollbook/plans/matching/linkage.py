@@ -1,16 +1,15 @@
 """Which fellow ids are one person, judged by names, places and contacts together.
 
-A shared phone alone may be a household, and a shared name alone a coincidence. The model is that of
-Fellegi and Sunter ("A Theory for Record Linkage", 1969): each way in which two records agree or
-differ is weighed by how much likelier it is for one person than for two. No labels are needed.
-Chance agreement is measured on arbitrary pairs, and agreement within a person is learned from the
-candidate pairs by expectation maximisation.
+A shared phone alone may be a household, and a shared name alone a coincidence, so a model weighs
+the evidence. It judges every pair of ids, yet no pair is ever formed. Ids that agree in certain
+respects have the same key, and a key with n ids stands for n(n-1)/2 such pairs. The model is fitted
+to those numbers, and then all ids that share the key of a pattern it accepts are linked.
 """
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.codes import FELLOW_ID, is_centre
@@ -18,6 +17,7 @@ from rollbook.functions.contacts import usable_email, usable_phone
 from rollbook.functions.text import letters, normalise_label, strip
 from rollbook.operators.components import connected_components
 from rollbook.operators.joins import salted_join, with_group_totals
+from rollbook.plans.matching import match_model
 from rollbook.plans.matching.contacts import (
     MAX_CONTACTS_PER_ID,
     MAX_IDS_PER_CONTACT,
@@ -29,12 +29,19 @@ from rollbook.workspace import run_together, stage
 
 MATCH_THRESHOLD = 0.9
 
-# A comparison is four digits: first name, last name, place and contacts. Each digit is one of:
-UNKNOWN, DIFFERENT, SIMILAR, SAME = range(4)
-_LEVELS = 4
-
-_EM_STEPS = 50
 _DETAILS = ("first_name", "last_name", "state", "alc_code")
+_FIELDS = ("first", "last", "place")
+_SEPARATOR = "\N{INFORMATION SEPARATOR ONE}"
+
+
+def _key(*parts: Column | str) -> Column:
+    """The parts as one text, or null if any is null."""
+    return F.concat(*(piece for part in parts for piece in (part, F.lit(_SEPARATOR))))
+
+
+def _latest(value: Column, recency: Column) -> Column:
+    """Aggregate: the most recent value that isn't null."""
+    return F.max_by(value, F.when(value.isNotNull(), recency))
 
 
 def _latest_details(records: DataFrame) -> DataFrame:
@@ -42,10 +49,7 @@ def _latest_details(records: DataFrame) -> DataFrame:
     recency = F.struct("is_update", "export_date", POSITION)
     given = {name: F.when(strip(name) != "", strip(name)) for name in _DETAILS}
     given["alc_code"] = F.when(is_centre(), given["alc_code"])
-    latest = (
-        F.max_by(value, F.when(value.isNotNull(), recency)).alias(name)
-        for name, value in given.items()
-    )
+    latest = (_latest(value, recency).alias(name) for name, value in given.items())
     return (
         records.where(FELLOW_ID.is_valid())
         .groupBy(FELLOW_ID.number().alias("node"))
@@ -67,128 +71,72 @@ def _personal_contacts(rows: DataFrame) -> DataFrame:
 
 
 def build_profiles(roster: DataFrame, updates: DataFrame, survey: DataFrame) -> DataFrame:
-    """All that is known about each id of the roster and its updates."""
+    """All that is known about each id of the roster and its updates.
+
+    ``first``, ``last`` and ``place`` hold what must be equal at each level of agreement. Names are
+    close if they sound alike, and places if they are in one state.
+    """
     records = union_all(
         [roster.withColumn("is_update", F.lit(False)), updates.withColumn("is_update", F.lit(True))]
     )
     given = union_all([records, survey]).select("fellow_id", "phone_number", "email")
-    return (
-        _latest_details(records)
-        .join(_personal_contacts(given), "node", "left")
-        .withColumns({"first": letters("first_name"), "last": letters("last_name")})
-    )
-
+    first, last, nothing = letters("first_name"), letters("last_name"), F.lit("")
+    levels = {
+        "first": F.array(nothing, F.soundex(first), first),
+        "last": F.array(nothing, F.soundex(last), last),
+        "place": F.array(nothing, "state", _key("state", "alc_code")),
+    }
+    details = _latest_details(records).withColumns(levels)
+    return details.join(_personal_contacts(given), "node", "left")
 
-def _pairs_within(members: DataFrame) -> DataFrame:
-    """Pair each ``node`` with the lowest and the highest of its ``block``.
 
-    That is every pair of a block of up to three, and never more than two pairs per member. Members
-    of larger blocks meet through finer blocks, or through a chain of matches.
-    """
-    ends = members.groupBy("block").agg(F.array(F.min("node"), F.max("node")).alias("ends"))
+def _keyed(profiles: DataFrame, patterns: Sequence[match_model.Pattern]) -> DataFrame:
+    """Each id's ``key`` under each ``pattern``. Ids must also agree in ``contact`` to share it."""
+    codes = F.lit(["".join(map(str, pattern)) for pattern in patterns]).cast("array<string>")
+    values = (
+        F.get(field, F.substring("pattern", place, 1).cast("int"))
+        for place, field in enumerate(_FIELDS, 1)
+    )
     return (
-        salted_join(members, ends.where("ends[0] < ends[1]"), ["block"], spread_by=["node"])
-        .select("node", F.explode("ends").alias("end"))
-        .select(F.least("node", "end").alias("node_a"), F.greatest("node", "end").alias("node_b"))
-        .where("node_a < node_b")
-        .distinct()
+        profiles.withColumn("pattern", F.explode(codes))
+        .select("node", "pattern", _key("contact", *values).alias("key"))
+        .dropna(subset="key")
     )
 
 
-def _candidate_pairs(profiles: DataFrame) -> DataFrame:
-    """Pairs that share a contact, a whole name in a state, or half a name at a centre."""
-
-    def block(*names: str) -> Column:
-        return F.when(F.concat(*names).isNotNull(), F.xxhash64(F.lit(names[-1]), *names))
-
-    def contact_blocks(contact: Column) -> Column:
-        return F.array(F.xxhash64(contact), F.xxhash64(contact, "first"), F.xxhash64(contact, "last"))
-
-    by_name = F.array(
-        block("alc_code", "first"), block("alc_code", "last"), block("first", "last", "state")
+def _count_pairs(profiles: DataFrame, patterns: Sequence[match_model.Pattern]) -> np.ndarray:
+    """For each of the patterns, the number of pairs that agree at least that far."""
+    size = F.col("count").cast("double")
+    groups = _keyed(profiles, patterns).groupBy("pattern", "key").count()
+    pairs = np.zeros(match_model.SHAPE)
+    for code, number in groups.groupBy("pattern").agg(F.sum(size * (size - 1) / 2)).collect():
+        pairs[tuple(map(int, code))] = number
+    return pairs
+
+
+def find_links(profiles: DataFrame, threshold: float = MATCH_THRESHOLD) -> DataFrame:
+    """Links that connect any two ids that are one person with at least that probability."""
+    everyone = profiles.withColumn("contact", F.lit(""))
+    sharers = stage(
+        profiles.select("node", *_FIELDS, F.explode("contacts").alias("contact"))
+        .withColumn("holders", F.count("*").over(Window.partitionBy("contact")))
+        .where("holders > 1"),
+        "sharers",
     )
-    by_contact = F.flatten(F.transform("contacts", contact_blocks))
-    blocks = F.array_compact(F.concat(by_name, F.coalesce(by_contact, F.array())))
-    return _pairs_within(profiles.select("node", F.explode(blocks).alias("block")))
-
-
-def _arbitrary_pairs(profiles: DataFrame, population: int) -> DataFrame:
-    """About one pair per id, drawn by hash, to measure how often strangers agree."""
-    block = F.pmod(F.xxhash64("node"), F.lit(population // 2 + 1))
-    return _pairs_within(profiles.select("node", block.alias("block")))
-
-
-def _compare(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Add each pair's ``comparison``."""
-    facts = F.struct("first", "last", "state", "alc_code", "contacts")
-    for side in "ab":
-        node = f"node_{side}"
-        pairs = pairs.join(profiles.select(F.col("node").alias(node), facts.alias(side)), node)
-    a, b = F.col("a"), F.col("b")
-
-    def level(same: Column, similar: Column) -> Column:
-        return F.when(same, SAME).when(similar, SIMILAR).when(~similar, DIFFERENT).otherwise(UNKNOWN)
-
-    in_common = F.array_size(F.array_intersect(a["contacts"], b["contacts"]))
-    levels = [
-        *(level(a[n] == b[n], F.levenshtein(a[n], b[n], 2) >= 0) for n in ("first", "last")),
-        level(a["alc_code"] == b["alc_code"], a["state"] == b["state"]),
-        level(in_common > 1, in_common > 0),
-    ]
-    return pairs.select("node_a", "node_b", F.concat_ws("", *levels).alias("comparison"))
-
-
-def match_probabilities(
-    candidates: Mapping[str, int], strangers: Mapping[str, int], population: int
-) -> dict[str, float]:
-    """The chance that a pair is one person, for each comparison that occurs among the candidates.
-
-    Both arguments count pairs by comparison, of which there are 256, so this is a small sum
-    however many fellows there are.
-    """
-
-    def digits(counts: Mapping[str, int]) -> np.ndarray:
-        return np.array([list(map(int, key)) for key in counts], dtype=int).reshape(-1, 4).T
-
-    def shares(levels: np.ndarray, pairs: np.ndarray) -> np.ndarray:
-        tally = np.array([np.bincount(field, pairs, _LEVELS) for field in levels]) + 0.5
-        tally[:, UNKNOWN] = 0
-        return tally / tally.sum(axis=1, keepdims=True)
-
-    levels, pairs = digits(candidates), np.array(list(candidates.values()), dtype=float)
-
-    def likelihood(rates: np.ndarray) -> np.ndarray:
-        known = np.take_along_axis(rates, levels, axis=1)
-        return np.where(levels == UNKNOWN, 1.0, known).prod(axis=0)
-
-    by_chance = shares(digits(strangers), np.array(list(strangers.values()), dtype=float))
-    expected_strangers = population * (population - 1) / 2 * likelihood(by_chance)
-    # Start from the pairs that agree in at least three respects.
-    is_match = ((levels >= SIMILAR).sum(axis=0) >= 3).astype(float)
-    for _ in range(_EM_STEPS):
-        matches = pairs * is_match
-        expected_matches = matches.sum() * likelihood(shares(levels, matches))
-        is_match = expected_matches / (expected_matches + expected_strangers)
-    return dict(zip(candidates, is_match.tolist()))
-
-
-def find_matches(profiles: DataFrame, threshold: float = MATCH_THRESHOLD) -> DataFrame:
-    """The pairs of ids that are one person with at least that probability."""
-    population = profiles.count()
-
-    def histogram(pairs: DataFrame) -> dict[str, int]:
-        return dict(pairs.groupBy("comparison").count().collect())
-
-    candidates, strangers = run_together(
+    counts = run_together(
         profiles.sparkSession,
         [
-            lambda: stage(_compare(_candidate_pairs(profiles), profiles), "candidates"),
-            lambda: histogram(_compare(_arbitrary_pairs(profiles, population), profiles)),
+            lambda: _count_pairs(everyone, match_model.POPULATION_PATTERNS),
+            lambda: _count_pairs(sharers, match_model.EVERY_PATTERN),
         ],
     )
-    chances = match_probabilities(histogram(candidates), strangers, population)
-    accepted = [comparison for comparison, chance in chances.items() if chance >= threshold]
-    return candidates.where(F.col("comparison").isin(accepted))
+    keyed = union_all(
+        _keyed(ids, match_model.weakest_accepted(chances, threshold))
+        for ids, chances in zip((sharers, everyone), match_model.match_probabilities(*counts))
+    )
+    lowest = F.min("node").alias("node_a")
+    linked = with_group_totals(keyed, ["pattern", "key"], lowest, spread_by=["node"])
+    return linked.select("node_a", F.col("node").alias("node_b"))
 
 
 def link_fellows(
@@ -199,7 +147,7 @@ def link_fellows(
     Each value of the record comes from the person's most recently updated id that has one.
     """
     profiles = stage(build_profiles(roster, updates, survey), "profiles")
-    persons = connected_components(find_matches(profiles, threshold))
+    persons = connected_components(find_links(profiles, threshold))
     contact_of_kind = {
         name: F.get(F.filter("contacts", lambda contact: kind(contact).isNotNull()), 0)
         for name, kind in (("phone_number", usable_phone), ("email", usable_email))
@@ -215,7 +163,7 @@ def link_fellows(
         ["person"],
         FELLOW_ID.from_number(F.min("node")).alias("person_id"),
         F.count("*").alias("person_ids"),
-        *(F.max_by(n, F.when(F.col(n).isNotNull(), F.col("recency"))).alias(f"_{n}") for n in record),
+        *(_latest(F.col(name), F.col("recency")).alias(f"_{name}") for name in record),
         spread_by=["node"],
     )
     return linked.select(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.columns import quoted
 from rollbook.functions.numbers import total
 from rollbook.functions.text import strip
-from rollbook.operators.fingerprints import fingerprint
+from rollbook.operators.fingerprints import fingerprint, row_hash
 from rollbook.schemas import POSITION
 from rollbook.sources.tables import read_sources, union_all, write_table
 from rollbook.workspace import new_folder, run_together
@@ -55,22 +55,34 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def check_reruns(spark: SparkSession, tables: Mapping[str, DataFrame], output_dir: str) -> DataFrame:
-    """Write each table's distinct rows twice, in different layouts, and compare fingerprints."""
+def _describe(name: str, side: str, rows: DataFrame) -> DataFrame:
+    digest = fingerprint(row_hash(rows.columns))
+    summary = F.struct(F.count("*").alias("rows"), digest.alias("digest"))
+    return rows.select(F.lit(name).alias("table_name"), summary.alias(side))
 
-    def describe(name: str, side: str, rows: DataFrame) -> DataFrame:
-        stored = rows if side == "input" else write_table(rows, f"{output_dir}/{side}", name)
-        summary = F.struct(F.count("*").alias("rows"), fingerprint(rows.columns).alias("digest"))
-        return stored.select(F.lit(name).alias("table_name"), summary.alias(side))
 
-    files = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    passes = []
-    for name, table in tables.items():
-        reshuffled = table.distinct().repartition(files, F.xxhash64(*map(quoted, table.columns)))
-        sides = {"input": table, "output": table.distinct(), "rerun": reshuffled}
-        passes += [partial(describe, name, side, rows) for side, rows in sides.items()]
+def check_reruns(
+    spark: SparkSession, tables: Mapping[str, DataFrame], output_dir: str
+) -> DataFrame:
+    """Work out each table's distinct rows twice, store them differently, and compare fingerprints.
+
+    The copy in ``output`` is a plain table; that in ``rerun`` is dealt out over two folders.
+    """
+
+    def first_run(name: str) -> DataFrame:
+        stored = write_table(tables[name].distinct(), f"{output_dir}/output", name)
+        return _describe(name, "output", stored)
+
+    def second_run(name: str) -> DataFrame:
+        rows = tables[name].distinct()
+        dealt = rows.withColumn("half", F.pmod(row_hash(rows.columns), F.lit(2)))
+        stored = write_table(dealt, f"{output_dir}/rerun", name, partition_by="half")
+        return _describe(name, "rerun", stored.drop("half"))
+
+    runs = [partial(run, name) for name in tables for run in (first_run, second_run)]
+    inputs = [_describe(name, "input", table) for name, table in tables.items()]
     return (
-        union_all(run_together(spark, passes))
+        union_all(inputs + run_together(spark, runs))
         .groupBy("table_name")
         .agg(*(F.max(side).alias(side) for side in ("input", "output", "rerun")))
         .select(

@@ -14,6 +14,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One job runs many small plans, whose generated code would crowd each other out of the cache.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

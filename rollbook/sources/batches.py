@@ -35,12 +35,18 @@ class BatchFolder:
         """The number after the last complete batch."""
         return max(self.numbers(), default=-1) + 1
 
-    def write(self, rows: DataFrame, number: int) -> DataFrame:
+    def path_of(self, number: int) -> str:
+        """The folder of that batch."""
+        return f"{self.path}/{BATCH}={number}"
+
+    def write(self, rows: DataFrame, number: int, rows_per_file: int | None = None) -> DataFrame:
         """Store ``rows`` as that batch, and return them as stored."""
         writer = rows.to(StructType.fromDDL(self.schema)).write.mode("overwrite")
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(f"{self.path}/{BATCH}={number}")
-        return self.read([number]).drop(BATCH)
+        if rows_per_file:
+            writer.option("maxRecordsPerFile", rows_per_file)
+        writer.parquet(self.path_of(number))
+        return self.spark.read.schema(self.schema).parquet(self.path_of(number))
 
     def read(self, numbers: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, by default of all complete ones, with their ``batch``."""
@@ -48,7 +54,7 @@ class BatchFolder:
         reader = self.spark.read.schema(f"{self.schema}, {BATCH} bigint")
         if numbers:
             reader = reader.option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{BATCH}={number}" for number in numbers))
+        return reader.parquet(*map(self.path_of, numbers))
 
     def latest(self, before: int | None = None) -> DataFrame:
         """The rows of the last complete batch alone."""
@@ -85,22 +91,20 @@ class KeyedTable:
         """
         number = self.batches.next_number() if number is None else number
         if number and number % self.snapshot_every == 0:
-            versions = self._versions(number).unionByName(changes.withColumn(BATCH, F.lit(number)))
-            changes = last_per_key(versions, self.keys, [BATCH])
+            earlier = self.versions(before=number)
+            latest = changes.withColumn(BATCH, F.lit(number)).to(earlier.schema)
+            changes = last_per_key(earlier.union(latest), self.keys, [BATCH])
         return self.batches.write(changes, number)
 
-    def rows(self, among: DataFrame | None = None, before: int | None = None) -> DataFrame:
-        """The table now, or as it was before a batch.
-
-        ``among`` has some of the key columns, and narrows the result to its values before any
-        versions are compared.
-        """
-        versions = self._versions(before)
+    def rows(self, among: DataFrame | None = None) -> DataFrame:
+        """The table as it is now, or only its rows for the keys in ``among``."""
+        versions = self.versions()
         if among is not None:
-            versions = versions.join(among, among.columns, "left_semi").select(*versions.columns)
+            versions = versions.join(among, self.keys, "left_semi").select(*versions.columns)
         return last_per_key(versions, self.keys, [BATCH]).drop(BATCH)
 
-    def _versions(self, before: int | None) -> DataFrame:
+    def versions(self, before: int | None = None) -> DataFrame:
+        """All stored rows from the last snapshot on, with their ``batch``; optionally up to one."""
         numbers = self.batches.numbers(before)
         snapshot = max((n for n in numbers if n % self.snapshot_every == 0), default=0)
         return self.batches.read([number for number in numbers if number >= snapshot])

@@ -26,12 +26,17 @@ _DIALECT = {
 _MISSHAPEN = "_misshapen_record"
 
 
+def export_path(folder: str, name: str) -> str:
+    """Where the files of the export of that name lie in ``folder``."""
+    return f"{folder}/{name}.csv"
+
+
 def export_csv(df: DataFrame, folder: str, name: str) -> str:
-    """Write ``df`` as CSV files in ``folder/name``, in place of an earlier export of that name.
+    """Write ``df`` as CSV files, in place of an earlier export of that name.
 
     Null and ``''`` both become an empty field; all other text is kept exactly. Returns the path.
     """
-    path = f"{folder}/{name}"
+    path = export_path(folder, name)
     # As text, a time shows a fraction of a second only if it has one.
     times = [column for column, kind in df.dtypes if kind == "timestamp_ntz"]
     plain = df.withColumns({column: F.col(quoted(column)).cast("string") for column in times})

@@ -1,6 +1,6 @@
 """The few file-system calls that the DataFrame API lacks, for any storage that Hadoop can reach."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -14,7 +14,30 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in storage.globStatus(location) or []]
 
 
-def discard_at_exit(spark: SparkSession, staged_path: str) -> None:
-    """Have a table that this application has just staged removed when the application exits."""
-    storage, location = _locate(spark, staged_path)
-    storage.deleteOnExit(location)
+def lies_in(spark: SparkSession, path: str, folder: str) -> bool:
+    """Whether ``path`` is ``folder`` or something inside it, however the two are spelled."""
+
+    def in_full(name: str) -> str:
+        storage, location = _locate(spark, name)
+        return f"{storage.makeQualified(location).toString()}/"
+
+    return in_full(path).startswith(in_full(folder))
+
+
+def count_input_files(df: DataFrame) -> int:
+    """How many files ``df`` reads. Unlike ``inputFiles``, this doesn't fetch their names."""
+    return len(df._jdf.inputFiles())
+
+
+class ScratchTable:
+    """A table written to a path where nothing was, and so the only thing this library removes."""
+
+    def __init__(self, df: DataFrame, path: str, partition_by: str | None = None):
+        df.write.parquet(path, mode="errorifexists", partitionBy=partition_by)
+        self._storage, self._location = _locate(df.sparkSession, path)
+        self._storage.deleteOnExit(self._location)
+        self.rows = df.sparkSession.read.schema(df.schema).parquet(path)
+
+    def remove(self) -> None:
+        """Free the space now. Otherwise that happens when the application exits."""
+        self._storage.delete(self._location, True)

@@ -120,7 +120,9 @@ def open_files(inbox: DataFrame, formats: Collection[str] = (CSV, XLSX)) -> Data
 def _spread(inbox: DataFrame) -> DataFrame:
     """Deal out an inbox that is stored in too few files to keep all cores decoding."""
     cores = inbox.sparkSession.sparkContext.defaultParallelism
-    return inbox.repartition(cores, "file_id") if len(inbox.inputFiles()) < cores else inbox
+    if filesystem.count_input_files(inbox) < cores:
+        return inbox.repartition(cores, "file_id")
+    return inbox
 
 
 def _computed_once(df: DataFrame, name: str, value: Column) -> DataFrame:

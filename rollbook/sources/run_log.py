@@ -19,6 +19,11 @@ def log_folder(output_dir: str) -> str:
     return f"{output_dir}/run_logs"
 
 
+def first_line(failure: Exception) -> str:
+    """What went wrong, without the stack trace that Spark's messages go on with."""
+    return str(failure).strip().partition("\n")[0] or type(failure).__name__
+
+
 class Run:
     """One run of a job. Its log records all carry its id, its start and its duration."""
 
@@ -57,8 +62,7 @@ def logged_run(spark: SparkSession, job: str, input_path: str, output_dir: str)
     try:
         yield record
     except Exception as failure:
-        reason = str(failure).strip().partition("\n")[0] or type(failure).__name__
-        run.log({**record, "status": ERROR, "error": reason})
+        run.log({**record, "status": ERROR, "error": first_line(failure)})
         raise
     record.update(run.log({**record, "status": SUCCESS}))
 

@@ -31,10 +31,12 @@ def read_sources(
     return {source.name: read_table(spark, data_dir, source) for source in sources}
 
 
-def write_table(df: DataFrame, folder: str, name: str) -> DataFrame:
+def write_table(
+    df: DataFrame, folder: str, name: str, partition_by: str | None = None
+) -> DataFrame:
     """Store ``df`` in place of any earlier table of that name, and return the stored table."""
     path = table_path(folder, name)
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path, mode="overwrite", partitionBy=partition_by)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

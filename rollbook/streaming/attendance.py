@@ -7,12 +7,15 @@ from rollbook.functions.codes import is_centre
 from rollbook.functions.numbers import non_negative, total
 from rollbook.functions.weeks import in_programme
 from rollbook.operators.dedup import last_per_key
+from rollbook.operators.joins import salted_join
 from rollbook.operators.records import RETURN_KEY
 from rollbook.schemas import POSITION, WEEKLY_LOG
+from rollbook.sources.batches import BATCH
 from rollbook.sources.tables import union_all
 from rollbook.streaming.job import StreamJob
 
 _FIGURES = ("geopolitical_zone", "sessions_held", "fellows_present")
+_CENTRE_WEEK = ("alc_code", "week_number")
 _ZONE_WEEK = ("geopolitical_zone", "week_number")
 _TOTALS = ("centres", "total_sessions", "total_fellows_present")
 
@@ -39,12 +42,20 @@ class ZoneAttendance(StreamJob):
         return last_per_key(usable.select(*RETURN_KEY, POSITION, *_FIGURES), RETURN_KEY)
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
-        touched = self.returns.upsert(batch, number).select("alc_code", "week_number").distinct()
-        terms = [
-            self.totals.latest(before=number),
-            _contributions(self.returns.rows(touched, before=number), sign=-1),
-            _contributions(self.returns.rows(touched, before=number + 1), sign=1),
-        ]
+        changed = self.returns.upsert(batch, number)
+        earlier = salted_join(
+            self.returns.versions(before=number),
+            changed.select(*_CENTRE_WEEK).distinct(),
+            _CENTRE_WEEK,
+            "left_semi",
+            spread_by=["facilitator_name"],
+        )
+        # Sign -1 stands for the returns as they were before this batch, and 1 for how they are now.
+        versions = earlier.withColumn("sign", F.explode(F.lit([-1, 1]))).unionByName(
+            changed.withColumns({BATCH: F.lit(number), "sign": F.lit(1)})
+        )
+        in_force = last_per_key(versions, ["sign", *RETURN_KEY], [BATCH])
+        terms = [self.totals.latest(before=number), _contributions(in_force)]
         sums = (F.sum(name).alias(name) for name in _TOTALS)
         totals = union_all(terms).groupBy(*_ZONE_WEEK).agg(*sums)
         self.totals.write(totals.where("centres > 0"), number)
@@ -54,10 +65,11 @@ class ZoneAttendance(StreamJob):
         return self.totals.latest().withColumn("avg_fellows_per_session", per_session)
 
 
-def _contributions(returns: DataFrame, sign: int) -> DataFrame:
-    """What each centre's returns add to the totals of a zone and week, times ``sign``."""
-    return returns.groupBy(*_ZONE_WEEK, "alc_code").agg(
-        F.lit(sign).alias("centres"),
+def _contributions(returns: DataFrame) -> DataFrame:
+    """What each centre's returns add to the totals of a zone and week, times their ``sign``."""
+    sign = F.col("sign")
+    return returns.groupBy(*_ZONE_WEEK, "alc_code", sign).agg(
+        sign.alias("centres"),
         (sign * total(non_negative("sessions_held"))).alias("total_sessions"),
         (sign * total(non_negative("fellows_present"))).alias("total_fellows_present"),
     )

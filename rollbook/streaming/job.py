@@ -2,17 +2,17 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from math import ceil
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rollbook.operators.filters import overall_max
 from rollbook.schemas import Table
 from rollbook.session import fallback_settings
 from rollbook.sources.batches import BatchFolder, KeyedTable
-from rollbook.sources.tables import read_table, split_by_arrival
+from rollbook.sources.filesystem import count_input_files
+from rollbook.sources.tables import read_table, table_path
 from rollbook.workspace import new_folder
 
 # State grows with the number of keys, so it belongs on disk rather than on the executors' heaps.
@@ -75,19 +75,19 @@ class StreamJob(ABC):
         with fallback_settings(self.spark, STATE_SETTINGS):
             return writer.start()
 
-    def backfill(self, data_dir: str, deliveries: int = 3) -> DataFrame:
-        """Feed the stored raw table through the stream in order of arrival, and return the result.
+    def backfill(self, data_dir: str, batches: int = 3) -> DataFrame:
+        """Stream a stored raw table in about that many batches, and return the result.
 
-        The stream stops after each delivery and resumes from its checkpoint for the next. An
-        interrupted backfill can be called again: rows that have landed aren't sent twice.
+        The table is read where it lies. Only one of fewer files than batches is first copied, in
+        pieces, because a file is the least that a batch can take. After a stop, call this again.
         """
-        landing = BatchFolder(self.spark, f"{self.output_dir}/landing", self.table.schema)
+        path = table_path(data_dir, self.table.name)
         rows = read_table(self.spark, data_dir, self.table)
-        position = rows.columns[0]
-        if landing.numbers():
-            landed = overall_max(landing.read(), position)
-            rows = rows.where(landed.isNull() | (F.col(position) > landed))
-        for delivery in split_by_arrival(rows, deliveries, position):
-            landing.write(delivery, landing.next_number())
-            self.start(f"{landing.path}/*/*.parquet").awaitTermination()
+        if count_input_files(rows) < batches:
+            pieces = self.folder("landing", self.table.schema)
+            if not pieces.numbers():
+                pieces.write(rows, 0, rows_per_file=ceil(rows.count() / batches))
+            rows, path = pieces.latest(), pieces.path_of(0)
+        files_per_batch = max(round(count_input_files(rows) / batches), 1)
+        self.start(path, files_per_batch=files_per_batch).awaitTermination()
         return self.result()

@@ -5,15 +5,16 @@ Intermediate results are written there as tables, so losing an executor loses no
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import cache
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from rollbook.sources import filesystem
+from rollbook.sources.filesystem import ScratchTable
 
 T = TypeVar("T")
 
@@ -44,11 +45,17 @@ def stage(df: DataFrame, label: str) -> DataFrame:
     Use it for a result that is read several times, and to cut the lineage of a loop. The table
     lasts until the application exits.
     """
-    spark = df.sparkSession
-    path = new_folder(spark, label)
-    df.write.parquet(path)
-    filesystem.discard_at_exit(spark, path)
-    return spark.read.schema(df.schema).parquet(path)
+    return ScratchTable(df, new_folder(df.sparkSession, label)).rows
+
+
+@contextmanager
+def staged(df: DataFrame, label: str, partition_by: str | None = None) -> Iterator[DataFrame]:
+    """Like :func:`stage`, for a large table that nothing reads after the block."""
+    table = ScratchTable(df, new_folder(df.sparkSession, label), partition_by)
+    try:
+        yield table.rows
+    finally:
+        table.remove()
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
