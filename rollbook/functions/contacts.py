@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from rollbook.functions.columns import ColumnOrName
-from rollbook.functions.text import fold
+from rollbook.functions.text import matches_whole, strip
 
 COUNTRY_CODE = "234"
 
@@ -16,17 +16,20 @@ DOUBLE_ZERO_RULE = 4
 NO_RULE = 7
 
 _SEPARATORS = r"[\p{IsWhite_Space}-]+"
-_NUMBER = r"\A(?:(?:\+|00)?234|0{0,2}(?=[789]))([0-9]{10})\z"
+_NUMBER = r"(?:\+|00)?234[0-9]{10}|0{0,2}[789][0-9]{9}"
 
 
-def _recognised(phone: ColumnOrName, group: int) -> Column:
-    compact = F.regexp_replace(phone, _SEPARATORS, "")
-    return F.nullif(F.regexp_extract(compact, _NUMBER, group), F.lit(""))
+def _recognised(phone: ColumnOrName) -> Column:
+    """The number without its separators, or null if no rule fits."""
+    # Nearly all numbers have only plain spaces and hyphens, which are far cheaper to remove.
+    usual = F.replace(F.replace(phone, F.lit(" ")), F.lit("-"))
+    thorough = F.regexp_replace(phone, _SEPARATORS, "")
+    return F.coalesce(*(F.when(matches_whole(form, _NUMBER), form) for form in (usual, thorough)))
 
 
 def usable_phone(phone: ColumnOrName = "phone_number") -> Column:
     """The number as country code plus ten digits, or null if it isn't recognisable."""
-    return F.concat(F.lit(COUNTRY_CODE), _recognised(phone, 1))
+    return F.concat(F.lit(COUNTRY_CODE), F.substring(_recognised(phone), -10, 10))
 
 
 def standard_phone(phone: ColumnOrName = "phone_number") -> Column:
@@ -37,9 +40,10 @@ def standard_phone(phone: ColumnOrName = "phone_number") -> Column:
 def phone_rule(phone: ColumnOrName = "phone_number") -> Column:
     """The number of the rule that recognises the phone number."""
     rules = {**INTERNATIONAL_PREFIXES, **LOCAL_PREFIXES}
-    by_prefix = F.map_from_arrays(F.lit(list(rules.values())), F.lit(list(rules)))
-    prefix = F.regexp_extract(_recognised(phone, 0), r"\A(.*).{10}", 1)
-    return F.coalesce(F.try_element_at(by_prefix, prefix), F.lit(NO_RULE))
+    # No two prefixes are equally long, so the length of a recognised number tells its rule.
+    lengths = [len(prefix) + 10 for prefix in rules.values()]
+    by_length = F.map_from_arrays(F.lit(lengths), F.lit(list(rules)))
+    return F.coalesce(F.try_element_at(by_length, F.length(_recognised(phone))), F.lit(NO_RULE))
 
 
 def legacy_phone(standard: ColumnOrName, rule: Column) -> Column:
@@ -50,4 +54,4 @@ def legacy_phone(standard: ColumnOrName, rule: Column) -> Column:
 
 def usable_email(email: ColumnOrName = "email") -> Column:
     """The address in lower case and without padding, or null if it has no ``@``."""
-    return F.when(F.contains(email, F.lit("@")), fold(email))
+    return F.when(F.contains(email, F.lit("@")), F.lower(strip(email)))

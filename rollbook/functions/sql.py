@@ -57,12 +57,14 @@ def sum_of_counts(column: str) -> str:
 STATE = label("state")
 ENROLLED = iso_date("enrollment_date")
 EMPLOYER = f"nullif(lower({strip('employer_name')}), '')"
-MEAN_SCORE = ratio(f"sum(round(({FINITE_SCORE}) * 1e6)::HUGEINT)", f"count({FINITE_SCORE}) * 1000000")
+MEAN_SCORE = ratio(
+    f"sum(round(({FINITE_SCORE}) * 1e6)::HUGEINT)", f"count({FINITE_SCORE}) * 1000000"
+)
 
 ID_FAULT = f"""
     CASE WHEN coalesce({strip("fellow_id")}, '') = '' THEN 'missing'
          WHEN regexp_full_match({strip("fellow_id")}, 'PRG-F[0-9]{{8}}') THEN 'padded'
-         WHEN regexp_full_match({strip("fellow_id")}, '[Pp][Rr][Gg]-[Ff][0-9]{{8}}') THEN 'wrong_case'
+         WHEN regexp_full_match({strip("fellow_id")}, '(?i)PRG-F[0-9]{{8}}') THEN 'wrong_case'
          WHEN regexp_full_match({strip("fellow_id")}, 'PRG-F[0-9]+') THEN 'wrong_length'
          ELSE 'malformed' END"""
 

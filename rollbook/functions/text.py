@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rollbook.functions.columns import ColumnOrName
+from rollbook.functions.columns import ColumnOrName, as_column
 
 # The code points with the Unicode White_Space property.
 WHITE_SPACE_CODES = (
@@ -38,7 +38,9 @@ def title_case(text: ColumnOrName) -> Column:
 
 def normalise_label(text: ColumnOrName) -> Column:
     """The standard spelling of a place name: stripped and in title case."""
-    return title_case(strip(text))
+    # Most labels are right as they are, and seeing that costs a fraction of rewriting them.
+    is_standard = matches_whole(text, "[A-Z][a-z]*+(?:[ .'-][A-Z][a-z]*+)*+")
+    return F.when(is_standard, as_column(text)).otherwise(title_case(strip(text)))
 
 
 def fold(text: ColumnOrName) -> Column:

@@ -18,11 +18,13 @@ _FIXED_WIDTH = {"boolean", "int", "bigint", "double", "date", "timestamp", "time
 def sorted_aggregate(df: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """``groupBy(keys).agg(...)`` for aggregates that keep text or structs, for which Spark sorts.
 
-    The sort is fast only while the first eight bytes tell keys apart, and ids and centre codes all
-    begin alike. Leading with the keys' hash leaves the groups as they are and makes it fast.
+    The sort is fast only while the first eight bytes tell keys apart, so a key of several columns
+    is led by its hash, which leaves the groups as they are. A key of one column is left alone: the
+    result is then partitioned and sorted for the join on that column that usually follows.
     """
     names = [quoted(key) for key in keys]
-    return df.groupBy(F.xxhash64(*names).alias("_hash"), *names).agg(*aggregates).drop("_hash")
+    lead = [F.xxhash64(*names).alias("_hash")] if len(keys) > 1 else []
+    return df.groupBy(*lead, *names).agg(*aggregates).drop("_hash")
 
 
 def first_per_key(

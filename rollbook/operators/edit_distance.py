@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Long texts are edited one stretch of this length at a time, so the rest is hashed once per stretch.
+# Long texts are edited one stretch at a time, so the rest is hashed only once per stretch.
 STRETCH = 128
 
 # Up to this length, every way to delete two characters is spelled out.
@@ -91,7 +91,7 @@ def _two_deletions(text: Column) -> Column:
 
 
 def _thirds(text: Column, slack: int) -> Column:
-    """Hashes of the thirds of texts that differ from this by up to ``slack`` in length and shift."""
+    """Hashes of the thirds of texts that are up to ``slack`` longer, shorter or shifted."""
     moves = F.sequence(F.lit(-slack), F.lit(slack))
 
     def cut(length: Column, shift: Column) -> Column:

@@ -34,7 +34,7 @@ def rate_by_group(
 def _rows_ahead(
     df: DataFrame, keys: Sequence[str], band: Sequence[str], order: Sequence[ColumnOrName]
 ) -> DataFrame:
-    """For each key and band value, as ``_ahead``, how many of the key's rows are in earlier bands."""
+    """For each key and band, as ``_ahead``, how many of the key's rows are in earlier bands."""
     so_far = F.sum("count").over(Window.partitionBy(*keys).orderBy(*order))
     sizes = df.groupBy(*keys, *band).count()
     return sizes.select(*keys, *band, (so_far - F.col("count")).alias("_ahead"))

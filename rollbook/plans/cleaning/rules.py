@@ -142,7 +142,7 @@ class RosterCleaner(Cleaner):
 
 @dataclass(frozen=True)
 class WeeklyLogCleaner(Cleaner):
-    """Returns for programme weeks, once each. Differing returns for one centre and week all stay."""
+    """Returns for programme weeks, once each. Differing ones for a centre and week all stay."""
 
     source = WEEKLY_LOG
     quarantine_issue = "week_out_of_range"

@@ -13,7 +13,8 @@ from rollbook.functions.sql import (
 )
 
 _TAGGED = "coalesce(alc_code, 'ALC-UNKNOWN') AS alc_code"
-_STANDARD_VALUES = f"{STATE} AS state, {ENROLLED} AS enrollment_date, {STANDARD_PHONE} AS phone_number"
+_STANDARD_VALUES = f"""
+    {STATE} AS state, {ENROLLED} AS enrollment_date, {STANDARD_PHONE} AS phone_number"""
 
 CLEAN_ROSTER = f"SELECT * REPLACE ({_STANDARD_VALUES}) FROM {FIRST_ROWS}"
 
@@ -74,7 +75,8 @@ CLEANED_SOURCES = {
 PUBLISH_CLEAN_TABLES = " UNION ALL ".join(
     f"""
     SELECT *, rows_in - rows_out AS rows_dropped FROM (
-        SELECT '{name}' AS table_name, (SELECT count(*) FROM {name}) AS rows_in, count(*) AS rows_out
+        SELECT '{name}' AS table_name, (SELECT count(*) FROM {name}) AS rows_in,
+               count(*) AS rows_out
         FROM ({cleaned}))"""
     for name, cleaned in CLEANED_SOURCES.items()
 )

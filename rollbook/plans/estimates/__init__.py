@@ -1,4 +1,4 @@
-"""Estimates and learned results: sketches, survey weights, risk, segments, forecasts, suggestions."""
+"""Estimates and learned results: sketches, weights, risk, segments, forecasts and suggestions."""
 
 from rollbook.plans.estimates.forecast import attendance_forecast
 from rollbook.plans.estimates.raking import survey_raking_weights

@@ -21,7 +21,7 @@ def _median(values: Column) -> Column:
 
 
 def forecast_attendance(log: DataFrame, week: int = LAST_WEEK) -> DataFrame:
-    """Each centre's ``forecast`` for ``week`` from the weeks before, beside any ``actual`` figure."""
+    """Each centre's ``forecast`` for ``week`` from the weeks before, and any ``actual`` figure."""
     number, present = F.col("week_number"), F.col("present")
     past_week, level = F.when(number < week, number), F.log1p(present)
     past = F.when(number < week, F.struct((week - number).alias("age"), level.alias("level")))

@@ -69,7 +69,8 @@ def _fit_in_memory(cells: DataFrame, sweeps: int) -> DataFrame:
         np.add.at(sums, category, weights * respondents)
         weights *= np.divide(targets, sums, out=np.ones_like(sums), where=sums > 0)[category]
     fitted = pa.array(weights.tolist(), pa.list_(pa.float64()))
-    return cells.sparkSession.createDataFrame(table.select(MARGINS).append_column("weights", fitted))
+    fitted_cells = table.select(MARGINS).append_column("weights", fitted)
+    return cells.sparkSession.createDataFrame(fitted_cells)
 
 
 def _fit_with_joins(cells: DataFrame, sweeps: int) -> DataFrame:

@@ -9,7 +9,7 @@ so the work grows with the meetings even if one employer knows every centre.
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.codes import is_centre
@@ -22,13 +22,17 @@ from rollbook.sources.tables import read_table
 from rollbook.workspace import stage
 
 HISTORY_ENDS = date(2024, 11, 1)
-MINHASHES = 8
+MINHASHES = 4
 
 # A share is (centres met - DISCOUNT) / (centres + PRIOR_CENTRES), so that a single meeting in a
 # tiny neighbourhood doesn't look like a certainty.
 DISCOUNT = 0.7
 PRIOR_CENTRES = 2
 
+# Most employers work in one region, so being popular overall says little about a given centre.
+EVERYONE = 0
+EVERYONE_WEIGHT = 0.25
+
 # Neighbourhood rankings are handed to their centres in pages of 2**4 employers.
 _PAGE_BITS = 4
 
@@ -58,15 +62,16 @@ def _meetings(engagements: DataFrame, history_ends: date) -> DataFrame:
 def _neighbourhoods(history: DataFrame) -> DataFrame:
     """Each centre's ``neighbourhoods``, and how many employers it has ``met``."""
 
-    def drawn(seed: int, value):
+    def drawn_employer(seed: int) -> Column:
         # The first of exponential clocks to ring is each employer in proportion to its meetings.
-        uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "employer"), 11) + 1) / 2.0**53
-        return F.min_by(value, -F.log(uniform) / F.col("meetings"))
+        bits = F.xxhash64(F.lit(seed), "employer")
+        uniform = (F.shiftrightunsigned(bits, 11) + 1) / 2.0**53
+        return F.min_by(bits, -F.log(uniform) / F.col("meetings"))
 
-    by_employer = [drawn(seed, F.xxhash64("employer", F.lit(seed))) for seed in range(MINHASHES)]
-    everyone = F.lit(0)
+    home_state = F.mode("state", deterministic=True)
+    neighbourhoods = F.array(*map(drawn_employer, range(MINHASHES)), home_state, F.lit(EVERYONE))
     return history.groupBy("alc_code").agg(
-        F.array(*by_employer, drawn(MINHASHES, "state"), everyone).alias("neighbourhoods"),
+        neighbourhoods.alias("neighbourhoods"),
         F.count("*").alias("met"),
     )
 
@@ -86,7 +91,8 @@ def _rankings(history: DataFrame, centres: DataFrame) -> DataFrame:
     band = [-F.col("centres"), -F.col("meetings"), F.shiftright(F.xxhash64("employer"), 54)]
     ranked = number_rows(reach, ["neighbourhood"], band, "employer", "rank")
     sized = salted_join(ranked, sizes, ["neighbourhood"], spread_by=["employer"], sized_like=reach)
-    score = (F.col("centres") - DISCOUNT) / (F.col("size") + PRIOR_CENTRES)
+    weight = F.when(F.col("neighbourhood") == EVERYONE, EVERYONE_WEIGHT).otherwise(1.0)
+    score = weight * (F.col("centres") - DISCOUNT) / (F.col("size") + PRIOR_CENTRES)
     return sized.select("neighbourhood", "employer", "rank", score.alias("score"))
 
 
@@ -101,7 +107,7 @@ def recommend_employers(
     history = meetings.where("meetings > 0")
     centres = stage(_neighbourhoods(history), "centres")
 
-    # A centre has met at most `met` employers of any ranking, so its best k unmet ones are among the
+    # A centre has met at most `met` employers of a ranking, so its best k unmet ones are among the
     # first k + met. Nothing below that depth could change the result.
     depth = F.col("met") + k
     requests = centres.withColumn("neighbourhood", F.explode("neighbourhoods")).select(
@@ -110,7 +116,8 @@ def recommend_employers(
         "neighbourhood",
         F.explode(F.sequence(F.lit(0), F.shiftright(depth - 1, _PAGE_BITS))).alias("page"),
     )
-    pages = _rankings(history, centres).withColumn("page", F.shiftright(F.col("rank") - 1, _PAGE_BITS))
+    page = F.shiftright(F.col("rank") - 1, _PAGE_BITS)
+    pages = _rankings(history, centres).withColumn("page", page)
     unmet = (
         salted_join(requests, pages, ["neighbourhood", "page"], spread_by=["alc_code"])
         .where(F.col("rank") <= depth)

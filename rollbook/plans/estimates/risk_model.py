@@ -21,7 +21,7 @@ from rollbook.workspace import stage
 EARLY_WEEKS = 6
 SCORE_RANGE = (1, 10)
 
-# Fellows whose id ends in one of these are scored but never learned from, so they can test the model.
+# Fellows whose id ends in one of these are scored but never learned from, to test the model.
 HELD_OUT_ENDINGS = ("8", "9")
 
 _CATEGORIES = ["cohort_number", "track"]

@@ -29,7 +29,7 @@ def _means(points: np.ndarray, sizes: np.ndarray, labels: np.ndarray) -> np.ndar
 def _settle(
     points: np.ndarray, sizes: np.ndarray, labels: np.ndarray, segments: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Improve a grouping by Lloyd's method. Returns the labels and each point's squared distance."""
+    """Improve a grouping by Lloyd's method. Returns labels and each point's squared distance."""
     while True:
         labels = np.unique(labels, return_inverse=True)[1]
         means = _means(points, sizes, labels)
@@ -69,7 +69,7 @@ def cluster_patterns(
 
 
 def segment_fellows(fellows: DataFrame, survey: DataFrame, segments: int = SEGMENTS) -> DataFrame:
-    """Each fellow's weekly ``pattern``, its ``segment``, and its ``distance`` from that one's mean."""
+    """Each fellow's weekly ``pattern``, its ``segment``, and its ``distance`` from their mean."""
     answers = stage(with_answered_weeks(fellows.select("fellow_id"), survey), "answers")
     patterns = answers.groupBy("weeks").count().toArrow().sort_by("weeks")
     numbers, distances = cluster_patterns(
@@ -78,7 +78,8 @@ def segment_fellows(fellows: DataFrame, survey: DataFrame, segments: int = SEGME
     assigned = pa.table(
         {"weeks": patterns["weeks"], "segment": numbers.astype("int32"), "distance": distances}
     )
-    return answers.join(F.broadcast(fellows.sparkSession.createDataFrame(assigned)), "weeks").select(
+    segment_of_pattern = F.broadcast(fellows.sparkSession.createDataFrame(assigned))
+    return answers.join(segment_of_pattern, "weeks").select(
         "fellow_id", week_pattern("weeks").alias("pattern"), "segment", "distance"
     )
 

@@ -45,9 +45,16 @@ def estimate_reach(survey: DataFrame) -> DataFrame:
             F.theta_sketch_agg("fellow_id", _DISTINCT_PRECISION).alias("ids"),
         )
         .groupBy("part")
-        .agg(F.sum("rows").alias("rows"), F.theta_union_agg("ids", _DISTINCT_PRECISION).alias("ids"))
+        .agg(
+            F.sum("rows").alias("rows"),
+            F.theta_union_agg("ids", _DISTINCT_PRECISION).alias("ids"),
+        )
     )
-    first_parts = {"responders": week, "responders_3_weeks": week - 2, "responders_to_date": FIRST_WEEK}
+    first_parts = {
+        "responders": week,
+        "responders_3_weeks": week - 2,
+        "responders_to_date": FIRST_WEEK,
+    }
     reach = (
         F.theta_sketch_estimate(
             F.theta_union_agg(F.when(part >= first, F.col("ids")), _DISTINCT_PRECISION)
@@ -68,7 +75,7 @@ def approx_responder_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def estimate_delays(survey: DataFrame) -> DataFrame:
-    """Per week, quantiles of the seconds from its opening to each response, and the exact maximum."""
+    """Per week, quantiles of the seconds from its opening to a response, and the exact maximum."""
     opened = whole_seconds(F.lit(FIRST_DAY)) + (F.col("week") - FIRST_WEEK) * _WEEK_SECONDS
     timed = survey.where(in_programme("week") & F.col("response_timestamp").isNotNull())
     delays = timed.select("week", (whole_seconds("response_timestamp") - opened).alias("delay"))
@@ -129,5 +136,5 @@ def find_frequent_values(
 
 
 def frequent_survey_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The placeholder ids, phone numbers and addresses that fill a suspicious share of the survey."""
+    """Placeholder ids, phone numbers and addresses that fill a suspicious share of the survey."""
     return find_frequent_values(read_table(spark, data_dir, SURVEY))

@@ -78,7 +78,10 @@ class Archive:
         )
         load.run.log_each(
             files.select(
-                "file_id", F.col("file_path").alias("input_path"), "input_md5", status.alias("status")
+                "file_id",
+                F.col("file_path").alias("input_path"),
+                "input_md5",
+                status.alias("status"),
             )
         )
         self.index.record(load.stored, load.number)

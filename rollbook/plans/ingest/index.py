@@ -22,7 +22,7 @@ class ContentIndex:
         self._table = KeyedTable(spark, f"{output_dir}/index", _ENTRY, ["input_md5"])
 
     def start_from(self, processed: DataFrame) -> None:
-        """Begin a new index with digests that were loaded elsewhere. An existing one is left alone."""
+        """Begin a new index with digests loaded elsewhere. An existing one is left alone."""
         if not self._table.exists():
             self._table.upsert(processed.select("input_md5").distinct())
 

@@ -43,7 +43,7 @@ class InboxLoader:
         self.index = ContentIndex(spark, output_dir)
 
     def load(self, inbox: DataFrame, file_type: str | None = None) -> DataFrame:
-        """Load an inbox and return each file's outcome. ``file_type`` declares all files' source."""
+        """Load an inbox and return each file's outcome. ``file_type`` declares their source."""
         if file_type is not None:
             if file_type not in SOURCES:
                 raise InputError(f"The file type must be one of {', '.join(SOURCES)}.")
@@ -154,7 +154,7 @@ def ingest_inbox(
     output_dir: str | None = None,
     file_type: str | None = None,
 ) -> DataFrame:
-    """Load the inbox table, skipping what earlier runs processed, and return each file's outcome."""
+    """Load the inbox, skipping what earlier runs processed, and return each file's outcome."""
     inbox, processed = read_tables(spark, data_dir, INBOX, PROCESSED_FILES)
     loader = InboxLoader(spark, output_dir or new_folder(spark, "load"))
     loader.index.start_from(processed)

@@ -46,11 +46,12 @@ def clean_each_roster(
     with staged(open_files(with_digest(inbox), [CSV]), "opened-files") as opened:
         rosters = opened.where(is_delivery_of(ROSTER))
         raw = _whole_records(rosters)
+        set_aside = cleaner.quarantine(raw.drop("places"))
         with staged(cleaner.traced(raw, scope), "cleaned") as traced:
             actions = [
                 lambda: stage(_outcomes(opened, audit(cleaner, raw, traced, scope)), "outcomes"),
                 lambda: _write_files(rosters, traced, output_dir),
-                lambda: write_table(cleaner.quarantine(raw.drop("places")), output_dir, "quarantine"),
+                lambda: write_table(set_aside, output_dir, "quarantine"),
             ]
             outcomes, *_ = run_together(spark, actions)
     run.log_each(outcomes)

@@ -1,4 +1,4 @@
-"""Everyday questions about the programme: short lists and totals that staff ask for between reports."""
+"""Everyday questions: the short lists and totals that staff ask for between reports."""
 
 from rollbook.plans.lookups.centres import (
     centre_sizes,

@@ -8,7 +8,7 @@ from rollbook.functions.numbers import ratio
 from rollbook.operators.filters import exclude_out_of_range, last_n_periods
 from rollbook.operators.ranking import rank_by_percentage, rate_by_group
 from rollbook.operators.records import dated_returns
-from rollbook.plans.lookups.fellows import read_fellows
+from rollbook.plans.lookups.fellows import STATUSES, read_fellows
 from rollbook.plans.reports.attendance import zone_totals
 from rollbook.plans.reports.outcomes import CERTIFICATION, centre_zones, completion_rates
 from rollbook.programme import CERTIFIED, COMPLETE, INCOMPLETE, PLACEHOLDER_WEEK
@@ -36,12 +36,13 @@ def reportable_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def state_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of fellows per state, regardless of its case and outer spaces."""
     fellows = read_fellows(spark, data_dir, "state")
-    return fellows.groupBy(F.upper(F.trim("state")).alias("state")).agg(F.count("*").alias("fellows"))
+    state = F.upper(F.trim("state")).alias("state")
+    return fellows.groupBy(state).agg(F.count("*").alias("fellows"))
 
 
 def cohort_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many fellows of each cohort are complete, incomplete and certified."""
-    fellows = read_fellows(spark, data_dir, "cohort_number", "completion_status", "certification_status")
+    fellows = read_fellows(spark, data_dir, "cohort_number", *STATUSES)
     return fellows.groupBy("cohort_number").agg(
         F.count_if(F.col("completion_status") == COMPLETE).alias("complete"),
         F.count_if(F.col("completion_status") == INCOMPLETE).alias("incomplete"),
@@ -90,7 +91,8 @@ def zone_completion(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.sql(
         """
         WITH centres AS (
-            SELECT alc_code, count(*) AS fellows, count_if(completion_status = :complete) AS completed
+            SELECT alc_code, count(*) AS fellows,
+                   count_if(completion_status = :complete) AS completed
             FROM {fellows} GROUP BY alc_code
         ), placed AS (
             SELECT * FROM centres LEFT JOIN {zones} USING (alc_code)

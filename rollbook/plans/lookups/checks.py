@@ -81,7 +81,7 @@ def log_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cleaning_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What cleaning would log for each source: its row counts, and a row per issue in step order."""
+    """What cleaning would log for each source: row counts, and a row per issue in step order."""
     counts = ("source_table", "rows_in", "rows_out", "rows_dropped")
     findings = union_all(
         _dry_run(name, raw).select(*counts, "issues_found")

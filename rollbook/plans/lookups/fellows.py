@@ -17,6 +17,8 @@ from rollbook.programme import CERTIFIED, COMPLETE, FIRST_DAY, LAST_DAY, LATEST_
 from rollbook.schemas import POSITION, ROSTER, WEEKLY_LOG
 from rollbook.sources.tables import read_table
 
+STATUSES = ("completion_status", "certification_status")
+
 
 def read_fellows(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """Each valid id with the given columns of its earliest enrolment, as the reports see it."""
@@ -32,13 +34,14 @@ def first_roster_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def earliest_enrolments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cohort, centre and date of each fellow's earliest enrolment."""
-    fellows = read_fellows(spark, data_dir, POSITION, "cohort_number", "alc_code", "enrollment_date")
+    columns = (POSITION, "cohort_number", "alc_code", "enrollment_date")
+    fellows = read_fellows(spark, data_dir, *columns)
     return fellows.withColumn("enrollment_date", iso_date("enrollment_date"))
 
 
 def outcome_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
     """A sheet for checking outcomes by hand: yes-or-no columns, and an empty one for remarks."""
-    return read_fellows(spark, data_dir, "alc_code", "completion_status", "certification_status").select(
+    return read_fellows(spark, data_dir, "alc_code", *STATUSES).select(
         "fellow_id",
         F.col("alc_code").alias("centre"),
         (F.col("completion_status") == COMPLETE).alias("completed"),
@@ -51,7 +54,7 @@ def outcome_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
 def awaiting_certificates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fellows of earlier cohorts who completed, but are recorded as not yet certified."""
     cohort = F.col("cohort_number")
-    fellows = read_fellows(spark, data_dir, "cohort_number", "completion_status", "certification_status")
+    fellows = read_fellows(spark, data_dir, "cohort_number", *STATUSES)
     return fellows.where(
         (cohort >= 1)
         & (cohort < LATEST_COHORT)
@@ -77,7 +80,9 @@ def fellow_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     zones = centre_zones(read_table(spark, data_dir, WEEKLY_LOG))
     roster = read_table(spark, data_dir, ROSTER)
     fellows = read_fellows(spark, data_dir, "alc_code")
-    return salted_join(fellows, zones, ["alc_code"], "left", spread_by=["fellow_id"], sized_like=roster)
+    return salted_join(
+        fellows, zones, ["alc_code"], "left", spread_by=["fellow_id"], sized_like=roster
+    )
 
 
 def contact_cards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +103,7 @@ def contact_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enrolment_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each fellow's month of enrolment, their wait for week 1, and when the at-risk rule applies."""
+    """Each fellow's month of enrolment, their wait for week 1, and if the at-risk rule applies."""
     enrolled = F.col("enrollment_date")
     return earliest_enrolments(spark, data_dir).select(
         "fellow_id",

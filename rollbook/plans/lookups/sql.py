@@ -33,7 +33,8 @@ _PLACED = ("fellows_cohort", "alc_weekly_log", "employer_engagement")
 
 FIRST_ROSTER_ROWS = f"""
 SELECT * FROM {FIRST_ROWS}
-JOIN (SELECT fellow_id, count(*) - 1 AS surplus_rows FROM fellows_cohort GROUP BY 1) USING (fellow_id)
+JOIN (SELECT fellow_id, count(*) - 1 AS surplus_rows FROM fellows_cohort GROUP BY 1)
+USING (fellow_id)
 """
 
 EARLIEST_ENROLMENTS = f"""
@@ -91,7 +92,9 @@ WEEKLY_SCORES = f"""
 SELECT fellow_id, week, response_timestamp, ingest_seq, survey_score FROM {FIRST_RESPONSES}
 """
 
-MEAN_SCORES = f"SELECT fellow_id, {MEAN_SCORE} AS avg_survey_score FROM {FIRST_RESPONSES} GROUP BY 1"
+MEAN_SCORES = f"""
+SELECT fellow_id, {MEAN_SCORE} AS avg_survey_score FROM {FIRST_RESPONSES} GROUP BY 1
+"""
 
 SURVEY_HORIZON = """
 SELECT max(week) AS latest_week, max(response_timestamp) AS latest_response FROM reflection_survey
@@ -209,7 +212,9 @@ FROM {DATED_RETURNS}
 
 WEEKLY_ZONE_TOTALS = f"SELECT {ZONE_FIGURES} FROM {DATED_RETURNS} GROUP BY 1, 2"
 
-RETURNS_NEWEST_FIRST = f"SELECT * FROM {DATED_RETURNS} ORDER BY week_number DESC, alc_code, ingest_seq"
+RETURNS_NEWEST_FIRST = f"""
+SELECT * FROM {DATED_RETURNS} ORDER BY week_number DESC, alc_code, ingest_seq
+"""
 
 SOURCE_SIZES = " UNION ALL ".join(
     f"""
@@ -245,7 +250,8 @@ FROM fellows_cohort WHERE {VALID_ID} IS NOT TRUE ORDER BY ingest_seq LIMIT 5
 """
 
 LOG_QUALITY_COUNTS = f"""
-WITH usable AS (SELECT * EXCLUDE (ingest_seq) FROM alc_weekly_log WHERE week_number BETWEEN 1 AND 12)
+WITH usable AS (
+    SELECT * EXCLUDE (ingest_seq) FROM alc_weekly_log WHERE week_number BETWEEN 1 AND 12)
 SELECT (SELECT count(*) FROM alc_weekly_log) AS rows_in,
        (SELECT count(*) FROM alc_weekly_log) - (SELECT count(*) FROM usable) AS week_out_of_range,
        (SELECT count(*) FROM usable) - count(*) AS exact_duplicate_rows,

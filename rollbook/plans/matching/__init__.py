@@ -1,4 +1,4 @@
-"""Finding what belongs together although it is written differently: ids, states, people, employers."""
+"""Finding what belongs together but is written differently: ids, states, people and employers."""
 
 from rollbook.plans.matching.contacts import recover_response_ids, shared_contact_clusters
 from rollbook.plans.matching.linkage import fellow_record_linkage

@@ -77,11 +77,14 @@ def contact_sharers(contacts: DataFrame) -> DataFrame:
 
     ``contacts`` comes from :func:`distinct_contacts`, and is read several times.
     """
-    shared = contacts.groupBy("contact").count().where(F.col("count").between(2, MAX_IDS_PER_CONTACT))
+    holders = contacts.groupBy("contact").count()
+    shared = holders.where(F.col("count").between(2, MAX_IDS_PER_CONTACT))
     personal = contacts.groupBy("node").count().where(F.col("count") <= MAX_CONTACTS_PER_ID)
     uses = salted_join(contacts, shared, ["contact"], "left_semi", spread_by=["node"])
     return (
-        salted_join(uses, personal, ["node"], "left_semi", spread_by=["contact"], sized_like=contacts)
+        salted_join(
+            uses, personal, ["node"], "left_semi", spread_by=["contact"], sized_like=contacts
+        )
         .groupBy("contact")
         .agg(F.sort_array(F.collect_list("node")).alias("nodes"))
         .where(F.size("nodes") > 1)

@@ -104,7 +104,7 @@ def _keyed(profiles: DataFrame, patterns: Sequence[match_model.Pattern]) -> Data
     )
 
 
-def _count_pairs(profiles: DataFrame, patterns: Sequence[match_model.Pattern]) -> np.ndarray:
+def count_pairs(profiles: DataFrame, patterns: Sequence[match_model.Pattern]) -> np.ndarray:
     """For each of the patterns, the number of pairs that agree at least that far."""
     size = F.col("count").cast("double")
     groups = _keyed(profiles, patterns).groupBy("pattern", "key").count()
@@ -126,8 +126,8 @@ def find_links(profiles: DataFrame, threshold: float = MATCH_THRESHOLD) -> DataF
     counts = run_together(
         profiles.sparkSession,
         [
-            lambda: _count_pairs(everyone, match_model.POPULATION_PATTERNS),
-            lambda: _count_pairs(sharers, match_model.EVERY_PATTERN),
+            lambda: count_pairs(everyone, match_model.POPULATION_PATTERNS),
+            lambda: count_pairs(sharers, match_model.EVERY_PATTERN),
         ],
     )
     keyed = union_all(

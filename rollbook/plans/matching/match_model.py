@@ -13,7 +13,7 @@ EVERY_PATTERN = list(np.ndindex(SHAPE))
 ANY_PAIR = (0, 0, 0)
 FULL_AGREEMENT = (2, 2, 2)
 
-# Over all ids, it is enough to count the pairs that agree in one field, and those that agree in all.
+# Over all ids, it is enough to count the pairs that agree in one field, and in all three.
 POPULATION_PATTERNS = [each for each in EVERY_PATTERN if each.count(0) >= 2] + [FULL_AGREEMENT]
 
 Pattern = tuple[int, int, int]

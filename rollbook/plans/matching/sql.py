@@ -1,15 +1,17 @@
-"""What the matching jobs return, as DuckDB SQL. It compares every pair, which suits small tables."""
+"""What the matching jobs return, as DuckDB SQL. It compares all pairs, so keep tables small."""
 
 from rollbook.functions.sql import FIRST_ROWS, IS_CENTRE, STATE, USABLE_PHONE, VALID_ID, strip
 
 
 def _edits(a: str, b: str) -> str:
-    """The distance in code points. DuckDB counts bytes, so wide characters are made narrow first."""
+    """The distance in code points. DuckDB counts bytes, so wide characters are narrowed first."""
     wide = f"regexp_replace({a} || {b}, '[[:ascii:]]', '', 'g')"
-    distinct = f"coalesce(array_to_string(list_sort(list_distinct(string_split({wide}, ''))), ''), '')"
+    letters = f"list_sort(list_distinct(string_split({wide}, '')))"
+    distinct = f"coalesce(array_to_string({letters}, ''), '')"
     narrow = "array_to_string([chr(code::INT) FOR code IN range(1, 32)], '')"
     return f"""
-    CASE WHEN {a} = {b} THEN 0 WHEN strlen({a} || {b}) = length({a} || {b}) THEN levenshtein({a}, {b})
+    CASE WHEN {a} = {b} THEN 0
+    WHEN strlen({a} || {b}) = length({a} || {b}) THEN levenshtein({a}, {b})
     ELSE levenshtein(translate({a}, {distinct}, {narrow}), translate({b}, {distinct}, {narrow}))
     END::INT"""
 
@@ -22,7 +24,8 @@ strays AS (
 SELECT ingest_seq, given_id, count(fellow_id) AS candidates,
        CASE WHEN count(fellow_id) = 1 THEN min(fellow_id) END AS recovered_id,
        CASE WHEN phone IS NULL THEN 'no_phone'
-            ELSE ['no_match', 'recovered', 'ambiguous'][least(count(fellow_id), 2) + 1] END AS outcome
+            ELSE ['no_match', 'recovered', 'ambiguous'][least(count(fellow_id), 2) + 1]
+       END AS outcome
 FROM strays LEFT JOIN fellows USING (phone) GROUP BY ingest_seq, given_id, phone
 """
 
@@ -33,11 +36,14 @@ WITH RECURSIVE contacts AS (
     FROM reflection_survey WHERE {VALID_ID}),
 personal AS (
     SELECT * FROM contacts WHERE contact IS NOT NULL
-    QUALIFY count(*) OVER (PARTITION BY fellow_id) <= 10 AND count(*) OVER (PARTITION BY contact) <= 10),
+    QUALIFY count(*) OVER (PARTITION BY fellow_id) <= 10
+        AND count(*) OVER (PARTITION BY contact) <= 10),
 links AS (
     SELECT DISTINCT a.fellow_id AS a, b.fellow_id AS b
     FROM personal a JOIN personal b USING (contact) WHERE a.fellow_id <> b.fellow_id),
-reach AS (SELECT a, b FROM links UNION SELECT reach.a, links.b FROM reach JOIN links ON links.a = reach.b)
+reach AS (
+    SELECT a, b FROM links
+    UNION SELECT reach.a, links.b FROM reach JOIN links ON links.a = reach.b)
 SELECT a AS fellow_id, min(b) AS cluster_id, count(*) AS cluster_size FROM reach GROUP BY a
 """
 

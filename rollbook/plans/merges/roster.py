@@ -57,10 +57,11 @@ class StoredRoster:
         """Apply a delivery of updates. After a stop, merge the same delivery again."""
         valid, invalid = split_on_ids(delivery.withColumn("is_update", F.lit(True)))
         recency = F.struct("is_update", *_RECENCY)
-        stored = self.records.rows(among=valid.select("fellow_id").distinct())
+        stored = self.records.look_up(valid.select("fellow_id").distinct())
+        held = stored.select("fellow_id", "original", recency.alias("held"))
         winners = (
             last_per_key(valid, ["fellow_id"], _RECENCY)
-            .join(stored.select("fellow_id", "original", recency.alias("held")), "fellow_id", "left")
+            .join(held, "fellow_id", "left")
             .where(F.isnull("held") | (recency > F.col("held")))
         )
         run_together(

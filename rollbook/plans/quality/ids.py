@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.codes import FELLOW_ID, IdFormat, is_centre
 from rollbook.operators.dedup import drop_exact_duplicates, sorted_aggregate
-from rollbook.operators.joins import without_activity
+from rollbook.operators.joins import salted_join, without_activity
 from rollbook.operators.records import dated_returns, roster_order
 from rollbook.schemas import ENGAGEMENTS, POSITION, ROSTER, SURVEY, WEEKLY_LOG
 from rollbook.sources.tables import read_sources, read_table, union_all, write_table
@@ -48,16 +48,18 @@ def quarantine_ids(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def find_conflicts(roster: DataFrame) -> DataFrame:
-    """Ids whose rows differ: in which columns, and which row each rule for duplicates would keep."""
+    """Ids whose rows differ: in which columns, and which row each rule for duplicates keeps."""
     # Inside a struct, null is a value that min and max don't skip.
     differing = [
         F.when(F.min(F.struct(name)) != F.max(F.struct(name)), name)
         for name in ROSTER.data_columns
         if name != "fellow_id"
     ]
-    versions = drop_exact_duplicates(roster.where(FELLOW_ID.is_valid()), count_as="copies")
+    # Few ids have a second row, and only theirs are worth comparing column by column.
+    repeated = roster.where(FELLOW_ID.is_valid()).groupBy("fellow_id").count().where("count > 1")
+    rivals = salted_join(roster, repeated, ["fellow_id"], "left_semi", spread_by=[POSITION])
     ids = sorted_aggregate(
-        versions,
+        drop_exact_duplicates(rivals, count_as="copies"),
         ["fellow_id"],
         F.sum("copies").alias("row_count"),
         F.count("*").alias("versions"),
@@ -75,7 +77,7 @@ def duplicate_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def find_orphans(sources: Mapping[str, DataFrame]) -> DataFrame:
-    """For each of :data:`ORPHAN_CHECKS`, the keys that one table uses and the other doesn't know."""
+    """For each of :data:`ORPHAN_CHECKS`, the keys that one table uses and the other lacks."""
     orphans = []
     for check, (user, owner, key) in ORPHAN_CHECKS.items():
         used = (
@@ -86,7 +88,12 @@ def find_orphans(sources: Mapping[str, DataFrame]) -> DataFrame:
         )
         unknown = without_activity(used, sources[owner.name], key)
         orphans.append(
-            unknown.select(F.lit(check).alias("check_name"), "*").withColumnRenamed(key, "orphan_key")
+            unknown.select(
+                F.lit(check).alias("check_name"),
+                F.col(key).alias("orphan_key"),
+                "row_count",
+                "first_seq",
+            )
         )
     return union_all(orphans)
 

@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.columns import quoted
@@ -21,30 +21,43 @@ def profile_columns(df: DataFrame) -> DataFrame:
     The table is read once: its cells are counted by column and value, and only those counts are
     summed up.
     """
-    # Adding zero turns -0.0 into 0.0, so that equal numbers have equal text.
-    as_text = [
-        (F.col(quoted(name)) + 0.0 if kind == "double" else F.col(quoted(name))).cast("string")
-        for name, kind in df.dtypes
-    ]
-    cells = df.select(F.posexplode(F.array(*as_text)).alias("place", "value"))
+    cells = F.array(*(_cell(place, *column) for place, column in enumerate(df.dtypes)))
+    frequencies = df.select(F.inline(cells)).groupBy("place", "text", "number").count()
     # A zero count for each column keeps the columns of an empty table in the profile.
-    zeros = df.sparkSession.range(len(as_text), numPartitions=1).select(
+    zeros = df.sparkSession.range(len(df.columns), numPartitions=1).select(
         F.col("id").cast("int").alias("place"), F.lit(0).alias("count")
     )
-    frequencies = union_all([cells.groupBy("place", "value").count(), zeros])
-
-    value, count = F.col("value"), F.col("count")
-    is_text = F.get(F.lit([kind == "string" for _, kind in df.dtypes]), "place")
-    commonest = F.min(F.when(is_text & value.isNotNull(), F.struct(-count, value)))
-    profile = frequencies.groupBy("place").agg(
-        total(count).alias("row_count"),
-        total(F.when(value.isNull(), count)).alias("null_count"),
-        total(F.when(is_text & (strip(value) == ""), count)).alias("blank_count"),
-        F.count(value).alias("distinct_count"),
-        F.max(F.when(value.isNotNull(), count).otherwise(0)).alias("top_count"),
-        commonest["value"].alias("top_text"),
+
+    text, count = F.col("text"), F.col("count")
+    is_null = text.isNull() & F.isnull("number")
+    commonest = F.min(F.when(text.isNotNull(), F.struct(-count, text)))
+    return (
+        union_all([frequencies, zeros])
+        .groupBy("place")
+        .agg(
+            F.get(F.lit(df.columns), "place").alias("column_name"),
+            total(count).alias("row_count"),
+            total(F.when(is_null, count)).alias("null_count"),
+            total(F.when(strip(text) == "", count)).alias("blank_count"),
+            F.count_if(~is_null).alias("distinct_count"),
+            F.max(F.when(is_null, 0).otherwise(count)).alias("top_count"),
+            commonest["text"].alias("top_text"),
+        )
+        .drop("place")
+    )
+
+
+def _cell(place: int, name: str, kind: str) -> Column:
+    """A value in a form that fits all columns: as ``text``, or else as a ``number``."""
+    value = F.col(quoted(name))
+    # On values of up to eight bytes the hash is one-to-one, and it is cheaper than a cast to text.
+    number = F.when(value.isNotNull(), F.xxhash64(value))
+    text, number = (value, F.lit(None)) if kind == "string" else (F.lit(None), number)
+    return F.struct(
+        F.lit(place).alias("place"),
+        text.cast("string").alias("text"),
+        number.cast("bigint").alias("number"),
     )
-    return profile.select(F.get(F.lit(df.columns), "place").alias("column_name"), "*").drop("place")
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,6 +114,6 @@ def check_reruns(
 def table_fingerprints(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Show for each source that removing exact repeats gives the same rows however it is written."""
+    """Show that each source without its exact repeats has the same rows however it is written."""
     tables = {name: table.drop(POSITION) for name, table in read_sources(spark, data_dir).items()}
     return check_reruns(spark, tables, output_dir or new_folder(spark, "fingerprints"))

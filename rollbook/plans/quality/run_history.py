@@ -113,7 +113,7 @@ def parse_logs(logs: DataFrame) -> DataFrame:
 
 
 def run_log_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write all earlier runs as the table ``run_audit``, and unreadable logs apart with their text."""
+    """Write earlier runs as the table ``run_audit``, and unreadable logs apart with their text."""
     output_dir = output_dir or new_folder(spark, "run-audit")
     runs = stage(parse_logs(read_table(spark, data_dir, RUN_LOGS)).drop("issues"), "runs")
     unreadable = runs.where(F.col("layout") == UNREADABLE).select("log_id", "log_json")
@@ -143,7 +143,10 @@ def summarise_issues(logs: DataFrame) -> DataFrame:
         runs.select("log_id", "week_start", F.inline("issues"))
         .dropna(subset="issue")
         .groupBy("week_start", "issue")
-        .agg(F.count_distinct("log_id").alias("runs_affected"), F.sum("count").alias("rows_affected"))
+        .agg(
+            F.count_distinct("log_id").alias("runs_affected"),
+            F.sum("count").alias("rows_affected"),
+        )
         .join(weeks, "week_start")
         .withColumn("affected_share", F.try_divide("rows_affected", "rows_in"))
     )

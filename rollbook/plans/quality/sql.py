@@ -87,7 +87,8 @@ shaped AS (
                WHEN '9999/99/99' THEN 'year_first' WHEN '99/99/9999' THEN 'day_first'
                WHEN '99-AAA-9999' THEN 'month_name' END AS shape,
            try_strptime(
-               bare, ['%Y-%m-%d', '%Y-%m-%d %H:%M:%S', '%d/%m/%Y', '%Y/%m/%d', '%d-%b-%Y']) AS moment
+               bare, ['%Y-%m-%d', '%Y-%m-%d %H:%M:%S', '%d/%m/%Y', '%Y/%m/%d', '%d-%b-%Y']
+           ) AS moment
     FROM raw)
 SELECT source_table, ingest_seq, raw_date,
        CASE WHEN shape IS NOT NULL AND year(moment) > 0 THEN moment::DATE END AS parsed_date,
@@ -162,7 +163,8 @@ def _by_layout(script: str, batch: str, kind: str = "VARCHAR") -> str:
 
 _RUNS = f"""(
     WITH parsed AS (
-        SELECT DISTINCT log_id, CASE WHEN json_valid(log_json) THEN log_json END AS text FROM run_logs),
+        SELECT DISTINCT log_id, CASE WHEN json_valid(log_json) THEN log_json END AS text
+        FROM run_logs),
     sorted AS (
         SELECT log_id,
                CASE WHEN json_type(text, '$.run_timestamp_utc') <> 'NULL' THEN 'script'

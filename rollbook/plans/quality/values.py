@@ -48,7 +48,7 @@ def state_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_dates(df: DataFrame, column: str) -> DataFrame:
-    """Each row's ``raw_date``, its ``parsed_date``, and the ``layout`` that fitted or why none did."""
+    """Each row's ``raw_date``, ``parsed_date``, and the ``layout`` that fitted or why none did."""
     layout = (
         F.when(F.col("reading.date").isNotNull(), F.col("reading.layout"))
         .when(strip(column) != "", "unparseable")

@@ -17,7 +17,7 @@ ABSENT_AFTER_WEEKS = 3
 def find_absent(
     fellows: DataFrame, survey: DataFrame, min_weeks: int = ABSENT_AFTER_WEEKS
 ) -> DataFrame:
-    """Fellows silent for the survey's last ``min_weeks`` weeks or more, and those who never answered.
+    """Fellows silent for the survey's last ``min_weeks`` weeks or more, or who never answered.
 
     Someone whose responses state no week is neither, and isn't listed.
     """
@@ -42,7 +42,7 @@ def absent_fellows(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_streaks(
     fellows: DataFrame, survey: DataFrame, min_weeks: int = ABSENT_AFTER_WEEKS
 ) -> DataFrame:
-    """Every run of at least ``min_weeks`` missed weeks up to the survey's latest, wherever it lies."""
+    """Every run of at least ``min_weeks`` missed weeks, anywhere up to the survey's latest."""
     answers = survey.where(F.col("week") >= FIRST_WEEK).select("fellow_id", "week")
     # A point at week 0 opens each fellow's series, and tells them from ids that aren't enrolled.
     points = fellows.select("fellow_id", F.lit(0).alias("week")).union(answers).distinct()

@@ -44,7 +44,7 @@ def attendance_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def find_drops(log: DataFrame, lookback: int = 3, min_baseline_weeks: int = 2) -> DataFrame:
-    """Weeks in which a centre had under half its mean attendance of the ``lookback`` weeks before."""
+    """Weeks in which a centre had under half its mean of the ``lookback`` weeks before."""
     before = Window.partitionBy("alc_code").orderBy("week_number").rangeBetween(-lookback, -1)
     present, baseline = F.col("present"), F.col("baseline")
     recent_level = {
@@ -75,7 +75,8 @@ def find_missing_returns(roster: DataFrame, log: DataFrame) -> DataFrame:
         union_all([returns, centres.withColumn("week_number", F.lit(0))]),
         ["alc_code", "week_number"],
     )
-    gaps = with_following_gap(points, "alc_code", "week_number", overall_max(returns, "week_number"))
+    latest_week = overall_max(returns, "week_number")
+    gaps = with_following_gap(points, "alc_code", "week_number", latest_week)
     began, resumed = F.col("week_number") > 0, F.col("next_period").isNotNull()
     kind = (
         F.when(began & resumed, "skipped")
@@ -98,7 +99,7 @@ def missing_log_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_attendance(fellows: DataFrame, log: DataFrame, survey: DataFrame) -> DataFrame:
-    """Per centre and week, the logged attendance beside the enrolment and the survey respondents."""
+    """Per centre and week, the logged attendance beside enrolment and survey respondents."""
     respondents = F.array(*(F.count_if(has_week("weeks", week)) for week in WEEKS))
     enrolment = (
         with_answered_weeks(fellows.where(is_centre()), survey)

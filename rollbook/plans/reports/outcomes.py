@@ -42,7 +42,8 @@ def find_lowest_completion(
     With ``cohort=None``, the highest cohort number in the data is used.
     """
     wanted = overall_max(fellows, "cohort_number") if cohort is None else cohort
-    rates = completion_rates(fellows.where(F.col("cohort_number") == wanted), ["alc_code"], min_size)
+    intake = fellows.where(F.col("cohort_number") == wanted)
+    rates = completion_rates(intake, ["alc_code"], min_size)
     return (
         rates.join(centre_zones(log), "alc_code", "left")
         .select("alc_code", "geopolitical_zone", *COMPLETION)

@@ -42,7 +42,7 @@ def fellow_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def measure_retention(fellows: DataFrame, survey: DataFrame) -> DataFrame:
-    """Per cohort, track and week: who answered, who was still to answer again, and who came back."""
+    """Per cohort, track and week: who answered, who was yet to answer again, and who came back."""
     week, size = F.col("week"), F.col("count")
     answered = has_week("weeks", week)
     earlier = weeks_before("weeks", week)

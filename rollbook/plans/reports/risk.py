@@ -114,7 +114,7 @@ def at_risk_call_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backtest_rule(fellows: DataFrame, survey: DataFrame, days: int = ENROLLED_DAYS) -> DataFrame:
-    """Apply the rule's tests of enrolment and silence after each week, and score them on outcomes."""
+    """Apply the rule's tests of enrolment and silence after each week, and score them."""
     status, week, size = F.col("completion_status"), F.col("week"), F.col("count")
     decided = fellows.where(status.isin(COMPLETE, INCOMPLETE)).select(
         "fellow_id",

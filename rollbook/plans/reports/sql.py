@@ -43,7 +43,7 @@ CENTRE_ZONES = f"""(
     QUALIFY row_number() OVER (PARTITION BY alc_code ORDER BY week_number, ingest_seq) = 1)"""
 
 LAST_WEEKS = """(
-    SELECT fellow_id, max(week) AS last_week, true AS seen FROM reflection_survey GROUP BY fellow_id)"""
+    SELECT fellow_id, max(week) AS last_week, true AS seen FROM reflection_survey GROUP BY 1)"""
 
 LOWEST_COMPLETION_CENTRES = f"""
 SELECT alc_code, geopolitical_zone, {COMPLETION_FIGURES}
@@ -54,7 +54,8 @@ ORDER BY completion_rate_pct, alc_code LIMIT 10
 """
 
 CERTIFICATION_RANKING = f"""
-SELECT *, rank() OVER (PARTITION BY state ORDER BY certification_rate_pct DESC) AS rank_within_state,
+SELECT *,
+       rank() OVER (PARTITION BY state ORDER BY certification_rate_pct DESC) AS rank_within_state,
        rank() OVER (ORDER BY certification_rate_pct DESC) AS overall_rank
 FROM (SELECT upper(trim(state, ' ')) AS state, track, {CERTIFICATION_FIGURES}
       FROM {EARLIEST_ROWS} GROUP BY 1, 2 HAVING count(*) >= 2)
@@ -67,7 +68,8 @@ WITH rates AS (
     FROM {EARLIEST_ROWS} WHERE cohort_number IS NOT NULL AND {IS_CENTRE}
     GROUP BY 1, 2 HAVING count(*) >= 3)
 SELECT r.*,
-       rank() OVER (PARTITION BY r.cohort_number ORDER BY r.completion_rate_pct DESC) AS rank_in_cohort,
+       rank() OVER (
+           PARTITION BY r.cohort_number ORDER BY r.completion_rate_pct DESC) AS rank_in_cohort,
        rank() OVER (ORDER BY r.completion_rate_pct DESC) AS overall_rank,
        p.completion_rate_pct AS previous_rate_pct
 FROM rates r LEFT JOIN rates p ON p.alc_code = r.alc_code AND p.cohort_number = r.cohort_number - 1
@@ -85,7 +87,8 @@ ABSENCE_STREAKS = f"""
 WITH missed AS (
     SELECT fellow_id, unnest(generate_series(1, {LATEST_WEEK}))::INT AS week FROM {FIRST_ROWS}
     EXCEPT SELECT fellow_id, week FROM reflection_survey)
-SELECT fellow_id, min(week) AS gap_start_week, max(week) AS gap_end_week, count(*)::INT AS weeks_absent
+SELECT fellow_id, min(week) AS gap_start_week, max(week) AS gap_end_week,
+       count(*)::INT AS weeks_absent
 FROM (SELECT *, week - row_number() OVER (PARTITION BY fellow_id ORDER BY week) AS run FROM missed)
 GROUP BY fellow_id, run HAVING count(*) >= 3
 """
@@ -205,7 +208,8 @@ WITH grid AS (
 SELECT cohort_number, track, week, count(*) AS enrolled,
        {count_where("week IN weeks")} AS answered,
        {count_where("list_max(weeks) >= week")} AS retained,
-       {count_where("week IN weeks AND week - 1 NOT IN weeks AND list_min(weeks) < week")} AS came_back,
+       {count_where("week IN weeks AND week - 1 NOT IN weeks AND list_min(weeks) < week")}
+           AS came_back,
        {count_where("list_max(weeks) >= week")} / count(*) AS retention_rate
 FROM grid GROUP BY 1, 2, 3
 """
@@ -230,13 +234,15 @@ months AS (
            {sum_of_counts("fellows_referred")} AS referrals
     FROM (SELECT *, min(month_start) OVER (PARTITION BY sector, employer) AS debut FROM dated)
     WHERE month_start IS NOT NULL GROUP BY 1, 2)
-SELECT *, sum(referrals) OVER (PARTITION BY sector ORDER BY month_start)::BIGINT AS referrals_to_date
+SELECT *,
+       sum(referrals) OVER (PARTITION BY sector ORDER BY month_start)::BIGINT AS referrals_to_date
 FROM months
 """
 
 TOP_EMPLOYERS_BY_ZONE = f"""
 SELECT geopolitical_zone,
-       row_number() OVER (PARTITION BY geopolitical_zone ORDER BY referrals DESC, employer)::INT AS place,
+       row_number() OVER (
+           PARTITION BY geopolitical_zone ORDER BY referrals DESC, employer)::INT AS place,
        employer, referrals, centres,
        referrals / sum(referrals) OVER (PARTITION BY geopolitical_zone) AS zone_share
 FROM (SELECT geopolitical_zone, {EMPLOYER} AS employer, sum(fellows_referred)::BIGINT AS referrals,

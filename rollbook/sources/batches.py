@@ -96,15 +96,27 @@ class KeyedTable:
             changes = last_per_key(earlier.union(latest), self.keys, [BATCH])
         return self.batches.write(changes, number)
 
-    def rows(self, among: DataFrame | None = None) -> DataFrame:
-        """The table as it is now, or only its rows for the keys in ``among``."""
-        versions = self.versions()
-        if among is not None:
-            versions = versions.join(among, self.keys, "left_semi").select(*versions.columns)
+    def rows(self) -> DataFrame:
+        """The table as it is now. While the changes are few, the snapshot needs no shuffle."""
+        numbers = self._since_snapshot()
+        snapshot = self.batches.read(numbers[:1])
+        if len(numbers) <= 1:
+            return snapshot.drop(BATCH)
+        changes, key = self.batches.read(numbers[1:]), F.struct(*self.keys).alias("_key")
+        unchanged = snapshot.select("*", key).join(changes.select(key), "_key", "left_anti")
+        changed = last_per_key(changes, self.keys, [BATCH])
+        return changed.unionByName(unchanged.drop("_key")).drop(BATCH)
+
+    def look_up(self, keys: DataFrame) -> DataFrame:
+        """The current rows for some keys, which are picked out before versions are compared."""
+        versions = self.versions().join(keys, self.keys, "left_semi")
         return last_per_key(versions, self.keys, [BATCH]).drop(BATCH)
 
     def versions(self, before: int | None = None) -> DataFrame:
-        """All stored rows from the last snapshot on, with their ``batch``; optionally up to one."""
+        """The last snapshot and all changes since, with their ``batch``; now or before a batch."""
+        return self.batches.read(self._since_snapshot(before))
+
+    def _since_snapshot(self, before: int | None = None) -> list[int]:
         numbers = self.batches.numbers(before)
         snapshot = max((n for n in numbers if n % self.snapshot_every == 0), default=0)
-        return self.batches.read([number for number in numbers if number >= snapshot])
+        return [number for number in numbers if number >= snapshot]

@@ -1,5 +1,9 @@
 """The few file-system calls that the DataFrame API lacks, for any storage that Hadoop can reach."""
 
+import re
+from collections.abc import Iterable
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -14,6 +18,20 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in storage.globStatus(location) or []]
 
 
+def literal_pattern(path: str) -> str:
+    """The pattern that matches only this path, even if it has brackets or stars in it."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def outermost(paths: Iterable[str]) -> list[str]:
+    """Each of the full paths once, without those that lie inside another."""
+    kept = []
+    for path in sorted(set(paths), key=lambda path: path.split("/")):
+        if not kept or not path.startswith(f"{kept[-1]}/"):
+            kept.append(path)
+    return kept
+
+
 def lies_in(spark: SparkSession, path: str, folder: str) -> bool:
     """Whether ``path`` is ``folder`` or something inside it, however the two are spelled."""
 
@@ -24,8 +42,13 @@ def lies_in(spark: SparkSession, path: str, folder: str) -> bool:
     return in_full(path).startswith(in_full(folder))
 
 
+def input_paths(df: DataFrame) -> list[str]:
+    """The files that ``df`` reads, spelled as Hadoop does rather than as URLs."""
+    return [unquote(url).replace(":///", ":/", 1) for url in df.inputFiles()]
+
+
 def count_input_files(df: DataFrame) -> int:
-    """How many files ``df`` reads. Unlike ``inputFiles``, this doesn't fetch their names."""
+    """How many files ``df`` reads. This doesn't fetch their names."""
     return len(df._jdf.inputFiles())
 
 

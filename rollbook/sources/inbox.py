@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.fields import typed
-from rollbook.operators.ranking import number_rows
 from rollbook.schemas import POSITION, SOURCES, Table
 from rollbook.sources import csv_text, filesystem, workbook
 from rollbook.sources.tables import union_all
@@ -47,23 +46,23 @@ def list_files(
 ) -> DataFrame:
     """An inbox of the files at ``paths``, which may be files, folders or glob patterns.
 
-    Older files get lower ids. A path that matches nothing is listed last, without content.
+    Files are numbered in order of their paths. A path that matches nothing is listed without
+    content. Only the names pass through Python.
     """
-    absent = [path for path in dict.fromkeys(paths) if not filesystem.glob(spark, path)]
-    listed = spark.range(1).select(
-        F.explode(F.lit(absent).cast("array<string>")).alias("path"),
-        F.lit(None).cast("timestamp").alias("modificationTime"),
+    matches = {path: filesystem.glob(spark, path) for path in paths}
+    roots = filesystem.outermost(match for found in matches.values() for match in found)
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    files = reader.load(list(map(filesystem.literal_pattern, roots)))
+
+    exists = {path: False for path, found in matches.items() if not found}
+    exists |= dict.fromkeys(filesystem.input_paths(files), True)
+    entries = [(number, *entry) for number, entry in enumerate(sorted(exists.items()), 1)]
+    listing = spark.createDataFrame(entries, "file_id bigint, path string, exists boolean")
+    # Spark lists an empty file, but gives no row for it.
+    unread = listing.join(files, "path", "left_anti").withColumn(
+        "content", F.when(F.col("exists"), F.lit(b""))
     )
-    contents = listed.select("path", F.lit(None).cast("binary").alias("content"))
-    if present := [path for path in dict.fromkeys(paths) if path not in absent]:
-        files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(present)
-        listed = union_all([listed, files.select("path", "modificationTime")])
-        contents = union_all([contents, files.select("path", "content")])
-    # The hash splits files that were all written in the same instant into bands of their own.
-    age = [F.isnull("modificationTime"), F.col("modificationTime")]
-    band = [*age, F.shiftright(F.xxhash64("path"), 56)]
-    numbered = number_rows(listed.distinct(), [], band, "path", "file_id")
-    return contents.join(numbered, "path").select(
+    return union_all([files.join(listing, "path"), unread]).select(
         "file_id",
         F.col("path").alias("file_path"),
         F.coalesce("modificationTime", F.now()).cast("timestamp_ntz").alias("listed_at"),

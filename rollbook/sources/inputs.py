@@ -50,4 +50,5 @@ def _read_workbook(spark: SparkSession, path: str) -> DataFrame:
     if not sheet or not sheet.header:
         raise InputError(inbox.FAULT_MESSAGES["bad_workbook"])
     names = [name for name in sheet.header if name and name != POSITION]
-    return inbox.records(opened, dict.fromkeys(names, "string"), keep=[])
+    rows = inbox.records(opened, dict.fromkeys(names, "string"), keep=[])
+    return rows.withColumn(POSITION, F.format_string("row %07d", POSITION))

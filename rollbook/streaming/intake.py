@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook.operators.joins import has_activity
 from rollbook.plans.cleaning.rules import CLEANERS
 from rollbook.schemas import INBOX, POSITION, PROCESSED_FILES, ROSTER, ROSTER_UPDATES
 from rollbook.sources.batches import BatchFolder
@@ -20,8 +21,12 @@ class RosterValidation(StreamJob):
     def __init__(self, spark: SparkSession, output_dir: str | None = None):
         super().__init__(spark, output_dir)
         self.clean = self.folder("clean", self.table.cleaned_schema)
-        self.quarantine = self.folder("quarantine", f"{self.table.schema}, quarantine_reason string")
-        self.batch_log = self.folder("batch_log", "rows_in bigint, clean bigint, quarantined bigint")
+        self.quarantine = self.folder(
+            "quarantine", f"{self.table.schema}, quarantine_reason string"
+        )
+        self.batch_log = self.folder(
+            "batch_log", "rows_in bigint, clean bigint, quarantined bigint"
+        )
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
         cleaner = CLEANERS[ROSTER.name]
@@ -42,12 +47,13 @@ class RosterValidation(StreamJob):
 
     def result(self) -> DataFrame:
         def sent_to(folder: BatchFolder, destination: str, *columns: str) -> DataFrame:
-            return folder.read().select(POSITION, F.lit(destination).alias("destination"), *columns)
+            rows = folder.read().withColumn("destination", F.lit(destination))
+            return rows.select(POSITION, "destination", "fellow_id", *columns)
 
         return union_all(
             [
-                sent_to(self.clean, "clean", "fellow_id", "state", "enrollment_date", "phone_number"),
-                sent_to(self.quarantine, "quarantine", "fellow_id"),
+                sent_to(self.clean, "clean", "state", "enrollment_date", "phone_number"),
+                sent_to(self.quarantine, "quarantine"),
             ]
         )
 
@@ -78,20 +84,24 @@ class InboxWatch(StreamJob):
             "size_bytes bigint, status string",
         )
 
-    def transform(self, arrivals: DataFrame) -> DataFrame:
-        return with_digest(arrivals)
-
     def write_batch(self, batch: DataFrame, number: int) -> None:
+        files = with_digest(batch)
         earlier = self.accepted.read(self.accepted.numbers(before=number))
         known = union_all(table.select("input_md5") for table in (self.processed, earlier))
-        firsts = batch.dropna(subset="input_md5").groupBy("input_md5").agg(F.min("file_id").alias("file_id"))
-        new = firsts.join(known.distinct(), "input_md5", "left_anti").select("file_id")
-        accepted = self.accepted.write(batch.join(new, "file_id", "left_semi"), number)
-        turned_away = F.when(F.isnull("input_md5"), "not_found").otherwise("skipped_duplicate")
-        logged = batch.join(
-            accepted.select("file_id", F.lit("accepted").alias("status")), "file_id", "left"
+        new = (
+            files.where(F.col("content").isNotNull())
+            .groupBy("input_md5")
+            .agg(F.min("file_id").alias("file_id"))
+            .join(known.distinct(), "input_md5", "left_anti")
+        )
+        accepted = self.accepted.write(batch.join(new, "file_id"), number)
+        status = (
+            F.when(F.col("is_accepted"), "accepted")
+            .when(F.isnull("input_md5"), "not_found")
+            .otherwise("skipped_duplicate")
         )
-        self.deliveries.write(logged.withColumn("status", F.coalesce("status", turned_away)), number)
+        judged = has_activity(files, accepted, "file_id", "is_accepted")
+        self.deliveries.write(judged.withColumn("status", status), number)
 
     def result(self) -> DataFrame:
         return (

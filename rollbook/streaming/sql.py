@@ -46,7 +46,8 @@ FROM (SELECT geopolitical_zone, week_number, count(DISTINCT alc_code) AS centres
 STREAM_DAILY_TRACK_RESPONSES = f"""
 SELECT response_timestamp::DATE AS response_day, track, count(*) AS responses,
        count({FINITE_SCORE}) AS scored, avg({FINITE_SCORE}) AS avg_score
-FROM (SELECT DISTINCT * EXCLUDE (ingest_seq) FROM reflection_survey) JOIN {FIRST_ROWS} USING (fellow_id)
+FROM (SELECT DISTINCT * EXCLUDE (ingest_seq) FROM reflection_survey)
+JOIN {FIRST_ROWS} USING (fellow_id)
 WHERE response_timestamp IS NOT NULL GROUP BY 1, 2
 """
 

@@ -8,6 +8,7 @@ from rollbook.functions.dates import whole_seconds
 from rollbook.functions.numbers import finite
 from rollbook.functions.weeks import in_programme, last_week_in, longest_gap, week_set
 from rollbook.operators.filters import overall_max
+from rollbook.operators.fingerprints import row_hash
 from rollbook.operators.records import (
     RESPONSE_KEY,
     first_responses,
@@ -30,8 +31,12 @@ class FirstResponses(StreamJob):
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None):
         super().__init__(spark, output_dir)
-        columns = self.table.schema_of(*RESPONSE_KEY, POSITION, "response_timestamp", "survey_score")
-        self.responses = self.keyed_table("responses", f"{columns}, submissions bigint", RESPONSE_KEY)
+        columns = self.table.schema_of(
+            *RESPONSE_KEY, POSITION, "response_timestamp", "survey_score"
+        )
+        self.responses = self.keyed_table(
+            "responses", f"{columns}, submissions bigint", RESPONSE_KEY
+        )
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
         return first_responses(programme_responses(arrivals), ["survey_score"], "submissions")
@@ -59,16 +64,19 @@ class DailyTrackResponses(StreamJob):
         super().__init__(spark, output_dir)
         self.tracks = stage(fellows.select("fellow_id", "track"), "tracks")
         self.totals = self.folder(
-            "totals", "response_day date, track string, responses bigint, scored bigint, points double"
+            "totals",
+            "response_day date, track string, responses bigint, scored bigint, points double",
         )
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
+        # Only rows of one id and instant have to be told apart, so a hash can stand for the rest.
+        other_values = row_hash(["week", "phone_number", "email"])
         # dropDuplicates would send every copy of a row to one task; an aggregate merges them first.
         # A row is new if the batch time, which a repeated batch keeps, is the only one it has seen.
         return (
             arrivals.where(FELLOW_ID.is_valid() & F.col("response_timestamp").isNotNull())
             .withColumn("batch_time", F.current_timestamp())
-            .groupBy(*self.table.data_columns)
+            .groupBy("fellow_id", "response_timestamp", "survey_score", other_values)
             .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
         )
 

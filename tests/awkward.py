@@ -8,6 +8,7 @@ import hashlib
 import json
 from datetime import date, datetime, timedelta
 from decimal import Decimal
+from math import inf, nan
 from random import Random
 
 from rollbook.schemas import ENGAGEMENTS, ROSTER, ROSTER_UPDATES, SOURCES, SURVEY, WEEKLY_LOG, Table
@@ -42,7 +43,8 @@ POOLS = {
     "track": [None, "Data", "Data", "data", "Web, Apps"],
     "enrollment_date": [
         *(["2023-11-30", "2024-01-05", "2024-02-17", "2024-02-18"] * 12),
-        *(None, "", " ", "2024-02-30", "2024-02-29", "0000-01-01", "1500-06-01", "2024-1-5", "soon"),
+        *(None, "", " ", "soon", "2024-1-5"),
+        *("2024-02-30", "2024-02-29", "0000-01-01", "1500-06-01"),
         *(" 2024-01-05", "2024-01-05\n", "2024-01-05 23:59:59", "2024-01-05 24:00:00", "2024-01"),
         *("2024/01/05", "05/01/2024", "31/04/2024", "05-fEb-2024", "05-Foo-2024", "9999-12-31"),
     ],
@@ -61,7 +63,7 @@ POOLS = {
     "data_quality_flag": [None, "ok", NOTE],
     "week": [None, -1, 0, *range(1, 13), *range(1, 7)],
     "response_timestamp": [None, datetime(2024, 4, 28, 23, 59, 59), datetime(1969, 7, 1), *_TIMES],
-    "survey_score": [None, float("nan"), float("inf"), -1.0, -0.0, 0.0, 1.01, 1.0, 7.5, 2.675, 55.0],
+    "survey_score": [None, nan, inf, -1.0, -0.0, 0.0, 1.01, 1.0, 7.5, 2.675, 55.0],
     "email": [None, "", "no-at", "none@example.test", " NONE@example.test "],
     "employer_name": [
         *(["Big Works"] * 8),
@@ -95,7 +97,8 @@ def _rows(random: Random, table: Table, size: int) -> list[dict]:
     rows += [{**row, "alc_code": None} for row in random.sample(rows, size // 8)]
     random.shuffle(rows)
     # Positions have gaps of every size, on both sides of zero.
-    positions = {random.getrandbits(random.randint(1, 62)) * random.choice([1, -1]) for _ in rows * 2}
+    sizes = (random.getrandbits(random.randint(1, 62)) for _ in rows * 2)
+    positions = {size * random.choice([1, -1]) for size in sizes}
     chosen = sorted(random.sample(sorted(positions), len(rows)))
     return [{**row, "ingest_seq": position} for row, position in zip(rows, chosen)]
 
@@ -109,7 +112,8 @@ def _delivery(random: Random, source: Table) -> dict:
 
     def field(value):
         if random.random() < 0.1:
-            odd = ["NA", "null", "four", " 3", "1234567890", "2024-03-10 25:00:00", "45389.5", 'a"b']
+            odd = ["NA", "null", "four", " 3", "1234567890", "2024-03-10 25:00:00"]
+            odd += ["45389.5", 'a"b']
             numbers = [45389.7139236111, 45389.999999, 7.0, Decimal("8.031234567E9")]
             return random.choice(odd + numbers * as_workbook)
         is_number = isinstance(value, int) or value in (1.01, 7.5)
@@ -121,7 +125,8 @@ def _delivery(random: Random, source: Table) -> dict:
     random.shuffle(records)
     if as_workbook:
         title, shared = random.choice([None, "Return"]), random.random() < 0.5
-        return {"file_path": "in/a.XLSX", "content": workbook_bytes([header, *records], title, shared)}
+        content = workbook_bytes([header, *records], title, shared)
+        return {"file_path": "in/a.XLSX", "content": content}
     content = csv_bytes(
         [header, *records],
         lineterminator=random.choice(["\n", "\r\n"]),
@@ -129,13 +134,15 @@ def _delivery(random: Random, source: Table) -> dict:
     )
     ending = random.choice([b""] * 8 + [b'x,"cut off', b"," * 20, b"\xff", b'5" disk,x', b" "])
     mark = random.choice([b"", b"\xef\xbb\xbf", b"\n"])
-    return {"file_path": random.choice(["in/a.csv", "in/b.CSV"]), "content": mark + content + ending}
+    path = random.choice(["in/a.csv", "in/b.CSV"])
+    return {"file_path": path, "content": mark + content + ending}
 
 
 def _inbox(random: Random) -> list[dict]:
     files = [_delivery(random, source) for source in SOURCES.values() for _ in range(20)]
     for content in (None, b"", b"\r\n\n", b'"', b"a,b\n1,2", b"PK\x03\x04", "a,b".encode("utf-16")):
-        files += [{"file_path": f"in/odd.{kind}", "content": content} for kind in ("csv", "xlsx", "j")]
+        for kind in ("csv", "xlsx", "j"):
+            files.append({"file_path": f"in/odd.{kind}", "content": content})
     files.append({"file_path": "in/blank.xlsx", "content": workbook_bytes([], title="Return")})
     every_column = sorted({name for source in SOURCES.values() for name in source.required})
     files.append({"content": csv_bytes([every_column, ["1"] * len(every_column)])})
@@ -169,13 +176,15 @@ def _run_logs(random: Random) -> list[dict]:
             "status": ["SUCCESS", "success", "Success", "ERROR", 1],
             "rows_in": [0, 30, 41, None, "30", 2.5, True],
             "rows_out": [0, 29, None, [1]],
-            "issues_found": [[], random.choices(issues, k=4), random.choices(issues, k=6), "no", {}],
+            "issues_found": [[], *(random.choices(issues, k=size) for size in (4, 6)), "no", {}],
             "error": [None, 'said "no"', {"code": 1}],
             "unknown": [{"nested": [1, 2]}],
-            **dict.fromkeys(["input_path", "input_file", "input_md5", "input_hash_md5"], ["x", "y", 1]),
-            **dict.fromkeys(["processing_time_seconds", "processing_time_s"], [0.0852, 2, 1e-05, "1"]),
+            **dict.fromkeys(["input_path", "input_file"], ["x", "y", 1]),
+            **dict.fromkeys(["input_md5", "input_hash_md5"], ["x", "y", 1]),
+            "processing_time_seconds": [0.0852, 2, 1e-05, "1"],
+            "processing_time_s": [0.0852, 2, 1e-05, "1"],
         }
-        chosen = {name: random.choice(pool) for name, pool in fields.items() if random.random() < 0.9}
+        chosen = {key: random.choice(pool) for key, pool in fields.items() if random.random() < 0.9}
         return json.dumps(chosen, indent=random.choice([None, 2]))
 
     whole = json.dumps({"run_timestamp_utc": "2024-02-05T06:00:00+00:00", "status": "success"})
@@ -195,6 +204,6 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
     return {
         **{table.name: _rows(random, table, size) for table, size in sizes.items()},
         "inbox_files": inbox,
-        "processed_files": [{"input_md5": digest} for digest in [*digests[:12], *digests[:3], "gone"]],
+        "processed_files": [{"input_md5": md5} for md5 in [*digests[:12], *digests[:3], "gone"]],
         "run_logs": _run_logs(random),
     }

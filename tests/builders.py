@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from rollbook import schemas
 from rollbook.schemas import Table
 
+csv.field_size_limit(10_000_000)
+
 TABLES = (
     *schemas.SOURCES.values(),
     schemas.ROSTER_UPDATES,
@@ -134,7 +136,8 @@ def workbook_bytes(rows: list[list], title: str | None = None, shared: bool = Tr
         '<sheet name="Data" sheetId="2" r:id="a"/><sheet name="Notes" sheetId="1" r:id="b"/>'
         "</sheets></workbook>",
         "_rels/workbook.xml.rels": f"<Relationships>{relations}</Relationships>",
-        targets["a"]: f'<worksheet xmlns="{main}"><sheetData>{body}</sheetData>{merged}</worksheet>',
+        targets["a"]: f'<worksheet xmlns="{main}">'
+        f"<sheetData>{body}</sheetData>{merged}</worksheet>",
         targets["b"]: f'<worksheet xmlns="{main}"><sheetData/></worksheet>',
         targets["s"]: f'<sst xmlns="{main}">{"".join(strings)}</sst>',
     }

@@ -48,6 +48,6 @@ def assert_rows(actual, expected, ordered: bool = False) -> None:
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str, ordered: bool = False) -> None:
     """Assert that a result has the columns, types and rows that the SQL gives."""
     actual, expected = result.toArrow(), run_sql(sql, data_dir)
-    got, wanted = ([(field.name, field.type) for field in side.schema] for side in (actual, expected))
+    got, wanted = (list(zip(side.schema.names, side.schema.types)) for side in (actual, expected))
     assert got == wanted, f"{got} != {wanted}"
     assert_rows(actual, expected, ordered)

@@ -8,6 +8,9 @@ from rollbook.session import build_session
 from tests.awkward import awkward_tables
 from tests.builders import write_tables
 
+# The tests run many tiny queries, on which the optimising compiler never pays off.
+_QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,6 +20,8 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": _QUICK_JVM,
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.checkpoint.dir": str(scratch / "shared"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             # A zone whose clocks change during the programme, which no result may notice.
@@ -34,6 +39,12 @@ def sample_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    """Sample tables with about 30,000 fellows, enough to judge what is estimated or learned."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory) -> str:
     """Small tables in which nearly every value is a special case."""

@@ -131,5 +131,8 @@ def read_inbox(data_dir: str) -> list[File]:
     files = [File(**row) for row in read_rows(data_dir, INBOX)]
     for file in files:
         reader = {"csv": _read_csv, "xlsx": _read_workbook}.get(file.ending)
-        file.fault = "not_found" if file.content is None else reader(file) if reader else "bad_extension"
+        if file.content is None:
+            file.fault = "not_found"
+        else:
+            file.fault = reader(file) if reader else "bad_extension"
     return files

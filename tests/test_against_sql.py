@@ -1,35 +1,25 @@
 """Every job that has a statement in SQL must return exactly what that SQL does."""
 
-import importlib
-
 import pytest
 
-from rollbook import streaming
-from rollbook.plans import cleaning, ingest, lookups, matching, merges, quality, reports
+from rollbook.cli import JOBS
 from tests.compare import assert_matches_sql
+from tests.statements import STATEMENTS
 
 ORDERED = {
-    reports.lowest_completion_centres,
-    reports.absent_fellows,
-    reports.attendance_trend,
-    reports.certification_ranking,
-    reports.at_risk_fellows,
-    lookups.fellows_by_score,
-    lookups.first_bad_roster_rows,
-    lookups.lowest_certification_centres,
-    lookups.returns_newest_first,
+    "lowest_completion_centres",
+    "absent_fellows",
+    "attendance_trend",
+    "certification_ranking",
+    "at_risk_fellows",
+    "fellows_by_score",
+    "first_bad_roster_rows",
+    "lowest_certification_centres",
+    "returns_newest_first",
 }
 
 
-def jobs_with_sql():
-    """Each package's entry points, with the constant of the same name in its ``sql`` module."""
-    for package in (cleaning, ingest, reports, quality, merges, matching, lookups, streaming):
-        statements = importlib.import_module(f"{package.__name__}.sql")
-        for name in package.__all__:
-            if sql := getattr(statements, name.upper(), None):
-                yield pytest.param(getattr(package, name), sql, id=name)
-
-
-@pytest.mark.parametrize(("job", "sql"), list(jobs_with_sql()))
-def test_job_matches_its_sql(spark, data_dir, job, sql):
-    assert_matches_sql(job(spark, data_dir), sql, data_dir, ordered=job in ORDERED)
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_job_matches_its_sql(spark, data_dir, name):
+    result = JOBS[name](spark, data_dir)
+    assert_matches_sql(result, STATEMENTS[name], data_dir, ordered=name in ORDERED)

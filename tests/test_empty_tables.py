@@ -1,0 +1,18 @@
+"""Before anything has been delivered, every job must still run and say so."""
+
+import pytest
+
+from rollbook.cli import JOBS
+from tests.compare import assert_matches_sql, assert_rows
+from tests.statements import STATEMENTS
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_job_on_empty_tables(spark, empty_dir, name):
+    result = JOBS[name](spark, empty_dir)
+    if name in STATEMENTS:
+        assert_matches_sql(result, STATEMENTS[name], empty_dir)
+    elif name == "table_fingerprints":
+        assert_rows(result.select("rows_in", "rows_out", "rerun_matches"), [(0, 0, True)] * 4)
+    else:
+        assert_rows(result, [])

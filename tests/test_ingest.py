@@ -47,8 +47,10 @@ def test_type_detection(spark, data_dir):
             names = set(file.header)
             source = min(file.candidates, key=lambda each: len(set(each.required) - names))
             missing, extra = set(source.required) - names, names - set(source.required)
-            verdict = ("unknown" if missing else source.name, source.name, file.declared_type in SOURCES)
-            expected.append((file.file_id, *verdict, ",".join(sorted(missing)), ",".join(sorted(extra))))
+            file_type = "unknown" if missing else source.name
+            verdict = (file_type, source.name, file.declared_type in SOURCES)
+            listed = (",".join(sorted(columns)) for columns in (missing, extra))
+            expected.append((file.file_id, *verdict, *listed))
             for name in missing:
                 lacking.setdefault((source.name, name), []).append(file.file_id)
     assert_rows(ingest.detect_table_type(spark, data_dir), expected)
@@ -61,7 +63,8 @@ def test_rejected_files(spark, data_dir, tmp_path):
         (
             file.file_id,
             file.file_path,
-            file.fault or ("missing_columns" if file.declared_type in SOURCES else "unknown_columns"),
+            file.fault
+            or ("missing_columns" if file.declared_type in SOURCES else "unknown_columns"),
         )
         for file in read_inbox(data_dir)
         if not any(map(file.holds, file.candidates))
@@ -107,7 +110,8 @@ def test_each_roster_file_is_cleaned_alone(spark, data_dir, tmp_path):
     outcomes, files, set_aside = [], {}, []
     for file in (file for file in read_inbox(data_dir) if file.ending == "csv"):
         if not file.holds(ROSTER):
-            error = {"not_found": "not_found", None: "missing_columns"}.get(file.fault, "unreadable")
+            errors = {"not_found": "not_found", None: "missing_columns"}
+            error = errors.get(file.fault, "unreadable")
             rows_in = None if file.fault else len(file.records)
             outcomes.append((file.file_id, "ERROR", error, file.md5, rows_in, *[None] * 5))
             continue
@@ -123,7 +127,8 @@ def test_each_roster_file_is_cleaned_alone(spark, data_dir, tmp_path):
         sizes = [len(file.records), len(valid), len(set(valid)), len(kept)]
         removed = [before - after for before, after in zip(sizes, sizes[1:])]
         no_centre = sum(record[file.header.index("alc_code")] is None for record in kept.values())
-        outcomes.append((file.file_id, "SUCCESS", None, file.md5, sizes[0], *removed, len(kept), no_centre))
+        counts = (sizes[0], *removed, len(kept), no_centre)
+        outcomes.append((file.file_id, "SUCCESS", None, file.md5, *counts))
         cleaned = [standard_record(file.header, record) for record in kept.values()]
         files[f"file_id={file.file_id}"] = [file.header, *cleaned]
 
@@ -172,12 +177,15 @@ def test_inbox_load(spark, data_dir, tmp_path):
     assert_rows(ingest.ingest_inbox(spark, data_dir, str(tmp_path)), expected)
     loader = ingest.load.InboxLoader(spark, str(tmp_path))
     stored = [
-        (name, row.file_id) for name in SOURCES for row in loader.cleaned(name).select("file_id").collect()
+        (name, row.file_id)
+        for name in SOURCES
+        for row in loader.cleaned(name).select("file_id").collect()
     ]
     assert Counter(stored) == written
     assert {row.input_md5 for row in loader.index.entries().collect()} == known
     logs = read_logs(tmp_path)
-    assert sorted((log["file_id"], log["status"]) for log in logs) == [(r[0], r[2]) for r in expected]
+    logged = sorted((log["file_id"], log["status"]) for log in logs)
+    assert logged == [(file_id, status) for file_id, _, status, *_ in expected]
     for log in logs:
         assert ("error" in log) == (log["status"] not in ("success", "skipped_duplicate"))
 
