@@ -5,6 +5,7 @@ import inspect
 import json
 import sys
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import SparkSession
 
@@ -12,7 +13,7 @@ from rollbook import streaming
 from rollbook.functions.codes import IdFormat
 from rollbook.plans import cleaning, estimates, ingest, lookups, matching, merges, quality, reports
 from rollbook.plans.cleaning.jobs import run_cleaning
-from rollbook.plans.cleaning.rules import CLEANERS, RosterCleaner
+from rollbook.plans.cleaning.rules import CLEANERS, EARLIEST_ENROLMENT, RosterCleaner
 from rollbook.plans.ingest.index import ContentIndex
 from rollbook.plans.ingest.load import LOADED, SKIPPED, InboxLoader
 from rollbook.programme import ID_DIGITS, ID_PREFIX
@@ -46,7 +47,8 @@ def _clean(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> int:
     inbox = list_files(spark, args.inputs, force_rerun=args.force)
-    outcomes = InboxLoader(spark, args.output_dir).load(inbox, args.file_type)
+    roster_rules = replace(EARLIEST_ENROLMENT, id_format=IdFormat(args.id_prefix, args.id_digits))
+    outcomes = InboxLoader(spark, args.output_dir, roster_rules).load(inbox, args.file_type)
     files = dict(outcomes.groupBy("status").count().collect())
     print(json.dumps(files, sort_keys=True))
     return OK if files.keys() <= {LOADED, SKIPPED} else BAD_INPUT
@@ -86,17 +88,20 @@ def _parser() -> argparse.ArgumentParser:
     clean = command("clean", _clean, "clean one table and print its run log")
     clean.add_argument("input", help="a file or folder that ends in .csv, .xlsx or .parquet")
     clean.add_argument("--file-type", choices=SOURCES, help="by default the columns decide")
-    roster = clean.add_argument_group("roster options")
-    roster.add_argument("--keep", choices=["first", "earliest"], default="first")
-    roster.add_argument("--tag-centres", action="store_true", help="tag missing centre codes")
-    roster.add_argument("--id-prefix", default=ID_PREFIX)
-    roster.add_argument("--id-digits", type=int, default=ID_DIGITS)
+    clean.add_argument(
+        "--keep", choices=["first", "earliest"], default="first", help="which of a fellow's rows"
+    )
+    clean.add_argument("--tag-centres", action="store_true", help="tag a roster's missing centres")
 
     load = command("load", _load, "load delivered files of any type, each content once")
     load.add_argument("inputs", nargs="+", help="files, folders or glob patterns")
     load.add_argument("--file-type", choices=SOURCES, help="by default each header decides")
     load.add_argument("--force", action="store_true", help="also load contents seen before")
 
+    for checks_ids in (clean, load):
+        checks_ids.add_argument("--id-prefix", default=ID_PREFIX, help="how valid ids begin")
+        checks_ids.add_argument("--id-digits", type=int, default=ID_DIGITS, help="their digits")
+
     forget = command("forget", _forget, "let contents be loaded again")
     forget.add_argument("digests", nargs="+", help="their MD5 digests, as the run logs give them")
 

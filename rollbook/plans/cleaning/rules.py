@@ -1,8 +1,7 @@
 """How each source is cleaned.
 
 Every cleaner takes the same three steps: it sets unusable rows aside, keeps one row per record,
-and standardises the values of the rows it kept. Extra columns pass through. Cleaning a second time
-changes nothing.
+and standardises the values of the rows it kept. Extra columns pass through.
 
 ``scope`` names columns whose groups are cleaned apart from each other. With ``["file_id"]``, one
 job cleans any number of files, each as if it were alone.

@@ -27,8 +27,6 @@ from rollbook.workspace import new_folder, run_together, stage, staged
 LOADED = "success"
 SKIPPED = "skipped_duplicate"
 
-_CLEANERS = {**CLEANERS, ROSTER.name: EARLIEST_ENROLMENT}
-
 
 class InboxLoader:
     """Loads inboxes into one output folder, and each file content only once unless forced.
@@ -37,9 +35,12 @@ class InboxLoader:
     and their position in it, one log record per file in ``run_logs``, and the ``index``.
     """
 
-    def __init__(self, spark: SparkSession, output_dir: str):
+    def __init__(
+        self, spark: SparkSession, output_dir: str, roster_cleaner: Cleaner = EARLIEST_ENROLMENT
+    ):
         self.spark = spark
         self.output_dir = output_dir
+        self.cleaners = {**CLEANERS, ROSTER.name: roster_cleaner}
         self.index = ContentIndex(spark, output_dir)
 
     def load(self, inbox: DataFrame, file_type: str | None = None) -> DataFrame:
@@ -58,7 +59,7 @@ class InboxLoader:
             accepted = verdicts.where(F.col("status") == LOADED)
             stores = [
                 partial(self._store, cleaner, opened, accepted.select("file_id"), load)
-                for cleaner in _CLEANERS.values()
+                for cleaner in self.cleaners.values()
             ]
             audits = union_all(run_together(self.spark, stores))
             files = union_all([verdicts, known.withColumn("status", F.lit(SKIPPED))])
@@ -69,7 +70,7 @@ class InboxLoader:
 
     def cleaned(self, source_name: str) -> DataFrame:
         """The cleaned records of that source from all finished loads."""
-        folder = self._cleaned_folder(_CLEANERS[source_name])
+        folder = self._cleaned_folder(self.cleaners[source_name])
         finished = sorted(set(folder.numbers()) & set(self.index.finished_loads()))
         return without_traces(folder.read(finished)).withColumnRenamed(BATCH, "load")
 

@@ -18,8 +18,8 @@ PLACEMENT = ["alc_code", "cohort_number", "track", "completion_status", "certifi
 # A change in any of these starts a new version in a fellow's history.
 VERSIONED = ["alc_code", "track", "completion_status", "certification_status"]
 
-# Among updates the latest export wins; an undated one is the oldest.
-_RECENCY = ("export_date", POSITION)
+# Any update beats a starting row. Among updates the latest export wins; an undated one is oldest.
+_RECENCY = ("is_update", "export_date", POSITION)
 
 
 class StoredRoster:
@@ -56,8 +56,8 @@ class StoredRoster:
     def merge(self, delivery: DataFrame) -> None:
         """Apply a delivery of updates. After a stop, merge the same delivery again."""
         valid, invalid = split_on_ids(delivery.withColumn("is_update", F.lit(True)))
-        recency = F.struct("is_update", *_RECENCY)
-        stored = self.records.look_up(valid.select("fellow_id").distinct())
+        recency = F.struct(*_RECENCY)
+        stored = self.records.look_up(valid.select("fellow_id").distinct(), ["original", *_RECENCY])
         held = stored.select("fellow_id", "original", recency.alias("held"))
         winners = (
             last_per_key(valid, ["fellow_id"], _RECENCY)

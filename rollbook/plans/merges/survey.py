@@ -39,7 +39,7 @@ class StoredSurvey:
         earliest = stage(first_per_key(delivered, RESPONSE_KEY, _PRECEDENCE), "delivered")
 
         precedence = F.struct(*_PRECEDENCE)
-        stored = self.responses.look_up(earliest.select(*RESPONSE_KEY))
+        stored = self.responses.look_up(earliest.select(*RESPONSE_KEY), ["outcome", *_PRECEDENCE])
         held = stored.select(*RESPONSE_KEY, "outcome", precedence.alias("held"))
         outcome = F.when(F.col("outcome") != "inserted", "replaced").otherwise("inserted")
         self.responses.upsert(

@@ -107,10 +107,11 @@ class KeyedTable:
         changed = last_per_key(changes, self.keys, [BATCH])
         return changed.unionByName(unchanged.drop("_key")).drop(BATCH)
 
-    def look_up(self, keys: DataFrame) -> DataFrame:
-        """The current rows for some keys, which are picked out before versions are compared."""
-        versions = self.versions().join(keys, self.keys, "left_semi")
-        return last_per_key(versions, self.keys, [BATCH]).drop(BATCH)
+    def look_up(self, keys: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """The current ``columns`` of some keys, which are picked before versions are compared."""
+        versions = self.versions().select(*self.keys, *columns, BATCH)
+        wanted = versions.join(keys, self.keys, "left_semi")
+        return last_per_key(wanted, self.keys, [BATCH]).drop(BATCH)
 
     def versions(self, before: int | None = None) -> DataFrame:
         """The last snapshot and all changes since, with their ``batch``; now or before a batch."""

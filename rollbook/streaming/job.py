@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from rollbook.schemas import Table
-from rollbook.session import fallback_settings
+from rollbook.session import fallback_settings, is_local
 from rollbook.sources.batches import BatchFolder, KeyedTable
 from rollbook.sources.filesystem import count_input_files
 from rollbook.sources.tables import read_table, table_path
@@ -73,7 +73,12 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.output_dir}/checkpoint")
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         )
-        with fallback_settings(self.spark, STATE_SETTINGS):
+        settings = dict(STATE_SETTINGS)
+        if is_local(self.spark):
+            # Spark never merges partitions of state, and its default of 200 swamps one machine.
+            cores = self.spark.sparkContext.defaultParallelism
+            settings["spark.sql.shuffle.partitions"] = str(cores)
+        with fallback_settings(self.spark, settings):
             return writer.start()
 
     def backfill(self, data_dir: str, batches: int = 3) -> DataFrame:

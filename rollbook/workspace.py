@@ -14,6 +14,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from rollbook.session import is_local
 from rollbook.sources.filesystem import ScratchTable
 
 T = TypeVar("T")
@@ -24,7 +25,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if spark.sparkContext.master.partition("[")[0] == "local":
+    if is_local(spark):
         return _local_folder()
     raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
 

@@ -53,7 +53,7 @@ def test_a_keyed_table_keeps_the_latest_rows_across_snapshots(spark, tmp_path):
         expected |= dict.fromkeys(keys, value)
         assert_rows(table.rows(), list(expected.items()))
     assert_rows(table.versions().select("batch").distinct(), [(3,), (4,)])
-    assert_rows(table.look_up(spark.sql("SELECT 1 AS key")), [(1, 4)])
+    assert_rows(table.look_up(spark.sql("SELECT 1 AS key"), ["value"]), [(1, 4)])
 
 
 def test_a_load_that_stops_before_the_index_is_repeated(spark, inbox, tmp_path, monkeypatch):
