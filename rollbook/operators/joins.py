@@ -5,7 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-ROWS_PER_SLICE = 500_000
+ROWS_PER_SLICE = 25_000
+
+# More slices than a shuffle has tasks would spread nothing further, so beyond this they grow.
+MAX_SLICES = 250_000
 
 # How many of the commonest keys can be sliced, which bounds the broadcast. Any other key has less
 # than one in this many of the rows, and is joined whole.
@@ -37,7 +40,7 @@ def salted_join(
     common = F.broadcast(
         (facts if sized_like is None else sized_like)
         .groupBy(F.xxhash64(key).alias("_hash"))
-        .agg(F.ceil(F.count("*") / size).alias("_slices"))
+        .agg(F.least(F.ceil(F.count("*") / size), F.lit(MAX_SLICES)).alias("_slices"))
         .where("_slices > 1")
         .orderBy(F.desc("_slices"), "_hash")
         .limit(SLICED_KEYS)

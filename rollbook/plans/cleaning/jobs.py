@@ -2,6 +2,7 @@
 
 A run writes ``<source>_cleaned.csv`` and ``<source>_quarantine.csv``, each a folder of headed
 files, and appends a record to ``run_logs``. Running it again leaves the same data and one more log.
+An input small enough for one output file keeps its order of rows.
 """
 
 from dataclasses import dataclass, replace
@@ -55,7 +56,7 @@ def run_cleaning(
         traced, offenders = run_together(
             spark,
             [
-                lambda: stage(cleaner.traced(raw), "cleaned"),
+                lambda: stage(cleaner.traced(raw).sortWithinPartitions(POSITION), "cleaned"),
                 lambda: _set_aside(cleaner, raw, output_dir, quarantine_name),
             ],
         )

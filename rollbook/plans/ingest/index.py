@@ -46,4 +46,6 @@ class ContentIndex:
     def forget(self, digests: Sequence[str]) -> None:
         """Withdraw entries, so that their contents are loaded again when next delivered."""
         listed = F.explode(F.lit(sorted(set(digests))).cast("array<string>")).alias("input_md5")
-        self._table.upsert(self.spark.range(1).select(listed, F.lit(True).alias("withdrawn")))
+        withdrawals = self.spark.range(1).select(listed, F.lit(True).alias("withdrawn"))
+        # An interrupted load may have written under the next number, and must not look finished.
+        self._table.upsert(withdrawals, self.next_load() + 1)

@@ -64,7 +64,8 @@ class InboxLoader:
             audits = union_all(run_together(self.spark, stores))
             files = union_all([verdicts, known.withColumn("status", F.lit(SKIPPED))])
             outcomes = stage(_with_findings(files, audits), "outcomes")
-        run.log_each(outcomes.withColumnRenamed("file_path", "input_path"))
+        logged = outcomes.withColumnRenamed("file_path", "input_path")
+        run.log_each(logged.withColumn("load", F.lit(load)))
         self.index.record(accepted, load)
         return outcomes
 

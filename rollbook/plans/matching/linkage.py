@@ -152,25 +152,21 @@ def link_fellows(
         name: F.get(F.filter("contacts", lambda contact: kind(contact).isNotNull()), 0)
         for name, kind in (("phone_number", usable_phone), ("email", usable_email))
     }
-    members = (
-        profiles.join(persons, "node", "left")
-        .withColumns({"person": F.coalesce("component", "node"), **contact_of_kind})
-        .select("node", "person", "recency", *_DETAILS, *contact_of_kind)
-    )
     record = [*_DETAILS, *contact_of_kind]
+    ids = profiles.withColumns(contact_of_kind).select("node", "recency", *record)
     linked = with_group_totals(
-        stage(members, "persons"),
-        ["person"],
-        FELLOW_ID.from_number(F.min("node")).alias("person_id"),
+        stage(ids.join(persons, "node"), "persons"),
+        ["component"],
+        F.min("node").alias("person"),
         F.count("*").alias("person_ids"),
-        *(_latest(F.col(name), F.col("recency")).alias(f"_{name}") for name in record),
+        F.struct(*(_latest(F.col(n), F.col("recency")).alias(n) for n in record)).alias("merged"),
         spread_by=["node"],
-    )
-    return linked.select(
+    ).select("node", "person", "person_ids", "merged.*")
+    return union_all([linked, ids.join(persons, "node", "left_anti")]).select(
         FELLOW_ID.from_number("node").alias("fellow_id"),
-        "person_id",
-        "person_ids",
-        *(F.col(f"_{name}").alias(name) for name in record),
+        FELLOW_ID.from_number(F.coalesce("person", "node")).alias("person_id"),
+        F.coalesce("person_ids", F.lit(1)).alias("person_ids"),
+        *record,
     )
 
 

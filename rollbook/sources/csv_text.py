@@ -15,16 +15,14 @@ _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _PLAIN = r"(?:[^,\r\n]++|\r(?!\n))*+"
 _FIELD = rf'(?:"{_INSIDE_QUOTES}"?+)?+{_PLAIN}'
-_RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
+_RECORD = rf'(?:[^"\r\n]++|(?<![^,\n])"{_INSIDE_QUOTES}"?+|"|\r(?!\n))++'
 _UNFINISHED_RECORD = rf'(?:{_FIELD},)*+"{_INSIDE_QUOTES}'
 
 
 def split_records(text: Column) -> Column:
     """The records of a CSV text, without empty lines. An unclosed quote takes all that follows."""
     body = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
-    quoted = F.regexp_extract_all(body, F.lit(_RECORD), 0)
-    lines = F.split(F.replace(body, F.lit("\r\n"), F.lit("\n")), "\n")
-    return F.when(text.contains('"'), quoted).otherwise(F.array_remove(lines, ""))
+    return F.regexp_extract_all(body, F.lit(_RECORD), 0)
 
 
 def split_fields(record: Column) -> Column:

@@ -63,7 +63,8 @@ class StreamJob(ABC):
         self, landing_dir: str, every: str | None = None, files_per_batch: int | None = None
     ) -> StreamingQuery:
         """Start or resume. Without an interval such as ``"1 minute"``, stop when up to date."""
-        reader = self.spark.readStream.schema(self.table.schema)
+        # By default Spark would pass over a file that was written a week before the newest.
+        reader = self.spark.readStream.schema(self.table.schema).option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         writer = (
@@ -85,7 +86,8 @@ class StreamJob(ABC):
         """Stream a stored raw table in about that many batches, and return the result.
 
         The table is read where it lies. Only one of fewer files than batches is first copied, in
-        pieces, because a file is the least that a batch can take. After a stop, call this again.
+        pieces, because a file is the least that a batch can take. After a stop, call this again on
+        the same table. To follow a table that is still growing, use :meth:`start`.
         """
         path = table_path(data_dir, self.table.name)
         rows = read_table(self.spark, data_dir, self.table)

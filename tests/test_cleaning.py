@@ -1,4 +1,4 @@
-"""What cleaning runs read, write and log. The people and phone numbers are made up."""
+"""What cleaning runs read, write and log. The people, phones and damaged files are made up."""
 
 from datetime import datetime, timedelta
 from itertools import product
@@ -28,11 +28,11 @@ from tests.compare import assert_matches_sql, assert_rows, rows_of, run_sql
 
 HEADER = [*ROSTER.required, "mentor.name"]
 DELIVERED = [
-    [fid(1), " kwel-ONDAR ", "A", "4", "Data", "2024-01-05", "complete", "pending", 'Bo "B",\nJr'],
+    [fid(3), " kwel-ONDAR ", "A", "4", "Data", "2024-01-05", "complete", "pending", 'Bo "B",\nJr'],
     ["oops", "Velmora", "A", "4", "Data", "2024-01-05", "complete", "pending", "Ife"],
     [fid(2), "Kwel-Ondar", "NA", "4", "Data", "2024-02-30", "complete", "pending", "007"],
     [fid(2), "Kwel-Ondar", "", "4", "Data", "2024-02-30", "complete", "pending", "007"],
-    [fid(1), "Velmora", "B", "3", "Data", "2023-01-05", "complete", "pending", "Obi"],
+    [fid(3), "Velmora", "B", "3", "Data", "2023-01-05", "complete", "pending", "Obi"],
 ]
 
 
@@ -48,7 +48,7 @@ def test_a_roster_file_is_cleaned_logged_and_replaced_on_a_rerun(spark, roster_f
         run_cleaning(spark, roster_file, str(output))
 
     cleaned = read_csv_folder(output / "fellows_cohort_cleaned.csv")
-    assert sorted(cleaned, key=lambda row: row["fellow_id"]) == [
+    assert cleaned == [
         dict(zip(HEADER, DELIVERED[0]), state="Kwel-Ondar"),
         dict(zip(HEADER, DELIVERED[3]), enrollment_date=""),
     ]

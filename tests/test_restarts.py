@@ -64,6 +64,7 @@ def test_a_load_that_stops_before_the_index_is_repeated(spark, inbox, tmp_path,
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(ContentIndex, "record", stop)
         loader.load(inbox)
+    loader.index.forget(["any other digest"])
     assert_rows(loader.cleaned(SURVEY.name), [])
 
     for statuses in (["success", "success", "skipped_duplicate"], ["skipped_duplicate"] * 3):

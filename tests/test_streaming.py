@@ -1,5 +1,7 @@
 """Streams that get their rows out of order, fail halfway, and are read while under way."""
 
+import os
+import time
 from pathlib import Path
 from random import Random
 
@@ -42,12 +44,13 @@ def create(kind: type[StreamJob], spark, data_dir: str, output_dir: Path) -> Str
     return kind(spark, *static.get(kind, []), str(output_dir))
 
 
-def deliver(job: StreamJob, rows: list[dict]) -> None:
+def deliver(job: StreamJob, rows: list[dict], days_old: int = 0) -> None:
     """Land the rows as a new file, and run the stream until it has caught up."""
     landing = Path(job.output_dir, "arrivals")
     landing.mkdir(exist_ok=True)
-    number = len(list(landing.iterdir()))
-    pq.write_table(arrow_table(job.table, rows), landing / f"{number}.parquet")
+    path = landing / f"{len(list(landing.iterdir()))}.parquet"
+    pq.write_table(arrow_table(job.table, rows), path)
+    os.utime(path, (time.time() - days_old * 86_400,) * 2)
     job.start(str(landing)).awaitTermination()
 
 
@@ -94,6 +97,13 @@ def test_a_correction_moves_a_return_to_another_zone(spark, tmp_path):
     assert_rows(job.result(), [("South", 1, 1, 2, 7, 3.5)])
 
 
+def test_a_file_written_long_ago_still_counts_when_it_lands(spark, tmp_path):
+    job = RosterValidation(spark, str(tmp_path))
+    deliver(job, [{"ingest_seq": 2}])
+    deliver(job, [{"ingest_seq": 1}], days_old=60)
+    assert_rows(job.result().select("ingest_seq"), [(1,), (2,)])
+
+
 def test_the_inbox_stores_a_content_once_and_logs_every_delivery(spark, tmp_path):
     watch = InboxWatch(spark, frame(spark, PROCESSED_FILES, [{"input_md5": "gone"}]), str(tmp_path))
     deliver(watch, [{"content": b"a"}, {"content": b"a"}, {"content": None}])
