@@ -20,9 +20,10 @@ from rollbook.programme import ID_DIGITS, ID_PREFIX
 from rollbook.schemas import SOURCES, InputError
 from rollbook.session import build_session
 from rollbook.sources.csv_files import export_csv
+from rollbook.sources.filesystem import lies_in
 from rollbook.sources.inbox import list_files
 from rollbook.sources.run_log import first_line
-from rollbook.sources.tables import write_table
+from rollbook.sources.tables import write_source, write_table
 
 OK, BAD_INPUT, FAILED = 0, 1, 3
 
@@ -41,14 +42,22 @@ def _clean(spark: SparkSession, args: argparse.Namespace) -> int:
         if cleaner and cleaner.source is not roster_rules.source:
             raise InputError(f"Roster options don't apply to {args.file_type}.")
         cleaner = roster_rules
-    print(json.dumps(run_cleaning(spark, args.input, args.output_dir, cleaner).log, indent=2))
+    if args.tables and lies_in(spark, args.input, args.tables):
+        raise InputError("Cleaned tables cannot go into the folder that holds the input.")
+    run = run_cleaning(spark, args.input, args.output_dir, cleaner, not args.no_line_breaks)
+    if args.tables:
+        write_source(run.rows, args.tables, SOURCES[run.log["file_type"]])
+    print(json.dumps(run.log, indent=2))
     return OK
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> int:
     inbox = list_files(spark, args.inputs, force_rerun=args.force)
     roster_rules = replace(EARLIEST_ENROLMENT, id_format=IdFormat(args.id_prefix, args.id_digits))
-    outcomes = InboxLoader(spark, args.output_dir, roster_rules).load(inbox, args.file_type)
+    loader = InboxLoader(spark, args.output_dir, roster_rules)
+    outcomes = loader.load(inbox, args.file_type)
+    if args.tables:
+        loader.write_tables(args.tables)
     files = dict(outcomes.groupBy("status").count().collect())
     print(json.dumps(files, sort_keys=True))
     return OK if files.keys() <= {LOADED, SKIPPED} else BAD_INPUT
@@ -92,15 +101,19 @@ def _parser() -> argparse.ArgumentParser:
         "--keep", choices=["first", "earliest"], default="first", help="which of a fellow's rows"
     )
     clean.add_argument("--tag-centres", action="store_true", help="tag a roster's missing centres")
+    clean.add_argument(
+        "--no-line-breaks", action="store_true", help="no CSV field has one, so files can be split"
+    )
 
     load = command("load", _load, "load delivered files of any type, each content once")
     load.add_argument("inputs", nargs="+", help="files, folders or glob patterns")
     load.add_argument("--file-type", choices=SOURCES, help="by default each header decides")
     load.add_argument("--force", action="store_true", help="also load contents seen before")
 
-    for checks_ids in (clean, load):
-        checks_ids.add_argument("--id-prefix", default=ID_PREFIX, help="how valid ids begin")
-        checks_ids.add_argument("--id-digits", type=int, default=ID_DIGITS, help="their digits")
+    for either in (clean, load):
+        either.add_argument("--id-prefix", default=ID_PREFIX, help="how valid ids begin")
+        either.add_argument("--id-digits", type=int, default=ID_DIGITS, help="how many follow")
+        either.add_argument("--tables", help="also store the cleaned rows here, for the reports")
 
     forget = command("forget", _forget, "let contents be loaded again")
     forget.add_argument("digests", nargs="+", help="their MD5 digests, as the run logs give them")

@@ -30,24 +30,28 @@ _ROSTER_AUDIT = (
 
 @dataclass(frozen=True)
 class CleaningRun:
-    """The typed rows that a run exported, and its log record."""
+    """The typed rows that a run exported, with their positions, and its log record."""
 
     rows: DataFrame
     log: dict
 
 
 def run_cleaning(
-    spark: SparkSession, input_path: str, output_dir: str, cleaner: Cleaner | None = None
+    spark: SparkSession,
+    input_path: str,
+    output_dir: str,
+    cleaner: Cleaner | None = None,
+    multiline: bool = True,
 ) -> CleaningRun:
     """Clean one input. Without ``cleaner``, its columns tell which standard cleaner applies.
 
     A missing input or a missing required column is logged as an error and raises ``InputError``
-    before any data is written.
+    before any output is written. ``multiline=False`` promises that no CSV field has a line break.
     """
     with logged_run(spark, "clean", input_path, output_dir) as log:
-        source, raw = read_input(spark, input_path, cleaner and cleaner.source)
+        delivered = read_input(spark, input_path, cleaner and cleaner.source, multiline)
+        source, raw = delivered.source, delivered.rows
         cleaner = cleaner or CLEANERS[source.name]
-        cleaner.checked(raw)
         cleaned_name, quarantine_name = f"{source.name}_cleaned", f"{source.name}_quarantine"
         for name in (cleaned_name, quarantine_name):
             if filesystem.lies_in(spark, input_path, export_path(output_dir, name)):
@@ -61,13 +65,11 @@ def run_cleaning(
             ],
         )
         cleaned = without_traces(traced)
-        if dict(raw.dtypes)[POSITION] == "string":
-            # Such a position was assigned while reading, and isn't one of the sender's columns.
-            cleaned = cleaned.drop(POSITION)
+        senders_columns = cleaned.drop(POSITION) if delivered.was_numbered else cleaned
         output_path, figures = run_together(
             spark,
             [
-                lambda: export_csv(cleaned, output_dir, cleaned_name),
+                lambda: export_csv(senders_columns, output_dir, cleaned_name),
                 lambda: audit(cleaner, raw, traced).first().asDict(recursive=True),
             ],
         )

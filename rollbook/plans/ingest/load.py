@@ -10,7 +10,7 @@ from rollbook.plans.cleaning.audit import audit, issues_for_header
 from rollbook.plans.cleaning.rules import CLEANERS, EARLIEST_ENROLMENT, Cleaner, without_traces
 from rollbook.plans.ingest.index import ContentIndex
 from rollbook.plans.ingest.triage import rejection_message, rejection_reason
-from rollbook.schemas import INBOX, PROCESSED_FILES, ROSTER, SOURCES, InputError
+from rollbook.schemas import INBOX, POSITION, PROCESSED_FILES, ROSTER, SOURCES, InputError
 from rollbook.sources.batches import BATCH, BatchFolder
 from rollbook.sources.inbox import (
     declared_source,
@@ -21,7 +21,7 @@ from rollbook.sources.inbox import (
     with_digest,
 )
 from rollbook.sources.run_log import Run
-from rollbook.sources.tables import read_tables, union_all
+from rollbook.sources.tables import read_tables, union_all, write_source
 from rollbook.workspace import new_folder, run_together, stage, staged
 
 LOADED = "success"
@@ -75,6 +75,13 @@ class InboxLoader:
         finished = sorted(set(folder.numbers()) & set(self.index.finished_loads()))
         return without_traces(folder.read(finished)).withColumnRenamed(BATCH, "load")
 
+    def write_tables(self, data_dir: str) -> None:
+        """Store all that has been loaded as a data folder for the reports, in order of loading."""
+        for name, source in SOURCES.items():
+            in_order = self.cleaned(name).orderBy("load", "file_id", POSITION)
+            numbered = in_order.withColumn(POSITION, F.monotonically_increasing_id())
+            write_source(numbered, data_dir, source)
+
     def _cleaned_folder(self, cleaner: Cleaner) -> BatchFolder:
         traces = (f"{trace} string" for trace in cleaner.traces.values())
         schema = ", ".join(["file_id bigint", cleaner.source.cleaned_schema, *traces])

@@ -9,10 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from rollbook.functions.columns import quoted
-from rollbook.functions.fields import typed
-from rollbook.schemas import POSITION, Table
 from rollbook.sources import csv_text
-from rollbook.sources.inbox import FAULT_MESSAGES
 
 _DIALECT = {
     "header": True,
@@ -25,7 +22,7 @@ _DIALECT = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
 }
 
-_MISSHAPEN = "_misshapen_record"
+TOO_LONG = "_too_long"
 
 
 def export_path(folder: str, name: str) -> str:
@@ -51,35 +48,15 @@ def read_export(spark: SparkSession, path: str, schema: StructType | str) -> Dat
     return spark.read.schema(schema).options(**_DIALECT, multiLine=True, lineSep="\n").csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
-    """Read a CSV file, or a folder of files with the same header, as text columns.
+def read_text_columns(spark: SparkSession, path: str, multiline: bool) -> DataFrame:
+    """Read a CSV file, or a folder of files with the same header, as text.
 
-    Unless the files state positions, rows get one that sorts by file name and then by place in the
-    file. A short record ends in nulls. A long record or a differing header fails the job, because
-    values would land in the wrong columns. If no field holds a line break, ``multiline=False``
-    lets several tasks share a file.
+    A short record ends in nulls, and the column :data:`TOO_LONG` marks one with surplus fields. A
+    differing header fails the job, because values would land in the wrong columns.
     """
     options = {**_DIALECT, "multiLine": multiline, "enforceSchema": False}
     header = spark.read.options(**options).csv(path).schema
-    schema = StructType([*header, StructField(_MISSHAPEN, StringType())])
-    rows = spark.read.options(**options, columnNameOfCorruptRecord=_MISSHAPEN).csv(path, schema)
-    if POSITION in header.names:
-        rows = rows.withColumn(POSITION, F.col(POSITION).cast("bigint"))
-    else:
-        place = ("_metadata.file_path", "_metadata.file_block_start")
-        position = F.format_string("%s:%015d:%019d", *place, F.monotonically_increasing_id())
-        rows = rows.select(position.alias(POSITION), "*")
-    too_long = F.size(csv_text.split_fields(F.col(_MISSHAPEN))) > len(header)
-    refusal = F.when(too_long, F.raise_error(FAULT_MESSAGES["long_record"]))
-    return rows.where(refusal.isNull()).drop(_MISSHAPEN)
-
-
-def with_source_types(text_rows: DataFrame, source: Table) -> DataFrame:
-    """Give text columns their types in the source's raw table, and null for missing values."""
-    return text_rows.withColumns(
-        {
-            name: typed(F.col(quoted(name)), source.types.get(name, "string"))
-            for name in text_rows.columns
-            if name != POSITION
-        }
-    )
+    schema = StructType([*header, StructField(TOO_LONG, StringType())])
+    rows = spark.read.options(**options, columnNameOfCorruptRecord=TOO_LONG).csv(path, schema)
+    # Spark has put the text of short and long records alike into that column.
+    return rows.withColumn(TOO_LONG, F.size(csv_text.split_fields(F.col(TOO_LONG))) > len(header))

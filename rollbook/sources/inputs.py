@@ -1,29 +1,68 @@
 """One source's raw rows from a path, whatever the format."""
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rollbook.schemas import POSITION, SOURCES, InputError, Table
+from rollbook.functions.columns import quoted
+from rollbook.functions.fields import typed
+from rollbook.schemas import POSITION, SOURCES, InputError, Table, check_columns
 from rollbook.sources import filesystem, inbox
-from rollbook.sources.csv_files import read_csv, with_source_types
+from rollbook.sources.csv_files import TOO_LONG, read_text_columns
+from rollbook.workspace import stage
+
+# The part of a file that one task read, and a number that counts up from row to row inside it.
+_SPLIT, _ROW = "_split", "_row"
+_RECORD_NO = "_record_no"
+
+
+@dataclass(frozen=True)
+class Input:
+    """Raw rows and their source. ``was_numbered`` tells that they got their position in reading."""
+
+    source: Table
+    rows: DataFrame
+    was_numbered: bool
 
 
 def read_input(
-    spark: SparkSession, path: str, source: Table | None = None
-) -> tuple[Table, DataFrame]:
-    """Read a ``.parquet``, ``.csv`` or ``.xlsx`` input, and tell which source it is.
+    spark: SparkSession, path: str, source: Table | None = None, multiline: bool = True
+) -> Input:
+    """Read a ``.parquet``, ``.csv`` or ``.xlsx`` input. Without ``source``, the columns decide.
 
-    Without ``source``, the columns decide. Extra columns are kept.
+    The path may be a folder of Parquet or CSV files of one layout. Required columns are checked
+    first, and extra ones are kept. Rows that state no position are numbered through the files in
+    order of name, or by their row in the sheet. If no CSV field holds a line break,
+    ``multiline=False`` lets many tasks share a file.
     """
     if not filesystem.glob(spark, path):
         raise InputError(f"There is no input at {path}.")
     ending = path.rstrip("/").rpartition(".")[2].lower()
-    readers = {"parquet": _read_parquet, inbox.CSV: read_csv, inbox.XLSX: _read_workbook}
+    readers = {
+        "parquet": lambda: spark.read.parquet(path),
+        inbox.CSV: lambda: read_text_columns(spark, path, multiline),
+        inbox.XLSX: lambda: _read_workbook(spark, path),
+    }
     if ending not in readers:
         raise InputError(f"The input must end in .parquet, .csv or .xlsx: {path}.")
-    rows = readers[ending](spark, path)
+    rows = readers[ending]()
     source = source or _source_of(rows.columns)
-    return source, rows if ending == "parquet" else with_source_types(rows, source)
+    check_columns(rows, source.required)
+
+    was_numbered = POSITION not in rows.columns
+    if ending == inbox.CSV:
+        rows = _parsed_once(rows)
+    elif ending == "parquet" and was_numbered:
+        rows = _numbered(_located(rows, F.col("_metadata.row_index")))
+
+    def value(name: str) -> Column:
+        field = F.col(quoted(name))
+        return field if ending == "parquet" else typed(field, source.types.get(name, "string"))
+
+    position = F.col(_RECORD_NO if was_numbered else POSITION).cast("bigint").alias(POSITION)
+    values = [value(name).alias(name) for name in rows.drop(POSITION, _RECORD_NO).columns]
+    return Input(source, rows.select(position, *values), was_numbered)
 
 
 def _source_of(columns: list[str]) -> Table:
@@ -33,22 +72,37 @@ def _source_of(columns: list[str]) -> Table:
     raise InputError(inbox.FAULT_MESSAGES["unknown_columns"])
 
 
-def _read_parquet(spark: SparkSession, path: str) -> DataFrame:
-    rows = spark.read.parquet(path)
-    if POSITION in rows.columns:
-        return rows
-    position = F.format_string("%s:%019d", "_metadata.file_path", "_metadata.row_index")
-    return rows.select(position.alias(POSITION), "*")
+def _located(rows: DataFrame, counter: Column) -> DataFrame:
+    split = F.struct("_metadata.file_path", "_metadata.file_block_start")
+    return rows.select("*", split.alias(_SPLIT), counter.alias(_ROW))
+
+
+def _numbered(located: DataFrame) -> DataFrame:
+    """Number all rows from 1. Only the list of splits is sorted, not the rows."""
+    splits = located.groupBy(_SPLIT).agg(F.count("*").alias("rows"), F.max(_ROW).alias("last"))
+    rows_so_far = F.sum("rows").over(Window.orderBy(_SPLIT))
+    shifts = stage(splits.select(_SPLIT, (rows_so_far - F.col("last")).alias("_shift")), "splits")
+    numbered = located.join(shifts, _SPLIT).withColumn(_RECORD_NO, F.col(_ROW) + F.col("_shift"))
+    return numbered.drop(_SPLIT, _ROW, "_shift")
+
+
+def _parsed_once(text: DataFrame) -> DataFrame:
+    """CSV records as a numbered table, since a run reads its input several times."""
+    rows = _numbered(stage(_located(text, F.monotonically_increasing_id()), "records"))
+    (first_long,) = rows.where(TOO_LONG).select(F.min(_RECORD_NO)).first()
+    if first_long:
+        raise InputError(f"Record {first_long} has more fields than the header.")
+    return rows.drop(TOO_LONG)
 
 
 def _read_workbook(spark: SparkSession, path: str) -> DataFrame:
     files = spark.read.format("binaryFile").load(path).withColumnRenamed("path", "file_path")
-    if len(files.inputFiles()) != 1:
+    if filesystem.count_input_files(files) != 1:
         raise InputError(f"Expected one workbook at {path}. Load several through the inbox.")
-    opened = inbox.open_files(files.withColumn("file_id", F.lit(1)), [inbox.XLSX])
+    opened = stage(inbox.open_files(files.withColumn("file_id", F.lit(1)), [inbox.XLSX]), "sheet")
     sheet = opened.select("header").first()
     if not sheet or not sheet.header:
         raise InputError(inbox.FAULT_MESSAGES["bad_workbook"])
     names = [name for name in sheet.header if name and name != POSITION]
     rows = inbox.records(opened, dict.fromkeys(names, "string"), keep=[])
-    return rows.withColumn(POSITION, F.format_string("row %07d", POSITION))
+    return rows.withColumnRenamed(POSITION, _RECORD_NO)

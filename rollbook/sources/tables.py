@@ -40,6 +40,13 @@ def write_table(
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def write_source(rows: DataFrame, data_dir: str, source: Table) -> None:
+    """Store rows as a data folder's table of that source, in the types that all jobs read."""
+    known = [name for name in rows.columns if name in source.types]
+    columns = [F.col(name).cast(source.types[name]) for name in known]
+    write_table(rows.select(*columns), data_dir, source.name)
+
+
 def create_views(spark: SparkSession, data_dir: str, prefix: str = "") -> None:
     """Make the four raw sources readable by SQL, as temporary views named prefix plus source."""
     for name, df in read_sources(spark, data_dir).items():

@@ -3,6 +3,8 @@
 from datetime import datetime, timedelta
 from itertools import product
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from rollbook.plans import cleaning, lookups, quality
@@ -10,9 +12,9 @@ from rollbook.plans.cleaning.jobs import run_cleaning
 from rollbook.plans.cleaning.rules import CLEANERS, RosterCleaner
 from rollbook.plans.cleaning.sql import CLEANED_SOURCES
 from rollbook.plans.quality.run_history import parse_logs
-from rollbook.schemas import ENGAGEMENTS, ROSTER, SOURCES, SURVEY, InputError
+from rollbook.schemas import ENGAGEMENTS, ROSTER, SOURCES, SURVEY, InputError, Table
 from rollbook.session import fallback_settings
-from rollbook.sources.csv_files import read_csv
+from rollbook.sources.inputs import read_input
 from rollbook.sources.run_log import read_run_logs
 from rollbook.sources.tables import table_path
 from tests.builders import (
@@ -26,6 +28,8 @@ from tests.builders import (
 )
 from tests.compare import assert_matches_sql, assert_rows, rows_of, run_sql
 
+NUMBERS = Table("numbers", {"week": "int"}, optional=("week",))
+
 HEADER = [*ROSTER.required, "mentor.name"]
 DELIVERED = [
     [fid(3), " kwel-ONDAR ", "A", "4", "Data", "2024-01-05", "complete", "pending", 'Bo "B",\nJr'],
@@ -54,7 +58,7 @@ def test_a_roster_file_is_cleaned_logged_and_replaced_on_a_rerun(spark, roster_f
     ]
     (set_aside,) = read_csv_folder(output / "fellows_cohort_quarantine.csv")
     assert set_aside.items() >= dict(zip(HEADER, DELIVERED[1])).items()
-    assert set_aside["quarantine_reason"] == "malformed"
+    assert (set_aside["ingest_seq"], set_aside["quarantine_reason"]) == ("2", "malformed")
 
     first, second = read_logs(output)
     assert (first["status"], first["rows_in"], first["rows_out"]) == ("SUCCESS", 5, 2)
@@ -99,25 +103,30 @@ def test_a_survey_workbook_under_a_title_is_recognised_and_cleaned(spark, tmp_pa
     (tmp_path / "any.xlsx").write_bytes(workbook_bytes([SURVEY.required, *rows], title="Survey"))
     run = run_cleaning(spark, str(tmp_path / "any.xlsx"), str(tmp_path / "output"))
     noon = datetime(2024, 2, 13, 12)
-    assert_rows(run.rows, [(fid(1), 2, noon, 7.5, "2348031234567", "ana@example.test")])
+    values = (fid(1), 2, noon, 7.5, "2348031234567", "ana@example.test")
+    assert_rows(run.rows, [(4, *values)])
+    exported = read_csv_folder(tmp_path / "output" / "reflection_survey_cleaned.csv")
+    assert exported == [dict(zip(SURVEY.required, map(str, values)))]
     assert run.log["issues_found"] == [{"issue": "later_responses", "count": 1}]
 
 
-def test_rows_keep_their_order_when_many_tasks_share_a_file(spark, tmp_path):
-    for name, numbers in (("a", range(100)), ("b", range(100, 2000))):
-        (tmp_path / f"{name}.csv").write_bytes(csv_bytes([["n"], *zip(numbers)]))
+@pytest.mark.parametrize("ending", ["csv", "parquet"])
+def test_rows_are_numbered_in_order_when_many_tasks_share_a_file(spark, tmp_path, ending):
+    for name, weeks in (("a", range(1, 100)), ("b", range(100, 2000))):
+        (tmp_path / f"{name}.csv").write_bytes(csv_bytes([["week"], *zip(weeks)]))
+        pq.write_table(pa.table({"week": weeks}), tmp_path / f"{name}.parquet", row_group_size=200)
     with fallback_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        rows = read_csv(spark, str(tmp_path), multiline=False).toArrow().sort_by("ingest_seq")
-    assert rows["n"].to_pylist() == list(map(str, range(2000)))
+        delivered = read_input(spark, f"{tmp_path}/*.{ending}", NUMBERS, multiline=False)
+        assert_rows(delivered.rows, [(number, number) for number in range(1, 2000)])
 
 
 def test_a_short_record_is_padded_and_a_long_one_refused(spark, tmp_path):
-    (tmp_path / "short.csv").write_text("a,b\n1\n2,3\n")
-    (tmp_path / "long.csv").write_text("a,b\n1,2,3\n")
-    short, long = (read_csv(spark, str(tmp_path / name)) for name in ("short.csv", "long.csv"))
-    assert_rows(short.select("a", "b"), [("1", None), ("2", "3")])
-    with pytest.raises(Exception, match="more fields than the header"):
-        long.collect()
+    (tmp_path / "short.csv").write_text('a,b (c)\n"1,\n,"\n2,3\n')
+    (tmp_path / "long.csv").write_text(f"a,b\n1\n1,{'2' * 5000},3\n")
+    padded = read_input(spark, str(tmp_path / "short.csv"), NUMBERS).rows
+    assert_rows(padded, [(1, "1,\n,", None), (2, "2", "3")])
+    with pytest.raises(InputError, match="Record 2 has more fields than the header"):
+        read_input(spark, str(tmp_path / "long.csv"), NUMBERS)
 
 
 @pytest.mark.parametrize("source", [ROSTER, SURVEY, ENGAGEMENTS], ids=lambda source: source.name)
