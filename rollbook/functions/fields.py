@@ -1,5 +1,7 @@
 """Typed values from the text fields of delivered files."""
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,9 +33,14 @@ MISSING_TOKENS = (
 _NUMBER_PATTERNS = {"int": "-?[0-9]{1,9}", "double": r"-?[0-9]{1,9}(?:\.[0-9]+)?"}
 
 
+@cache
+def _missing_values() -> list[Column]:
+    return [F.lit(token) for token in ("", *MISSING_TOKENS)]
+
+
 def unless_missing(field: Column) -> Column:
     """The field, or null if all of it is a way to write a missing value."""
-    return F.when(~field.isin("", *MISSING_TOKENS), field)
+    return F.when(~field.isin(_missing_values()), field)
 
 
 def typed(field: Column, kind: str) -> Column:

@@ -38,7 +38,7 @@ def clean_each_roster(
 ) -> DataFrame:
     """Clean every CSV file as a roster of its own, and return one audit row per file.
 
-    A file that can be cleaned is written with its own columns to ``cleaned/file_id=<id>``. Its
+    A file that can be cleaned is written with its own columns to ``rosters/file_id=<id>``. Its
     rejected records go to the ``quarantine`` table, and every file gets a record in ``run_logs``.
     """
     spark, scope = inbox.sparkSession, ["file_id"]
@@ -94,7 +94,7 @@ def _write_files(rosters: DataFrame, cleaned: DataFrame, output_dir: str) -> Non
         .select("file_id", "line")
         .write.mode("overwrite")
         .partitionBy("file_id")
-        .text(f"{output_dir}/cleaned")
+        .text(f"{output_dir}/rosters")
     )
 
 

@@ -42,7 +42,7 @@ def match_probabilities(everyone: np.ndarray, sharers: np.ndarray) -> tuple[np.n
     """Per pattern, the chance of one person for a pair with a contact in common, and without one.
 
     Both arguments count the pairs that reach at least each pattern: among all ids, and among those
-    that share a contact.
+    that share a contact. A pair that shares two counts twice, which errs on the side of caution.
     """
     by_chance = [_exactly(np.moveaxis(everyone, axis, 0)[:, 0, 0]) for axis in _AXES]
 

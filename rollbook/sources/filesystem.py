@@ -1,6 +1,7 @@
 """The few file-system calls that the DataFrame API lacks, for any storage that Hadoop can reach."""
 
 import re
+import uuid
 from collections.abc import Iterable
 from urllib.parse import unquote
 
@@ -52,10 +53,16 @@ def count_input_files(df: DataFrame) -> int:
     return len(df._jdf.inputFiles())
 
 
+def unused_path(folder: str, label: str) -> str:
+    """A path in ``folder`` that nothing has used yet."""
+    return f"{folder}/rollbook/{label}-{uuid.uuid4().hex}"
+
+
 class ScratchTable:
-    """A table written to a path where nothing was, and so the only thing this library removes."""
+    """A table in a new folder of its own making, which is the only thing that it ever removes."""
 
-    def __init__(self, df: DataFrame, path: str, partition_by: str | None = None):
+    def __init__(self, df: DataFrame, folder: str, label: str, partition_by: str | None = None):
+        path = unused_path(folder, label)
         df.write.parquet(path, mode="errorifexists", partitionBy=partition_by)
         self._storage, self._location = _locate(df.sparkSession, path)
         self._storage.deleteOnExit(self._location)

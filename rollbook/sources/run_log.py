@@ -44,8 +44,9 @@ class Run:
     def log(self, details: dict) -> dict:
         """Append one record, and return it."""
         record = {**self._stamp(), **details}
-        line = self.spark.range(1, numPartitions=1).select(F.lit(json.dumps(record)))
-        line.write.mode("append").text(self.folder)
+        text = F.lit(json.dumps([record]))
+        fields = F.inline(F.from_json(text, F.schema_of_json(text)))
+        self.spark.range(1, numPartitions=1).select(fields).write.mode("append").json(self.folder)
         return record
 
     def log_each(self, details: DataFrame) -> None:

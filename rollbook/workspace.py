@@ -4,7 +4,6 @@ Intermediate results are written there as tables, so losing an executor loses no
 """
 
 import tempfile
-import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -15,7 +14,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.session import is_local
-from rollbook.sources.filesystem import ScratchTable
+from rollbook.sources.filesystem import ScratchTable, unused_path
 
 T = TypeVar("T")
 
@@ -37,7 +36,7 @@ def _local_folder() -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/rollbook/{label}-{uuid.uuid4().hex}"
+    return unused_path(shared_folder(spark), label)
 
 
 def stage(df: DataFrame, label: str) -> DataFrame:
@@ -46,13 +45,13 @@ def stage(df: DataFrame, label: str) -> DataFrame:
     Use it for a result that is read several times, and to cut the lineage of a loop. The table
     lasts until the application exits.
     """
-    return ScratchTable(df, new_folder(df.sparkSession, label)).rows
+    return ScratchTable(df, shared_folder(df.sparkSession), label).rows
 
 
 @contextmanager
 def staged(df: DataFrame, label: str, partition_by: str | None = None) -> Iterator[DataFrame]:
     """Like :func:`stage`, for a large table that nothing reads after the block."""
-    table = ScratchTable(df, new_folder(df.sparkSession, label), partition_by)
+    table = ScratchTable(df, shared_folder(df.sparkSession), label, partition_by)
     try:
         yield table.rows
     finally:

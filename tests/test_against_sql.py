@@ -1,9 +1,17 @@
-"""Every job that has a statement in SQL must return exactly what that SQL does."""
+"""Every job that has a statement in SQL must return exactly what that SQL does.
+
+All jobs must also cope with empty tables. Small jobs mostly wait for Spark rather than compute, so
+the selected checks run side by side and each test collects the outcome of its own.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
+from itertools import product
+from threading import Lock
 
 import pytest
 
 from rollbook.cli import JOBS
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, assert_rows
 from tests.statements import STATEMENTS
 
 ORDERED = {
@@ -18,8 +26,36 @@ ORDERED = {
     "returns_newest_first",
 }
 
+CASES = [*product(["sample", "awkward"], STATEMENTS), *product(["empty"], JOBS)]
+
+# Some jobs register views or tables under fixed names, so no job may overlap with itself.
+_TURNS = {name: Lock() for name in JOBS}
+
+
+def check(spark, data_dir: str, name: str) -> None:
+    with _TURNS[name]:
+        result = JOBS[name](spark, data_dir)
+        if name in STATEMENTS:
+            assert_matches_sql(result, STATEMENTS[name], data_dir, ordered=name in ORDERED)
+        elif name == "table_fingerprints":
+            assert_rows(result.select("rows_in", "rows_out", "rerun_matches"), [(0, 0, True)] * 4)
+        else:
+            assert_rows(result, [])
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, spark):
+    running = {}
+    pool = ThreadPoolExecutor(max_workers=4)
+    for test in request.session.items:
+        if test.module is request.module:
+            tables, name = (test.callspec.params[key] for key in ("tables", "name"))
+            data_dir = request.getfixturevalue(f"{tables}_dir")
+            running[tables, name] = pool.submit(check, spark, data_dir, name)
+    yield running
+    pool.shutdown(cancel_futures=True)
+
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_job_matches_its_sql(spark, data_dir, name):
-    result = JOBS[name](spark, data_dir)
-    assert_matches_sql(result, STATEMENTS[name], data_dir, ordered=name in ORDERED)
+@pytest.mark.parametrize(("tables", "name"), CASES)
+def test_job(outcomes, tables, name):
+    outcomes[tables, name].result()

@@ -133,7 +133,7 @@ def test_each_roster_file_is_cleaned_alone(spark, data_dir, tmp_path):
         files[f"file_id={file.file_id}"] = [file.header, *cleaned]
 
     assert_rows(ingest.clean_roster_files(spark, data_dir, str(tmp_path)), outcomes)
-    written = list(tmp_path.glob("cleaned/*/part-*"))
+    written = list(tmp_path.glob("rosters/*/part-*"))
     assert len(written) == len(files)
     assert {path.parent.name: parse_csv(path.read_bytes()) for path in written} == files
     quarantine = spark.read.parquet(str(tmp_path / "quarantine.parquet"))
