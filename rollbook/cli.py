@@ -5,6 +5,7 @@ import inspect
 import json
 import sys
 from collections.abc import Sequence
+from contextlib import nullcontext
 from dataclasses import replace
 
 from pyspark.sql import SparkSession
@@ -135,7 +136,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     """Run a command. Returns 1 if an input is at fault, and 3 for any other failure."""
     args = _parser().parse_args(argv)
     try:
-        return args.handler(spark or build_session(), args)
+        with nullcontext(spark) if spark else build_session() as session:
+            return args.handler(session, args)
     except Exception as failure:
         if args.traceback:
             raise
