@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.columns import ColumnOrName, as_column
 
-# Scores up to this size are added as decimals; larger ones only fit a double.
-_LARGEST_EXACT_SCORE = 1e9
+# Scores are added as whole numbers of these parts, which is exact up to twelve decimals.
+_PARTS = 10**12
 
 
 def _two_decimals(top: Column, bottom: Column) -> Column:
@@ -31,10 +31,11 @@ def percentage(part: ColumnOrName, whole: ColumnOrName) -> Column:
 
 def exact_mean(score: ColumnOrName) -> Column:
     """Aggregate: the mean of finite or null scores at two decimals, halves away from zero."""
-    total = F.sum(as_column(score).try_cast("decimal(24,14)"))
-    return F.when(
-        F.max(F.abs(score)) <= _LARGEST_EXACT_SCORE, _two_decimals(total, F.count(score))
-    ).otherwise(F.round(F.avg(score), 2))
+    # A score in the thousands has too many parts for a double, and leaves only the plain mean.
+    scaled = as_column(score) * _PARTS
+    parts = F.when(F.abs(scaled) < 2**50, F.rint(scaled).cast("bigint"))
+    exact = ratio(F.try_sum(parts), F.try_multiply(F.count(score), F.lit(_PARTS)))
+    return F.coalesce(F.when(F.count(parts) == F.count(score), exact), F.round(F.avg(score), 2))
 
 
 def finite(value: ColumnOrName) -> Column:

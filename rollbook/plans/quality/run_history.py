@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.text import matches_whole
 from rollbook.schemas import RUN_LOGS
 from rollbook.sources.tables import read_table, write_table
-from rollbook.workspace import new_folder, run_together, stage
+from rollbook.workspace import new_folder, stage
 
 # Where each layout keeps the same facts. A log has the first layout whose time field it fills.
 LAYOUTS = {
@@ -115,16 +115,11 @@ def parse_logs(logs: DataFrame) -> DataFrame:
 def run_log_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write earlier runs as the table ``run_audit``, and unreadable logs apart with their text."""
     output_dir = output_dir or new_folder(spark, "run-audit")
-    runs = stage(parse_logs(read_table(spark, data_dir, RUN_LOGS)).drop("issues"), "runs")
-    unreadable = runs.where(F.col("layout") == UNREADABLE).select("log_id", "log_json")
-    audit, _ = run_together(
-        spark,
-        [
-            lambda: write_table(runs.drop("log_json"), output_dir, "run_audit"),
-            lambda: write_table(unreadable, output_dir, "unreadable_logs"),
-        ],
-    )
-    return audit
+    runs = parse_logs(read_table(spark, data_dir, RUN_LOGS)).drop("issues")
+    audit = write_table(runs, output_dir, "run_audit")
+    unreadable = audit.where(F.col("layout") == UNREADABLE).select("log_id", "log_json")
+    write_table(unreadable, output_dir, "unreadable_logs")
+    return audit.drop("log_json")
 
 
 def summarise_issues(logs: DataFrame) -> DataFrame:

@@ -62,7 +62,7 @@ class StreamJob(ABC):
     def start(
         self, landing_dir: str, every: str | None = None, files_per_batch: int | None = None
     ) -> StreamingQuery:
-        """Start or resume. Without an interval such as ``"1 minute"``, stop when up to date."""
+        """Start or resume. Without an interval such as ``"1 hour"``, stop when up to date."""
         # By default Spark would pass over a file that was written a week before the newest.
         reader = self.spark.readStream.schema(self.table.schema).option("maxFileAge", "36500d")
         if files_per_batch:

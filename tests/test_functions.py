@@ -123,9 +123,18 @@ def test_ratios_round_exact_halves_away_from_zero(spark):
     assert ratios == [*expected, None]
 
 
-def test_the_mean_is_exact_and_skips_what_is_not_finite(spark):
-    scores = [1.0, 1.01, float("nan"), float("inf"), None]
-    assert apply(spark, lambda score: numbers.exact_mean(numbers.finite(score)), scores) == [1.01]
+@pytest.mark.parametrize(
+    ("scores", "mean"),
+    [
+        ([1.0, 1.01, float("nan"), float("inf"), None], 1.01),
+        ([-0.1, -0.7, -0.1, 0.0], -0.23),
+        ([1e9, 0.5, 0.0, 0.0], 250_000_000.13),
+        ([1e300, 1e300], 1e300),
+        ([float("nan")], None),
+    ],
+)
+def test_the_mean_is_exact_and_skips_what_is_not_finite(spark, scores, mean):
+    assert apply(spark, lambda score: numbers.exact_mean(numbers.finite(score)), scores) == [mean]
 
 
 def test_every_week_set(spark):
