@@ -58,7 +58,7 @@ class Archive:
             .agg(F.min("file_id").alias("file_id"))
             .join(self.index.entries().select("input_md5"), "input_md5", "left_anti")
         )
-        opened = open_files(inbox.join(firsts, "file_id"))
+        opened = open_files(described, only=firsts)
         loadable = opened.withColumn("file_type", detected_source()).dropna(subset="file_type")
         return UnfinishedLoad(run, number, listed, self._contents.write(loadable, number))
 

@@ -2,10 +2,10 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rollbook.operators.joins import salted_join, with_group_totals
+from rollbook.operators.joins import has_activity, salted_join
 from rollbook.plans.cleaning.audit import audit, issues_for_header
 from rollbook.plans.cleaning.rules import CLEANERS, EARLIEST_ENROLMENT, Cleaner, without_traces
 from rollbook.plans.ingest.index import ContentIndex
@@ -27,6 +27,9 @@ from rollbook.workspace import new_folder, run_together, stage, staged
 LOADED = "success"
 SKIPPED = "skipped_duplicate"
 
+# Files that are equal in these read alike, so the first of them is opened on behalf of all.
+_ALIKE = ("input_md5", "format", "declared")
+
 
 class InboxLoader:
     """Loads inboxes into one output folder, and each file content only once unless forced.
@@ -52,18 +55,19 @@ class InboxLoader:
         run = Run(self.spark, "load", self.output_dir)
         load = self.index.next_load()
 
-        known = self._known_files(inbox)
-        others = inbox.join(known, "file_id", "left_anti")
-        with staged(_open(others), "opened-files", partition_by="file_type") as opened:
-            verdicts = stage(_judge(opened), "verdicts")
+        listed = stage(_list(inbox), "digests")
+        firsts = self._first_of_each_kind(listed)
+        wanted = union_all([firsts.where("any_forced OR NOT is_known"), listed.where("is_forced")])
+        with staged(_open(inbox, wanted), "opened-files", partition_by="file_type") as opened:
+            verdicts = stage(_judge(listed, firsts, opened), "verdicts")
             accepted = verdicts.where(F.col("status") == LOADED)
             stores = [
                 partial(self._store, cleaner, opened, accepted.select("file_id"), load)
                 for cleaner in self.cleaners.values()
             ]
             audits = union_all(run_together(self.spark, stores))
-            files = union_all([verdicts, known.withColumn("status", F.lit(SKIPPED))])
-            outcomes = stage(_with_findings(files, audits), "outcomes")
+            outcomes = stage(_with_findings(verdicts, audits), "outcomes")
+
         logged = outcomes.withColumnRenamed("file_path", "input_path")
         run.log_each(logged.withColumn("load", F.lit(load)))
         self.index.record(accepted, load)
@@ -87,13 +91,12 @@ class InboxLoader:
         schema = ", ".join(["file_id bigint", cleaner.source.cleaned_schema, *traces])
         return BatchFolder(self.spark, f"{self.output_dir}/cleaned/{cleaner.source.name}", schema)
 
-    def _known_files(self, inbox: DataFrame) -> DataFrame:
-        """The files that the index rules out, which need not be decoded at all."""
-        skippable = inbox.where(file_format().isNotNull() & ~F.col("force_rerun").eqNullSafe(True))
-        files = stage(with_digest(skippable).select("file_id", "file_path", "input_md5"), "digests")
-        digests = self.index.entries().select("input_md5")
-        known = salted_join(files, digests, ["input_md5"], "left_semi", spread_by=["file_id"])
-        return stage(known, "known-files")
+    def _first_of_each_kind(self, listed: DataFrame) -> DataFrame:
+        """The first of the files that read alike, and whether the index knows their content."""
+        firsts = listed.groupBy(*_ALIKE).agg(
+            F.min("file_id").alias("file_id"), F.bool_or("is_forced").alias("any_forced")
+        )
+        return has_activity(firsts, self.index.entries(), "input_md5", "is_known")
 
     def _store(
         self, cleaner: Cleaner, opened: DataFrame, accepted: DataFrame, load: int
@@ -111,41 +114,51 @@ class InboxLoader:
         return audit(cleaner, raw, stored, scope).select(*scope, "rows_out", "issues_found")
 
 
-def _open(inbox: DataFrame) -> DataFrame:
-    findings = {
-        "file_type": detected_source(declared_source()),
-        "reason": rejection_reason(),
-        "rows_in": F.size("records").cast("bigint"),
-    }
-    return open_files(with_digest(inbox)).withColumns(findings)
+def _list(inbox: DataFrame) -> DataFrame:
+    """What can be told of each file without decoding it."""
+    return with_digest(inbox).select(
+        "file_id",
+        "file_path",
+        "input_md5",
+        file_format().alias("format"),
+        declared_source().alias("declared"),
+        F.col("force_rerun").eqNullSafe(True).alias("is_forced"),
+    )
 
 
-def _with_findings(files: DataFrame, audits: DataFrame) -> DataFrame:
-    """Add ``rows_out`` and ``issues_found``. Only a file that was loaded has any."""
-    loaded = F.col("status") == LOADED
-    findings = {
-        "rows_out": F.when(loaded, F.coalesce("rows_out", F.lit(0))),
-        "issues_found": F.when(loaded, issues_for_header()).otherwise(F.array()),
-    }
-    return files.join(audits, "file_id", "left").withColumns(findings).drop("header")
+def _open(inbox: DataFrame, wanted: DataFrame) -> DataFrame:
+    return open_files(inbox, only=wanted).select(
+        "file_id",
+        "header",
+        "records",
+        "fault",
+        detected_source(declared_source()).alias("file_type"),
+        rejection_reason().alias("reason"),
+        F.size("records").cast("bigint").alias("rows_in"),
+    )
 
 
-def _judge(opened: DataFrame) -> DataFrame:
-    """The status of each opened file. Of loadable files with equal bytes, the first is loaded."""
-    reason = F.col("reason")
-    first_loadable = F.min(F.when(reason.isNull(), F.col("file_id"))).alias("first_loadable")
-    files = with_group_totals(
-        opened.drop("records"), ["input_md5"], first_loadable, spread_by=["file_id"]
+def _judge(listed: DataFrame, firsts: DataFrame, opened: DataFrame) -> DataFrame:
+    """The status of each listed file. Of loadable files with equal bytes, the first is loaded."""
+    loadable = F.when(F.col("file_type").isNotNull(), F.col("file_id"))
+    readings = (
+        firsts.join(opened.drop("records"), "file_id", "left")
+        .withColumn("first_loadable", F.min(loadable).over(Window.partitionBy("input_md5")))
+        .drop("file_id")
     )
-    is_copy = (F.col("first_loadable") < F.col("file_id")) & ~F.col("force_rerun").eqNullSafe(True)
-    status = (
-        F.when(reason.isin("not_found", "bad_extension"), reason)
-        .when(is_copy, SKIPPED)
+    unopenable = F.when(F.isnull("input_md5"), "not_found").when(
+        F.isnull("format"), "bad_extension"
+    )
+    is_copy = F.col("is_known") | (F.col("first_loadable") < F.col("file_id"))
+    status = F.coalesce(
+        unopenable,
+        F.when(is_copy & ~F.col("is_forced"), SKIPPED)
         .when(F.col("fault").isNotNull(), "unreadable")
-        .when(reason.isNotNull(), "unknown_type")
-        .otherwise(LOADED)
+        .when(F.isnull("file_type"), "unknown_type")
+        .otherwise(LOADED),
     )
-    return files.select(
+    message = rejection_message(F.coalesce(unopenable, "reason"))
+    return salted_join(listed, readings, _ALIKE, spread_by=["file_id"]).select(
         "file_id",
         "file_path",
         "input_md5",
@@ -153,10 +166,20 @@ def _judge(opened: DataFrame) -> DataFrame:
         status.alias("status"),
         F.when(status == LOADED, F.col("file_type")).alias("file_type"),
         F.when(status == LOADED, F.col("rows_in")).alias("rows_in"),
-        F.when(status != SKIPPED, rejection_message(reason)).alias("error"),
+        F.when(status != SKIPPED, message).alias("error"),
     )
 
 
+def _with_findings(files: DataFrame, audits: DataFrame) -> DataFrame:
+    """Add ``rows_out`` and ``issues_found``. Only a file that was loaded has any."""
+    loaded = F.col("status") == LOADED
+    findings = {
+        "rows_out": F.when(loaded, F.coalesce("rows_out", F.lit(0))),
+        "issues_found": F.when(loaded, issues_for_header()).otherwise(F.array()),
+    }
+    return files.join(audits, "file_id", "left").withColumns(findings).drop("header")
+
+
 def ingest_inbox(
     spark: SparkSession,
     data_dir: str,

@@ -85,15 +85,24 @@ def with_digest(inbox: DataFrame) -> DataFrame:
     )
 
 
-def open_files(inbox: DataFrame, formats: Collection[str] = (CSV, XLSX)) -> DataFrame:
+def open_files(
+    inbox: DataFrame, formats: Collection[str] = (CSV, XLSX), only: DataFrame | None = None
+) -> DataFrame:
     """Replace each file's ``content`` by its ``header``, its ``records`` and its ``fault``.
 
     A record has its ``position`` in the file and its text ``fields``. The fault is null if the
     file is readable, else a key of :data:`FAULT_MESSAGES`. If only one of the two ``formats`` is
-    asked for, all other files are left out.
+    asked for, all other files are left out, and so are those whose ``file_id`` ``only`` lacks.
     """
     kind, content = file_format(), F.col("content")
-    files = _spread(inbox if {CSV, XLSX} <= set(formats) else inbox.where(kind.isin(*formats)))
+    files = inbox if {CSV, XLSX} <= set(formats) else inbox.where(kind.isin(*formats))
+    if only is not None:
+        files = files.join(only, "file_id", "left_semi")
+    cores = inbox.sparkSession.sparkContext.defaultParallelism
+    if filesystem.count_input_files(inbox) < cores:
+        # The inbox is stored in too few pieces to keep all cores decoding.
+        files = files.repartition(cores, "file_id")
+
     text = content.cast("string")
     lines = F.when((kind == CSV) & F.is_valid_utf8(text), csv_text.split_records(text))
     files = _computed_once(files, "_lines", lines)
@@ -116,14 +125,6 @@ def open_files(inbox: DataFrame, formats: Collection[str] = (CSV, XLSX)) -> Data
     return _computed_once(files, "fault", fault).drop("content", "_lines", "_sheet")
 
 
-def _spread(inbox: DataFrame) -> DataFrame:
-    """Deal out an inbox that is stored in too few files to keep all cores decoding."""
-    cores = inbox.sparkSession.sparkContext.defaultParallelism
-    if filesystem.count_input_files(inbox) < cores:
-        return inbox.repartition(cores, "file_id")
-    return inbox
-
-
 def _computed_once(df: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column through a generator, so that later filters don't get copies of it."""
     return df.select("*", F.explode(F.array(value)).alias(name))
