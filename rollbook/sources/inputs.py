@@ -16,6 +16,9 @@ from rollbook.workspace import stage
 _SPLIT, _ROW = "_split", "_row"
 _RECORD_NO = "_record_no"
 
+# CSV files up to this size are also examined whole, as the inbox does it.
+MAX_EXAMINED_BYTES = 64 * 2**20
+
 
 @dataclass(frozen=True)
 class Input:
@@ -52,6 +55,7 @@ def read_input(
 
     was_numbered = POSITION not in rows.columns
     if ending == inbox.CSV:
+        _refuse_damaged_csv(spark, path)
         rows = _parsed_once(rows)
     elif ending == "parquet" and was_numbered:
         rows = _numbered(_located(rows, F.col("_metadata.row_index")))
@@ -95,11 +99,24 @@ def _parsed_once(text: DataFrame) -> DataFrame:
     return rows.drop(TOO_LONG)
 
 
+def _as_inbox(spark: SparkSession, path: str) -> DataFrame:
+    files = spark.read.format("binaryFile").load(path)
+    return files.withColumns({"file_id": F.xxhash64("path"), "file_path": F.col("path")})
+
+
+def _refuse_damaged_csv(spark: SparkSession, path: str) -> None:
+    """Spark's reader would replace bad bytes, and let an open quote swallow all later records."""
+    files = _as_inbox(spark, path).where(F.col("length") <= MAX_EXAMINED_BYTES)
+    damaged = inbox.open_files(files, [inbox.CSV]).where("fault IN ('not_utf8', 'open_quote')")
+    if file := damaged.select("file_path", "fault").orderBy("file_path").first():
+        raise InputError(f"{file.file_path}: {inbox.FAULT_MESSAGES[file.fault]}")
+
+
 def _read_workbook(spark: SparkSession, path: str) -> DataFrame:
-    files = spark.read.format("binaryFile").load(path).withColumnRenamed("path", "file_path")
+    files = _as_inbox(spark, path)
     if filesystem.count_input_files(files) != 1:
         raise InputError(f"Expected one workbook at {path}. Load several through the inbox.")
-    opened = stage(inbox.open_files(files.withColumn("file_id", F.lit(1)), [inbox.XLSX]), "sheet")
+    opened = stage(inbox.open_files(files, [inbox.XLSX]), "sheet")
     sheet = opened.select("header").first()
     if not sheet or not sheet.header:
         raise InputError(inbox.FAULT_MESSAGES["bad_workbook"])

@@ -84,6 +84,8 @@ def test_a_roster_file_is_cleaned_logged_and_replaced_on_a_rerun(spark, roster_f
         ("roster.json", b"{}", "must end in"),
         ("roster.csv", b"", "lacks required columns"),
         ("roster.csv", csv_bytes([HEADER[2:]]), "lacks required columns: fellow_id, state"),
+        ("roster.csv", csv_bytes([HEADER]) + b'x,"cut off\ny,z\n', "never closes"),
+        ("roster.csv", csv_bytes([HEADER]) + "x,Ébrani".encode("latin-1"), "not UTF-8"),
         ("roster.xlsx", b"not a workbook", "damaged"),
     ],
 )
