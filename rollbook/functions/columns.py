@@ -1,4 +1,4 @@
-"""Ways to name a column."""
+"""Ways to name and to place a column."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,3 +14,8 @@ def as_column(value: ColumnOrName) -> Column:
 def quoted(name: str) -> str:
     """A column name that Spark reads literally, even if a sender put dots or backticks in it."""
     return "`" + name.replace("`", "``") + "`"
+
+
+def computed_once(value: Column) -> Column:
+    """Generator: the value itself. Spark then cannot copy a costly expression into later steps."""
+    return F.explode(F.array(value))

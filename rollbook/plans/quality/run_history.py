@@ -7,6 +7,7 @@ other field names and free-text issues. A field of the wrong JSON type reads as
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook.functions.columns import computed_once
 from rollbook.functions.text import matches_whole
 from rollbook.schemas import RUN_LOGS
 from rollbook.sources.tables import read_table, write_table
@@ -38,17 +39,15 @@ _OFFSET = "(?:Z|[+-][0-9]{2}(?::?[0-9]{2})?)"
 def _json_object(text: Column, fields: list[str]) -> Column:
     """The named fields as variants if all of the text is one JSON object, else null.
 
-    Spark's parser stops after the first value. So the text is put in an array in front of a seal
-    that it cannot contain, and counts only if the seal comes out as the second element.
+    Reading into a struct stops after the first value, and passes over faults inside a field. So the
+    text is first read in an array, in front of a seal that it cannot contain, and counts only if
+    the seal comes out as the second element.
     """
-    seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), text, F.lit(',{"_seal":'), seal, F.lit("}]"))
-    schema = f"array<struct<_seal:bigint,{','.join(f'{name}:variant' for name in fields)}>>"
-
-    def unseal(values: Column) -> Column:
-        return F.when(F.get(values, 1)["_seal"] == seal, F.get(values, 0))
-
-    return F.transform(F.array(F.from_json(sealed, schema, _STRICT_JSON)), unseal)
+    seal = F.xxhash64(text).cast("string")
+    elements = F.from_json(F.format_string("[%s,%s]", text, seal), "array<string>", _STRICT_JSON)
+    is_one_object = text.rlike(r"\A\s*\{") & (F.get(elements, 1) == seal)
+    schema = ", ".join(f"{name} variant" for name in fields)
+    return F.when(is_one_object, F.from_json(text, schema))
 
 
 def _of_type(value: Column, json_types: str, kind: str) -> Column:
@@ -91,7 +90,7 @@ def parse_logs(logs: DataFrame) -> DataFrame:
     issues = run["issues_found"].try_cast("array<variant>")
     return (
         logs.distinct()
-        .withColumn("log", F.explode(_json_object(F.col("log_json"), fields)))
+        .withColumn("log", computed_once(_json_object(F.col("log_json"), fields)))
         .withColumn("run", F.coalesce(*readings))
         .select(
             "log_id",

@@ -29,9 +29,10 @@ def split_fields(record: Column) -> Column:
     """The fields of one record, without their quoting."""
 
     def unquote(field: Column) -> Column:
-        inside = F.regexp_replace(field, rf'\A"({_INSIDE_QUOTES})"', "$1")
-        unescaped = F.replace(inside, F.lit('""'), F.lit('"'))
-        return F.when(field.startswith('"'), unescaped).otherwise(field)
+        parts = rf'(?s)\A"({_INSIDE_QUOTES})"(.*)'
+        inside, after = (F.regexp_extract(field, parts, group) for group in (1, 2))
+        unquoted = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
+        return F.when(field.startswith('"'), unquoted).otherwise(field)
 
     fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
     return F.when(record.contains('"'), F.transform(fields, unquote)).otherwise(

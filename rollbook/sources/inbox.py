@@ -9,6 +9,7 @@ from collections.abc import Collection, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook.functions.columns import computed_once
 from rollbook.functions.fields import typed
 from rollbook.schemas import POSITION, SOURCES, Table
 from rollbook.sources import csv_text, filesystem, workbook
@@ -105,12 +106,12 @@ def open_files(
 
     text = content.cast("string")
     lines = F.when((kind == CSV) & F.is_valid_utf8(text), csv_text.split_records(text))
-    files = _computed_once(files, "_lines", lines)
+    files = files.withColumn("_lines", computed_once(lines))
 
     sheet = _csv_sheet(F.col("_lines"))
     if XLSX in formats:
         sheet = F.coalesce(workbook.first_sheet(F.when(kind == XLSX, content), TIME_COLUMNS), sheet)
-    files = _computed_once(files, "_sheet", sheet).select("*", "_sheet.*")
+    files = files.withColumn("_sheet", computed_once(sheet)).select("*", "_sheet.*")
 
     too_long = F.exists("records", lambda record: F.size(record["fields"]) > F.size("header"))
     fault = (
@@ -122,12 +123,7 @@ def open_files(
         .when(F.isnull("header"), "no_header")
         .when(too_long, "long_record")
     )
-    return _computed_once(files, "fault", fault).drop("content", "_lines", "_sheet")
-
-
-def _computed_once(df: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column through a generator, so that later filters don't get copies of it."""
-    return df.select("*", F.explode(F.array(value)).alias(name))
+    return files.withColumn("fault", computed_once(fault)).drop("content", "_lines", "_sheet")
 
 
 def _csv_sheet(lines: Column) -> Column:
