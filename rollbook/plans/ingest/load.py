@@ -141,6 +141,7 @@ def _open(inbox: DataFrame, wanted: DataFrame) -> DataFrame:
 def _judge(listed: DataFrame, firsts: DataFrame, opened: DataFrame) -> DataFrame:
     """The status of each listed file. Of loadable files with equal bytes, the first is loaded."""
     loadable = F.when(F.col("file_type").isNotNull(), F.col("file_id"))
+    # A content has one row here for each format and declared type, however many copies it has.
     readings = (
         firsts.join(opened.drop("records"), "file_id", "left")
         .withColumn("first_loadable", F.min(loadable).over(Window.partitionBy("input_md5")))

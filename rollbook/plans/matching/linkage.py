@@ -117,6 +117,7 @@ def count_pairs(profiles: DataFrame, patterns: Sequence[match_model.Pattern]) ->
 def find_links(profiles: DataFrame, threshold: float = MATCH_THRESHOLD) -> DataFrame:
     """Links that connect any two ids that are one person with at least that probability."""
     everyone = profiles.withColumn("contact", F.lit(""))
+    # Profiles hold only personal contacts, so no window has more than ten rows.
     sharers = stage(
         profiles.select("node", *_FIELDS, F.explode("contacts").alias("contact"))
         .withColumn("holders", F.count("*").over(Window.partitionBy("contact")))

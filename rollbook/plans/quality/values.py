@@ -44,6 +44,7 @@ def count_spellings(roster: DataFrame, log: DataFrame, engagements: DataFrame) -
 def state_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every spelling of a state, with the number of ``spellings`` that share its normal form."""
     spellings = count_spellings(*read_tables(spark, data_dir, ROSTER, WEEKLY_LOG, ENGAGEMENTS))
+    # The window sees one row per spelling, however many rows a state has.
     return spellings.withColumn("spellings", F.count("*").over(Window.partitionBy("state")))
 
 
