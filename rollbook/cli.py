@@ -6,20 +6,18 @@ import json
 import sys
 from collections.abc import Sequence
 from contextlib import nullcontext
-from dataclasses import replace
 
 from pyspark.sql import SparkSession
 
 from rollbook import streaming
-from rollbook.functions.codes import IdFormat
+from rollbook.functions.codes import ID_DIGITS_SETTING, ID_PREFIX_SETTING
 from rollbook.plans import cleaning, estimates, ingest, lookups, matching, merges, quality, reports
 from rollbook.plans.cleaning.jobs import run_cleaning
-from rollbook.plans.cleaning.rules import CLEANERS, EARLIEST_ENROLMENT, RosterCleaner
+from rollbook.plans.cleaning.rules import CLEANERS, RosterCleaner
 from rollbook.plans.ingest.index import ContentIndex
 from rollbook.plans.ingest.load import LOADED, SKIPPED, InboxLoader
-from rollbook.programme import ID_DIGITS, ID_PREFIX
 from rollbook.schemas import SOURCES, InputError
-from rollbook.session import build_session
+from rollbook.session import build_session, fallback_settings
 from rollbook.sources.csv_files import export_csv
 from rollbook.sources.filesystem import lies_in
 from rollbook.sources.inbox import list_files
@@ -33,11 +31,7 @@ JOBS = {name: getattr(package, name) for package in _PACKAGES for name in packag
 
 
 def _clean(spark: SparkSession, args: argparse.Namespace) -> int:
-    roster_rules = RosterCleaner(
-        tag_centres=args.tag_centres,
-        keep=args.keep,
-        id_format=IdFormat(args.id_prefix, args.id_digits),
-    )
+    roster_rules = RosterCleaner(tag_centres=args.tag_centres, keep=args.keep)
     cleaner = CLEANERS.get(args.file_type)
     if roster_rules != RosterCleaner():
         if cleaner and cleaner.source is not roster_rules.source:
@@ -54,8 +48,7 @@ def _clean(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> int:
     inbox = list_files(spark, args.inputs, force_rerun=args.force)
-    roster_rules = replace(EARLIEST_ENROLMENT, id_format=IdFormat(args.id_prefix, args.id_digits))
-    loader = InboxLoader(spark, args.output_dir, roster_rules)
+    loader = InboxLoader(spark, args.output_dir)
     outcomes = loader.load(inbox, args.file_type)
     if args.tables:
         loader.write_tables(args.tables)
@@ -86,6 +79,8 @@ def _job_list() -> str:
 def _parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--output-dir", required=True, help="the folder for results and run logs")
+    common.add_argument("--id-prefix", help="how valid fellow ids begin")
+    common.add_argument("--id-digits", type=int, help="how many digits follow")
     common.add_argument("--traceback", action="store_true", help="show the details of a failure")
     parser = argparse.ArgumentParser(prog="rollbook")
     commands = parser.add_subparsers(required=True)
@@ -112,8 +107,6 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--force", action="store_true", help="also load contents seen before")
 
     for either in (clean, load):
-        either.add_argument("--id-prefix", default=ID_PREFIX, help="how valid ids begin")
-        either.add_argument("--id-digits", type=int, default=ID_DIGITS, help="how many follow")
         either.add_argument("--tables", help="also store the cleaned rows here, for the reports")
 
     forget = command("forget", _forget, "let contents be loaded again")
@@ -132,12 +125,18 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _id_settings(args: argparse.Namespace) -> dict[str, str]:
+    options = {ID_PREFIX_SETTING: args.id_prefix, ID_DIGITS_SETTING: args.id_digits}
+    return {key: str(value) for key, value in options.items() if value is not None}
+
+
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run a command. Returns 1 if an input is at fault, and 3 for any other failure."""
     args = _parser().parse_args(argv)
     try:
         with nullcontext(spark) if spark else build_session() as session:
-            return args.handler(session, args)
+            with fallback_settings(session, _id_settings(args)):
+                return args.handler(session, args)
     except Exception as failure:
         if args.traceback:
             raise

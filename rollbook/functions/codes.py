@@ -4,24 +4,39 @@ import re
 import string
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.columns import ColumnOrName, as_column
 from rollbook.functions.text import matches_whole, strip
 from rollbook.programme import ID_DIGITS, ID_PREFIX, UNKNOWN_CENTRE
 
+# Session settings with which a programme can give all jobs another form of id.
+ID_PREFIX_SETTING = "spark.rollbook.id.prefix"
+ID_DIGITS_SETTING = "spark.rollbook.id.digits"
+
 
 @dataclass(frozen=True)
 class IdFormat:
-    """The form of a valid id: an upper-case prefix and a fixed number of ASCII digits."""
+    """The form of a valid id: an upper-case prefix and a fixed number of ASCII digits.
+
+    What isn't given here comes from the session's settings, or else from the programme's defaults.
+    """
+
+    prefix: str | None = None
+    digits: int | None = None
+
+    def _prefix(self) -> str:
+        if self.prefix is not None:
+            return self.prefix
+        return SparkSession.active().conf.get(ID_PREFIX_SETTING, ID_PREFIX)
 
-    prefix: str = ID_PREFIX
-    digits: int = ID_DIGITS
+    def _digits(self) -> int:
+        return self.digits or int(SparkSession.active().conf.get(ID_DIGITS_SETTING, str(ID_DIGITS)))
 
     def is_valid(self, value: ColumnOrName = "fellow_id") -> Column:
         """Whether the value is exactly an id; null for null."""
-        return matches_whole(value, f"{re.escape(self.prefix)}[0-9]{{{self.digits}}}")
+        return matches_whole(value, f"{re.escape(self._prefix())}[0-9]{{{self._digits()}}}")
 
     def repair(self, value: ColumnOrName = "fellow_id") -> Column:
         """The id that remains when padding and lower case are put right, or null."""
@@ -36,18 +51,18 @@ class IdFormat:
             .when(bare.isNull() | (bare == ""), "missing")
             .when(self.is_valid(bare), "padded")
             .when(self.repair(value).isNotNull(), "wrong_case")
-            .when(matches_whole(bare, f"{re.escape(self.prefix)}[0-9]+"), "wrong_length")
+            .when(matches_whole(bare, f"{re.escape(self._prefix())}[0-9]+"), "wrong_length")
             .otherwise("malformed")
         )
 
     def number(self, value: ColumnOrName = "fellow_id") -> Column:
         """The number in a valid id. Numbers sort as their ids do, and are cheaper to shuffle."""
-        return F.substring(value, len(self.prefix) + 1, self.digits).try_cast("bigint")
+        return F.substring(value, len(self._prefix()) + 1, self._digits()).try_cast("bigint")
 
     def from_number(self, number: ColumnOrName) -> Column:
         """The id with that number."""
-        digits = F.lpad(as_column(number).cast("string"), self.digits, "0")
-        return F.concat(F.lit(self.prefix), digits)
+        digits = F.lpad(as_column(number).cast("string"), self._digits(), "0")
+        return F.concat(F.lit(self._prefix()), digits)
 
 
 FELLOW_ID = IdFormat()

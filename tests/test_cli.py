@@ -61,17 +61,18 @@ def test_load_a_folder_then_forget_a_file_and_load_again(spark, rollbook, tmp_pa
 
 @pytest.mark.parametrize("command", ["clean", "load"])
 def test_from_delivered_files_to_a_report(rollbook, tmp_path, command):
-    enrolled = [[fid(number), "velmora", "A", 4, "Data", "2024-01-05"] for number in (1, 2)]
+    own_ids, tables = ["--id-prefix", "X-", "--id-digits", 1], tmp_path / "tables"
+    enrolled = [[fellow, "velmora", "A", 4, "Data", "2024-01-05"] for fellow in ("X-1", "X-2")]
     files = {
         tmp_path / "roster.csv": csv_bytes([ROSTER.required, *enrolled]),
-        tmp_path / "survey.xlsx": workbook_bytes([SURVEY.required, [fid(1), 3], [fid(2), 9]]),
+        tmp_path / "survey.xlsx": workbook_bytes([SURVEY.required, ["X-1", 3], ["X-2", 9]]),
     }
     for path, content in files.items():
         path.write_bytes(content)
-        assert rollbook(command, path, "--tables", tmp_path / "tables")[0] == cli.OK
-    assert rollbook("run", "absent_fellows", tmp_path / "tables") == (cli.OK, "")
+        assert rollbook(command, path, "--tables", tables, *own_ids)[0] == cli.OK
+    assert rollbook("run", "absent_fellows", tables, *own_ids) == (cli.OK, "")
     (absent,) = read_csv_folder(tmp_path / "output" / "results" / "absent_fellows.csv")
-    assert list(absent.values()) == [fid(1), "A", "Data", "3", "6"]
+    assert list(absent.values()) == ["X-1", "A", "Data", "3", "6"]
 
 
 def test_run_a_report_to_csv(rollbook, sample_dir, tmp_path):
