@@ -3,6 +3,7 @@
 import re
 import uuid
 from collections.abc import Iterable
+from contextlib import closing
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,6 +59,19 @@ def unused_path(folder: str, label: str) -> str:
     return f"{folder}/rollbook/{label}-{uuid.uuid4().hex}"
 
 
+def write_scratch_file(spark: SparkSession, folder: str, name: str, content: bytes) -> str:
+    """Store bytes in a new file that lasts until the application exits, and return its full path.
+
+    The file is named like ``name``, with a unique part before the ending.
+    """
+    label, _, ending = name.rpartition(".")
+    storage, location = _locate(spark, f"{unused_path(folder, label)}.{ending}")
+    with closing(storage.create(location, False)) as stream:
+        stream.write(content)
+    storage.deleteOnExit(location)
+    return storage.makeQualified(location).toString()
+
+
 class ScratchTable:
     """A table in a new folder of its own making, which is the only thing that it ever removes."""
 

@@ -6,7 +6,7 @@ Intermediate results are written there as tables, so losing an executor loses no
 import tempfile
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from functools import cache
 from typing import TypeVar
 
@@ -48,14 +48,39 @@ def stage(df: DataFrame, label: str) -> DataFrame:
     return ScratchTable(df, shared_folder(df.sparkSession), label).rows
 
 
+class Scratch(AbstractContextManager):
+    """Staged tables that nothing reads after the block, and that are removed when it ends."""
+
+    def __init__(self) -> None:
+        self._tables: dict[int, ScratchTable] = {}
+
+    def stage(self, df: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
+        """Like :func:`stage`, until the end of the block."""
+        table = ScratchTable(df, shared_folder(df.sparkSession), label, partition_by)
+        self._tables[id(table.rows)] = table
+        return table.rows
+
+    def free(self, *tables: DataFrame) -> None:
+        """Remove tables of this block early. Frames that it didn't stage are left alone."""
+        for rows in tables:
+            if table := self._tables.pop(id(rows), None):
+                table.remove()
+
+    def replace(self, old: DataFrame, new: DataFrame, label: str) -> DataFrame:
+        """Stage ``new``, then free ``old``: the step of a loop."""
+        rows = self.stage(new, label)
+        self.free(old)
+        return rows
+
+    def __exit__(self, *failure) -> None:
+        self.free(*[table.rows for table in self._tables.values()])
+
+
 @contextmanager
 def staged(df: DataFrame, label: str, partition_by: str | None = None) -> Iterator[DataFrame]:
-    """Like :func:`stage`, for a large table that nothing reads after the block."""
-    table = ScratchTable(df, shared_folder(df.sparkSession), label, partition_by)
-    try:
-        yield table.rows
-    finally:
-        table.remove()
+    """Like :func:`stage`, for a single table that nothing reads after the block."""
+    with Scratch() as scratch:
+        yield scratch.stage(df, label, partition_by)
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
