@@ -15,32 +15,46 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.joins import salted_join
-from rollbook.workspace import stage
+from rollbook.workspace import Scratch, stage
 
 MAX_EDGES_IN_MEMORY = 500_000
 
 
 def connected_components(
-    links: DataFrame, max_edges_in_memory: int = MAX_EDGES_IN_MEMORY
+    links: DataFrame, max_edges_in_memory: int = MAX_EDGES_IN_MEMORY, scratch: Scratch | None = None
 ) -> DataFrame:
     """Label the ends of ``links``, given as bigint ``node_a`` and ``node_b``, by their component.
 
     Returns a staged table of ``node`` and ``component`` for each node that is linked to another.
-    The label is one of the component's nodes.
+    The label is one of the component's nodes. The table belongs to ``scratch``, if that is given.
     """
-    steps = []
-    edges = stage(_simplified(links), "edges")
-    while edges.count() > max_edges_in_memory:
-        names = stage(_lowest_neighbours(edges, seed=len(steps)), "names")
-        steps.append(names)
-        half_renamed = _rename(edges, "node_a", "node_b", names).distinct()
-        edges = stage(_simplified(_rename(half_renamed, "node_b", "node_a", names)), "edges")
-
-    # A node's last name is its label. Working backwards joins the small tables first.
-    labels = _finish_in_memory(edges)
-    for names in reversed(steps):
-        labels = _rename(names, "name", "node", labels)
-    return stage(labels.select("node", F.col("name").alias("component")), "components")
+    with Scratch() as work:
+        steps = []
+        edges = work.stage(_simplified(links), "edges")
+        while edges.count() > max_edges_in_memory:
+            names = work.stage(_lowest_neighbours(edges, seed=len(steps)), "names")
+            steps.append(names)
+            half_renamed = _rename(edges, "node_a", "node_b", names).distinct()
+            renamed = _rename(half_renamed, "node_b", "node_a", names)
+            edges = work.replace(edges, _simplified(renamed), "edges")
+
+        # A node's last name is its label. Working backwards joins the small tables first.
+        labels = _finish_in_memory(edges)
+        for names in reversed(steps):
+            labels = _rename(names, "name", "node", labels)
+        components = labels.select("node", F.col("name").alias("component"))
+        return (scratch.stage if scratch else stage)(components, "components")
+
+
+def lowest_connected(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
+    """For nodes numbered from 0, the lowest node that the edges from ``a`` to ``b`` lead to."""
+    root = np.arange(nodes)
+    while (a != b).any():
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while (root != root[root]).any():
+            root = root[root]
+        a, b = root[a], root[b]
+    return root
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
@@ -75,13 +89,7 @@ def _finish_in_memory(edges: DataFrame) -> DataFrame:
             return
         ends = np.concatenate([end.to_numpy() for end in pa.Table.from_batches(batches).columns])
         nodes, places = np.unique(ends, return_inverse=True)
-        a, b = places.reshape(2, -1)
-        root = np.arange(len(nodes))
-        while (a != b).any():
-            np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
-            while (root != root[root]).any():
-                root = root[root]
-            a, b = root[a], root[b]
+        root = lowest_connected(*places.reshape(2, -1), len(nodes))
         yield pa.record_batch({"node": nodes, "name": nodes[root]})
 
     return edges.coalesce(1).mapInArrow(label, "node bigint, name bigint")
