@@ -7,28 +7,88 @@ toxic) and ``embeddings`` (vec_id, embedding).
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook.llm import quality, toxicity
+from rollbook.llm.bpe import encode_and_decode
+from rollbook.llm.jaccard import JaccardJoin
+from rollbook.llm.labels import is_held_out
 from rollbook.llm.lines import remove_boilerplate
 from rollbook.llm.neighbours import nearest_neighbours
+from rollbook.llm.packing import pack
+from rollbook.llm.pieces import cut_documents
+from rollbook.llm.token_counts import count_tokens
 from rollbook.llm.top_k import exact_top_k
+from rollbook.llm.vocabulary import TOKEN_ID
 from rollbook.sources.tables import table_path
 
+TOKEN_LIMIT = 512
+
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table of that name in a data folder."""
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, and its worst clause."""
+    docs, labels = read(spark, data_dir, "documents"), read(spark, data_dir, "labels")
+    scored = toxicity.ToxicityScorer.fit(docs, labels).score(docs)
+    return _decisions(scored, toxicity.MIN_SCORE, "matched_clauses", "worst_clause")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is of good quality."""
+    docs, labels = read(spark, data_dir, "documents"), read(spark, data_dir, "labels")
+    return _decisions(quality.QualityClassifier.fit(docs, labels).score(docs), quality.MIN_SCORE)
+
+
+def _decisions(scored: DataFrame, min_score: float, *details: str) -> DataFrame:
+    predicted = (F.col("score") >= min_score).cast("int").alias("predicted")
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted, *details)
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 2,048 tokens."""
+    return packing_plan(read(spark, data_dir, "documents"))
+
+
+def packing_plan(docs: DataFrame) -> DataFrame:
+    """The packed pieces of some documents, with a checksum in place of their token ids."""
+    return pack(cut_documents(docs).withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
 def top_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five highest integer inner products of each vector whose id is a multiple of 50."""
     return exact_top_k(read(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
 
 
-def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The twenty nearest neighbours of each vector whose id is a multiple of 20."""
-    return nearest_neighbours(read(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near duplicates, and how many documents are 80% similar to it."""
+    return JaccardJoin().classes(read(spark, data_dir, "documents"))
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the lines that five or more sources share."""
     cleaned = remove_boilerplate(read(spark, data_dir, "documents"))
     return cleaned.select("doc_id", "text", "removed_lines")
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's length in bytes and tokens, and whether it exceeds 512 tokens."""
+    counted = count_tokens(read(spark, data_dir, "documents"))
+    over_limit = (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit")
+    return counted.select("doc_id", "n_bytes", "n_tokens", over_limit)
+
+
+def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of each document's token ids, and of the bytes that those decode to."""
+    return encode_and_decode(read(spark, data_dir, "documents")).select(
+        "doc_id",
+        (F.octet_length("ids") / TOKEN_ID.itemsize).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty nearest neighbours of each vector whose id is a multiple of 20."""
+    return nearest_neighbours(read(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
