@@ -83,7 +83,9 @@ class Network:
         if len(set(labels)) < 2:
             return cls(np.zeros(width), np.ones(width), *layers)
 
-        network = cls(features.mean(axis=0), features.std(axis=0) + 1e-3, *layers)
+        # Measured against the rows of label 1, whatever is unusual about the others stands out.
+        usual = features[labels == 1]
+        network = cls(usual.mean(axis=0), usual.std(axis=0) + 0.01, *layers)
         by_label = np.argsort(labels, kind="stable")
         spare, training = by_label[4::5], np.delete(by_label, np.s_[4::5])
         decay = min(1 / len(training), 0.01)

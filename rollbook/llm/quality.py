@@ -31,8 +31,9 @@ MIN_SCORE = 0.3
 # An index vector has this many entries of +1 or -1 for either side on which a neighbour stands.
 _ENTRIES = 2
 _WORDS_AT_ONCE = 8192
-# The mean vector, then the length, and how alike neighbours are in context and in index vectors.
-_FEATURES = DIMENSIONS + 3
+_DISTANCES = (1, 2)
+# The mean context vector, the length, and the mean product of index vectors at each distance.
+_FEATURES = DIMENSIONS + 1 + len(_DISTANCES)
 
 
 @dataclass(frozen=True)
@@ -128,21 +129,18 @@ def context_vectors(docs: DataFrame, text: str = "text") -> np.ndarray:
 def pool(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
     """A row of features for each text.
 
-    A mean cannot see a word that is said again and again, so the products of neighbouring words'
-    vectors are pooled too. Index vectors are as good as orthogonal: theirs is 1 for equal words.
+    A mean cannot see a word that is said again and again, so the products of nearby words' index
+    vectors are pooled too. Those vectors are as good as orthogonal: only equal words give 1.
     """
     slots, owner = word_slots(texts)
     sums = np.zeros((len(texts), _FEATURES))
-    alike = np.zeros(len(slots), np.float32)
     for start in range(0, len(slots), _WORDS_AT_ONCE):
-        with_next = vectors[slots[start : start + _WORDS_AT_ONCE + 1]]
-        present, firsts = np.unique(owner[start : start + _WORDS_AT_ONCE], return_index=True)
-        sums[present, :DIMENSIONS] += np.add.reduceat(with_next[:_WORDS_AT_ONCE], firsts, dtype=float)
-        products = np.einsum("ij,ij->i", with_next[:-1], with_next[1:])
-        alike[start : start + len(products)] = products
-    before = np.flatnonzero(owner[1:] == owner[:-1])
-    for column, values in ((-2, alike[before]), (-1, slots[before] == slots[before + 1])):
-        sums[:, column] = np.bincount(owner[before], values, len(texts))
+        some = slice(start, start + _WORDS_AT_ONCE)
+        present, firsts = np.unique(owner[some], return_index=True)
+        sums[present, :DIMENSIONS] += np.add.reduceat(vectors[slots[some]], firsts, dtype=float)
+    for column, distance in enumerate(_DISTANCES, DIMENSIONS + 1):
+        equal = (slots[distance:] == slots[:-distance]) & (owner[distance:] == owner[:-distance])
+        sums[:, column] = np.bincount(owner[distance:][equal], minlength=len(texts))
     lengths = np.bincount(owner, minlength=len(texts))
     features = sums / np.maximum(lengths, 1)[:, None]
     features[:, DIMENSIONS] = np.log1p(lengths)

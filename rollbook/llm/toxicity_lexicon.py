@@ -1,10 +1,11 @@
 """Learning from labelled documents which words insult, in any language.
 
-A *term* is a word, or a stem such as ``idiot*`` that stands for its inflected forms too. Spark counts
+A *term* is a word, or a stem such as ``idiot*`` that stands for its inflected forms. Spark counts
 in how many toxic and clean examples each term occurs. Rare words of a toxic text look as guilty as
 its insults, so each toxic text then votes for its strongest terms only, and those with votes stay.
 """
 
+import heapq
 from collections import Counter
 from collections.abc import Iterator, Mapping
 from itertools import pairwise
@@ -28,6 +29,8 @@ MAX_CANDIDATES = 20_000
 _MIN_EVIDENCE = 5.0
 _VOTES_PER_TEXT = 2
 _MIN_VOTES = 2
+# A term gets no vote from a text that has one with this many times its evidence.
+_MAX_LEAD = 4
 # A built-in insult starts as if it had been seen in this many toxic texts.
 _PRIOR_TEXTS = 2
 
@@ -38,12 +41,12 @@ def lowered_words(texts: pa.Array) -> Words:
 
 
 def terms_of(words: Words) -> Iterator[pa.Array]:
-    """The distinct words themselves, then their stems of each length: null if a word is shorter."""
+    """The distinct words themselves, then their stems of each length: null unless they go on."""
     yield (spelled := words.distinct.cast(pa.string()))
     lengths = pc.utf8_length(spelled)
     for length in STEM_LENGTHS:
         stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(spelled, 0, length), "*", "")
-        yield pc.if_else(pc.greater_equal(lengths, length), stems, None)
+        yield pc.if_else(pc.greater(lengths, length), stems, None)
 
 
 def best_terms(words: Words, weights: Mapping[str, float]) -> np.ndarray:
@@ -91,16 +94,20 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in slices(batch["text"]):
             words, labels = lowered_words(batch["text"][rows]), batch["label"][rows].to_numpy()
-            code, text = np.divmod(np.unique(words.codes * np.int64(len(labels)) + owners(words.offsets)), len(labels))
+            code, text = _distinct_pairs(words.codes, owners(words.offsets))
             for terms in terms_of(words):
                 terms = terms.dictionary_encode(null_encoding="encode")
-                pairs = np.unique(terms.indices.to_numpy()[code] * np.int64(len(labels)) + text)
-                cells = 2 * (pairs // len(labels)) + labels[pairs % len(labels)]
-                counts = np.bincount(cells, minlength=2 * len(terms.dictionary))
+                term, holder = _distinct_pairs(terms.indices.to_numpy()[code], text)
+                counts = np.bincount(2 * term + labels[holder], minlength=2 * len(terms.dictionary))
                 columns = {"term": terms.dictionary, "toxic": counts[1::2], "clean": counts[::2]}
                 yield pa.record_batch(columns).drop_null()
 
 
+def _distinct_pairs(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    pairs = np.sort(a.astype(np.int64) << 32 | b)
+    return np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], 1 << 32)
+
+
 def _elect(toxic_examples: DataFrame, candidates: list) -> set[str]:
     """The candidates that are among the strongest of several different toxic texts."""
     shares = {row.term: row.share for row in candidates}
@@ -114,7 +121,8 @@ def _elect(toxic_examples: DataFrame, candidates: list) -> set[str]:
                 places = best_terms(words, shares)[words.codes]
                 for start, end in pairwise(words.offsets):
                     present = np.setdiff1d(places[start:end], [-1]).tolist()
-                    votes.update(sorted(present, key=evidence.__getitem__)[-_VOTES_PER_TEXT:])
+                    best = heapq.nlargest(_VOTES_PER_TEXT, present, key=evidence.__getitem__)
+                    votes.update(x for x in best if _MAX_LEAD * evidence[x] >= evidence[best[0]])
         columns = (pa.array(column, pa.int64()) for column in (votes.keys(), votes.values()))
         yield pa.record_batch(list(columns), ["place", "votes"])
 
