@@ -11,6 +11,7 @@ from rollbook.llm import quality, toxicity
 from rollbook.llm.bpe import encode_and_decode
 from rollbook.llm.jaccard import JaccardJoin
 from rollbook.llm.labels import is_held_out
+from rollbook.llm.licences import scan_licences
 from rollbook.llm.lines import remove_boilerplate
 from rollbook.llm.neighbours import nearest_neighbours
 from rollbook.llm.packing import pack
@@ -28,6 +29,12 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's licence families, and the paragraphs that state them."""
+    scanned = scan_licences(read(spark, data_dir, "documents"))
+    return scanned.select("doc_id", "licence", "licences", "findings")
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is toxic, and its worst clause."""
     docs, labels = read(spark, data_dir, "documents"), read(spark, data_dir, "labels")
