@@ -15,6 +15,7 @@ from rollbook.llm.arrays import binaries, bytes_of, offsets_of
 # The class of all bytes of a character but its first.
 CONTINUATION = 0
 _UNKNOWN = 255
+_LETTER, _SPACE, _MARK = 1, 2, 3
 
 
 @dataclass(frozen=True)
@@ -31,10 +32,6 @@ class Words:
         encoded = words.cast(pa.large_binary()).dictionary_encode()
         return cls(encoded.dictionary, encoded.indices.to_numpy(), offsets)
 
-    def strings(self) -> list[str]:
-        """The distinct words."""
-        return self.distinct.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
-
     def hashes(self) -> np.ndarray:
         """A 64-bit hash for each word of each text."""
         distinct = self.distinct.to_numpy(zero_copy_only=False)
@@ -65,17 +62,6 @@ class Alphabet:
         return classes
 
 
-def spaced_words(texts: pa.Array) -> Words:
-    """Whatever stands between white space, in lower case."""
-    parts = pc.utf8_split_whitespace(pc.utf8_lower(texts))
-    words = parts.flatten()
-    filled = pc.binary_length(words).to_numpy() > 0
-    return Words.of(words.filter(filled), offsets_of(filled)[parts.offsets.to_numpy()])
-
-
-_LETTER, _SPACE, _MARK = 1, 2, 3
-
-
 def _prose_class(character: str) -> int:
     if unicodedata.category(character)[0] in "LMN":
         return _LETTER
@@ -83,23 +69,40 @@ def _prose_class(character: str) -> int:
 
 
 _PROSE = Alphabet(_prose_class)
+_SPACING = Alphabet(lambda character: _SPACE if character.isspace() else _LETTER)
+
+
+def spaced_words(texts: pa.Array) -> Words:
+    """Whatever stands between white space, in lower case."""
+    # Arrow's own split looks one byte past the last text, and may then leave its final space on.
+    data, offsets = bytes_of(pc.utf8_lower(texts))
+    return _runs(data, offsets, _whole_classes(_SPACING, data))
 
 
 def words_and_marks(texts: pa.Array) -> Words:
     """Runs of letters and digits with their inner apostrophes, and each other sign or line feed."""
     data, offsets = bytes_of(texts)
-    classes = _PROSE.classes(data)
-    inner = np.flatnonzero(classes == CONTINUATION)
-    for _ in range(3):
-        classes[inner] = classes[inner - 1]
+    classes = _whole_classes(_PROSE, data)
     apostrophes = np.flatnonzero(data[1:-1] == ord("'")) + 1
     apostrophes = apostrophes[~np.isin(apostrophes, [offsets, offsets - 1])]
     enclosed = (classes[apostrophes - 1] == _LETTER) & (classes[apostrophes + 1] == _LETTER)
     classes[apostrophes[enclosed]] = _LETTER
+    return _runs(data, offsets, classes)
+
+
+def _whole_classes(alphabet: Alphabet, data: np.ndarray) -> np.ndarray:
+    """For every byte, the class of the character that it belongs to."""
+    classes = alphabet.classes(data)
+    inner = np.flatnonzero(classes == CONTINUATION)
+    for _ in range(3):
+        classes[inner] = classes[inner - 1]
+    return classes
+
 
-    begins = np.ones(len(data) + 1, bool)
-    begins[1:-1] = (classes[1:] != classes[:-1]) | (classes[1:] == _MARK)
-    begins[inner] = False
+def _runs(data: np.ndarray, offsets: np.ndarray, classes: np.ndarray) -> Words:
+    """Each run of letters, and each single mark."""
+    begins = np.append((classes == _MARK) & (data & 0xC0 != 0x80), True)
+    begins[1:-1] |= classes[1:] != classes[:-1]
     begins[offsets] = True
     starts = np.flatnonzero(begins)
     visible = classes[starts[:-1]] != _SPACE
