@@ -1,17 +1,19 @@
 """A self-join of documents by the Jaccard similarity of their word shingles, through an LSH forest.
 
 1. Exact copies are folded into one text, which gets a leaf in each tree of the forest.
-2. Texts that share a node are candidates. Nodes with much the same members go to one *cell*, so a
-   text travels about once, and not once per tree or per partner.
-3. A large cell is cut into blocks, and a task gets two of them. It finds the candidates in the
-   sorted tries, verifies them exactly, and returns a count and one link per text, never the pairs.
-4. Each link found stands for ``1 / chance`` links, given its similarity. While that puts the recall
-   below the target, the matched prefixes are shortened and the search is repeated.
-5. Connected components of the links are the classes.
+2. The tries are cut into subtrees at the shortest prefix that the target recall can ever need.
+   Subtrees with much the same members go to one *cell*, so a text travels about once, and not once
+   per tree or per partner.
+3. A large cell is cut into blocks, and a task gets two of them. There each text looks up its whole
+   labels in the sorted tries, verifies what it meets exactly, and shortens its prefixes for as long
+   as its estimated recall is below the target. A task returns a count and one link per text, never
+   the pairs.
+4. Connected components of those links are the classes.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.llm import minhash
+from rollbook.llm.arrays import padded
 from rollbook.llm.columns import ROWS_PER_SLICE, named, text_of
 from rollbook.llm.minhash import DIGITS, TREES, bits_below, chance_to_meet
 from rollbook.llm.tasks import with_text_results
@@ -26,11 +29,6 @@ from rollbook.operators.components import connected_components, lowest_connected
 from rollbook.operators.joins import salted_join
 from rollbook.workspace import Scratch, stage
 
-# Links are counted by their similarity in steps of one hundredth.
-_STEPS = 100
-
-_TILE_RESULT = pa.schema(dict.fromkeys(["node", "root", "step", "links"], pa.int64()))
-
 
 @dataclass(frozen=True)
 class JaccardJoin:
@@ -41,7 +39,8 @@ class JaccardJoin:
     of all links that is found is expected to be ``target_recall`` or more.
 
     A block holds about ``block_texts`` texts or ``block_bytes`` bytes, whichever is less. That
-    decides a task's memory, never the result.
+    bounds a task's memory. The time to count the links within a group of different texts grows
+    with the square of its size, and is spread evenly over tasks.
     """
 
     threshold: float = 0.8
@@ -92,16 +91,11 @@ class JaccardJoin:
         )
         texts = scratch.stage(folded, "texts")
 
-        depth, found = DIGITS + 1, None
-        while (shorter := self._depth_needed(found, depth)) < depth:
-            depth = shorter
-            with Scratch() as search:
-                verified = self._verify(self._blocks(texts, depth, search), contents, depth)
-                found = scratch.replace(found, verified, "links")
+        with Scratch() as search:
+            found = scratch.stage(self._verify(self._blocks(texts, search), contents), "links")
 
-        edges = found.where("node IS NOT NULL")
-        ends = edges.select(F.col("node").alias("node_a"), F.col("root").alias("node_b"))
-        degrees = edges.groupBy("node").agg(F.sum("links").alias("links"))
+        ends = found.select(F.col("node").alias("node_a"), F.col("root").alias("node_b"))
+        degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
         linked = connected_components(ends, scratch=scratch).join(degrees, "node")
         placed = texts.join(linked, "node", "left").select(
             "digest",
@@ -128,23 +122,15 @@ class JaccardJoin:
         sizes = {"bytes": F.octet_length("text"), "row": F.monotonically_increasing_id()}
         return signed.withColumns(sizes).drop("text")
 
-    def _depth_needed(self, found: DataFrame | None, depth: int) -> int:
-        """The longest prefix that reaches the target recall, by the links found at ``depth``."""
-        if found is None:
-            return DIGITS
-        counted = dict(found.where("node IS NULL").groupBy("step").sum("links").collect())
-        similarities = np.maximum(np.array([0, *counted]) / _STEPS, self.threshold)
-        # One link just at the threshold is assumed, so that finding none proves nothing.
-        links = np.array([1, *counted.values()]) / chance_to_meet(similarities, depth)
-        for shorter in range(depth, 1, -1):
-            if np.average(chance_to_meet(similarities, shorter), weights=links) >= self.target_recall:
-                return shorter
-        return 1
-
-    def _blocks(self, texts: DataFrame, depth: int, scratch: Scratch) -> DataFrame:
+    @property
+    def _shortest_prefix(self) -> int:
+        return minhash.depth_for(self.threshold, self.target_recall)
+
+    def _blocks(self, texts: DataFrame, scratch: Scratch) -> DataFrame:
         """The members of each cell, with their block and the ``trees`` that bring them there."""
         leaves = texts.select("node", F.posexplode("leaves").alias("tree", "leaf"))
-        leaves = leaves.select("node", "tree", F.shiftright("leaf", bits_below(depth)).alias("prefix"))
+        prefix = F.shiftright("leaf", bits_below(self._shortest_prefix))
+        leaves = leaves.select("node", "tree", prefix.alias("prefix"))
         shared = leaves.groupBy("prefix").agg(F.min("node").alias("anchor"), F.count("*").alias("size"))
         shared = scratch.stage(shared.where("size > 1").drop("size"), "shared-nodes")
         anchored = (
@@ -154,7 +140,7 @@ class JaccardJoin:
         )
         anchored = scratch.stage(anchored, "anchored")
 
-        # A trie node follows its lowest member to the lowest text that this one meets anywhere.
+        # A subtree follows its lowest member to the lowest text that this one meets anywhere.
         cells = anchored.groupBy("node").agg(F.min("anchor")).toDF("anchor", "cell")
         members = (
             _spread_join(anchored, cells, "anchor", spread_by="node")
@@ -169,12 +155,12 @@ class JaccardJoin:
         block = F.pmod(F.xxhash64("node"), "blocks")
         return scratch.stage(sized.withColumn("block", block).drop("bytes"), "blocks")
 
-    def _verify(self, members: DataFrame, contents: DataFrame, depth: int) -> DataFrame:
-        """Rows of ``node``, ``root`` and ``links``, and rows of the ``links`` of each ``step``."""
+    def _verify(self, members: DataFrame, contents: DataFrame) -> DataFrame:
+        """For each tile and ``node``, its number of ``links`` there and a ``root`` they lead to."""
 
         def verify_tile(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             _, low, high = (part.as_py() for part in key)
-            return self._links_in(pa.Table.from_batches(batches), low, high, depth)
+            return self._links_in(pa.Table.from_batches(batches), low, high)
 
         texts = contents.groupBy("digest").agg(F.first("text").alias("text"))
         other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
@@ -185,35 +171,51 @@ class JaccardJoin:
             .withColumns(tiles)
             .drop("digest", "blocks", "other")
             .groupBy("cell", *tiles)
-            .applyInArrow(verify_tile, ", ".join(f"{name} long" for name in _TILE_RESULT.names))
+            .applyInArrow(verify_tile, "node long, root long, links long")
         )
 
-    def _links_in(self, tile: pa.Table, low: int, high: int, depth: int) -> Iterator[pa.RecordBatch]:
-        nodes, blocks, trees, copies = (
-            tile[name].to_numpy() for name in ("node", "block", "trees", "copies")
-        )
-        leaves = tile["leaves"].combine_chunks().flatten().to_numpy().reshape(-1, TREES)
+    def _links_in(self, tile: pa.Table, low: int, high: int) -> Iterator[pa.RecordBatch]:
+        blocks, trees, leaves = tile["block"].to_numpy(), tile["trees"].to_numpy(), padded(tile["leaves"])
         left, right = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
-        first = minhash.first_shared_trees(leaves[left], leaves[right], depth)
-        # A pair belongs to the cell of the first trie node that it shares, so it is counted once.
-        ours = (trees[left, None] >> first & 1).astype(bool)
+        first_shared = cache(partial(minhash.first_shared_trees, leaves[left], leaves[right]))
+        # A pair belongs to the cell of the first subtree that it shares, so it is counted once.
+        ours = (trees[left, None] >> first_shared(self._shortest_prefix) & 1).astype(bool)
         rows, columns = np.nonzero(np.triu(ours, 1) if low == high else ours)
         if not len(rows):
             return
-        involved, pairs = np.unique([left[rows], right[columns]], return_inverse=True)
-        nodes, copies, pairs = nodes[involved], copies[involved], pairs.reshape(2, -1)
-        sets = minhash.shingles(tile["text"].take(involved).combine_chunks(), self.width)
-        similarity = minhash.jaccard(*sets, *pairs)
-
-        similar = similarity >= self.threshold
-        a, b = pairs[:, similar]
-        links = np.zeros(len(nodes), np.int64)
-        np.add.at(links, np.append(a, b), copies[np.append(b, a)])
+        ends = np.array([left[rows], right[columns]])
+        involved = np.bincount(ends.ravel(), minlength=len(tile)) > 0
+        tile, pairs = tile.filter(involved), (np.cumsum(involved) - 1)[ends]
+        a, b = self._ascend(
+            tile["text"].combine_chunks(), pairs, lambda depth: first_shared(depth)[rows, columns] < TREES
+        )
+
+        nodes, links = tile["node"].to_numpy(), np.zeros(len(tile), np.int64)
+        np.add.at(links, np.append(a, b), tile["copies"].to_numpy()[np.append(b, a)])
         roots = nodes[lowest_connected(a, b, len(nodes))]
-        steps, counts = np.unique((similarity[similar] * _STEPS).astype(int), return_counts=True)
-        of_texts = [nodes, roots, pa.nulls(len(nodes)), links]
-        yield pa.record_batch(of_texts, schema=_TILE_RESULT).filter(links > 0)
-        yield pa.record_batch([pa.nulls(len(steps))] * 2 + [steps, counts], schema=_TILE_RESULT)
+        yield pa.record_batch({"node": nodes, "root": roots, "links": links}).filter(links > 0)
+
+    def _ascend(self, texts: pa.Array, pairs: np.ndarray, met_at: Callable[[int], np.ndarray]) -> np.ndarray:
+        """The links among ``pairs``, found by shortening each text's prefixes as far as it needs.
+
+        A link that was found with some chance stands for ``1 / chance`` links, which gives a text's
+        recall. One link just at the threshold is assumed, so that finding few proves nothing.
+        """
+        sets = minhash.ShingleSets(*minhash.shingles(texts, self.width))
+        similarity, searching = np.full(pairs.shape[1], np.nan), np.ones(len(texts), bool)
+        for depth in range(DIGITS, self._shortest_prefix - 1, -1):
+            wanted = np.isnan(similarity) & searching[pairs].any(axis=0)
+            if not wanted.any():
+                break
+            new = wanted & met_at(depth)
+            similarity[new] = sets.jaccard(*pairs[:, new])
+
+            linked = similarity >= self.threshold
+            ends = np.append(pairs[:, linked], range(len(texts)))
+            strengths = np.append(np.tile(similarity[linked], 2), [self.threshold] * len(texts))
+            expected = np.bincount(ends, 1 / chance_to_meet(strengths, depth))
+            searching &= np.bincount(ends) < self.target_recall * expected
+        return pairs[:, similarity >= self.threshold]
 
 
 def _spread_join(facts: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> DataFrame:

@@ -72,6 +72,14 @@ def chance_to_meet(similarity: float | np.ndarray, depth: int) -> float | np.nda
     return 1 - (1 - similarity**depth) ** TREES
 
 
+def depth_for(similarity: float, recall: float) -> int:
+    """The longest prefix at which sets of that similarity meet with at least that chance."""
+    enough = (d for d in range(DIGITS, 0, -1) if chance_to_meet(similarity, d) >= recall)
+    if not (depth := next(enough, 0)):
+        raise ValueError(f"The forest cannot reach a recall of {recall} at similarity {similarity}.")
+    return depth
+
+
 def first_shared_trees(left: np.ndarray, right: np.ndarray, depth: int) -> np.ndarray:
     """For each pair of rows of leaves, the first tree in which they share a node, or ``TREES``."""
     order = np.argsort(right, axis=None)
@@ -86,22 +94,28 @@ def first_shared_trees(left: np.ndarray, right: np.ndarray, depth: int) -> np.nd
     return first.reshape(len(left), len(right))
 
 
-def jaccard(hashes: np.ndarray, offsets: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """The exact similarity of each pair of sets, from bitmaps of the shingles that any two share."""
-    order = np.argsort(hashes, kind="stable")
-    hashes, sets = hashes[order], owners(offsets)[order]
-    new_shingle = np.append(True, hashes[1:] != hashes[:-1])
-    distinct = new_shingle | np.append(True, sets[1:] != sets[:-1])
-    sets, new_shingle = sets[distinct], new_shingle[distinct]
-    sizes = np.bincount(sets)
-
-    shared = ~(new_shingle & np.append(new_shingle[1:], True))
-    bits = np.cumsum(new_shingle[shared], dtype=np.uint64)
-    bitmaps = np.zeros((len(sizes), int(bits.max(initial=0)) // 64 + 1), np.uint64)
-    np.bitwise_or.at(bitmaps, (sets[shared], bits // 64), np.uint64(1) << bits % 64)
-    common = np.zeros(len(a), np.int64)
-    step = max(1, _WORDS_AT_ONCE // bitmaps.shape[1])
-    for start in range(0, len(a), step):
-        some = slice(start, start + step)
-        common[some] = np.bitwise_count(bitmaps[a[some]] & bitmaps[b[some]]).sum(axis=1)
-    return common / (sizes[a] + sizes[b] - common)
+class ShingleSets:
+    """Some sets, as their sizes and as bitmaps of the shingles that any two of them share."""
+
+    def __init__(self, hashes: np.ndarray, offsets: np.ndarray):
+        order = np.argsort(hashes, kind="stable")
+        hashes, sets = hashes[order], owners(offsets)[order]
+        new_shingle = np.append(True, hashes[1:] != hashes[:-1])
+        distinct = new_shingle | np.append(True, sets[1:] != sets[:-1])
+        sets, new_shingle = sets[distinct], new_shingle[distinct]
+        self._sizes = np.bincount(sets)
+
+        shared = ~(new_shingle & np.append(new_shingle[1:], True))
+        bits = np.cumsum(new_shingle[shared], dtype=np.uint64)
+        self._bitmaps = np.zeros((len(self._sizes), int(bits.max(initial=0)) // 64 + 1), np.uint64)
+        np.bitwise_or.at(self._bitmaps, (sets[shared], bits // 64), np.uint64(1) << bits % 64)
+
+    def jaccard(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """The exact similarity of each pair of sets."""
+        common = np.zeros(len(a), np.int64)
+        step = max(1, _WORDS_AT_ONCE // self._bitmaps.shape[1])
+        for start in range(0, len(a), step):
+            some = slice(start, start + step)
+            both = self._bitmaps[a[some]] & self._bitmaps[b[some]]
+            common[some] = np.bitwise_count(both).sum(axis=1)
+        return common / (self._sizes[a] + self._sizes[b] - common)
