@@ -7,16 +7,21 @@ Connected Component Analysis", 2020). Once the remaining edges have been counted
 few megabytes, a single task finishes them, which spares the long tail of tiny steps.
 """
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.joins import salted_join
 from rollbook.workspace import Scratch, stage
 
+# What tasks need of this module travels with them, so executors need no copy of the library.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 MAX_EDGES_IN_MEMORY = 500_000
 
 
