@@ -4,13 +4,15 @@ Rankings compare rates at two decimals, so the last digit must not depend on flo
 the order in which Spark adds values up.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from rollbook.functions.columns import ColumnOrName, as_column
 
-# Scores are added as whole numbers of these parts, which is exact up to twelve decimals.
-_PARTS = 10**12
+# From here on a double has no fraction, and no room for one in the decimals that scores are added in.
+_WHOLE = 1e16
 
 
 def _two_decimals(top: Column, bottom: Column) -> Column:
@@ -31,11 +33,12 @@ def percentage(part: ColumnOrName, whole: ColumnOrName) -> Column:
 
 def exact_mean(score: ColumnOrName) -> Column:
     """Aggregate: the mean of finite or null scores at two decimals, halves away from zero."""
-    # A score in the thousands has too many parts for a double, and leaves only the plain mean.
-    scaled = as_column(score) * _PARTS
-    parts = F.when(F.abs(scaled) < 2**50, F.rint(scaled).cast("bigint"))
-    exact = ratio(F.try_sum(parts), F.try_multiply(F.count(score), F.lit(_PARTS)))
-    return F.coalesce(F.when(F.count(parts) == F.count(score), exact), F.round(F.avg(score), 2))
+    score, count = as_column(score), F.nullif(F.count(score), F.lit(0))
+    exact = total(F.when(F.abs(score) < _WHOLE, score.cast("decimal(28,12)")))
+    halves = F.call_function("div", F.abs(exact), count * F.lit(Decimal("0.005")))
+    hundredths = F.shiftright(halves + 1, 1)
+    whole = total(F.when(F.abs(score) >= _WHOLE, score))
+    return F.when(exact < 0, -hundredths).otherwise(hundredths) / 100 + whole / count
 
 
 def finite(value: ColumnOrName) -> Column:

@@ -21,6 +21,11 @@ WHITE_SPACE_CODES = (
 )
 WHITE_SPACE = "".join(map(chr, WHITE_SPACE_CODES))
 
+# The small letters whose capital would be a sequence that splits the run. They stay as they are.
+_WITHOUT_CAPITAL = "ŉ" + "".join(
+    char for char in map(chr, range(0x2000)) if char.isalpha() and not char.title().isalpha()
+)
+
 
 def strip(text: ColumnOrName) -> Column:
     """Remove outer white space of every kind. Spark's ``trim`` leaves tabs and no-break spaces."""
@@ -32,8 +37,11 @@ def title_case(text: ColumnOrName) -> Column:
 
     ``initcap`` starts a word only after a space, so each run gets a space for the time being.
     """
-    spaced = F.regexp_replace(text, r"\p{L}+", " $0")
-    return F.regexp_replace(F.initcap(spaced), r" (?=\p{L})", "")
+    # In lower case, a dotted capital I would get a combining dot, which is no letter and ends a run.
+    undotted = F.regexp_replace(text, r"(?<=\p{L})İ", "i")
+    spaced = F.regexp_replace(undotted, r"\p{L}+", " $0")
+    shielded = F.regexp_replace(spaced, f" (?=[{_WITHOUT_CAPITAL}])", " -")
+    return F.regexp_replace(F.initcap(shielded), r" -?(?=\p{L})", "")
 
 
 def normalise_label(text: ColumnOrName) -> Column:

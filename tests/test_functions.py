@@ -76,6 +76,14 @@ def test_labels_are_stripped_and_in_title_case(spark, labels):
     assert apply(spark, text.normalise_label, labels + expected) == expected * 2
 
 
+def test_normalising_twice_equals_once_for_every_letter(spark):
+    assert apply(spark, text.normalise_label, ["KİLİS", "İZMİR"]) == ["Kilis", "İzmir"]
+    letters = filter(str.isalpha, map(chr, range(0x1F000)))
+    cased = [letter for letter in letters if letter.lower() != letter.upper()]
+    once = apply(spark, text.normalise_label, [f"{letter}a{letter}a" for letter in cased])
+    assert apply(spark, text.normalise_label, once) == once
+
+
 def test_id_faults_and_repairs(spark):
     ids = {
         fid(7): (None, fid(7)),
@@ -129,6 +137,10 @@ def test_ratios_round_exact_halves_away_from_zero(spark):
         ([1.0, 1.01, float("nan"), float("inf"), None], 1.01),
         ([-0.1, -0.7, -0.1, 0.0], -0.23),
         ([1e9, 0.5, 0.0, 0.0], 250_000_000.13),
+        ([2000.01, 2000.02], 2000.02),
+        ([-123456789.01, -123456789.02], -123456789.02),
+        ([0.004999999999], 0.0),
+        ([1e300, -1e300, 3.015], 1.01),
         ([1e300, 1e300], 1e300),
         ([float("nan")], None),
     ],
