@@ -10,7 +10,6 @@ import posixpath
 import re
 import sys
 import zipfile
-import zlib
 from collections.abc import Collection
 from datetime import datetime, timedelta
 from decimal import ROUND_HALF_UP, Decimal
@@ -30,20 +29,7 @@ _SHEET = pa.struct({"header": pa.list_(pa.string()), "records": pa.list_(_RECORD
 
 _DAY_ZERO = datetime(1899, 12, 30)
 _ADDRESS = re.compile(r"([A-Z]{1,3})[0-9]+")
-_FIRST_ROW = re.compile(r"[A-Z]+1:.*")
-
-# What the zip and XML layers raise on truncated, encrypted or garbled content.
-_DAMAGE = (
-    zipfile.BadZipFile,
-    zlib.error,
-    ElementTree.ParseError,
-    ArithmeticError,
-    EOFError,
-    LookupError,
-    OSError,
-    RuntimeError,
-    ValueError,
-)
+_FROM_FIRST_ROW = re.compile(r"([A-Z]{1,3})1:([A-Z]{1,3})[0-9]+")
 
 Cell = str | Decimal
 
@@ -57,7 +43,10 @@ def first_sheet(content: Column, time_columns: Collection[str]) -> Column:
     def read_or_none(workbook: bytes | None) -> pa.Array:
         try:
             return pa.array([read_sheet(workbook, time_columns) if workbook else None], _SHEET)
-        except _DAMAGE:
+        except MemoryError:
+            raise
+        except Exception:
+            # Each layer, from the zip codecs to the XML parser, reports damage in its own way.
             return pa.array([None], _SHEET)
 
     @F.arrow_udf(SHEET_TYPE)
@@ -86,7 +75,7 @@ def read_sheet(content: bytes, time_columns: Collection[str]) -> dict | None:
 
 
 def _read_cells(archive: zipfile.ZipFile) -> tuple[dict[int, dict[int, Cell]], bool]:
-    """The first tab's values by row and column, and whether row 1 has merged cells."""
+    """The first tab's values by row and column, and whether row 1 is a merged title."""
     relations = ElementTree.fromstring(archive.read("xl/_rels/workbook.xml.rels"))
     parts = {}
     for relation in relations:
@@ -98,7 +87,7 @@ def _read_cells(archive: zipfile.ZipFile) -> tuple[dict[int, dict[int, Cell]], b
     if "sharedStrings" in parts:
         shared = list(map(_string, ElementTree.fromstring(archive.read(parts["sharedStrings"]))))
 
-    rows, titled, number = {}, False, 0
+    rows, merges, number = {}, [], 0
     for _, element in ElementTree.iterparse(archive.open(parts[tab_id])):
         if element.tag.endswith("}row"):
             number = int(element.get("r", number + 1))
@@ -106,8 +95,9 @@ def _read_cells(archive: zipfile.ZipFile) -> tuple[dict[int, dict[int, Cell]], b
                 rows[number] = cells
             element.clear()
         elif element.tag.endswith("}mergeCell"):
-            titled = titled or bool(_FIRST_ROW.fullmatch(element.attrib["ref"]))
-    return rows, titled
+            if span := _FROM_FIRST_ROW.fullmatch(element.attrib["ref"]):
+                merges.append(range(_column_number(span[1]), _column_number(span[2]) + 1))
+    return rows, any(all(at in merge for at in rows.get(1, ())) for merge in merges)
 
 
 def _row_cells(row: ElementTree.Element, shared: list[str]) -> dict[int, Cell]:

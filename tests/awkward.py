@@ -5,7 +5,9 @@ Everything here, including the phone numbers, addresses and damaged files, is ma
 
 import csv
 import hashlib
+import io
 import json
+import zipfile
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from math import inf, nan
@@ -138,6 +140,16 @@ def _delivery(random: Random, source: Table) -> dict:
     return {"file_path": path, "content": mark + content + ending}
 
 
+def _with_wrong_codec() -> bytes:
+    """A workbook whose directory claims LZMA compression for a part that is stored plainly."""
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        archive.writestr(zipfile.ZipInfo("xl/_rels/workbook.xml.rels"), b"\0\0\5\0" + b"\xff" * 40)
+    garbled = bytearray(content.getvalue())
+    garbled[garbled.index(b"PK\1\2") + 10] = zipfile.ZIP_LZMA
+    return bytes(garbled)
+
+
 def _inbox(random: Random) -> list[dict]:
     files = [_delivery(random, source) for source in SOURCES.values() for _ in range(20)]
     for content in (None, b"", b"\r\n\n", b'"', b"a,b\n1,2", b"PK\x03\x04", "a,b".encode("utf-16")):
@@ -149,6 +161,9 @@ def _inbox(random: Random) -> list[dict]:
     files += random.choices(files, k=40)
     files += [{**file, "file_path": "in/renamed.csv"} for file in random.sample(files, 15)]
     random.shuffle(files)
+    answers = [[*SURVEY.required, "Remarks"], ["PRG-F00000002", 5, None, 7.5, None, None, "fine"]]
+    files.append({"file_path": "in/merged.xlsx", "content": workbook_bytes(answers, merge="G1:H1")})
+    files.append({"file_path": "in/garbled.xlsx", "content": _with_wrong_codec()})
     return [
         {
             **file,

@@ -105,7 +105,9 @@ def csv_bytes(rows: list[list], **dialect) -> bytes:
     return text.getvalue().encode()
 
 
-def workbook_bytes(rows: list[list], title: str | None = None, shared: bool = True) -> bytes:
+def workbook_bytes(
+    rows: list[list], title: str | None = None, shared: bool = True, merge: str | None = None
+) -> bytes:
     """Rows as the first tab of a workbook, which is stored as its second sheet."""
     main = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
     links = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -124,7 +126,8 @@ def workbook_bytes(rows: list[list], title: str | None = None, shared: bool = Tr
     for number, row in enumerate([[title], *rows] if title else rows, 1):
         cells = "".join(cell(f"{chr(65 + at)}{number}", value) for at, value in enumerate(row))
         body += f'<row r="{number}">{cells}</row>'
-    merged = '<mergeCells><mergeCell ref="A1:F1"/></mergeCells>' if title else ""
+    merge = "A1:F1" if title else merge
+    merged = f'<mergeCells><mergeCell ref="{merge}"/></mergeCells>' if merge else ""
     targets = {"a": "worksheets/sheet2.xml", "b": "worksheets/sheet1.xml", "s": "sharedStrings.xml"}
     relations = "".join(
         f'<Relationship Id="{key}" Type="{links}/{"sharedStrings" if key == "s" else "worksheet"}" '

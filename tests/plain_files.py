@@ -4,6 +4,7 @@ import csv
 import hashlib
 import html
 import io
+import lzma
 import re
 import zipfile
 from dataclasses import dataclass, field
@@ -104,9 +105,9 @@ def _read_csv(file: File) -> str | None:
 def _read_workbook(file: File) -> str | None:
     try:
         archive = zipfile.ZipFile(io.BytesIO(file.content))
-    except zipfile.BadZipFile:
+        parts = {name[len("xl/") :]: archive.read(name).decode() for name in archive.namelist()}
+    except (zipfile.BadZipFile, lzma.LZMAError):
         return "bad_workbook"
-    parts = {name.removeprefix("xl/"): archive.read(name).decode() for name in archive.namelist()}
     tab = re.search('r:id="(.*?)"', parts["workbook.xml"])[1]
     sheet = parts[re.search(f'Id="{tab}".*?Target="(.*?)"', parts["_rels/workbook.xml.rels"])[1]]
     shared = re.findall("(?s)<si><t.*?>(.*?)</t>", parts["sharedStrings.xml"])
