@@ -4,12 +4,16 @@ A shared phone alone may be a household, and a shared name alone a coincidence,
 the evidence. It judges every pair of ids, yet no pair is ever formed. Ids that agree in certain
 respects have the same key, and a key with n ids stands for n(n-1)/2 such pairs. The model is fitted
 to those numbers, and then all ids that share the key of a pattern it accepts are linked.
+
+No contact is discarded. Contacts are put in tiers by how many ids hold them, and the model learns
+how much sharing one of each tier says: a lot for a private phone, next to nothing for a help desk.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.codes import FELLOW_ID, is_centre
@@ -18,18 +22,14 @@ from rollbook.functions.text import letters, normalise_label, strip
 from rollbook.operators.components import connected_components
 from rollbook.operators.joins import salted_join, with_group_totals
 from rollbook.plans.matching import match_model
-from rollbook.plans.matching.contacts import (
-    MAX_CONTACTS_PER_ID,
-    MAX_IDS_PER_CONTACT,
-    distinct_contacts,
-)
+from rollbook.plans.matching.contacts import distinct_contacts
 from rollbook.schemas import POSITION, ROSTER, ROSTER_UPDATES, SURVEY
 from rollbook.sources.tables import read_tables, union_all
-from rollbook.workspace import run_together, stage
+from rollbook.workspace import Scratch, run_together, stage
 
 MATCH_THRESHOLD = 0.9
 
-_DETAILS = ("first_name", "last_name", "state", "alc_code")
+_DETAILS = ("first_name", "last_name", "state", "alc_code", "phone_number", "email")
 _FIELDS = ("first", "last", "place")
 _SEPARATOR = "\N{INFORMATION SEPARATOR ONE}"
 
@@ -39,55 +39,61 @@ def _key(*parts: Column | str) -> Column:
     return F.concat(*(piece for part in parts for piece in (part, F.lit(_SEPARATOR))))
 
 
-def _latest(value: Column, recency: Column) -> Column:
-    """Aggregate: the most recent value that isn't null."""
-    return F.max_by(value, F.when(value.isNotNull(), recency))
-
-
-def _latest_details(records: DataFrame) -> DataFrame:
-    """Per id, the most recent value given for each detail, and how recent its last record is."""
-    recency = F.struct("is_update", "export_date", POSITION)
-    given = {name: F.when(strip(name) != "", strip(name)) for name in _DETAILS}
-    given["alc_code"] = F.when(is_centre(), given["alc_code"])
-    latest = (_latest(value, recency).alias(name) for name, value in given.items())
-    return (
-        records.where(FELLOW_ID.is_valid())
-        .groupBy(FELLOW_ID.number().alias("node"))
-        .agg(*latest, F.max(recency).alias("recency"))
-        .withColumns({"state": normalise_label("state"), "alc_code": F.upper("alc_code")})
-    )
-
-
-def _personal_contacts(rows: DataFrame) -> DataFrame:
-    """Per id, the sorted ``contacts`` that can identify a person; ten at most."""
-    contacts = stage(distinct_contacts(rows), "contacts")
-    public = contacts.groupBy("contact").count().where(F.col("count") > MAX_IDS_PER_CONTACT)
-    placeholders = contacts.groupBy("node").count().where(F.col("count") > MAX_CONTACTS_PER_ID)
-    private = salted_join(contacts, public, ["contact"], "left_anti", spread_by=["node"])
-    own = salted_join(
-        private, placeholders, ["node"], "left_anti", spread_by=["contact"], sized_like=contacts
-    )
-    return own.groupBy("node").agg(F.sort_array(F.collect_list("contact")).alias("contacts"))
+def _all_rows(roster: DataFrame, updates: DataFrame, survey: DataFrame) -> DataFrame:
+    """The rows of valid ids with their ``recency``: the roster, then the survey, then the updates."""
+    times = [(roster, F.lit(None)), (survey, F.col("response_timestamp")), (updates, F.col("export_date"))]
+    return union_all(
+        rows.withColumns(
+            {
+                "recency": F.struct(F.lit(era).alias("era"), time.cast("timestamp_ntz").alias("time"), POSITION),
+                "is_record": F.lit(rows is not survey),
+            }
+        )
+        for era, (rows, time) in enumerate(times)
+    ).where(FELLOW_ID.is_valid())
 
 
 def build_profiles(roster: DataFrame, updates: DataFrame, survey: DataFrame) -> DataFrame:
-    """All that is known about each id of the roster and its updates.
+    """For each id of the roster and its updates, the latest ``value`` and ``recency`` of each detail.
 
     ``first``, ``last`` and ``place`` hold what must be equal at each level of agreement. Names are
     close if they sound alike, and places if they are in one state.
     """
-    records = union_all(
-        [roster.withColumn("is_update", F.lit(False)), updates.withColumn("is_update", F.lit(True))]
-    )
-    given = union_all([records, survey]).select("fellow_id", "phone_number", "email")
-    first, last, nothing = letters("first_name"), letters("last_name"), F.lit("")
+    given = {
+        "first_name": strip("first_name"),
+        "last_name": strip("last_name"),
+        "state": normalise_label("state"),
+        "alc_code": F.when(is_centre(), F.upper(strip("alc_code"))),
+        "phone_number": usable_phone(),
+        "email": usable_email(),
+    }
+    dated = {name: F.when(F.col(name) != "", F.struct("recency", F.col(name).alias("value"))) for name in given}
+    first, last, nothing = letters("first_name.value"), letters("last_name.value"), F.lit("")
     levels = {
         "first": F.array(nothing, F.soundex(first), first),
         "last": F.array(nothing, F.soundex(last), last),
-        "place": F.array(nothing, "state", _key("state", "alc_code")),
+        "place": F.array(nothing, "state.value", _key("state.value", "alc_code.value")),
     }
-    details = _latest_details(records).withColumns(levels)
-    return details.join(_personal_contacts(given), "node", "left")
+    return (
+        _all_rows(roster, updates, survey)
+        .withColumns(given)
+        .groupBy(FELLOW_ID.number().alias("node"))
+        .agg(F.bool_or("is_record").alias("has_record"), *(F.max(dated[name]).alias(name) for name in _DETAILS))
+        .where("has_record")
+        .withColumns(levels)
+    )
+
+
+def _sharers(profiles: DataFrame, contacts: DataFrame) -> DataFrame:
+    """Each id with each contact that others hold too, and that contact's ``tier``.
+
+    Tier 0 has up to ten holders, tier 1 up to a hundred, and so on.
+    """
+    holders = contacts.groupBy("contact").count().where("count > 1")
+    tiers = holders.select("contact", F.floor(F.log10(F.col("count") - 1)).alias("tier"))
+    shared = salted_join(contacts, tiers, ["contact"], spread_by=["node"])
+    compared = profiles.select("node", *_FIELDS)
+    return salted_join(shared, compared, ["node"], spread_by=["contact"], sized_like=contacts)
 
 
 def _keyed(profiles: DataFrame, patterns: Sequence[match_model.Pattern]) -> DataFrame:
@@ -114,26 +120,17 @@ def count_pairs(profiles: DataFrame, patterns: Sequence[match_model.Pattern]) ->
     return pairs
 
 
-def find_links(profiles: DataFrame, threshold: float = MATCH_THRESHOLD) -> DataFrame:
+def find_links(profiles: DataFrame, sharers: DataFrame, threshold: float) -> DataFrame:
     """Links that connect any two ids that are one person with at least that probability."""
+    (last_tier,) = sharers.agg(F.max("tier")).first()
+    groups = [sharers.where(F.col("tier") == tier) for tier in range((last_tier or 0) + 1)]
     everyone = profiles.withColumn("contact", F.lit(""))
-    # Profiles hold only personal contacts, so no window has more than ten rows.
-    sharers = stage(
-        profiles.select("node", *_FIELDS, F.explode("contacts").alias("contact"))
-        .withColumn("holders", F.count("*").over(Window.partitionBy("contact")))
-        .where("holders > 1"),
-        "sharers",
-    )
-    counts = run_together(
-        profiles.sparkSession,
-        [
-            lambda: count_pairs(everyone, match_model.POPULATION_PATTERNS),
-            lambda: count_pairs(sharers, match_model.EVERY_PATTERN),
-        ],
-    )
+    counting = [partial(count_pairs, ids, match_model.EVERY_PATTERN) for ids in groups]
+    counting.append(partial(count_pairs, everyone, match_model.POPULATION_PATTERNS))
+    *by_tier, overall = run_together(profiles.sparkSession, counting)
     keyed = union_all(
         _keyed(ids, match_model.weakest_accepted(chances, threshold))
-        for ids, chances in zip((sharers, everyone), match_model.match_probabilities(*counts))
+        for ids, chances in zip([*groups, everyone], match_model.match_probabilities(overall, by_tier))
     )
     lowest = F.min("node").alias("node_a")
     linked = with_group_totals(keyed, ["pattern", "key"], lowest, spread_by=["node"])
@@ -145,29 +142,28 @@ def link_fellows(
 ) -> DataFrame:
     """Every id with its person: their lowest id, their number of ids and their merged record.
 
-    Each value of the record comes from the person's most recently updated id that has one.
+    Each value of the record is the latest usable one in any row of any of the person's ids.
     """
     profiles = stage(build_profiles(roster, updates, survey), "profiles")
-    persons = connected_components(find_links(profiles, threshold))
-    contact_of_kind = {
-        name: F.get(F.filter("contacts", lambda contact: kind(contact).isNotNull()), 0)
-        for name, kind in (("phone_number", usable_phone), ("email", usable_email))
-    }
-    record = [*_DETAILS, *contact_of_kind]
-    ids = profiles.withColumns(contact_of_kind).select("node", "recency", *record)
+    ids = profiles.select("node", *_DETAILS)
+    with Scratch() as scratch:
+        contacts = scratch.stage(distinct_contacts(_all_rows(roster, updates, survey)), "contacts")
+        sharers = scratch.stage(_sharers(profiles, contacts), "sharers")
+        components = connected_components(find_links(profiles, sharers, threshold), scratch=scratch)
+        persons = stage(ids.join(components, "node"), "persons")
     linked = with_group_totals(
-        stage(ids.join(persons, "node"), "persons"),
+        persons,
         ["component"],
         F.min("node").alias("person"),
         F.count("*").alias("person_ids"),
-        F.struct(*(_latest(F.col(n), F.col("recency")).alias(n) for n in record)).alias("merged"),
+        F.struct(*(F.max(name).alias(name) for name in _DETAILS)).alias("merged"),
         spread_by=["node"],
     ).select("node", "person", "person_ids", "merged.*")
     return union_all([linked, ids.join(persons, "node", "left_anti")]).select(
         FELLOW_ID.from_number("node").alias("fellow_id"),
         FELLOW_ID.from_number(F.coalesce("person", "node")).alias("person_id"),
         F.coalesce("person_ids", F.lit(1)).alias("person_ids"),
-        *record,
+        *(F.col(f"{name}.value").alias(name) for name in _DETAILS),
     )
 
 

@@ -38,31 +38,46 @@ def _independent(per_field: list[np.ndarray]) -> np.ndarray:
     return np.einsum("i,j,k", *map(_shares, per_field))
 
 
-def match_probabilities(everyone: np.ndarray, sharers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Per pattern, the chance of one person for a pair with a contact in common, and without one.
+def _split_pairs(
+    pairs: np.ndarray, first_names: np.ndarray, known: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """Per pattern, the chance of one person, and the share of one person's pairs, unless ``known``.
 
-    Both arguments count the pairs that reach at least each pattern: among all ids, and among those
-    that share a contact. A pair that shares two counts twice, which errs on the side of caution.
+    Expectation maximisation splits pairs that share a contact into one person and two. Two may well
+    be relatives, so only their ``first_names`` are taken to agree by chance alone.
     """
-    by_chance = [_exactly(np.moveaxis(everyone, axis, 0)[:, 0, 0]) for axis in _AXES]
-
-    # Expectation maximisation splits the pairs that share a contact into one person and two. Two
-    # may well be relatives, so only their first names are taken to agree by chance alone.
-    pairs, chance = _exactly(sharers), np.zeros(SHAPE)
+    chance = np.zeros(SHAPE)
     chance[1:] = 1
     for _ in range(_FITTING_STEPS):
         one, two = pairs * chance, pairs * (1 - chance)
-        within_person = _independent([np.moveaxis(one, axis, 0).sum((1, 2)) for axis in _AXES])
-        between_people = np.multiply.outer(_shares(by_chance[0]), _shares(two.sum(axis=0)))
+        fitted = _independent([np.moveaxis(one, axis, 0).sum((1, 2)) for axis in _AXES])
+        within_person = fitted if known is None else known
+        between_people = np.multiply.outer(_shares(first_names), _shares(two.sum(axis=0)))
         matches = one.sum() * within_person
         chance = matches / (matches + (two.sum() + 1) * between_people)
+    return chance, within_person
+
+
+def match_probabilities(everyone: np.ndarray, sharers: list[np.ndarray]) -> list[np.ndarray]:
+    """Per pattern, the chance of one person: with a common contact of each tier, then without any.
+
+    The arguments count the pairs that reach at least each pattern: among all ids, and among those
+    that share a contact of each tier, the rarest contacts first. A pair that shares two counts
+    twice, which errs on the side of caution.
+    """
+    by_chance = [_exactly(np.moveaxis(everyone, axis, 0)[:, 0, 0]) for axis in _AXES]
+
+    # How one person's records differ is learned from the rarest contacts, where strangers are few.
+    rarest, *others = map(_exactly, sharers)
+    chance, within_person = _split_pairs(rarest, by_chance[0])
+    chances = [chance, *(_split_pairs(pairs, by_chance[0], within_person)[0] for pairs in others)]
 
-    # Pairs in full agreement that neither a contact nor chance explains tell how many persons have
-    # ids with no contact in common.
+    # Pairs in full agreement that neither a rare contact nor chance explains tell how many persons
+    # have ids with no such contact in common.
     strangers = (everyone[ANY_PAIR] + 1) * _independent(by_chance)
-    unexplained = max((everyone - sharers - strangers)[FULL_AGREEMENT], 0)
+    unexplained = max((everyone - sharers[0] - strangers)[FULL_AGREEMENT], 0)
     matches = unexplained * within_person / within_person[FULL_AGREEMENT]
-    return chance, matches / (matches + strangers)
+    return [*chances, matches / (matches + strangers)]
 
 
 def weakest_accepted(chances: np.ndarray, threshold: float) -> list[Pattern]:

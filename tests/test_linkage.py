@@ -11,6 +11,7 @@ from rollbook.plans.matching import linkage, match_model
 from rollbook.schemas import ROSTER, ROSTER_UPDATES, SURVEY
 from rollbook.sources.tables import read_tables
 from tests.builders import fid, write_tables
+from tests.compare import assert_rows
 
 HELP_DESK = "08000000000"
 
@@ -83,6 +84,29 @@ def test_ids_of_one_person_are_merged_and_relatives_kept_apart(spark, population
     assert all(person["alc_code"] for person in linked if person["person_ids"] > 1)
 
 
+def test_the_record_has_the_latest_contacts_however_many_there_are(spark, tmp_path):
+    roster = [{"fellow_id": fid(n), "phone_number": f"0803000000{n}"} for n in (1, 2)]
+    survey = [{"fellow_id": fid(1), "email": f"a{n}@example.test"} for n in range(30, 0, -1)]
+    updates = [{"fellow_id": fid(2), "phone_number": phone} for phone in ("09030000002", "junk")]
+    data_dir = write_tables(
+        tmp_path, fellows_cohort=roster, roster_updates=updates, reflection_survey=survey
+    )
+    assert_rows(
+        matching.fellow_record_linkage(spark, data_dir).select("person_id", "phone_number", "email"),
+        [(fid(1), "2348030000001", "a1@example.test"), (fid(2), "2349030000002", None)],
+    )
+
+
+def test_a_contact_weighs_less_the_more_strangers_share_it():
+    def reaching(people: float, persons: float) -> np.ndarray:
+        chance, within = np.array([1, 0.02, 0.01]), np.array([1, 0.95, 0.9])
+        return sum(n * np.einsum("i,j,k", p, p, p) for n, p in ((people, chance), (persons, within)))
+
+    tiers = [reaching(500, 500), reaching(5000, 100), reaching(10**7, 10)]
+    private, office, help_desk, _ = match_model.match_probabilities(reaching(10**9, 700), tiers)
+    assert private[2, 2, 0] > 0.9 and private[2, 2, 0] > office[2, 2, 0] > 0.1 > help_desk[2, 2, 0]
+
+
 def test_group_counts_equal_comparing_every_pair(spark, awkward_dir):
     tables = read_tables(spark, awkward_dir, ROSTER, ROSTER_UPDATES, SURVEY)
     profiles = linkage.build_profiles(*tables).selectExpr("node", "first", "last", "place")
