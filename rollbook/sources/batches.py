@@ -20,10 +20,11 @@ BATCH = "batch"
 class BatchFolder:
     """Rows that are only ever added, each batch in ``<path>/batch=<number>``."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: str | None = None):
         self.spark = spark
         self.path = path
         self.schema = schema
+        self.partition_by = partition_by
 
     def numbers(self, before: int | None = None) -> list[int]:
         """The numbers of the complete batches, ascending."""
@@ -45,7 +46,7 @@ class BatchFolder:
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         if rows_per_file:
             writer.option("maxRecordsPerFile", rows_per_file)
-        writer.parquet(self.path_of(number))
+        writer.parquet(self.path_of(number), partitionBy=self.partition_by)
         return self.spark.read.schema(self.schema).parquet(self.path_of(number))
 
     def read(self, numbers: Sequence[int] | None = None) -> DataFrame:

@@ -17,9 +17,10 @@ from rollbook.operators.records import (
 )
 from rollbook.plans.reports.absence import ABSENT_AFTER_WEEKS
 from rollbook.schemas import POSITION, ROSTER, SURVEY
+from rollbook.sources.batches import BatchFolder
 from rollbook.sources.tables import read_table
 from rollbook.streaming.job import StreamJob
-from rollbook.workspace import stage
+from rollbook.workspace import staged
 
 BURST_GAP_SECONDS = 600
 
@@ -56,35 +57,50 @@ def stream_first_responses(
 
 
 class DailyTrackResponses(StreamJob):
-    """Keeps response counts and mean scores per day and track. Exact repeats count once."""
+    """Keeps response counts and mean scores per day and track. Exact repeats count once.
+
+    The stream itself has no state. Rows that were counted lie in ``seen``, in a folder per day, and
+    a batch is compared only with the days that it touches. So a row may be any time late.
+    """
 
     table = SURVEY
 
     def __init__(self, spark: SparkSession, fellows: DataFrame, output_dir: str | None = None):
         super().__init__(spark, output_dir)
-        self.tracks = stage(fellows.select("fellow_id", "track"), "tracks")
+        self.tracks = fellows.select("fellow_id", "track")
+        self.seen = BatchFolder(
+            spark,
+            f"{self.output_dir}/seen",
+            "fellow_id string, hash0 bigint, hash1 bigint, survey_score double, response_day date",
+            partition_by="response_day",
+        )
         self.totals = self.folder(
             "totals",
             "response_day date, track string, responses bigint, scored bigint, points double",
         )
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
-        # Only rows of one id and instant have to be told apart, so a hash can stand for the rest.
-        other_values = row_hash(["week", "phone_number", "email"])
-        # dropDuplicates would send every copy of a row to one task; an aggregate merges them first.
-        # A row is new if the batch time, which a repeated batch keeps, is the only one it has seen.
-        return (
-            arrivals.where(FELLOW_ID.is_valid() & F.col("response_timestamp").isNotNull())
-            .withColumn("batch_time", F.current_timestamp())
-            .groupBy("fellow_id", "response_timestamp", "survey_score", other_values)
-            .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        return arrivals.where(FELLOW_ID.is_valid() & F.col("response_timestamp").isNotNull()).select(
+            "fellow_id",
+            *(row_hash(self.table.data_columns, seed).alias(f"hash{seed}") for seed in (0, 1)),
+            "survey_score",
+            F.col("response_timestamp").cast("date").alias("response_day"),
         )
 
+    def _store_unseen(self, batch: DataFrame, number: int) -> DataFrame:
+        # The calendar bounds this broadcast, by which Spark passes over the folders of other days.
+        days = F.broadcast(batch.select("response_day").distinct())
+        earlier = self.seen.read(self.seen.numbers(before=number)).join(days, "response_day")
+        key = ["response_day", "fellow_id", "hash0", "hash1"]
+        distinct = batch.groupBy(key).agg(F.first("survey_score").alias("survey_score"))
+        unseen = distinct.join(earlier, key, "left_anti")
+        return self.seen.write(unseen.hint("rebalance", "response_day"), number)
+
     def write_batch(self, batch: DataFrame, number: int) -> None:
         score, figures = finite("survey_score"), ("responses", "scored", "points")
         additions = (
-            batch.where("is_new")
-            .groupBy("fellow_id", F.col("response_timestamp").cast("date").alias("response_day"))
+            self._store_unseen(batch, number)
+            .groupBy("fellow_id", "response_day")
             .agg(
                 F.count("*").alias("responses"),
                 F.count(score).alias("scored"),
@@ -110,7 +126,8 @@ def stream_daily_track_responses(
 ) -> DataFrame:
     """Stream the survey against the roster, and return each day's responses per track."""
     fellows = one_row_per_fellow(read_table(spark, data_dir, ROSTER), ["track"])
-    return DailyTrackResponses(spark, fellows, output_dir).backfill(data_dir)
+    with staged(fellows, "tracks") as tracks:
+        return DailyTrackResponses(spark, tracks, output_dir).backfill(data_dir)
 
 
 class AbsenceMonitor(StreamJob):
