@@ -67,9 +67,13 @@ def rank_certification(fellows: DataFrame, min_size: int = 2) -> DataFrame:
     groups = [F.upper(F.trim("state")).alias("state"), "track"]
     certified = F.col("certification_status") == CERTIFIED
     rates = stage(rate_by_group(fellows, groups, certified, CERTIFICATION, min_size), "rates")
-    ranks = {"rank_within_state": ["state"], "overall_rank": []}
-    ranked = rank_by_percentage(rates, "certification_rate_pct", ranks)
-    return ranked.orderBy(F.desc("certification_rate_pct"), "state", "track")
+    best_first = F.desc("certification_rate_pct")
+    within_state = F.rank().over(Window.partitionBy("state").orderBy(best_first)).cast("bigint")
+    return (
+        rank_by_percentage(rates, "certification_rate_pct", {"overall_rank": []})
+        .select(*rates.columns, within_state.alias("rank_within_state"), "overall_rank")
+        .orderBy(best_first, "state", "track")
+    )
 
 
 def certification_ranking(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,6 +20,7 @@ from rollbook.sources.tables import read_tables, union_all
 from rollbook.workspace import stage
 
 ENROLLED_DAYS = 70
+RECENT_FROM = LAST_WEEK - 1
 
 _LISTED = ["alc_code", "state", "track", "cohort_number", "enrollment_date"]
 
@@ -45,7 +46,7 @@ def _week_before_latest(survey: DataFrame) -> Column:
 def find_at_risk(
     fellows: DataFrame,
     responses: DataFrame,
-    recent_from: int | None = LAST_WEEK - 1,
+    recent_from: int | None = RECENT_FROM,
     as_of: date | None = LAST_DAY,
     days: int = ENROLLED_DAYS,
 ) -> DataFrame:
@@ -75,7 +76,13 @@ def at_risk_fellows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fellows who are at risk on the programme's last day."""
     roster, survey = read_tables(spark, data_dir, ROSTER, SURVEY)
     fellows = one_row_per_fellow(roster, [*_LISTED, "completion_status"], keep="earliest")
-    return find_at_risk(fellows, first_responses(survey, ["survey_score"]))
+    # Choosing first responses takes a sort, so it is done only for those who will be listed.
+    last_week = F.max("week").alias("last_survey_week")
+    enrolled = _long_incomplete(fellows, LAST_DAY, ENROLLED_DAYS)
+    active = activity_summary(enrolled, survey, "fellow_id", last_week)
+    silent = stage(active.where(_silent_since(RECENT_FROM)).drop("last_survey_week"), "silent")
+    answers = survey.join(silent.select("fellow_id"), "fellow_id", "left_semi")
+    return find_at_risk(silent, first_responses(answers, ["survey_score"]))
 
 
 def build_call_list(fellows: DataFrame, survey: DataFrame, days: int = ENROLLED_DAYS) -> DataFrame:
