@@ -16,7 +16,7 @@ from rollbook.operators.records import one_row_per_fellow, with_answered_weeks
 from rollbook.programme import COMPLETE, WEEKS
 from rollbook.schemas import ROSTER, SURVEY
 from rollbook.sources.tables import read_tables
-from rollbook.workspace import stage
+from rollbook.workspace import Scratch, stage
 
 SWEEPS = 20
 MARGINS = ["cohort_number", "track", "completed"]
@@ -77,11 +77,14 @@ def _fit_with_joins(cells: DataFrame, sweeps: int) -> DataFrame:
     weighted = (F.get("weights", at) * F.get("respondents", at) for at in range(len(WEEKS)))
     factors = F.array(*(F.try_divide(F.sum("enrolled"), F.sum(week)) for week in weighted))
     scaled = F.zip_with("weights", "factors", lambda weight, by: weight * F.coalesce(by, F.lit(1)))
-    fitted = stage(cells.withColumn("weights", F.array_repeat(F.lit(1.0), len(WEEKS))), "cells")
-    for margin in MARGINS * sweeps:
-        adjusting = with_group_totals(fitted, [margin], factors.alias("factors"), spread_by=MARGINS)
-        fitted = stage(adjusting.withColumn("weights", scaled).drop("factors"), "cells")
-    return fitted.select(*MARGINS, "weights")
+    with Scratch() as scratch:
+        equal = F.array_repeat(F.lit(1.0), len(WEEKS))
+        fitted = scratch.stage(cells.withColumn("weights", equal), "cells")
+        for margin in MARGINS * sweeps:
+            totals = with_group_totals(fitted, [margin], factors.alias("factors"), spread_by=MARGINS)
+            adjusted = totals.withColumn("weights", scaled).drop("factors")
+            fitted = scratch.replace(fitted, adjusted, "cells")
+        return stage(fitted.select(*MARGINS, "weights"), "weights")
 
 
 def survey_raking_weights(spark: SparkSession, data_dir: str) -> DataFrame:

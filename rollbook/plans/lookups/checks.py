@@ -81,11 +81,14 @@ def log_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cleaning_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What cleaning would log for each source: row counts, and a row per issue in step order."""
+    """What cleaning would log for each source: row counts, and a row per issue in step order.
+
+    A source without issues has one row, whose step and issue are null.
+    """
     counts = ("source_table", "rows_in", "rows_out", "rows_dropped")
     findings = union_all(
         _dry_run(name, raw).select(*counts, "issues_found")
         for name, raw in read_sources(spark, data_dir).items()
     )
-    issues = findings.select(*counts, F.posexplode("issues_found").alias("step", "found"))
+    issues = findings.select(*counts, F.posexplode_outer("issues_found").alias("step", "found"))
     return issues.select(*counts, (F.col("step") + 1).alias("step"), "found.*")

@@ -11,7 +11,7 @@ from rollbook.operators.records import one_row_per_fellow
 from rollbook.programme import EXAMPLE_ID
 from rollbook.schemas import POSITION, ROSTER, SURVEY
 from rollbook.sources.tables import read_table, read_tables
-from rollbook.workspace import stage
+from rollbook.workspace import stage, staged
 
 # Beyond these, an id is a placeholder and a contact a help desk: neither identifies a person.
 MAX_CONTACTS_PER_ID = 10
@@ -93,10 +93,11 @@ def contact_sharers(contacts: DataFrame) -> DataFrame:
 
 def cluster_by_contacts(survey: DataFrame) -> DataFrame:
     """Groups of ids that shared contacts chain together, each named after its lowest id."""
-    sharers = contact_sharers(stage(distinct_contacts(survey), "contacts"))
-    links = sharers.select(F.array_min("nodes").alias("node_a"), F.explode("nodes").alias("node_b"))
+    with staged(distinct_contacts(survey), "contacts") as contacts:
+        ends = F.array_min("nodes").alias("node_a"), F.explode("nodes").alias("node_b")
+        components = connected_components(contact_sharers(contacts).select(*ends))
     clusters = with_group_totals(
-        connected_components(links),
+        components,
         ["component"],
         F.min("node").alias("lowest"),
         F.count("*").alias("cluster_size"),

@@ -12,7 +12,7 @@ from rollbook.operators.joins import salted_join, with_group_totals
 from rollbook.operators.records import one_row_per_fellow
 from rollbook.schemas import ENGAGEMENTS, POSITION, ROSTER, WEEKLY_LOG
 from rollbook.sources.tables import read_table, read_tables, union_all
-from rollbook.workspace import stage
+from rollbook.workspace import Scratch, stage
 
 # A spelling counts as the intended one only if it is this many times as common as the typo.
 TYPO_RATIO = 10
@@ -95,21 +95,23 @@ def group_employers(engagements: DataFrame) -> DataFrame:
     Names are linked if their letters and digits are equal, or are long enough and one edit apart.
     A group is all that links chain together.
     """
-    names = stage(
+    counted = (
         engagements.groupBy("employer_name")
         .agg(F.count("*").alias("name_rows"), F.min(POSITION).alias("node"))
-        .withColumn("text", letters_and_digits("employer_name")),
-        "names",
-    ).dropna()
-    keys = stage(names.groupBy("text").agg(F.min("node").alias("node")), "keys")
-    chains = connected_components(one_edit_pairs(keys.where(F.length("text") >= MIN_FUZZY_LENGTH)))
-    groups = keys.join(chains, "node", "left").select(
-        "text", F.coalesce("component", "node").alias("group")
+        .withColumn("text", letters_and_digits("employer_name"))
     )
-    grouped = salted_join(names, groups, ["text"], spread_by=["employer_name"])
+    with Scratch() as scratch:
+        names = scratch.stage(counted, "names").dropna()
+        keys = scratch.stage(names.groupBy("text").agg(F.min("node").alias("node")), "keys")
+        pairs = one_edit_pairs(keys.where(F.length("text") >= MIN_FUZZY_LENGTH))
+        groups = keys.join(connected_components(pairs, scratch=scratch), "node", "left").select(
+            "text", F.coalesce("component", "node").alias("group")
+        )
+        grouped = salted_join(names, groups, ["text"], spread_by=["employer_name"])
+        members = stage(grouped.select("employer_name", "name_rows", "group"), "groups")
     commonest = F.min_by("employer_name", F.struct(-F.col("name_rows"), "employer_name"))
     return with_group_totals(
-        stage(grouped.select("employer_name", "name_rows", "group"), "groups"),
+        members,
         ["group"],
         commonest.alias("canonical_name"),
         F.count("*").alias("group_names"),

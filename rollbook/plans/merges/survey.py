@@ -9,7 +9,7 @@ from rollbook.schemas import INBOX, POSITION, SURVEY
 from rollbook.sources.batches import KeyedTable
 from rollbook.sources.inbox import is_delivery_of, open_files, source_records
 from rollbook.sources.tables import read_tables
-from rollbook.workspace import new_folder, stage
+from rollbook.workspace import new_folder, staged
 
 # The earliest response wins. A tie goes to the survey table, whose rows have no file.
 _PRECEDENCE = ("response_timestamp", "file_id", POSITION)
@@ -36,8 +36,10 @@ class StoredSurvey:
         """Add the responses of an inbox's survey files, where they beat what is stored."""
         files = open_files(inbox).where(is_delivery_of(SURVEY))
         delivered = programme_responses(source_records(files, SURVEY, keep=["file_id"]))
-        earliest = stage(first_per_key(delivered, RESPONSE_KEY, _PRECEDENCE), "delivered")
+        with staged(first_per_key(delivered, RESPONSE_KEY, _PRECEDENCE), "delivered") as earliest:
+            self._keep_earlier(earliest)
 
+    def _keep_earlier(self, earliest: DataFrame) -> None:
         precedence = F.struct(*_PRECEDENCE)
         stored = self.responses.look_up(earliest.select(*RESPONSE_KEY), ["outcome", *_PRECEDENCE])
         held = stored.select(*RESPONSE_KEY, "outcome", precedence.alias("held"))

@@ -39,6 +39,8 @@ def check(spark, data_dir: str, name: str) -> None:
             assert_matches_sql(result, STATEMENTS[name], data_dir, ordered=name in ORDERED)
         elif name == "table_fingerprints":
             assert_rows(result.select("rows_in", "rows_out", "rerun_matches"), [(0, 0, True)] * 4)
+        elif name == "cleaning_dry_run":
+            assert_rows(result.select("rows_in", "rows_out", "issue"), [(0, 0, None)] * 4)
         else:
             assert_rows(result, [])
 
