@@ -55,3 +55,9 @@ def padded(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     matrix = np.zeros((len(sizes), sizes.max(initial=1)), values.dtype)
     matrix[np.arange(matrix.shape[1]) < sizes[:, None]] = values
     return matrix
+
+
+def lists_of(matrix: np.ndarray) -> pa.Array:
+    """The rows of a matrix as Arrow lists."""
+    offsets = pa.array(np.arange(len(matrix) + 1) * matrix.shape[1], pa.int32())
+    return pa.ListArray.from_arrays(offsets, matrix.ravel())

@@ -25,6 +25,8 @@ from rollbook.llm.vocabulary import TOKEN_ID, WordCache, read_ranks
 # One pair per step takes time in the square of a word's length, so longer words take a shortcut.
 LONG_WORD_BYTES = 64
 
+BYTE_IDS = "SELECT id::INTEGER FROM vocabulary WHERE octet_length(content) = 1 ORDER BY content"
+
 # A row is a token: its word, the bytes that it spans, its id, and the id to its right. When a pair
 # is contracted, its right token takes over the left one's bytes, and the left one goes.
 ENCODE_WORDS = """
@@ -74,7 +76,8 @@ WITH RECURSIVE tokens(word, start, stop, id, next_id, done) AS (
             WINDOW in_word AS (PARTITION BY word ORDER BY start)
         ),
         chosen AS MATERIALIZED (
-            FROM occurrences QUALIFY row_number() OVER (PARTITION BY word, run ORDER BY start) % 2 = 1
+            FROM occurrences
+            QUALIFY row_number() OVER (PARTITION BY word, run ORDER BY start) % 2 = 1
         )
         SELECT
             t.word,
@@ -163,7 +166,9 @@ def _tables(ranks: dict[bytes, int]) -> tuple[pa.Table, pa.Table]:
 
 def _matcher(pattern: str) -> Callable[[str], bool]:
     single_bytes = {bytes([byte]): byte for byte in range(256)}
-    finder = tiktoken.Encoding("class", pat_str=pattern, mergeable_ranks=single_bytes, special_tokens={})
+    finder = tiktoken.Encoding(
+        "class", pat_str=pattern, mergeable_ranks=single_bytes, special_tokens={}
+    )
     return lambda character: bool(finder.encode_ordinary(character))
 
 
@@ -174,8 +179,7 @@ class Codec:
         self._database = duckdb.connect(config={"threads": 1, "temp_directory": ""})
         self._database.from_arrow(vocabulary).create("vocabulary")
         self._database.from_arrow(merges).create("merges")
-        of_bytes = "SELECT id::INTEGER FROM vocabulary WHERE octet_length(content) = 1 ORDER BY content"
-        self._byte_ids = self._query(of_bytes)[0].to_numpy()
+        self._byte_ids = self._query(BYTE_IDS)[0].to_numpy()
         self._split, self._cache = Splitter(_matcher), WordCache()
 
     def encode(self, texts: pa.Array) -> pa.Array:

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.llm import minhash
-from rollbook.llm.arrays import padded
+from rollbook.llm.arrays import lists_of, padded
 from rollbook.llm.columns import ROWS_PER_SLICE, named, text_of
 from rollbook.llm.minhash import DIGITS, TREES, bits_below, chance_to_meet
 from rollbook.llm.tasks import with_text_results
@@ -69,7 +69,9 @@ class JaccardJoin:
         with Scratch() as scratch:
             texts = self._classified(docs, scratch)[1]
             kept = stage(texts.where("represents").select("digest"), "representatives")
-        copies = docs.select(self._digest(), F.struct("*").alias("row"), named(self.key).alias("key"))
+        copies = docs.select(
+            self._digest(), F.struct("*").alias("row"), named(self.key).alias("key")
+        )
         first = F.min_by("row", F.struct(F.isnull("key"), "key")).alias("row")
         return copies.groupBy("digest").agg(first).join(kept, "digest", "left_semi").select("row.*")
 
@@ -77,7 +79,7 @@ class JaccardJoin:
         return F.unhex(F.md5(text_of(self.text))).alias("digest")
 
     def _classified(self, docs: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
-        """The rows with their digests, and by digest ``class_id``, ``n_links`` and ``represents``."""
+        """Each row's digest, and each digest's ``class_id``, ``n_links`` and ``represents``."""
         contents = docs.select(
             named(self.key).alias("doc_id"), text_of(self.text).alias("text"), self._digest()
         )
@@ -115,8 +117,7 @@ class JaccardJoin:
 
     def _with_leaves(self, contents: DataFrame) -> DataFrame:
         def sign(texts: pa.Array) -> dict[str, pa.Array]:
-            leaves = minhash.leaves_of(*minhash.shingles(texts, self.width)).ravel()
-            return {"leaves": pa.FixedSizeListArray.from_arrays(leaves, TREES).cast(pa.list_(pa.int64()))}
+            return {"leaves": lists_of(minhash.leaves_of(*minhash.shingles(texts, self.width)))}
 
         signed = with_text_results(contents, "text", lambda: sign, "leaves array<long>")
         sizes = {"bytes": F.octet_length("text"), "row": F.monotonically_increasing_id()}
@@ -131,7 +132,9 @@ class JaccardJoin:
         leaves = texts.select("node", F.posexplode("leaves").alias("tree", "leaf"))
         prefix = F.shiftright("leaf", bits_below(self._shortest_prefix))
         leaves = leaves.select("node", "tree", prefix.alias("prefix"))
-        shared = leaves.groupBy("prefix").agg(F.min("node").alias("anchor"), F.count("*").alias("size"))
+        shared = leaves.groupBy("prefix").agg(
+            F.min("node").alias("anchor"), F.count("*").alias("size")
+        )
         shared = scratch.stage(shared.where("size > 1").drop("size"), "shared-nodes")
         anchored = (
             _spread_join(leaves, shared, "prefix", spread_by="node")
@@ -175,7 +178,9 @@ class JaccardJoin:
         )
 
     def _links_in(self, tile: pa.Table, low: int, high: int) -> Iterator[pa.RecordBatch]:
-        blocks, trees, leaves = tile["block"].to_numpy(), tile["trees"].to_numpy(), padded(tile["leaves"])
+        blocks, trees, leaves = tile["block"].to_numpy(), tile["trees"].to_numpy(), padded(
+            tile["leaves"]
+        )
         left, right = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
         first_shared = cache(partial(minhash.first_shared_trees, leaves[left], leaves[right]))
         # A pair belongs to the cell of the first subtree that it shares, so it is counted once.
@@ -187,7 +192,9 @@ class JaccardJoin:
         involved = np.bincount(ends.ravel(), minlength=len(tile)) > 0
         tile, pairs = tile.filter(involved), (np.cumsum(involved) - 1)[ends]
         a, b = self._ascend(
-            tile["text"].combine_chunks(), pairs, lambda depth: first_shared(depth)[rows, columns] < TREES
+            tile["text"].combine_chunks(), pairs, lambda depth: first_shared(depth)[
+                rows, columns
+            ] < TREES
         )
 
         nodes, links = tile["node"].to_numpy(), np.zeros(len(tile), np.int64)
@@ -195,7 +202,9 @@ class JaccardJoin:
         roots = nodes[lowest_connected(a, b, len(nodes))]
         yield pa.record_batch({"node": nodes, "root": roots, "links": links}).filter(links > 0)
 
-    def _ascend(self, texts: pa.Array, pairs: np.ndarray, met_at: Callable[[int], np.ndarray]) -> np.ndarray:
+    def _ascend(
+        self, texts: pa.Array, pairs: np.ndarray, met_at: Callable[[int], np.ndarray]
+    ) -> np.ndarray:
         """The links among ``pairs``, found by shortening each text's prefixes as far as it needs.
 
         A link that was found with some chance stands for ``1 / chance`` links, which gives a text's

@@ -32,11 +32,13 @@ def descend(
 
 
 def logistic_regression(features: np.ndarray, labels: np.ndarray, prior: np.ndarray) -> np.ndarray:
-    """The likeliest coefficients under a standard normal prior around ``prior``, by Newton's method."""
+    """The likeliest coefficients if each is standard normal around ``prior``, by Newton steps."""
 
     def loss(weights: np.ndarray) -> float:
         logits = features @ weights
-        return np.sum(np.logaddexp(0, logits) - labels * logits) + np.sum((weights - prior) ** 2) / 2
+        return np.sum(np.logaddexp(0, logits) - labels * logits) + np.sum(
+            (weights - prior) ** 2
+        ) / 2
 
     weights = prior
     for _ in range(30):

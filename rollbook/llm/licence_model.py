@@ -87,9 +87,11 @@ def _wordings(family: Family) -> list[str]:
 
 
 def _examples(classes: list[list[str]], count: int, damage: float) -> tuple[list[str], np.ndarray]:
-    """Texts and their classes. The last class, the unknown one, gets as many as the others together."""
+    """Texts and their classes. Half are of the last class, which is the unknown one."""
     draw, filler = random.Random(count), " ".join(PROSE).split()
-    labels = np.repeat(range(len(classes)), [count] * (len(classes) - 1) + [count * (len(classes) - 1)])
+    labels = np.repeat(
+        range(len(classes)), [count] * (len(classes) - 1) + [count * (len(classes) - 1)]
+    )
     texts = []
     for label in labels:
         words = draw.choice(classes[label]).split()

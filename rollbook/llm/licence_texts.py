@@ -16,9 +16,9 @@ class Family(NamedTuple):
 
 def _gnu_notice(name: str, version: str) -> str:
     return (
-        "This program is free software: you can redistribute it and/or modify it under the terms of "
-        f"the GNU {name} as published by the Free Software Foundation, either version {version} of "
-        "the License, or (at your option) any later version."
+        "This program is free software: you can redistribute it and/or modify it under the terms "
+        f"of the GNU {name} as published by the Free Software Foundation, either version {version} "
+        "of the License, or (at your option) any later version."
     )
 
 
@@ -32,7 +32,9 @@ def _creative_commons(*variants: tuple[str, str]) -> Family:
         "Creative Commons {title} License",
         "https://creativecommons.org/licenses/{code}/4.0/",
     )
-    return Family(tuple(form.format(code=code, title=title) for code, title in variants for form in forms))
+    return Family(
+        tuple(form.format(code=code, title=title) for code, title in variants for form in forms)
+    )
 
 
 FAMILIES = {
@@ -128,7 +130,8 @@ FAMILIES = {
             "Copyright. All rights reserved.",
             "No part of this publication may be reproduced or transmitted in any form without the "
             "prior written permission of the publisher.",
-            "Unauthorized copying of this file is strictly prohibited. Proprietary and confidential.",
+            "Unauthorized copying of this file is strictly prohibited. "
+            "Proprietary and confidential.",
             "Alle Rechte vorbehalten.",
             "Tous droits réservés.",
             "Todos los derechos reservados.",

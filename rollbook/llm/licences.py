@@ -40,22 +40,30 @@ def scan_licences(
     """
     model = model or standard_model()
     paragraphs = F.split(text_of(text), _PARAGRAPH_END)
-    findings = F.transform(paragraphs, lambda wording, number: _finding(wording, number, model, min_similarity))
+    findings = F.transform(
+        paragraphs, lambda wording, number: _finding(wording, number, model, min_similarity)
+    )
     found = unused_name(docs, "found")
     confirmed = F.filter(found, lambda finding: finding.confirmed)
-    ranked = F.transform(confirmed, lambda x: F.struct(-x.probability, x.paragraph, x.family.alias("family")))
+    ranked = F.transform(
+        confirmed, lambda x: F.struct(-x.probability, x.paragraph, x.family.alias("family"))
+    )
     summary = {
         "licence": F.coalesce(F.array_min(ranked).family, F.lit(UNKNOWN)),
         "licences": F.array_sort(F.array_distinct(confirmed.family)),
         "findings": F.col(found),
     }
-    return docs.withColumn(found, computed_once(F.array_compact(findings))).withColumns(summary).drop(found)
+    return docs.withColumn(
+        found, computed_once(F.array_compact(findings))
+    ).withColumns(summary).drop(found)
 
 
 def words_of(text: Column) -> Column:
     """The words from which the model's n-grams are formed."""
     spelled = F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
-    return F.filter(F.regexp_extract_all(spelled, F.lit(WORD), 0), lambda word: ~word.isin(*STOP_WORDS))
+    return F.filter(
+        F.regexp_extract_all(spelled, F.lit(WORD), 0), lambda word: ~word.isin(*STOP_WORDS)
+    )
 
 
 def ngrams_of(words: Column) -> Column:
@@ -72,7 +80,9 @@ def _finding(wording: Column, number: Column, model: LicenceModel, min_similarit
         best = (F.array_position(logits, top) - 1).cast("int")
         odds = F.aggregate(logits, F.exp(-top), lambda total, logit: total + F.exp(logit - top))
         templates = _literal(model.templates, "array<array<array<string>>>")[best]
-        shares = F.transform(templates, lambda own: F.size(F.array_intersect(grams, own)) / F.size(own))
+        shares = F.transform(
+            templates, lambda own: F.size(F.array_intersect(grams, own)) / F.size(own)
+        )
 
         def describe(similarity: Column) -> Column:
             return F.struct(
@@ -93,7 +103,9 @@ def _finding(wording: Column, number: Column, model: LicenceModel, min_similarit
     openers = sorted({gram.split()[0] for gram in model.weights})
 
     def examine(words: Column) -> Column:
-        return F.when(F.exists(words, lambda word: word.isin(openers)), let(ngrams_of(words), classify))
+        return F.when(
+            F.exists(words, lambda word: word.isin(openers)), let(ngrams_of(words), classify)
+        )
 
     return let(words_of(wording), examine)
 

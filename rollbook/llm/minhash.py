@@ -47,7 +47,9 @@ def shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 def leaves_of(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Each set's leaf in each tree."""
-    multipliers = np.random.RandomState(0).randint(1 << 32, size=TREES * DIGITS, dtype=np.uint32) | 1
+    multipliers = np.random.RandomState(0).randint(
+        1 << 32, size=TREES * DIGITS, dtype=np.uint32
+    ) | 1
     values = (hashes >> np.uint64(32)).astype(np.uint32)
     minima = np.empty((len(multipliers), len(offsets) - 1), np.uint32)
     firsts = np.unique(offsets[:-1] // _SHINGLES_AT_ONCE, return_index=True)[1]
@@ -76,7 +78,9 @@ def depth_for(similarity: float, recall: float) -> int:
     """The longest prefix at which sets of that similarity meet with at least that chance."""
     enough = (d for d in range(DIGITS, 0, -1) if chance_to_meet(similarity, d) >= recall)
     if not (depth := next(enough, 0)):
-        raise ValueError(f"The forest cannot reach a recall of {recall} at similarity {similarity}.")
+        raise ValueError(
+            f"The forest cannot reach a recall of {recall} at similarity {similarity}."
+        )
     return depth
 
 

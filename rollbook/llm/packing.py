@@ -39,7 +39,9 @@ def pack(
     """
     ship_library(pieces.sparkSession)
     number = unused_name(pieces, "number")
-    numbered = pieces.drop("sequence_id", "offset").withColumn(number, F.monotonically_increasing_id())
+    numbered = pieces.drop("sequence_id", "offset").withColumn(
+        number, F.monotonically_increasing_id()
+    )
     numbered = stage(numbered, "pieces")
     lengths = numbered.where(F.col("length").between(1, capacity)).select(number, "length")
     groups = max(1, math.ceil(lengths.count() / pieces_per_group))
@@ -68,7 +70,9 @@ def pack(
 def assemble(packed: DataFrame) -> DataFrame:
     """The sequences of packed pieces: ``sequence_id``, its ``ids``, and where each piece begins."""
     parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids")))
-    sequences = packed.where("sequence_id IS NOT NULL").groupBy("sequence_id").agg(parts.alias("parts"))
+    sequences = packed.where("sequence_id IS NOT NULL").groupBy("sequence_id").agg(
+        parts.alias("parts")
+    )
     return sequences.select(
         "sequence_id",
         F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),

@@ -1,9 +1,9 @@
 """A quality classifier on word vectors that random indexing gathers from the corpus.
 
-Every word has a fixed sparse random index vector. Its context vector is the sum of the index vectors
-of its neighbours in all documents (Kanerva, Kristoferson and Holst, 2000; Sahlgren, 2005), so one
-aggregation learns it, without labels. A document's context vectors are pooled, and a two-layer
-network turns the result into a probability, calibrated by a temperature.
+Every word has a fixed sparse random index vector. Its context vector is the sum of the index
+vectors of its neighbours in all documents (Kanerva, Kristoferson and Holst, 2000; Sahlgren, 2005),
+so one aggregation learns it, without labels. A document's context vectors are pooled, and a
+two-layer network turns the result into a probability, calibrated by a temperature.
 
 Words keep their case, and signs count as words. They are hashed into a fixed number of slots, which
 bounds the table that is collected and broadcast at ``SLOTS * DIMENSIONS`` numbers.
@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.llm.arrays import owners, values_of
+from rollbook.llm.arrays import lists_of, owners, values_of
 from rollbook.llm.columns import text_of
 from rollbook.llm.labels import MAX_EXAMPLES, training_examples
 from rollbook.llm.learning import Network
@@ -47,7 +47,7 @@ class QualityClassifier:
     def fit(
         cls, docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES
     ) -> "QualityClassifier":
-        """Learn word vectors from every ``text`` of ``docs``, and the network from ``labels.quality``.
+        """Learn word vectors from all texts of ``docs``, and the network from ``labels.quality``.
 
         The network sees at most ``max_examples`` labelled documents, none of them held out. Without
         examples of both labels it scores all texts alike, and without any it accepts them.
@@ -56,8 +56,7 @@ class QualityClassifier:
         shared = docs.sparkSession.sparkContext.broadcast(vectors)
 
         def describe(texts: pa.Array) -> dict[str, pa.Array]:
-            features = pa.FixedSizeListArray.from_arrays(pool(texts, shared.value).ravel(), _FEATURES)
-            return {"features": features.cast(pa.list_(pa.float64()))}
+            return {"features": lists_of(pool(texts, shared.value))}
 
         examples = training_examples(docs, labels, "quality", max_examples)
         described = with_text_results(examples, "text", lambda: describe, "features array<double>")
@@ -69,7 +68,7 @@ class QualityClassifier:
         """Add ``score``: the chance that each whole text is of good quality.
 
         A null, empty or blank text scores 0. Nothing but the text is used, so repeated rows score
-        alike. A column named ``score`` is replaced, others are kept, and an empty table stays empty.
+        alike. A column named ``score`` is replaced, others are kept. An empty table stays empty.
         """
         shared = docs.sparkSession.sparkContext.broadcast(self)
 
@@ -82,7 +81,7 @@ class QualityClassifier:
 
 
 def index_vectors() -> tuple[np.ndarray, np.ndarray]:
-    """The places and signs of the entries, by side, entry and slot. They are the same everywhere."""
+    """The places and signs of the entries, by side, entry and slot. All tasks draw the same."""
     random, shape = np.random.RandomState(0), (2, _ENTRIES, SLOTS)
     return random.randint(DIMENSIONS, size=shape), 2 * random.randint(2, size=shape) - 1
 

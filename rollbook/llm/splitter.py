@@ -153,4 +153,6 @@ class Splitter:
         if not self._specials or not self._specials.search(data.data):
             return []
         texts = zip(offsets[:-1].tolist(), offsets[1:].tolist())
-        return [found.span() for text in texts for found in self._specials.finditer(data.data, *text)]
+        return [
+            found.span() for text in texts for found in self._specials.finditer(data.data, *text)
+        ]

@@ -42,7 +42,9 @@ WITH lines AS (
     SELECT doc_id, source, line, number, trim(line, ' ' || chr(9) || chr(13) || chr(160)) AS bare
     FROM documents, unnest(string_split(text, chr(10))) WITH ORDINALITY AS parts(line, number)
 ),
-boilerplate AS (SELECT bare FROM lines WHERE bare <> '' GROUP BY bare HAVING count(DISTINCT source) >= 5),
+boilerplate AS (
+    SELECT bare FROM lines WHERE bare <> '' GROUP BY bare HAVING count(DISTINCT source) >= 5
+),
 cleaned AS (
     SELECT
         doc_id,

@@ -104,7 +104,9 @@ class _Reading:
         self.owners = np.searchsorted(words.offsets, starts, side="right") - 1
 
     def _triggered_lines(self) -> Iterator[tuple[int, int]]:
-        bounds = np.union1d(self._words.offsets, np.flatnonzero(self._symbols == Symbol.LINE_END) + 1)
+        bounds = np.union1d(
+            self._words.offsets, np.flatnonzero(self._symbols == Symbol.LINE_END) + 1
+        )
         triggers = np.flatnonzero(np.isin(self._symbols, TRIGGERS))
         ends = np.unique(np.searchsorted(bounds, triggers, side="right"))
         return zip(bounds[ends - 1].tolist(), bounds[ends].tolist())
@@ -126,7 +128,9 @@ class _Reading:
         """A row for each text, in the order of ``PRIOR``."""
         lengths = row_sums(self._symbols < Symbol.QUOTE, self._words.offsets)
         _, _, weights, attacks = np.array(self.clauses).reshape(-1, 4).T
-        weight, attack = (np.bincount(self.owners, part, len(lengths)) for part in (weights, attacks))
+        weight, attack = (
+            np.bincount(self.owners, part, len(lengths)) for part in (weights, attacks)
+        )
         measures = np.log1p([weight, 100 * weight / (lengths + 100), attack])
         return np.column_stack([np.ones(len(lengths)), *measures])
 

@@ -38,9 +38,10 @@ class Symbol(IntEnum):
 # The English words that the grammar knows without any labels, and the signs that shape clauses.
 _WORDS = {
     Symbol.INSULT: """
-        asshole assholes bastard bastards bitch bitches clown clowns cretin cretins dimwit disgusting
-        dumb dumbass fool fools idiot idiotic idiots imbecile imbeciles jerk jerks loser losers
-        lowlife moron moronic morons pathetic scum scumbag scumbags stupid trash vermin worthless
+        asshole assholes bastard bastards bitch bitches clown clowns cretin cretins dimwit
+        disgusting dumb dumbass fool fools idiot idiotic idiots imbecile imbeciles jerk jerks loser
+        losers lowlife moron moronic morons pathetic scum scumbag scumbags stupid trash vermin
+        worthless
     """,
     Symbol.HARM: "choke harm hurt kill lynch maim murder punch shoot stab strangle torture",
     Symbol.DOOM: "burn die rot",
@@ -97,7 +98,9 @@ def _threat(intended: bool, symbol: Symbol) -> Arc:
 def _target(state: str, symbol: Symbol) -> Arc:
     """Abuse or a curse after the person addressed is an attack, and so is a menace before them."""
     if symbol == Symbol.PERSON:
-        return ("addressed", Symbol.ATTACK, THREATENED) if state == "menace" else ("addressed", symbol, 1)
+        return ("addressed", Symbol.ATTACK, THREATENED) if state == "menace" else (
+            "addressed", symbol, 1
+        )
     if symbol == Symbol.MENACE:
         return "menace", Symbol.LINK, 1
     if state in ("addressed", "nearby") and symbol in (Symbol.ABUSE, Symbol.CURSE):

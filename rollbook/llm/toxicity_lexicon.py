@@ -67,7 +67,9 @@ def learn_insults(examples: DataFrame) -> dict[str, float]:
     texts, toxic_texts = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     base_rate = (toxic_texts + 1) / (texts + 2)
     of_slices = examples.mapInArrow(_count_terms, "term string, toxic long, clean long")
-    counts = of_slices.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    counts = of_slices.groupBy("term").agg(
+        F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")
+    )
 
     toxic, clean, built_in = F.col("toxic"), F.col("clean"), F.col("term").isin(*lexicon)
     share = (toxic + 0.5 * base_rate) / (toxic + clean + 0.5)
@@ -128,4 +130,6 @@ def _elect(toxic_examples: DataFrame, candidates: list) -> set[str]:
 
     cast = toxic_examples.select("text").distinct().mapInArrow(vote, "place long, votes long")
     counted = cast.groupBy("place").agg(F.sum("votes").alias("votes"))
-    return {candidates[row.place].term for row in counted.where(F.col("votes") >= _MIN_VOTES).collect()}
+    return {
+        candidates[row.place].term for row in counted.where(F.col("votes") >= _MIN_VOTES).collect()
+    }

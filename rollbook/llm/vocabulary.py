@@ -77,7 +77,11 @@ class MergeTokenizer:
         specials = {token["content"]: token["id"] for token in added}
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
         return cls(
-            {raw(token): number for token, number in model["vocab"].items() if token not in specials},
+            {
+                raw(token): number
+                for token, number in model["vocab"].items()
+                if token not in specials
+            },
             [(raw(left), raw(right)) for left, right in pairs],
             {content.encode(): number for content, number in specials.items()},
         )

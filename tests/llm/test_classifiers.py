@@ -45,7 +45,9 @@ def labelled_corpus() -> tuple[list[str], list[dict]]:
         words = prose(random, 60).split()
         if toxic := number % 5 == 0:
             for _ in range(2):
-                words.insert(random.randrange(60), "zorv" + random.choice(["ak", "en", "ith", "um"]))
+                words.insert(
+                    random.randrange(60), "zorv" + random.choice(["ak", "en", "ith", "um"])
+                )
         good = number % 7 > 0
         texts.append(" ".join(words) if good else "!! ".join(words).upper())
         marks.append({"doc_id": number, "quality": int(good), "toxic": int(toxic)})
@@ -79,7 +81,9 @@ def test_insults_are_learned_with_their_unseen_forms(spark):
     assert_rows(scored, [(0, True), (1, False), (2, False)])
 
 
-@pytest.mark.parametrize(("kind", "label"), [(ToxicityScorer, "toxic"), (QualityClassifier, "quality")])
+@pytest.mark.parametrize(
+    ("kind", "label"), [(ToxicityScorer, "toxic"), (QualityClassifier, "quality")]
+)
 def test_held_out_labels_change_nothing_and_are_predicted(spark, kind, label):
     texts, marks = labelled_corpus()
     flipped = [{**mark, label: mark[label] ^ held_out(mark["doc_id"])} for mark in marks]
@@ -120,12 +124,16 @@ def test_examples_are_bounded_and_count_each_id_once(spark):
     examples = training_examples(docs, marks, "toxic", max_examples=20).collect()
     assert len(examples) == len({row.doc_id for row in examples}) == 20
     assert all(row.label == 1 and not held_out(row.doc_id) for row in examples)
-    assert all(held_out(key) == flag for key, flag in docs.select("doc_id", is_held_out()).collect())
+    assert all(
+        held_out(key) == flag for key, flag in docs.select("doc_id", is_held_out()).collect()
+    )
 
 
 def test_context_vectors_sum_the_neighbours_of_all_texts(spark):
     texts = [prose(Random(seed), 20) for seed in range(9)] + ["", "alone"]
-    expected, (places, signs) = np.zeros((quality.SLOTS, quality.DIMENSIONS)), quality.index_vectors()
+    expected, (places, signs) = np.zeros(
+        (quality.SLOTS, quality.DIMENSIONS)
+    ), quality.index_vectors()
     for text in texts:
         slots = quality.word_slots(pa.array([text]))[0]
         for left, right in zip(slots, slots[1:]):
@@ -154,5 +162,7 @@ def test_the_temperature_undoes_overconfidence():
 )
 def test_held_out_accuracy_on_the_samples(spark, large_dir, query, label, rare, least_recall):
     scored = query(spark, large_dir).join(queries.read(spark, large_dir, "labels"), "doc_id")
-    truth, predicted = np.array(rows_of(scored.where("held_out").select(label, "predicted"))).T == rare
+    truth, predicted = np.array(
+        rows_of(scored.where("held_out").select(label, "predicted"))
+    ).T == rare
     assert truth[predicted].mean() >= 0.97 and predicted[truth].mean() >= least_recall

@@ -24,7 +24,9 @@ def edited(random: Random, text: str, edits: int) -> str:
 def corpus() -> list[str | None]:
     """Groups of near copies, a chain of them, many exact copies, and texts of few or no words."""
     random = Random(2)
-    texts = [None, "", " \n", "one two", "One  TWO", "two one", "a b c d e f g h", "a b c d e f g h i"]
+    texts = [
+        None, "", " \n", "one two", "One  TWO", "two one", "a b c d e f g h", "a b c d e f g h i"
+    ]
     for size in (2, 3, 8, 70):
         original = prose(random, 150)
         texts += [edited(random, original, random.randrange(4)) for _ in range(size)]
@@ -72,7 +74,9 @@ def test_digits_agree_as_often_as_the_sets_are_similar():
     leaves, similarity = minhash.leaves_of(*sets), minhash.ShingleSets(*sets).jaccard(a, a + 200)
     for depth in (1, 4, minhash.DIGITS):
         nodes = leaves >> minhash.bits_below(depth)
-        assert np.mean(nodes[a] == nodes[a + 200]) == pytest.approx(np.mean(similarity**depth), abs=0.02)
+        assert np.mean(nodes[a] == nodes[a + 200]) == pytest.approx(
+            np.mean(similarity**depth), abs=0.02
+        )
 
 
 def test_repeated_rows_null_ids_and_clashing_columns(spark):

@@ -47,7 +47,9 @@ def test_exact_counts_settle_what_a_coarse_sketch_cannot(spark):
 
 def test_repeated_ids_long_texts_and_clashing_columns(spark):
     long = {"source": "b", "text": "Menu\nlong\n" * 50_000}
-    pages = [{"doc_id": None, "text": "Menu\nx"}] * 1200 + [{"doc_id": None, "text": "y\nMenu"}, long]
+    pages = [{"doc_id": None, "text": "Menu\nx"}] * 1200 + [
+        {"doc_id": None, "text": "y\nMenu"}, long
+    ]
     extras = {name: F.lit(name) for name in ("removed_lines", "row", "lost", "a.b")}
     cleaned = remove_boilerplate(documents(spark, pages).withColumns(extras), min_sites=2)
     counted = cleaned.groupBy("text", "removed_lines", "row", "lost", "`a.b`").count()

@@ -42,7 +42,9 @@ def sequence_lengths(packed: list) -> list[int]:
 
 def test_pieces_have_the_librarys_ids_and_only_the_first_is_short(spark):
     texts = [*ODD_TEXTS, *scrambled_texts(), *(" a" * count for count in (6, 7, 8, 15, 16))]
-    assert_rows(cut_documents(documents(spark, texts), 8), expected_pieces(dict(enumerate(texts)), 8))
+    assert_rows(
+        cut_documents(documents(spark, texts), 8), expected_pieces(dict(enumerate(texts)), 8)
+    )
 
 
 def test_the_search_empties_a_bin_that_best_fit_needs():

@@ -1,4 +1,4 @@
-"""The pipeline on a corpus with planted faults. The abuse and the junk are made up for the tests."""
+"""The pipeline on a corpus with planted faults. Its abuse and junk are made up for the tests."""
 
 from pathlib import Path
 from random import Random
@@ -31,7 +31,10 @@ def corpus_dir(tmp_path) -> str:
     texts += [f"{prose(random, 90)} You are an idiot." for _ in TOXIC]
     texts += [prose(random, 90).replace(" ", " | ") for _ in range(40)] + [None, ""]
     texts += [texts[0]] * len(COPIES) + [texts[1], f"{texts[2]} more"]
-    rows = [{"text": text, "source": f"site {key % 10}" if key != 7 else None} for key, text in enumerate(texts)]
+    rows = [
+        {"text": text, "source": f"site {key % 10}" if key != 7 else None}
+        for key, text in enumerate(texts)
+    ]
     rows += [{**rows[3], "doc_id": 3}, {"doc_id": None, "text": prose(random, 90), "n_chars": None}]
     marks = [
         {"doc_id": key, "toxic": int(key in TOXIC), "quality": int(key not in JUNK)}

@@ -22,7 +22,9 @@ def odd_vectors() -> list[tuple]:
     vectors = (random.integers(-40, 40, (150, 6)) / 64).tolist()
     # A third are one vector, so that many scores tie.
     vectors[50:100] = [vectors[0]] * 50
-    unusual = [None, [], [0.0] * 6, [1.0, None], [math.nan], [math.inf, 1.0], [-2.0, 3.0], [2.0**21] * 6]
+    unusual = [
+        None, [], [0.0] * 6, [1.0, None], [math.nan], [math.inf, 1.0], [-2.0, 3.0], [2.0**21] * 6
+    ]
     for place, vector in enumerate(unusual * 2):
         vectors[100 + 5 * (place // 2) + place % 2] = vector
     return [*enumerate(vectors), (5, vectors[5]), (10, vectors[11]), (None, vectors[1])]
@@ -77,7 +79,9 @@ def test_a_vector_whose_scores_could_overflow_takes_no_part(spark):
 def test_reading_stops_early_once_the_winner_is_clear():
     candidates = np.random.default_rng(0).integers(-9, 10, (1000, 8))
     candidates[77] = [200, -200] * 4
-    contenders, depth = SortedLists(candidates, k=1).contenders(candidates[[77]], np.ones((1, 1000), bool))
+    contenders, depth = SortedLists(candidates, k=1).contenders(
+        candidates[[77]], np.ones((1, 1000), bool)
+    )
     assert np.flatnonzero(contenders).tolist() == [77] and depth == 500
 
 

@@ -68,7 +68,9 @@ def test_counts_equal_the_librarys(spark, library):
 
 @pytest.mark.parametrize("chunk_bytes", [1, 3, 7, 32])
 def test_chunk_maps_compose_to_the_count_of_the_whole_word(library, chunk_bytes):
-    words = ["a" * 301, "b" + "a" * 300, "=" * 200, " internationalisation", "ab" * 90, ODD_TEXTS[-1]]
+    words = [
+        "a" * 301, "b" + "a" * 300, "=" * 200, " internationalisation", "ab" * 90, ODD_TEXTS[-1]
+    ]
     transducer = CountingTransducer(MergeTokenizer.read().merges, chunk_bytes, max_transitions=50)
     for _ in range(2):
         counts = transducer.count(pa.array(words)).tolist()
@@ -109,10 +111,15 @@ def test_a_full_cache_starts_again():
 
 
 @pytest.mark.parametrize(
-    ("operator", "column", "value"), [(count_tokens, "n_tokens", 0), (bpe.encode_and_decode, "ids", b"")]
+    ("operator", "column", "value"), [
+        (count_tokens, "n_tokens", 0), (bpe.encode_and_decode, "ids", b"")
+    ]
 )
 def test_repeated_rows_clashing_columns_and_no_rows(spark, operator, column, value):
-    docs = spark.createDataFrame([(None, None, "old", "kept")] * 2, f"doc_id long, text string, {column} string, record string")
+    docs = spark.createDataFrame(
+        [(None, None, "old", "kept")] * 2,
+        f"doc_id long, text string, {column} string, record string",
+    )
     assert_rows(operator(docs).select("doc_id", column, "record"), [(None, value, "kept")] * 2)
     assert_rows(operator(documents(spark, [])), [])
     assert "Exchange" not in plan_of(operator(docs))
