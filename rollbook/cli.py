@@ -14,14 +14,14 @@ from rollbook.functions.codes import ID_DIGITS_SETTING, ID_PREFIX_SETTING
 from rollbook.plans import cleaning, estimates, ingest, lookups, matching, merges, quality, reports
 from rollbook.plans.cleaning.jobs import run_cleaning
 from rollbook.plans.cleaning.rules import CLEANERS, RosterCleaner
-from rollbook.plans.ingest.index import ContentIndex
-from rollbook.plans.ingest.load import LOADED, SKIPPED, InboxLoader
+from rollbook.plans.ingest.load import LOADED, InboxLoader
 from rollbook.schemas import SOURCES, InputError
 from rollbook.session import build_session, fallback_settings
+from rollbook.sources.content_index import ContentIndex
 from rollbook.sources.csv_files import export_csv
 from rollbook.sources.filesystem import lies_in
 from rollbook.sources.inbox import list_files
-from rollbook.sources.run_log import first_line
+from rollbook.sources.run_log import SKIPPED, first_line
 from rollbook.sources.tables import write_source, write_table
 
 OK, BAD_INPUT, FAILED = 0, 1, 3
@@ -39,8 +39,9 @@ def _clean(spark: SparkSession, args: argparse.Namespace) -> int:
         cleaner = roster_rules
     if args.tables and lies_in(spark, args.input, args.tables):
         raise InputError("Cleaned tables cannot go into the folder that holds the input.")
-    run = run_cleaning(spark, args.input, args.output_dir, cleaner, not args.no_line_breaks)
-    if args.tables:
+    options = {"any_date_layout": args.any_date_layout, "skip_repeats": args.once}
+    run = run_cleaning(spark, args.input, args.output_dir, cleaner, **options)
+    if args.tables and run.rows is not None:
         write_source(run.rows, args.tables, SOURCES[run.log["file_type"]])
     print(json.dumps(run.log, indent=2))
     return OK
@@ -48,7 +49,8 @@ def _clean(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> int:
     inbox = list_files(spark, args.inputs, force_rerun=args.force)
-    loader = InboxLoader(spark, args.output_dir)
+    options = {"any_date_layout": args.any_date_layout, "hand_on": args.csv}
+    loader = InboxLoader(spark, args.output_dir, **options)
     outcomes = loader.load(inbox, args.file_type)
     if args.tables:
         loader.write_tables(args.tables)
@@ -97,17 +99,19 @@ def _parser() -> argparse.ArgumentParser:
         "--keep", choices=["first", "earliest"], default="first", help="which of a fellow's rows"
     )
     clean.add_argument("--tag-centres", action="store_true", help="tag a roster's missing centres")
-    clean.add_argument(
-        "--no-line-breaks", action="store_true", help="no CSV field has one, so files can be split"
-    )
+    clean.add_argument("--once", action="store_true", help="skip a content that was cleaned before")
 
     load = command("load", _load, "load delivered files of any type, each content once")
     load.add_argument("inputs", nargs="+", help="files, folders or glob patterns")
     load.add_argument("--file-type", choices=SOURCES, help="by default each header decides")
     load.add_argument("--force", action="store_true", help="also load contents seen before")
+    load.add_argument("--csv", action="store_true", help="also write each content as cleaned CSV")
 
     for either in (clean, load):
         either.add_argument("--tables", help="also store the cleaned rows here, for the reports")
+        either.add_argument(
+            "--any-date-layout", action="store_true", help="also read dates such as 31/01/2024"
+        )
 
     forget = command("forget", _forget, "let contents be loaded again")
     forget.add_argument("digests", nargs="+", help="their MD5 digests, as the run logs give them")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.columns import ColumnOrName, as_column
 
-# From here on a double has no fraction, and no room for one in the decimals that scores are added in.
+# A double of this size has no fraction to round, and is added as it is.
 _WHOLE = 1e16
 
 

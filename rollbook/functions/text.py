@@ -37,7 +37,7 @@ def title_case(text: ColumnOrName) -> Column:
 
     ``initcap`` starts a word only after a space, so each run gets a space for the time being.
     """
-    # In lower case, a dotted capital I would get a combining dot, which is no letter and ends a run.
+    # In lower case, a dotted capital I would get a combining dot, which would end the run.
     undotted = F.regexp_replace(text, r"(?<=\p{L})İ", "i")
     spaced = F.regexp_replace(undotted, r"\p{L}+", " $0")
     shielded = F.regexp_replace(spaced, f" (?=[{_WITHOUT_CAPITAL}])", " -")

@@ -6,7 +6,7 @@ Raw tables repeat and contradict themselves. Reports settle that here, so that t
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.codes import FELLOW_ID, IdFormat, is_centre
@@ -27,14 +27,14 @@ RESPONSE_ORDER = ("response_timestamp", POSITION)
 RETURN_KEY = ("alc_code", "week_number", "facilitator_name")
 
 
-def roster_order(keep: Keep) -> list[ColumnOrName]:
+def roster_order(keep: Keep, enrolled: Column) -> list[ColumnOrName]:
     """The order in which a fellow's rows are preferred: as they arrived, or by enrolment date.
 
     By enrolment date, a row without a real date comes first.
     """
     if keep not in ("first", "earliest"):
         raise ValueError(f"keep must be 'first' or 'earliest', not {keep!r}")
-    return [POSITION] if keep == "first" else [iso_date("enrollment_date"), POSITION]
+    return [POSITION] if keep == "first" else [enrolled, POSITION]
 
 
 def one_row_per_fellow(
@@ -47,7 +47,8 @@ def one_row_per_fellow(
     valid = roster.where(id_format.is_valid())
     if not columns:
         return valid.select("fellow_id").distinct()
-    order = {f"_order{place}": value for place, value in enumerate(roster_order(keep))}
+    preferred = roster_order(keep, iso_date("enrollment_date"))
+    order = {f"_order{place}": value for place, value in enumerate(preferred)}
     narrow = valid.select("fellow_id", *columns, *order.values())
     named = narrow.toDF("fellow_id", *columns, *order)
     return first_per_key(named, ["fellow_id"], list(order)).drop(*order)

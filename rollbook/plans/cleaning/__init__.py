@@ -9,6 +9,7 @@ from rollbook.plans.cleaning.jobs import (
     roster_run_log,
 )
 from rollbook.plans.cleaning.publish import csv_sink, publish_clean_tables
+from rollbook.plans.cleaning.trail import cleaning_change_trail
 
 __all__ = [
     "clean_engagements",
@@ -16,6 +17,7 @@ __all__ = [
     "clean_roster_earliest",
     "clean_survey",
     "clean_weekly_log",
+    "cleaning_change_trail",
     "csv_sink",
     "publish_clean_tables",
     "roster_run_log",

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.numbers import total
 from rollbook.operators.fingerprints import fingerprint, row_hash
 from rollbook.plans.cleaning.rules import TRACES, Cleaner
-from rollbook.schemas import POSITION
+from rollbook.schemas import EXTRAS, POSITION
 from rollbook.sources.tables import union_all
 
 EXACT_DUPLICATES = "exact_duplicate_rows"
@@ -68,7 +68,7 @@ def first_offenders(cleaner: Cleaner, raw: DataFrame, n: int = OFFENDERS_SHOWN)
 
 
 def _values(df: DataFrame, scope: Sequence[str]) -> list[str]:
-    return [name for name in df.columns if name not in (POSITION, *scope, *TRACES.values())]
+    return [name for name in df.columns if name not in (POSITION, EXTRAS, *scope, *TRACES.values())]
 
 
 def _arrivals(cleaner: Cleaner, raw: DataFrame, scope: Sequence[str]) -> DataFrame:

@@ -6,6 +6,7 @@ An input small enough for one output file keeps its order of rows.
 """
 
 from dataclasses import dataclass, replace
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,11 +15,12 @@ from rollbook.plans.cleaning.audit import audit, first_offenders
 from rollbook.plans.cleaning.rules import CLEANERS, EARLIEST_ENROLMENT, Cleaner, without_traces
 from rollbook.schemas import ENGAGEMENTS, POSITION, ROSTER, SURVEY, WEEKLY_LOG, InputError
 from rollbook.sources import filesystem
+from rollbook.sources.content_index import ContentIndex
 from rollbook.sources.csv_files import export_csv, export_path
-from rollbook.sources.inputs import read_input
-from rollbook.sources.run_log import log_folder, logged_run
+from rollbook.sources.inputs import Input, file_md5, read_input
+from rollbook.sources.run_log import SKIPPED, log_folder, logged_run
 from rollbook.sources.tables import table_path
-from rollbook.workspace import new_folder, run_together, stage
+from rollbook.workspace import Scratch, new_folder, run_together, stage
 
 _ROSTER_AUDIT = (
     "status string, rows_in bigint, rows_out bigint, rows_dropped bigint, "
@@ -30,9 +32,12 @@ _ROSTER_AUDIT = (
 
 @dataclass(frozen=True)
 class CleaningRun:
-    """The typed rows that a run exported, with their positions, and its log record."""
+    """The typed rows that a run exported, with their positions, and its log record.
 
-    rows: DataFrame
+    A run that was skipped has no rows.
+    """
+
+    rows: DataFrame | None
     log: dict
 
 
@@ -41,43 +46,68 @@ def run_cleaning(
     input_path: str,
     output_dir: str,
     cleaner: Cleaner | None = None,
-    multiline: bool = True,
+    *,
+    any_date_layout: bool = False,
+    skip_repeats: bool = False,
 ) -> CleaningRun:
     """Clean one input. Without ``cleaner``, its columns tell which standard cleaner applies.
 
-    A missing input or a missing required column is logged as an error and raises ``InputError``
-    before any output is written. ``multiline=False`` promises that no CSV field has a line break.
+    A missing or damaged input, a missing required column or a blank position is logged as an error
+    and raises ``InputError`` before any output is written. With ``skip_repeats``, contents are
+    entered in the folder's index, and one that is there already is only logged.
     """
-    with logged_run(spark, "clean", input_path, output_dir) as log:
-        delivered = read_input(spark, input_path, cleaner and cleaner.source, multiline)
-        source, raw = delivered.source, delivered.rows
-        cleaner = cleaner or CLEANERS[source.name]
-        cleaned_name, quarantine_name = f"{source.name}_cleaned", f"{source.name}_quarantine"
-        for name in (cleaned_name, quarantine_name):
-            if filesystem.lies_in(spark, input_path, export_path(output_dir, name)):
-                raise InputError("This run would replace its input. Choose another output folder.")
-
-        traced, offenders = run_together(
-            spark,
-            [
-                lambda: stage(cleaner.traced(raw).sortWithinPartitions(POSITION), "cleaned"),
-                lambda: _set_aside(cleaner, raw, output_dir, quarantine_name),
-            ],
-        )
-        cleaned = without_traces(traced)
-        senders_columns = cleaned.drop(POSITION) if delivered.was_numbered else cleaned
-        output_path, figures = run_together(
-            spark,
-            [
-                lambda: export_csv(senders_columns, output_dir, cleaned_name),
-                lambda: audit(cleaner, raw, traced).first().asDict(recursive=True),
-            ],
+    index = ContentIndex(spark, output_dir)
+    with logged_run(spark, "clean", input_path, output_dir) as log, Scratch() as scratch:
+        if md5 := file_md5(spark, input_path):
+            log["input_md5"] = md5
+        read = cache(lambda: read_input(spark, input_path, scratch, cleaner and cleaner.source))
+        if skip_repeats and index.holds(digest := md5 or read().digest()):
+            log["status"] = SKIPPED
+            return CleaningRun(None, log)
+        cleaner = cleaner or CLEANERS[read().source.name]
+        if any_date_layout:
+            cleaner = replace(cleaner, any_date_layout=True)
+        cleaned = _clean(read(), cleaner, output_dir, log)
+        if skip_repeats:
+            index.add(digest)
+    return CleaningRun(cleaned, log)
+
+
+def _clean(delivered: Input, cleaner: Cleaner, output_dir: str, log: dict) -> DataFrame:
+    """Write both exports, fill in the log, and return the cleaned rows."""
+    source, raw, spark = delivered.source, delivered.rows, delivered.rows.sparkSession
+    cleaned_name, quarantine_name = f"{source.name}_cleaned", f"{source.name}_quarantine"
+    for name in (cleaned_name, quarantine_name):
+        if filesystem.lies_in(spark, log["input_path"], export_path(output_dir, name)):
+            raise InputError("This run would replace its input. Choose another output folder.")
+    if not delivered.was_numbered and not raw.where(F.isnull(POSITION)).isEmpty():
+        raise InputError(
+            f"Some rows have no whole number as {POSITION}. Fill it in or leave it out."
         )
 
-        issues = [_describe(issue, cleaner, offenders) for issue in figures["issues_found"]]
-        log.update(figures, issues_found=issues, first_bad_rows=offenders)
-        log.update(file_type=source.name, output_path=output_path)
-    return CleaningRun(cleaned, log)
+    traced, offenders, ill_typed = run_together(
+        spark,
+        [
+            lambda: stage(cleaner.traced(raw).sortWithinPartitions(POSITION), "cleaned"),
+            lambda: _set_aside(cleaner, raw, output_dir, quarantine_name),
+            lambda: delivered.ill_typed and delivered.ill_typed.first()[0],
+        ],
+    )
+    cleaned = without_traces(traced)
+    senders_columns = cleaned.drop(POSITION) if delivered.was_numbered else cleaned
+    output_path, figures = run_together(
+        spark,
+        [
+            lambda: export_csv(senders_columns, output_dir, cleaned_name, delivered.headings),
+            lambda: audit(cleaner, raw, traced).first().asDict(recursive=True),
+        ],
+    )
+
+    issues = [{"issue": "ill_typed_values", "count": ill_typed}] if ill_typed else []
+    issues += [_describe(issue, cleaner, offenders) for issue in figures["issues_found"]]
+    log.update(figures, issues_found=issues, first_bad_rows=offenders)
+    log.update(file_type=source.name, output_path=output_path)
+    return cleaned
 
 
 def _set_aside(cleaner: Cleaner, raw: DataFrame, output_dir: str, name: str) -> str:

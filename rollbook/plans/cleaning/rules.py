@@ -9,7 +9,7 @@ job cleans any number of files, each as if it were alone.
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.codes import FELLOW_ID, IdFormat, tag_missing
 from rollbook.functions.contacts import legacy_phone, phone_rule, standard_phone
-from rollbook.functions.dates import iso_date
+from rollbook.functions.dates import date_in_any_layout, iso_date
 from rollbook.functions.text import normalise_label
 from rollbook.functions.weeks import in_programme
 from rollbook.operators.dedup import drop_exact_duplicates, first_per_key
@@ -25,6 +25,7 @@ from rollbook.operators.records import RESPONSE_KEY, RESPONSE_ORDER, Keep, roste
 from rollbook.programme import UNKNOWN_CENTRE
 from rollbook.schemas import (
     ENGAGEMENTS,
+    EXTRAS,
     POSITION,
     ROSTER,
     SURVEY,
@@ -44,7 +45,11 @@ def without_traces(traced: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Cleaner(ABC):
-    """The steps that all sources share. ``tag_centres`` fills in missing centre codes."""
+    """The steps that all sources share.
+
+    ``tag_centres`` fills in missing centre codes. ``any_date_layout`` reads dates in all the
+    layouts that senders are known to use, and not only as ``yyyy-MM-dd``.
+    """
 
     source: ClassVar[Table]
     # What run logs call the rows set aside, and the rows that repeat a record without equalling it.
@@ -52,6 +57,7 @@ class Cleaner(ABC):
     duplicate_issue: ClassVar[str | None] = None
 
     tag_centres: bool = True
+    any_date_layout: bool = field(default=False, kw_only=True)
 
     def clean(self, raw: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
         """The cleaned table."""
@@ -84,11 +90,16 @@ class Cleaner(ABC):
         """The standard form of each of the given columns that has one."""
         forms = {"state": normalise_label("state"), "phone_number": standard_phone()}
         if date_column := self.source.date_column:
-            forms[date_column] = iso_date(date_column)
+            forms[date_column] = self.date()
         if self.tag_centres:
             forms["alc_code"] = tag_missing()
         return {name: forms[name] for name in self.source.types if name in forms.keys() & columns}
 
+    def date(self) -> Column:
+        """The value of the source's date column, or null if it cannot be read."""
+        text = F.col(self.source.date_column).cast("string")
+        return date_in_any_layout(text)["date"] if self.any_date_layout else iso_date(text)
+
     def accepts(self) -> Column:
         """True for a row that can be used."""
         return F.lit(True)
@@ -105,6 +116,14 @@ class Cleaner(ABC):
     def deduplicate(self, rows: DataFrame, scope: Sequence[str]) -> DataFrame:
         """One of the accepted rows for each record."""
 
+    @abstractmethod
+    def record(self) -> Column:
+        """What the rows of one record have in common."""
+
+    def stands_for(self) -> list[Column]:
+        """The records whose rows a kept row may have displaced."""
+        return [self.record()]
+
 
 @dataclass(frozen=True)
 class RosterCleaner(Cleaner):
@@ -130,7 +149,11 @@ class RosterCleaner(Cleaner):
         return self.id_format.fault()
 
     def deduplicate(self, rows: DataFrame, scope: Sequence[str]) -> DataFrame:
-        return first_per_key(rows, [*scope, "fellow_id"], roster_order(self.keep), self.count_as)
+        order = roster_order(self.keep, self.date())
+        return first_per_key(rows, [*scope, "fellow_id"], order, self.count_as)
+
+    def record(self) -> Column:
+        return F.col("fellow_id")
 
     def rewrites(self, columns: Sequence[str]) -> dict[str, Column]:
         forms = super().rewrites(columns)
@@ -150,8 +173,13 @@ class WeeklyLogCleaner(Cleaner):
         return in_programme("week_number")
 
     def deduplicate(self, rows: DataFrame, scope: Sequence[str]) -> DataFrame:
+        if EXTRAS in rows.columns:
+            return first_per_key(rows, rows.drop(POSITION, EXTRAS).columns)
         return drop_exact_duplicates(rows)
 
+    def record(self) -> Column:
+        return F.struct(*self.source.data_columns)
+
 
 @dataclass(frozen=True)
 class SurveyCleaner(Cleaner):
@@ -163,6 +191,9 @@ class SurveyCleaner(Cleaner):
     def deduplicate(self, rows: DataFrame, scope: Sequence[str]) -> DataFrame:
         return first_per_key(rows, [*scope, *RESPONSE_KEY], RESPONSE_ORDER)
 
+    def record(self) -> Column:
+        return F.struct(*RESPONSE_KEY)
+
 
 @dataclass(frozen=True)
 class EngagementCleaner(Cleaner):
@@ -175,11 +206,7 @@ class EngagementCleaner(Cleaner):
     duplicate_issue = "double_entries"
 
     def deduplicate(self, rows: DataFrame, scope: Sequence[str]) -> DataFrame:
-        place_and_day = (normalise_label("state"), iso_date("engagement_date"))
-        keys = {
-            "_occasion": F.struct(*scope, "employer_name", "engagement_type", *place_and_day),
-            "_centre": F.nullif("alc_code", F.lit(UNKNOWN_CENTRE)),
-        }
+        keys = {"_occasion": self._occasion(scope), "_centre": self._centre()}
         entries = first_per_key(rows.withColumns(keys), list(keys))
         with_centre = entries.where("_centre IS NOT NULL")
         without_centre = entries.where("_centre IS NULL").join(
@@ -187,6 +214,19 @@ class EngagementCleaner(Cleaner):
         )
         return with_centre.unionByName(without_centre).drop(*keys)
 
+    def record(self) -> Column:
+        return F.struct(self._occasion(), self._centre())
+
+    def stands_for(self) -> list[Column]:
+        return [self.record(), F.struct(self._occasion(), F.lit(None))]
+
+    def _occasion(self, scope: Sequence[str] = ()) -> Column:
+        place = normalise_label("state")
+        return F.struct(*scope, "employer_name", "engagement_type", place, self.date())
+
+    def _centre(self) -> Column:
+        return F.nullif("alc_code", F.lit(UNKNOWN_CENTRE))
+
 
 # The standard cleaner of each source, by the source's name.
 CLEANERS = {

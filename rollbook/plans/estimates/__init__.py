@@ -1,5 +1,6 @@
 """Estimates and learned results: sketches, weights, risk, segments, forecasts and suggestions."""
 
+from rollbook.plans.estimates.centre_effects import adjusted_centre_effects
 from rollbook.plans.estimates.forecast import attendance_forecast
 from rollbook.plans.estimates.raking import survey_raking_weights
 from rollbook.plans.estimates.recommendations import employer_recommendations
@@ -12,6 +13,7 @@ from rollbook.plans.estimates.sketches import (
 )
 
 __all__ = [
+    "adjusted_centre_effects",
     "approx_responder_reach",
     "approx_response_delays",
     "attendance_forecast",

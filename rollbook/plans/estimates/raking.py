@@ -81,7 +81,9 @@ def _fit_with_joins(cells: DataFrame, sweeps: int) -> DataFrame:
         equal = F.array_repeat(F.lit(1.0), len(WEEKS))
         fitted = scratch.stage(cells.withColumn("weights", equal), "cells")
         for margin in MARGINS * sweeps:
-            totals = with_group_totals(fitted, [margin], factors.alias("factors"), spread_by=MARGINS)
+            totals = with_group_totals(
+                fitted, [margin], factors.alias("factors"), spread_by=MARGINS
+            )
             adjusted = totals.withColumn("weights", scaled).drop("factors")
             fitted = scratch.replace(fitted, adjusted, "cells")
         return stage(fitted.select(*MARGINS, "weights"), "weights")

@@ -1,7 +1,7 @@
 """Jobs on delivered files: reading them, finding their faults and loading each content once."""
 
 from rollbook.plans.ingest.archive import ingest_resume
-from rollbook.plans.ingest.load import ingest_inbox
+from rollbook.plans.ingest.load import cleaned_csv_handoff, ingest_inbox
 from rollbook.plans.ingest.roster_files import clean_roster_files
 from rollbook.plans.ingest.scans import csv_scan, workbook_scan
 from rollbook.plans.ingest.triage import (
@@ -15,6 +15,7 @@ from rollbook.plans.ingest.triage import (
 
 __all__ = [
     "clean_roster_files",
+    "cleaned_csv_handoff",
     "csv_record_errors",
     "csv_scan",
     "detect_table_type",

@@ -1,19 +1,23 @@
 """An archive of delivered records as they came, in which each file content is stored once."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.operators.joins import salted_join
-from rollbook.plans.ingest.index import ContentIndex
-from rollbook.plans.ingest.load import LOADED, SKIPPED
+from rollbook.plans.ingest.load import LOADED
 from rollbook.schemas import INBOX, PROCESSED_FILES
 from rollbook.sources.batches import BATCH, BatchFolder
-from rollbook.sources.inbox import detected_source, file_format, open_files, with_digest
-from rollbook.sources.run_log import Run
+from rollbook.sources.content_index import ContentIndex
+from rollbook.sources.inbox import (
+    beside_content,
+    detected_source,
+    file_format,
+    open_files,
+    with_digest,
+)
+from rollbook.sources.run_log import SKIPPED, Run
 from rollbook.sources.tables import read_tables, union_all
-from rollbook.workspace import new_folder, stage
+from rollbook.workspace import Scratch, new_folder
 
 _CONTENT = (
     "input_md5 string, file_id bigint, file_type string, header array<string>, "
@@ -21,16 +25,6 @@ _CONTENT = (
 )
 
 
-@dataclass(frozen=True)
-class UnfinishedLoad:
-    """A load whose records are written, but not yet entered in the index."""
-
-    run: Run
-    number: int
-    listed: DataFrame
-    stored: DataFrame
-
-
 class Archive:
     """The header and uncleaned records of every loadable content, with an index and run logs."""
 
@@ -40,16 +34,27 @@ class Archive:
         self.index = ContentIndex(spark, output_dir)
         self._contents = BatchFolder(spark, f"{output_dir}/contents", _CONTENT)
 
-    def load(self, inbox: DataFrame) -> None:
-        """Store what is new in ``inbox``. After a stop at any point, simply call this again."""
-        self.finish(self.write_new(inbox))
+    def load(self, inbox: DataFrame, stop_halfway: bool = False) -> None:
+        """Store what is new in ``inbox``. After a stop at any point, simply call this again.
 
-    def write_new(self, inbox: DataFrame) -> UnfinishedLoad:
-        """The first half of a load: write the records of each content that the index lacks."""
+        ``stop_halfway`` is for drills: the records are written, but logs and index are not.
+        """
         run = Run(self.spark, "archive", self.output_dir)
         number = self.index.next_load()
         described = with_digest(inbox).withColumn("format", file_format())
-        listed = stage(described.select("file_id", "file_path", "input_md5", "format"), "digests")
+        with Scratch() as scratch:
+            digests = described.select("file_id", "file_path", "input_md5", "format")
+            listed = scratch.stage(digests, "digests")
+            new = self._new_contents(described, listed, scratch)
+            if has_news := not new.isEmpty():
+                new = self._contents.write(new, number)
+            if stop_halfway:
+                return
+            self._log(run, listed, new)
+        if has_news:
+            self.index.record(new, number)
+
+    def _new_contents(self, inbox: DataFrame, listed: DataFrame, scratch: Scratch) -> DataFrame:
         # Copies decode alike, so one file per content and format is enough. No content is both a
         # workbook and UTF-8 text with a source's header, which leaves at most one that loads.
         firsts = (
@@ -58,25 +63,25 @@ class Archive:
             .agg(F.min("file_id").alias("file_id"))
             .join(self.index.entries().select("input_md5"), "input_md5", "left_anti")
         )
-        opened = open_files(described, only=firsts)
-        loadable = opened.withColumn("file_type", detected_source()).dropna(subset="file_type")
-        return UnfinishedLoad(run, number, listed, self._contents.write(loadable, number))
+        firsts = scratch.stage(firsts.select("file_id"), "firsts")
+        opened = open_files(inbox, only=firsts).withColumn("file_type", detected_source())
+        loadable = scratch.stage(opened.dropna(subset="file_type"), "opened-files")
+        return loadable.join(beside_content(firsts), "file_id", "left_semi")
 
-    def finish(self, load: UnfinishedLoad) -> None:
-        """The second half of a load: log every file, then enter the new digests in the index."""
+    def _log(self, run: Run, listed: DataFrame, stored: DataFrame) -> None:
         held = union_all(
             [
                 self.index.entries().select("input_md5"),
-                load.stored.select("input_md5", F.col("file_id").alias("stored_from")),
+                stored.select("input_md5", F.col("file_id").alias("stored_from")),
             ]
         ).withColumn("held", F.lit(True))
-        files = salted_join(load.listed, held, ["input_md5"], "left", spread_by=["file_id"])
+        files = salted_join(listed, held, ["input_md5"], "left", spread_by=["file_id"])
         status = (
             F.when(F.col("stored_from") == F.col("file_id"), LOADED)
             .when(F.col("held"), SKIPPED)
             .otherwise("not_loadable")
         )
-        load.run.log_each(
+        run.log_each(
             files.select(
                 "file_id",
                 F.col("file_path").alias("input_path"),
@@ -84,7 +89,6 @@ class Archive:
                 status.alias("status"),
             )
         )
-        self.index.record(load.stored, load.number)
 
     def contents(self) -> DataFrame:
         """One row per stored content that the index vouches for, with its header and records."""
@@ -115,7 +119,7 @@ def ingest_resume(spark: SparkSession, data_dir: str, output_dir: str | None = N
     inbox, processed = read_tables(spark, data_dir, INBOX, PROCESSED_FILES)
     archive = Archive(spark, output_dir or new_folder(spark, "archive"))
     archive.index.start_from(processed)
-    archive.write_new(inbox)
+    archive.load(inbox, stop_halfway=True)
     archive.load(inbox)
     archive.load(inbox)
     return archive.inventory()

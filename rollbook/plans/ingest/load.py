@@ -1,31 +1,35 @@
 """The weekly load of a mixed inbox: skip known content, and clean each other file by its type."""
 
+from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook.operators.joins import has_activity, salted_join
+from rollbook.operators.ranking import number_rows
 from rollbook.plans.cleaning.audit import audit, issues_for_header
 from rollbook.plans.cleaning.rules import CLEANERS, EARLIEST_ENROLMENT, Cleaner, without_traces
-from rollbook.plans.ingest.index import ContentIndex
+from rollbook.plans.ingest.cleaned_files import CleanedFiles
 from rollbook.plans.ingest.triage import rejection_message, rejection_reason
-from rollbook.schemas import INBOX, POSITION, PROCESSED_FILES, ROSTER, SOURCES, InputError
+from rollbook.schemas import EXTRAS, INBOX, POSITION, PROCESSED_FILES, ROSTER, SOURCES, InputError
 from rollbook.sources.batches import BATCH, BatchFolder
+from rollbook.sources.content_index import ContentIndex
 from rollbook.sources.inbox import (
     declared_source,
     detected_source,
     file_format,
     open_files,
-    source_records,
+    records_with_extras,
     with_digest,
 )
-from rollbook.sources.run_log import Run
+from rollbook.sources.run_log import SKIPPED, Run
 from rollbook.sources.tables import read_tables, union_all, write_source
-from rollbook.workspace import new_folder, run_together, stage, staged
+from rollbook.workspace import Scratch, new_folder, run_together, stage
 
 LOADED = "success"
-SKIPPED = "skipped_duplicate"
+
+_ORIGIN = f"file_id bigint, {EXTRAS} map<string, string>"
 
 # Files that are equal in these read alike, so the first of them is opened on behalf of all.
 _ALIKE = ("input_md5", "format", "declared")
@@ -34,17 +38,29 @@ _ALIKE = ("input_md5", "format", "declared")
 class InboxLoader:
     """Loads inboxes into one output folder, and each file content only once unless forced.
 
-    The folder holds ``cleaned/<source>`` and ``quarantine/<source>``, whose rows carry their file
-    and their position in it, one log record per file in ``run_logs``, and the ``index``.
+    The folder holds ``cleaned/<source>`` and ``quarantine/<source>``, whose rows carry their file,
+    their number in it and their extra fields, one log record per file in ``run_logs``, and the
+    ``index``. With ``hand_on``, each content is also written as a cleaned file in ``csv``. A load
+    that finds nothing new writes only logs.
     """
 
     def __init__(
-        self, spark: SparkSession, output_dir: str, roster_cleaner: Cleaner = EARLIEST_ENROLMENT
+        self,
+        spark: SparkSession,
+        output_dir: str,
+        roster_cleaner: Cleaner = EARLIEST_ENROLMENT,
+        *,
+        any_date_layout: bool = False,
+        hand_on: bool = False,
     ):
         self.spark = spark
         self.output_dir = output_dir
-        self.cleaners = {**CLEANERS, ROSTER.name: roster_cleaner}
+        self.cleaners = {
+            name: replace(cleaner, any_date_layout=True) if any_date_layout else cleaner
+            for name, cleaner in {**CLEANERS, ROSTER.name: roster_cleaner}.items()
+        }
         self.index = ContentIndex(spark, output_dir)
+        self.files = CleanedFiles(spark, f"{output_dir}/csv") if hand_on else None
 
     def load(self, inbox: DataFrame, file_type: str | None = None) -> DataFrame:
         """Load an inbox and return each file's outcome. ``file_type`` declares their source."""
@@ -55,41 +71,77 @@ class InboxLoader:
         run = Run(self.spark, "load", self.output_dir)
         load = self.index.next_load()
 
-        listed = stage(_list(inbox), "digests")
-        firsts = self._first_of_each_kind(listed)
-        wanted = union_all([firsts.where("any_forced OR NOT is_known"), listed.where("is_forced")])
-        with staged(_open(inbox, wanted), "opened-files", partition_by="file_type") as opened:
-            verdicts = stage(_judge(listed, firsts, opened), "verdicts")
+        with Scratch() as scratch:
+            listed = scratch.stage(_list(inbox), "digests")
+            firsts = self._first_of_each_kind(listed)
+            wanted = union_all(
+                [firsts.where("any_forced OR NOT is_known"), listed.where("is_forced")]
+            )
+            opened = scratch.stage(_open(inbox, wanted), "opened-files", partition_by="file_type")
+            # The sources that have any file to load: four at most.
+            present = Observation()
+            judged = _judge(listed, firsts, opened).observe(
+                present, F.collect_set("file_type").alias("sources")
+            )
+            verdicts = scratch.stage(judged, "verdicts")
             accepted = verdicts.where(F.col("status") == LOADED)
+            chosen = opened.join(accepted, "file_id", "left_semi")
+            # What an interrupted load left under this number has to be replaced, even by nothing.
+            sources = present.get["sources"]
+            stale = [
+                name for name in SOURCES if sources and load in self._cleaned_folder(name).numbers()
+            ]
             stores = [
-                partial(self._store, cleaner, opened, accepted.select("file_id"), load)
-                for cleaner in self.cleaners.values()
+                partial(self._store, name, chosen, load, scratch) for name in {*sources, *stale}
             ]
-            audits = union_all(run_together(self.spark, stores))
-            outcomes = stage(_with_findings(verdicts, audits), "outcomes")
-
-        logged = outcomes.withColumnRenamed("file_path", "input_path")
-        run.log_each(logged.withColumn("load", F.lit(load)))
-        self.index.record(accepted, load)
+            outcomes = stage(_with_findings(verdicts, run_together(self.spark, stores)), "outcomes")
+            if sources and self.files:
+                self._hand_on(sources, opened, accepted, load)
+            logged = outcomes.withColumnRenamed("file_path", "input_path")
+            run.log_each(logged.withColumn("load", F.lit(load)))
+            if sources:
+                self.index.record(accepted, load)
         return outcomes
 
     def cleaned(self, source_name: str) -> DataFrame:
-        """The cleaned records of that source from all finished loads."""
-        folder = self._cleaned_folder(self.cleaners[source_name])
-        finished = sorted(set(folder.numbers()) & set(self.index.finished_loads()))
-        return without_traces(folder.read(finished)).withColumnRenamed(BATCH, "load")
+        """The cleaned records of that source: for each content, those that the index names."""
+        return self._records_of(source_name, self.index.entries())
+
+    def table(self, source_name: str, by_load: bool = True) -> DataFrame:
+        """All that has been loaded of a source, with positions by load, file and record.
+
+        ``by_load=False`` suits inboxes whose file ids go on from one load to the next. Only the
+        files are ranked; no record is sorted.
+        """
+        band = [F.col("load")] * by_load + [F.shiftright("file_id", 16)]
+        files = number_rows(
+            self.index.entries().dropna().withColumn("all", F.lit(0)),
+            ["all"],
+            band,
+            "file_id",
+            "rank",
+        )
+        # A file is a single value of under 2 GB, so 31 bits can number its records.
+        position = F.shiftleft("rank", 31) + F.col(POSITION)
+        return self._records_of(source_name, files).withColumn(POSITION, position).drop(
+            "all", "rank"
+        )
 
     def write_tables(self, data_dir: str) -> None:
-        """Store all that has been loaded as a data folder for the reports, in order of loading."""
-        for name, source in SOURCES.items():
-            in_order = self.cleaned(name).orderBy("load", "file_id", POSITION)
-            numbered = in_order.withColumn(POSITION, F.monotonically_increasing_id())
-            write_source(numbered, data_dir, source)
+        """Store all that has been loaded as a data folder for the reports."""
+        writes = [
+            partial(write_source, self.table(name), data_dir, SOURCES[name]) for name in SOURCES
+        ]
+        run_together(self.spark, writes)
+
+    def _records_of(self, source_name: str, files: DataFrame) -> DataFrame:
+        stored = without_traces(self._cleaned_folder(source_name).read())
+        return stored.withColumnRenamed(BATCH, "load").join(files, ["load", "file_id"])
 
-    def _cleaned_folder(self, cleaner: Cleaner) -> BatchFolder:
-        traces = (f"{trace} string" for trace in cleaner.traces.values())
-        schema = ", ".join(["file_id bigint", cleaner.source.cleaned_schema, *traces])
-        return BatchFolder(self.spark, f"{self.output_dir}/cleaned/{cleaner.source.name}", schema)
+    def _cleaned_folder(self, name: str) -> BatchFolder:
+        traces = (f"{trace} string" for trace in self.cleaners[name].traces.values())
+        schema = ", ".join([_ORIGIN, SOURCES[name].cleaned_schema, *traces])
+        return BatchFolder(self.spark, f"{self.output_dir}/cleaned/{name}", schema)
 
     def _first_of_each_kind(self, listed: DataFrame) -> DataFrame:
         """The first of the files that read alike, and whether the index knows their content."""
@@ -98,21 +150,24 @@ class InboxLoader:
         )
         return has_activity(firsts, self.index.entries(), "input_md5", "is_known")
 
-    def _store(
-        self, cleaner: Cleaner, opened: DataFrame, accepted: DataFrame, load: int
-    ) -> DataFrame:
-        """Write what the ``accepted`` files of one source hold, and return its files' audits."""
-        source, scope = cleaner.source, ["file_id"]
-        raw = source_records(opened.where(F.col("file_type") == source.name), source, keep=scope)
-        traced = cleaner.traced(raw.join(accepted, scope, "left_semi"), scope)
-        stored = self._cleaned_folder(cleaner).write(traced.sortWithinPartitions(*scope), load)
+    def _store(self, name: str, accepted: DataFrame, load: int, scratch: Scratch) -> DataFrame:
+        """Write what the ``accepted`` files of one source hold, and return those files' audits."""
+        cleaner, source, scope = self.cleaners[name], SOURCES[name], ["file_id"]
+        files = accepted.where(F.col("file_type") == name)
+        raw = scratch.stage(records_with_extras(files, source, keep=scope), "records")
+        traced = cleaner.traced(raw, scope).sortWithinPartitions(*scope)
+        stored = self._cleaned_folder(name).write(traced, load)
         if cleaner.quarantine_issue:
-            path = f"{self.output_dir}/quarantine/{source.name}"
-            schema = f"file_id bigint, {source.schema}, quarantine_reason string"
-            set_aside = cleaner.quarantine(raw).join(accepted, scope)
-            BatchFolder(self.spark, path, schema).write(set_aside, load)
+            schema = f"{_ORIGIN}, {source.schema}, quarantine_reason string"
+            set_aside = BatchFolder(self.spark, f"{self.output_dir}/quarantine/{name}", schema)
+            set_aside.write(cleaner.quarantine(raw), load)
         return audit(cleaner, raw, stored, scope).select(*scope, "rows_out", "issues_found")
 
+    def _hand_on(self, names: list[str], opened: DataFrame, accepted: DataFrame, load: int) -> None:
+        last = accepted.groupBy("input_md5").agg(F.max("file_id").alias("file_id"))
+        files = opened.drop("records").join(last, "file_id")
+        self.files.write(files, {name: self._cleaned_folder(name).read([load]) for name in names})
+
 
 def _list(inbox: DataFrame) -> DataFrame:
     """What can be told of each file without decoding it."""
@@ -127,10 +182,11 @@ def _list(inbox: DataFrame) -> DataFrame:
 
 
 def _open(inbox: DataFrame, wanted: DataFrame) -> DataFrame:
+    numbered = F.transform("records", lambda record, index: record.withField("position", index + 1))
     return open_files(inbox, only=wanted).select(
         "file_id",
         "header",
-        "records",
+        numbered.alias("records"),
         "fault",
         detected_source(declared_source()).alias("file_type"),
         rejection_reason().alias("reason"),
@@ -171,14 +227,19 @@ def _judge(listed: DataFrame, firsts: DataFrame, opened: DataFrame) -> DataFrame
     )
 
 
-def _with_findings(files: DataFrame, audits: DataFrame) -> DataFrame:
+def _with_findings(files: DataFrame, audits: list[DataFrame]) -> DataFrame:
     """Add ``rows_out`` and ``issues_found``. Only a file that was loaded has any."""
+    if not audits:
+        none = {
+            "rows_out": F.lit(None).cast("bigint"), "issues_found": F.array().cast("array<string>")
+        }
+        return files.withColumns(none).drop("header")
     loaded = F.col("status") == LOADED
     findings = {
         "rows_out": F.when(loaded, F.coalesce("rows_out", F.lit(0))),
         "issues_found": F.when(loaded, issues_for_header()).otherwise(F.array()),
     }
-    return files.join(audits, "file_id", "left").withColumns(findings).drop("header")
+    return files.join(union_all(audits), "file_id", "left").withColumns(findings).drop("header")
 
 
 def ingest_inbox(
@@ -194,3 +255,18 @@ def ingest_inbox(
     return loader.load(inbox, file_type).select(
         "file_id", "input_md5", "status", "file_type", "rows_in", "rows_out"
     )
+
+
+def cleaned_csv_handoff(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Hand each new delivery on as a cleaned CSV file, and return the records of all those files.
+
+    Dates are read in every known layout, and extra columns are kept.
+    """
+    inbox, processed = read_tables(spark, data_dir, INBOX, PROCESSED_FILES)
+    output_dir = output_dir or new_folder(spark, "handoff")
+    loader = InboxLoader(spark, output_dir, any_date_layout=True, hand_on=True)
+    loader.index.start_from(processed)
+    loader.load(inbox)
+    return loader.files.records(loader.index.entries())

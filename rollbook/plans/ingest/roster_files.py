@@ -8,7 +8,7 @@ from rollbook.plans.cleaning.audit import audit, issues_for_header
 from rollbook.plans.cleaning.rules import RosterCleaner
 from rollbook.plans.ingest.triage import rejection_message
 from rollbook.schemas import INBOX, POSITION, ROSTER
-from rollbook.sources import csv_text
+from rollbook.sources.csv_files import write_each
 from rollbook.sources.inbox import (
     CSV,
     header_places,
@@ -83,19 +83,8 @@ def _write_files(rosters: DataFrame, cleaned: DataFrame, output_dir: str) -> Non
     body = cleaned.withColumn("standard", standard).select(
         "file_id", POSITION, F.transform("fields", output_field).alias("fields")
     )
-    # A file arrived as a single value, so its records fit one task. Without a stated number of
-    # tasks Spark would go by bytes, and leave thousands of small files for one task to create.
-    tasks = int(cleaned.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (
-        body.union(rosters.select("file_id", F.lit(0), "header"))
-        .select("file_id", POSITION, csv_text.join_fields(F.col("fields")).alias("line"))
-        .repartition(tasks, "file_id")
-        .sortWithinPartitions("file_id", POSITION)
-        .select("file_id", "line")
-        .write.mode("overwrite")
-        .partitionBy("file_id")
-        .text(f"{output_dir}/rosters")
-    )
+    headers = rosters.select("file_id", F.lit(0), "header")
+    write_each(body.union(headers), "file_id", f"{output_dir}/rosters")
 
 
 def _outcomes(opened: DataFrame, audits: DataFrame) -> DataFrame:

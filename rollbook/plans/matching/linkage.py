@@ -40,12 +40,18 @@ def _key(*parts: Column | str) -> Column:
 
 
 def _all_rows(roster: DataFrame, updates: DataFrame, survey: DataFrame) -> DataFrame:
-    """The rows of valid ids with their ``recency``: the roster, then the survey, then the updates."""
-    times = [(roster, F.lit(None)), (survey, F.col("response_timestamp")), (updates, F.col("export_date"))]
+    """The rows of valid ids with their ``recency``: roster, then survey, then updates."""
+    times = [
+        (roster, F.lit(None)),
+        (survey, F.col("response_timestamp")),
+        (updates, F.col("export_date")),
+    ]
     return union_all(
         rows.withColumns(
             {
-                "recency": F.struct(F.lit(era).alias("era"), time.cast("timestamp_ntz").alias("time"), POSITION),
+                "recency": F.struct(
+                    F.lit(era).alias("era"), time.cast("timestamp_ntz").alias("time"), POSITION
+                ),
                 "is_record": F.lit(rows is not survey),
             }
         )
@@ -54,7 +60,7 @@ def _all_rows(roster: DataFrame, updates: DataFrame, survey: DataFrame) -> DataF
 
 
 def build_profiles(roster: DataFrame, updates: DataFrame, survey: DataFrame) -> DataFrame:
-    """For each id of the roster and its updates, the latest ``value`` and ``recency`` of each detail.
+    """For each id of the roster and updates, the latest ``value`` and ``recency`` of each detail.
 
     ``first``, ``last`` and ``place`` hold what must be equal at each level of agreement. Names are
     close if they sound alike, and places if they are in one state.
@@ -67,7 +73,10 @@ def build_profiles(roster: DataFrame, updates: DataFrame, survey: DataFrame) ->
         "phone_number": usable_phone(),
         "email": usable_email(),
     }
-    dated = {name: F.when(F.col(name) != "", F.struct("recency", F.col(name).alias("value"))) for name in given}
+    dated = {
+        name: F.when(F.col(name) != "", F.struct("recency", F.col(name).alias("value")))
+        for name in given
+    }
     first, last, nothing = letters("first_name.value"), letters("last_name.value"), F.lit("")
     levels = {
         "first": F.array(nothing, F.soundex(first), first),
@@ -78,7 +87,10 @@ def build_profiles(roster: DataFrame, updates: DataFrame, survey: DataFrame) ->
         _all_rows(roster, updates, survey)
         .withColumns(given)
         .groupBy(FELLOW_ID.number().alias("node"))
-        .agg(F.bool_or("is_record").alias("has_record"), *(F.max(dated[name]).alias(name) for name in _DETAILS))
+        .agg(
+            F.bool_or("is_record").alias("has_record"),
+            *(F.max(dated[name]).alias(name) for name in _DETAILS),
+        )
         .where("has_record")
         .withColumns(levels)
     )
@@ -130,7 +142,9 @@ def find_links(profiles: DataFrame, sharers: DataFrame, threshold: float) -> Dat
     *by_tier, overall = run_together(profiles.sparkSession, counting)
     keyed = union_all(
         _keyed(ids, match_model.weakest_accepted(chances, threshold))
-        for ids, chances in zip([*groups, everyone], match_model.match_probabilities(overall, by_tier))
+        for ids, chances in zip(
+            [*groups, everyone], match_model.match_probabilities(overall, by_tier)
+        )
     )
     lowest = F.min("node").alias("node_a")
     linked = with_group_totals(keyed, ["pattern", "key"], lowest, spread_by=["node"])

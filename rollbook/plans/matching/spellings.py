@@ -12,7 +12,7 @@ from rollbook.operators.joins import salted_join, with_group_totals
 from rollbook.operators.records import one_row_per_fellow
 from rollbook.schemas import ENGAGEMENTS, POSITION, ROSTER, WEEKLY_LOG
 from rollbook.sources.tables import read_table, read_tables, union_all
-from rollbook.workspace import Scratch, stage
+from rollbook.workspace import Scratch, stage, staged
 
 # A spelling counts as the intended one only if it is this many times as common as the typo.
 TYPO_RATIO = 10
@@ -56,23 +56,22 @@ def find_namesakes(fellows: DataFrame) -> DataFrame:
     name = F.concat(letters("first_name"), F.lit(" "), letters("last_name"))
     named = fellows.where(is_centre()).select("fellow_id", "alc_code", name.alias("text"))
     bearers = stage(named, "bearers").dropna()
-    names = stage(
-        bearers.groupBy("alc_code", "text").agg(
-            F.min(FELLOW_ID.number()).alias("node"), F.count("*").alias("bearers")
-        ),
-        "names",
-    )
-    near = one_edit_pairs(names, ["alc_code"]).select(
-        "alc_code", F.col("text_a").alias("text"), "text_b", F.lit(1).alias("edits")
-    )
-    equal = names.where("bearers > 1").select(
-        "alc_code", "text", F.col("text").alias("text_b"), F.lit(0).alias("edits")
+    counted = bearers.groupBy("alc_code", "text").agg(
+        F.min(FELLOW_ID.number()).alias("node"), F.count("*").alias("bearers")
     )
     spread = {"spread_by": ["fellow_id"], "rows_per_slice": _BEARERS_PER_SLICE}
-    halves = salted_join(bearers, near.unionByName(equal), ["alc_code", "text"], **spread)
+    with staged(counted, "names") as names:
+        near = one_edit_pairs(names, ["alc_code"]).select(
+            "alc_code", F.col("text_a").alias("text"), "text_b", F.lit(1).alias("edits")
+        )
+        equal = names.where("bearers > 1").select(
+            "alc_code", "text", F.col("text").alias("text_b"), F.lit(0).alias("edits")
+        )
+        halves = salted_join(bearers, near.unionByName(equal), ["alc_code", "text"], **spread)
+        halves = stage(halves, "halves")
     partners = bearers.withColumnsRenamed({"fellow_id": "partner", "text": "text_b"})
     return (
-        salted_join(stage(halves, "halves"), partners, ["alc_code", "text_b"], **spread)
+        salted_join(halves, partners, ["alc_code", "text_b"], **spread)
         .where("edits = 1 OR fellow_id < partner")
         .select(
             F.least("fellow_id", "partner").alias("fellow_id_a"),

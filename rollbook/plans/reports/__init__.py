@@ -12,6 +12,7 @@ from rollbook.plans.reports.attendance import (
     missing_log_weeks,
 )
 from rollbook.plans.reports.employers import employer_referral_trend, top_employers_by_zone
+from rollbook.plans.reports.movements import weekly_report_changes
 from rollbook.plans.reports.outcomes import (
     certification_ranking,
     completion_league,
@@ -44,6 +45,7 @@ __all__ = [
     "lowest_completion_centres",
     "missing_log_weeks",
     "top_employers_by_zone",
+    "weekly_report_changes",
     "weekly_report_run",
     "weekly_retention",
 ]

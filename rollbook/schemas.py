@@ -1,6 +1,6 @@
 """The programme's tables, and the columns that a delivery of each source must have."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -8,6 +8,10 @@ from pyspark.sql import DataFrame
 # A row's position in its source. It is unique, and lower means that the row arrived earlier.
 POSITION = "ingest_seq"
 
+# The fields of a delivered record that its source has no column for, as a map by heading. They
+# travel with the record, and never decide whether it is kept.
+EXTRAS = "_extras"
+
 
 class InputError(ValueError):
     """An input that cannot be processed. The message is meant for whoever supplied it."""
@@ -154,10 +158,13 @@ RUN_LOGS = Table("run_logs", {"log_id": "bigint", "log_json": "string"})
 SOURCES = {source.name: source for source in (ROSTER, WEEKLY_LOG, SURVEY, ENGAGEMENTS)}
 
 
-def check_columns(df: DataFrame, required: Iterable[str]) -> DataFrame:
-    """Return ``df``, or raise :class:`InputError` naming every required column that it lacks."""
-    present = set(df.columns)
-    missing = [name for name in required if name not in present]
-    if missing:
+def check_names(present: Collection[str], required: Iterable[str]) -> None:
+    """Raise :class:`InputError` naming every required column that is not present."""
+    if missing := [name for name in required if name not in present]:
         raise InputError(f"The input lacks required columns: {', '.join(missing)}.")
+
+
+def check_columns(df: DataFrame, required: Iterable[str]) -> DataFrame:
+    """Return ``df``, after :func:`check_names` on its columns."""
+    check_names(df.columns, required)
     return df

@@ -20,7 +20,9 @@ BATCH = "batch"
 class BatchFolder:
     """Rows that are only ever added, each batch in ``<path>/batch=<number>``."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: str | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, partition_by: str | None = None
+    ):
         self.spark = spark
         self.path = path
         self.schema = schema

@@ -30,22 +30,28 @@ class ContentIndex:
         """One row per digest. ``file_id`` and ``load`` are null for those loaded elsewhere."""
         return self._table.rows().where(F.isnull("withdrawn")).drop("withdrawn")
 
-    def finished_loads(self) -> list[int]:
-        """The numbers under which entries were made."""
-        return self._table.batches.numbers()
+    def holds(self, digest: str) -> bool:
+        """Whether there is an entry for that digest."""
+        return not self.entries().where(F.col("input_md5") == digest).isEmpty()
+
+    def add(self, digest: str) -> None:
+        """Enter a content that was processed outside any load."""
+        self._table.upsert(self.spark.range(1).select(F.lit(digest).alias("input_md5")))
 
     def next_load(self) -> int:
         """The number for the load that begins now."""
         return self._table.batches.next_number()
 
     def record(self, files: DataFrame, load: int) -> None:
-        """Finish a load by entering the digests of the files whose output it has written."""
-        entries = files.groupBy("input_md5").agg(F.min("file_id").alias("file_id"))
+        """Finish a load by entering the digests of the files whose output it has written.
+
+        An entry names the last file that brought its content, whose output replaces all earlier.
+        """
+        entries = files.groupBy("input_md5").agg(F.max("file_id").alias("file_id"))
         self._table.upsert(entries.withColumn("load", F.lit(load)), load)
 
     def forget(self, digests: Sequence[str]) -> None:
         """Withdraw entries, so that their contents are loaded again when next delivered."""
         listed = F.explode(F.lit(sorted(set(digests))).cast("array<string>")).alias("input_md5")
         withdrawals = self.spark.range(1).select(listed, F.lit(True).alias("withdrawn"))
-        # An interrupted load may have written under the next number, and must not look finished.
-        self._table.upsert(withdrawals, self.next_load() + 1)
+        self._table.upsert(withdrawals)

@@ -1,15 +1,19 @@
-"""Large CSV files of one layout, read and written by Spark's own CSV source.
+"""Exports, written and read back by Spark's own CSV source.
 
 The dialect is the usual one: UTF-8, commas, a header in every file, quotes doubled inside quoted
-fields, and backslashes as plain text. Files of mixed layouts go through the inbox instead.
+fields, and backslashes as plain text.
 """
 
+from collections.abc import Mapping
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from rollbook.functions.columns import quoted
-from rollbook.sources import csv_text
+from rollbook.schemas import POSITION
+from rollbook.workspace import run_together, staged
 
 _DIALECT = {
     "header": True,
@@ -22,23 +26,25 @@ _DIALECT = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
 }
 
-TOO_LONG = "_too_long"
-
 
 def export_path(folder: str, name: str) -> str:
     """Where the files of the export of that name lie in ``folder``."""
     return f"{folder}/{name}.csv"
 
 
-def export_csv(df: DataFrame, folder: str, name: str) -> str:
+def export_csv(
+    df: DataFrame, folder: str, name: str, headings: Mapping[str, str] | None = None
+) -> str:
     """Write ``df`` as CSV files, in place of an earlier export of that name.
 
-    Null and ``''`` both become an empty field; all other text is kept exactly. Returns the path.
+    Null and ``''`` both become an empty field; all other text is kept exactly. ``headings`` may
+    give columns another heading than their name, also one that repeats. Returns the path.
     """
     path = export_path(folder, name)
     # As text, a time shows a fraction of a second only if it has one.
     times = [column for column, kind in df.dtypes if kind == "timestamp_ntz"]
     plain = df.withColumns({column: F.col(quoted(column)).cast("string") for column in times})
+    plain = plain.toDF(*((headings or {}).get(column, column) for column in df.columns))
     plain.write.mode("overwrite").options(**_DIALECT, emptyValue="", lineSep="\n").csv(path)
     return path
 
@@ -48,15 +54,28 @@ def read_export(spark: SparkSession, path: str, schema: StructType | str) -> Dat
     return spark.read.schema(schema).options(**_DIALECT, multiLine=True, lineSep="\n").csv(path)
 
 
-def read_text_columns(spark: SparkSession, path: str, multiline: bool) -> DataFrame:
-    """Read a CSV file, or a folder of files with the same header, as text.
+def write_each(records: DataFrame, key: str, path: str, keep_others: bool = False) -> None:
+    """Write one CSV file per ``key``, to ``<path>/<key>=<value>``, in place of any earlier one.
 
-    A short record ends in nulls, and the column :data:`TOO_LONG` marks one with surplus fields. A
-    differing header fails the job, because values would land in the wrong columns.
+    ``records`` has the key, a position and text ``fields``. A key's first record is its header, and
+    all of them have equally many fields and fit one task. Files of other keys are removed, unless
+    ``keep_others``. Spark's writer takes a fixed number of columns, so it runs once per width.
     """
-    options = {**_DIALECT, "multiLine": multiline, "enforceSchema": False}
-    header = spark.read.options(**options).csv(path).schema
-    schema = StructType([*header, StructField(TOO_LONG, StringType())])
-    rows = spark.read.options(**options, columnNameOfCorruptRecord=TOO_LONG).csv(path, schema)
-    # Spark has put the text of short and long records alike into that column.
-    return rows.withColumn(TOO_LONG, F.size(csv_text.split_fields(F.col(TOO_LONG))) > len(header))
+    spark, width = records.sparkSession, F.col("width")
+    options = {**_DIALECT, "header": False, "emptyValue": "", "lineSep": "\n"}
+    # Left to itself Spark would go by bytes, and give thousands of small files to one task.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def write(rows: DataFrame, columns: int, mode: str) -> None:
+        fields = (F.col("fields")[place] for place in range(columns))
+        ordered = rows.repartition(tasks, key).sortWithinPartitions(key, POSITION).select(
+            key, *fields
+        )
+        writer = ordered.write.mode("overwrite").partitionBy(key)
+        writer.options(**options, partitionOverwriteMode=mode).csv(path)
+
+    with staged(records.withColumn("width", F.size("fields")), "csv-records", "width") as sized:
+        if not keep_others:
+            write(sized.limit(0), 1, "static")
+        widths = [row.width for row in sized.select(width).distinct().collect()]
+        run_together(spark, [partial(write, sized.where(width == n), n, "dynamic") for n in widths])

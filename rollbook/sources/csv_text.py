@@ -43,13 +43,3 @@ def split_fields(record: Column) -> Column:
 def has_open_quote(record: Column) -> Column:
     """Whether the record ends inside a quoted field."""
     return matches_whole(record, _UNFINISHED_RECORD)
-
-
-def join_fields(fields: Column) -> Column:
-    """One CSV record from an array of texts, with an empty field for null."""
-
-    def encode(field: Column) -> Column:
-        quoted = F.concat(F.lit('"'), F.replace(field, F.lit('"'), F.lit('""')), F.lit('"'))
-        return F.when(field.rlike('[",\r\n]'), quoted).otherwise(field)
-
-    return F.array_join(F.transform(fields, encode), ",", null_replacement="")

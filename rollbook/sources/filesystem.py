@@ -4,9 +4,9 @@ import re
 import uuid
 from collections.abc import Iterable
 from contextlib import closing
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _locate(spark: SparkSession, path: str):
@@ -44,9 +44,28 @@ def lies_in(spark: SparkSession, path: str, folder: str) -> bool:
     return in_full(path).startswith(in_full(folder))
 
 
-def input_paths(df: DataFrame) -> list[str]:
-    """The files that ``df`` reads, spelled as Hadoop does rather than as URLs."""
-    return [unquote(url).replace(":///", ":/", 1) for url in df.inputFiles()]
+def is_one_split(spark: SparkSession, pattern: str) -> bool:
+    """Whether the pattern names a single file that is no larger than what Spark gives one task."""
+    storage, location = _locate(spark, pattern)
+    found = storage.globStatus(location) or []
+    split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    return len(found) == 1 and found[0].isFile() and found[0].getLen() <= split_bytes
+
+
+def input_paths(df: DataFrame) -> DataFrame:
+    """The ``path`` of each file that ``df`` reads, even an empty one. The names stay in Spark."""
+    spark, jvm = df.sparkSession, df.sparkSession._jvm
+    urls = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(df._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(urls, jvm.org.apache.spark.sql.Encoders.STRING())
+    # Hadoop spells paths without escapes and without an empty host.
+    plain = F.url_decode(F.replace("value", F.lit("+"), F.lit("%2B")))
+    path = F.regexp_replace(plain, r"\A(\w+:)//(?=/)", "$1")
+    return DataFrame(listed.toDF(), spark).select(path.alias("path"))
+
+
+def count_splits(df: DataFrame) -> int:
+    """How many tasks would read ``df``."""
+    return df._jdf.queryExecution().toRdd().getNumPartitions()
 
 
 def count_input_files(df: DataFrame) -> int:

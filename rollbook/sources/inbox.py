@@ -1,7 +1,8 @@
 """Delivered files as a table: one row per file, with its bytes.
 
-:func:`open_files` decodes each file where it lies, without a shuffle. :func:`records` then gives
-the rows of files of any layout as one typed table, by matching each file's own header.
+:func:`open_files` decodes each file where it lies; only an inbox too small to keep the cores busy
+is spread first. :func:`records` then gives the rows of files of any layout as one typed table, by
+matching each file's own header.
 """
 
 from collections.abc import Collection, Mapping, Sequence
@@ -10,14 +11,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.columns import computed_once
-from rollbook.functions.fields import typed
-from rollbook.schemas import POSITION, SOURCES, Table
+from rollbook.functions.fields import typed, unless_missing
+from rollbook.schemas import EXTRAS, POSITION, SOURCES, Table
 from rollbook.sources import csv_text, filesystem, workbook
 from rollbook.sources.tables import union_all
+from rollbook.workspace import stage
 
 CSV = "csv"
 XLSX = "xlsx"
 
+MAX_BROADCAST_FILES = 1_000_000
+_BITMAP_WORDS = 1 << 20
+
 # Why a file cannot be loaded, in words for its sender.
 FAULT_MESSAGES = {
     "not_found": "The file was listed but could not be found.",
@@ -47,23 +52,28 @@ def list_files(
 ) -> DataFrame:
     """An inbox of the files at ``paths``, which may be files, folders or glob patterns.
 
-    Files are numbered in order of their paths. A path that matches nothing is listed without
-    content. Only the names pass through Python.
+    Files are numbered in order of their paths, with gaps. A path that matches nothing is listed
+    without content. Folders are listed by Spark, and the names in them never pass through Python.
     """
     matches = {path: filesystem.glob(spark, path) for path in paths}
     roots = filesystem.outermost(match for found in matches.values() for match in found)
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     files = reader.load(list(map(filesystem.literal_pattern, roots)))
 
-    exists = {path: False for path, found in matches.items() if not found}
-    exists |= dict.fromkeys(filesystem.input_paths(files), True)
-    entries = [(number, *entry) for number, entry in enumerate(sorted(exists.items()), 1)]
-    listing = spark.createDataFrame(entries, "file_id bigint, path string, exists boolean")
+    absent = F.lit([path for path, found in matches.items() if not found]).cast("array<string>")
+    names = [
+        filesystem.input_paths(files).withColumn("exists", F.lit(True)),
+        spark.range(1).select(F.explode(absent).alias("path")),
+    ]
+    numbered = union_all(names).orderBy("path").withColumn(
+        "file_id", F.monotonically_increasing_id() + 1
+    )
+    listing = stage(numbered, "listing")
     # Spark lists an empty file, but gives no row for it.
     unread = listing.join(files, "path", "left_anti").withColumn(
         "content", F.when(F.col("exists"), F.lit(b""))
     )
-    return union_all([files.join(listing, "path"), unread]).select(
+    return union_all([files.join(beside_content(listing), "path"), unread]).select(
         "file_id",
         F.col("path").alias("file_path"),
         F.coalesce("modificationTime", F.now()).cast("timestamp_ntz").alias("listed_at"),
@@ -86,6 +96,26 @@ def with_digest(inbox: DataFrame) -> DataFrame:
     )
 
 
+def beside_content(notes: DataFrame) -> DataFrame:
+    """A stored table of one short row per file, ready for a join that moves no file's bytes.
+
+    It is counted and broadcast. Only beyond ``MAX_BROADCAST_FILES`` does the join shuffle.
+    """
+    return F.broadcast(notes) if notes.count() <= MAX_BROADCAST_FILES else notes
+
+
+def at_least(inbox: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The files whose ``file_id`` is ``wanted``, and perhaps a few more. None is shuffled.
+
+    The ids are broadcast as a bitmap of a fixed size, in which only ids far apart share a bit.
+    """
+    word = F.pmod(F.shiftright("file_id", 6), F.lit(_BITMAP_WORDS)).alias("_word")
+    bit = F.expr("shiftleft(1L, int(file_id & 63))")
+    bitmap = F.broadcast(wanted.groupBy(word).agg(F.bit_or(bit).alias("_bits")))
+    marked = inbox.select("*", word).join(bitmap, "_word")
+    return marked.where(F.col("_bits").bitwiseAND(bit) != 0).drop("_word", "_bits")
+
+
 def open_files(
     inbox: DataFrame, formats: Collection[str] = (CSV, XLSX), only: DataFrame | None = None
 ) -> DataFrame:
@@ -93,15 +123,15 @@ def open_files(
 
     A record has its ``position`` in the file and its text ``fields``. The fault is null if the
     file is readable, else a key of :data:`FAULT_MESSAGES`. If only one of the two ``formats`` is
-    asked for, all other files are left out, and so are those whose ``file_id`` ``only`` lacks.
+    asked for, all other files are left out. ``only`` narrows the files as :func:`at_least` does.
     """
     kind, content = file_format(), F.col("content")
     files = inbox if {CSV, XLSX} <= set(formats) else inbox.where(kind.isin(*formats))
     if only is not None:
-        files = files.join(only, "file_id", "left_semi")
+        files = at_least(files, only)
     cores = inbox.sparkSession.sparkContext.defaultParallelism
-    if filesystem.count_input_files(inbox) < cores:
-        # The inbox is stored in too few pieces to keep all cores decoding.
+    if 2 * filesystem.count_splits(inbox) <= cores:
+        # So small an inbox would leave half of the cores idle.
         files = files.repartition(cores, "file_id")
 
     text = content.cast("string")
@@ -188,3 +218,20 @@ def records(opened: DataFrame, types: Mapping[str, str], keep: Sequence[str]) ->
 def source_records(opened: DataFrame, source: Table, keep: Sequence[str]) -> DataFrame:
     """The records of the opened files, with the columns and types of the source's raw table."""
     return records(opened, {name: source.types[name] for name in source.data_columns}, keep)
+
+
+def extra_headings(source: Table) -> Column:
+    """The headings of an opened file that aren't empty or the source's, each once and in order."""
+    return F.array_except(F.array_compact("header"), F.lit(["", *source.data_columns]))
+
+
+def records_with_extras(opened: DataFrame, source: Table, keep: Sequence[str]) -> DataFrame:
+    """Like :func:`source_records`, with the fields under :func:`extra_headings` as one map."""
+    places = F.transform("_headings", lambda name: F.array_position("header", name).cast("int") - 1)
+    located = opened.withColumn("_headings", extra_headings(source)).withColumn(
+        "_extra_places", places
+    )
+    working = ["_headings", "_extra_places", "fields"]
+    values = F.transform("_extra_places", lambda place: unless_missing(F.get("fields", place)))
+    rows = source_records(located, source, [*keep, *working])
+    return rows.withColumn(EXTRAS, F.map_from_arrays("_headings", values)).drop(*working)

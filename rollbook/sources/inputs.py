@@ -1,125 +1,131 @@
 """One source's raw rows from a path, whatever the format."""
 
-from dataclasses import dataclass
+import hashlib
+from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.columns import quoted
-from rollbook.functions.fields import typed
-from rollbook.schemas import POSITION, SOURCES, InputError, Table, check_columns
+from rollbook.functions.fields import typed, unless_missing
+from rollbook.functions.numbers import total
+from rollbook.operators.fingerprints import fingerprint, row_hash
+from rollbook.schemas import POSITION, SOURCES, InputError, Table, check_names
 from rollbook.sources import filesystem, inbox
-from rollbook.sources.csv_files import TOO_LONG, read_text_columns
-from rollbook.workspace import stage
-
-# The part of a file that one task read, and a number that counts up from row to row inside it.
-_SPLIT, _ROW = "_split", "_row"
-_RECORD_NO = "_record_no"
-
-# CSV files up to this size are also examined whole, as the inbox does it.
-MAX_EXAMINED_BYTES = 64 * 2**20
+from rollbook.sources.csv_records import read_records
+from rollbook.workspace import Scratch
 
 
 @dataclass(frozen=True)
 class Input:
-    """Raw rows and their source. ``was_numbered`` tells that they got their position in reading."""
+    """Raw rows and their source.
+
+    ``was_numbered`` tells that the rows got their position in reading. ``headings`` has the file's
+    own heading for each column that needed another name in Spark. ``ill_typed`` is a table of one
+    number: the fields that were read as null because they don't fit their column's type.
+    """
 
     source: Table
     rows: DataFrame
     was_numbered: bool
+    headings: dict[str, str] = field(default_factory=dict)
+    ill_typed: DataFrame | None = None
+
+    def digest(self) -> str:
+        """A digest of the columns, rows and positions, which costs one parallel pass."""
+        (rows,) = self.rows.agg(fingerprint(row_hash(self.rows.columns))).first()
+        return hashlib.md5(f"{self.rows.columns}{rows}".encode()).hexdigest()
 
 
 def read_input(
-    spark: SparkSession, path: str, source: Table | None = None, multiline: bool = True
+    spark: SparkSession, path: str, scratch: Scratch, source: Table | None = None
 ) -> Input:
     """Read a ``.parquet``, ``.csv`` or ``.xlsx`` input. Without ``source``, the columns decide.
 
     The path may be a folder of Parquet or CSV files of one layout. Required columns are checked
-    first, and extra ones are kept. Rows that state no position are numbered through the files in
-    order of name, or by their row in the sheet. If no CSV field holds a line break,
-    ``multiline=False`` lets many tasks share a file.
+    first, and extra ones are kept. Of a repeated heading the first counts. Rows that state no
+    position are numbered through the files in order of name, or by their row in the sheet. The
+    rows can be read for as long as ``scratch`` lasts.
     """
     if not filesystem.glob(spark, path):
         raise InputError(f"There is no input at {path}.")
-    ending = path.rstrip("/").rpartition(".")[2].lower()
-    readers = {
-        "parquet": lambda: spark.read.parquet(path),
-        inbox.CSV: lambda: read_text_columns(spark, path, multiline),
-        inbox.XLSX: lambda: _read_workbook(spark, path),
-    }
-    if ending not in readers:
+    ending = _ending(path)
+    if ending == "parquet":
+        rows = spark.read.parquet(path)
+        source = _checked_source(rows.columns, source)
+        if was_numbered := POSITION not in rows.columns:
+            rows = _numbered(rows, scratch)
+        others = map(quoted, rows.drop(POSITION).columns)
+        return Input(source, rows.select(F.col(POSITION).cast("bigint"), *others), was_numbered)
+    if ending not in (inbox.CSV, inbox.XLSX):
         raise InputError(f"The input must end in .parquet, .csv or .xlsx: {path}.")
-    rows = readers[ending]()
-    source = source or _source_of(rows.columns)
-    check_columns(rows, source.required)
-
-    was_numbered = POSITION not in rows.columns
-    if ending == inbox.CSV:
-        _refuse_damaged_csv(spark, path)
-        rows = _parsed_once(rows)
-    elif ending == "parquet" and was_numbered:
-        rows = _numbered(_located(rows, F.col("_metadata.row_index")))
-
-    def value(name: str) -> Column:
-        field = F.col(quoted(name))
-        return field if ending == "parquet" else typed(field, source.types.get(name, "string"))
-
-    position = F.col(_RECORD_NO if was_numbered else POSITION).cast("bigint").alias(POSITION)
-    values = [value(name).alias(name) for name in rows.drop(POSITION, _RECORD_NO).columns]
-    return Input(source, rows.select(position, *values), was_numbered)
-
-
-def _source_of(columns: list[str]) -> Table:
-    for source in SOURCES.values():
-        if set(source.required) <= set(columns):
-            return source
-    raise InputError(inbox.FAULT_MESSAGES["unknown_columns"])
+    header, records = (
+        read_records if ending == inbox.CSV else _read_workbook
+    )(spark, path, scratch)
+    return _typed_input(_checked_source(header, source), header, records)
 
 
-def _located(rows: DataFrame, counter: Column) -> DataFrame:
-    split = F.struct("_metadata.file_path", "_metadata.file_block_start")
-    return rows.select("*", split.alias(_SPLIT), counter.alias(_ROW))
+def file_md5(spark: SparkSession, path: str) -> str | None:
+    """The MD5 by which the inbox would know the input, if that is one delivered file.
 
-
-def _numbered(located: DataFrame) -> DataFrame:
-    """Number all rows from 1. Only the list of splits is sorted, not the rows."""
-    splits = located.groupBy(_SPLIT).agg(F.count("*").alias("rows"), F.max(_ROW).alias("last"))
-    rows_so_far = F.sum("rows").over(Window.orderBy(_SPLIT))
-    shifts = stage(splits.select(_SPLIT, (rows_so_far - F.col("last")).alias("_shift")), "splits")
-    numbered = located.join(shifts, _SPLIT).withColumn(_RECORD_NO, F.col(_ROW) + F.col("_shift"))
-    return numbered.drop(_SPLIT, _ROW, "_shift")
-
-
-def _parsed_once(text: DataFrame) -> DataFrame:
-    """CSV records as a numbered table, since a run reads its input several times."""
-    rows = _numbered(stage(_located(text, F.monotonically_increasing_id()), "records"))
-    (first_long,) = rows.where(TOO_LONG).select(F.min(_RECORD_NO)).first()
-    if first_long:
-        raise InputError(f"Record {first_long} has more fields than the header.")
-    return rows.drop(TOO_LONG)
-
-
-def _as_inbox(spark: SparkSession, path: str) -> DataFrame:
+    MD5 cannot be worked out in parallel, so there is none for a file of more than one split.
+    """
+    if _ending(path) not in (inbox.CSV, inbox.XLSX) or not filesystem.is_one_split(spark, path):
+        return None
+    digests = spark.read.format("binaryFile").load(path).select(F.md5("content")).collect()
+    return digests[0][0] if digests else hashlib.md5().hexdigest()
+
+
+def _ending(path: str) -> str:
+    return path.rstrip("/").rpartition(".")[2].lower()
+
+
+def _checked_source(names: list[str], source: Table | None) -> Table:
+    fitting = (each for each in SOURCES.values() if set(each.required) <= set(names))
+    if not (source := source or next(fitting, None)):
+        raise InputError(inbox.FAULT_MESSAGES["unknown_columns"])
+    check_names(names, source.required)
+    return source
+
+
+def _typed_input(source: Table, header: list[str], records: DataFrame) -> Input:
+    """Bind fields to columns by their place in the header."""
+    columns, headings, misfits = {POSITION: F.col("position").cast("bigint")}, {}, F.lit(0)
+    for place, name in enumerate(header):
+        text = F.get("fields", place)
+        if name not in source.types or header.index(name) < place:
+            # Spark ignores case in names, and those with an underscore in front are the library's.
+            if name[:1] in ("", "_") or name.lower() in map(str.lower, [*source.types, *columns]):
+                headings[f"_extra{place}"], name = name, f"_extra{place}"
+            columns[name] = unless_missing(text)
+        elif name == POSITION:
+            columns[name] = text.try_cast("bigint")
+        else:
+            columns[name] = typed(text, source.types[name])
+            if source.types[name] != "string":
+                misfits += (unless_missing(text).isNotNull() & columns[name].isNull()).cast("int")
+    rows = records.select([value.alias(name) for name, value in columns.items()])
+    return Input(source, rows, POSITION not in header, headings, records.agg(total(misfits)))
+
+
+def _numbered(table: DataFrame, scratch: Scratch) -> DataFrame:
+    """Number the rows of Parquet files from 1. Only the list of splits is sorted, not the rows."""
+    split = F.struct("_metadata.file_path", "_metadata.file_block_start").alias("_split")
+    located = table.select("*", split, F.col("_metadata.row_index").alias("_row"))
+    splits = located.groupBy("_split").agg(F.count("*").alias("rows"), F.max("_row").alias("last"))
+    shift = F.sum("rows").over(Window.orderBy("_split")) - F.col("last")
+    shifts = scratch.stage(splits.select("_split", shift.alias("_shift")), "splits")
+    numbered = located.join(shifts, "_split").withColumn(POSITION, F.col("_row") + F.col("_shift"))
+    return numbered.drop("_split", "_row", "_shift")
+
+
+def _read_workbook(spark: SparkSession, path: str, scratch: Scratch) -> tuple[list[str], DataFrame]:
     files = spark.read.format("binaryFile").load(path)
-    return files.withColumns({"file_id": F.xxhash64("path"), "file_path": F.col("path")})
-
-
-def _refuse_damaged_csv(spark: SparkSession, path: str) -> None:
-    """Spark's reader would replace bad bytes, and let an open quote swallow all later records."""
-    files = _as_inbox(spark, path).where(F.col("length") <= MAX_EXAMINED_BYTES)
-    damaged = inbox.open_files(files, [inbox.CSV]).where("fault IN ('not_utf8', 'open_quote')")
-    if file := damaged.select("file_path", "fault").orderBy("file_path").first():
-        raise InputError(f"{file.file_path}: {inbox.FAULT_MESSAGES[file.fault]}")
-
-
-def _read_workbook(spark: SparkSession, path: str) -> DataFrame:
-    files = _as_inbox(spark, path)
     if filesystem.count_input_files(files) != 1:
         raise InputError(f"Expected one workbook at {path}. Load several through the inbox.")
-    opened = stage(inbox.open_files(files, [inbox.XLSX]), "sheet")
+    listed = files.withColumns({"file_id": F.lit(1), "file_path": F.col("path")})
+    opened = scratch.stage(inbox.open_files(listed, [inbox.XLSX]), "sheet")
     sheet = opened.select("header").first()
     if not sheet or not sheet.header:
         raise InputError(inbox.FAULT_MESSAGES["bad_workbook"])
-    names = [name for name in sheet.header if name and name != POSITION]
-    rows = inbox.records(opened, dict.fromkeys(names, "string"), keep=[])
-    return rows.withColumnRenamed(POSITION, _RECORD_NO)
+    return [name or "" for name in sheet.header], opened.select(F.inline("records"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 SUCCESS = "SUCCESS"
 ERROR = "ERROR"
+SKIPPED = "skipped_duplicate"
 
 
 def log_folder(output_dir: str) -> str:
@@ -65,7 +66,7 @@ def logged_run(spark: SparkSession, job: str, input_path: str, output_dir: str)
     except Exception as failure:
         run.log({**record, "status": ERROR, "error": first_line(failure)})
         raise
-    record.update(run.log({**record, "status": SUCCESS}))
+    record.update(run.log({"status": SUCCESS, **record}))
 
 
 def read_run_logs(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -7,10 +7,10 @@ from rollbook.operators.joins import has_activity
 from rollbook.plans.cleaning.rules import CLEANERS
 from rollbook.schemas import INBOX, POSITION, PROCESSED_FILES, ROSTER, ROSTER_UPDATES
 from rollbook.sources.batches import BatchFolder
-from rollbook.sources.inbox import with_digest
+from rollbook.sources.inbox import beside_content, with_digest
 from rollbook.sources.tables import read_table, union_all
 from rollbook.streaming.job import StreamJob
-from rollbook.workspace import run_together
+from rollbook.workspace import run_together, staged
 
 
 class RosterValidation(StreamJob):
@@ -85,27 +85,28 @@ class InboxWatch(StreamJob):
         )
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
-        files = with_digest(batch)
         earlier = self.accepted.read(self.accepted.numbers(before=number))
         known = union_all(table.select("input_md5") for table in (self.processed, earlier))
-        new = (
-            files.where(F.col("content").isNotNull())
-            .groupBy("input_md5")
-            .agg(F.min("file_id").alias("file_id"))
-            .join(known.distinct(), "input_md5", "left_anti")
-        )
-        accepted = self.accepted.write(batch.join(new, "file_id"), number)
         status = (
-            F.when(F.col("is_accepted"), "accepted")
+            F.when(F.col("is_new"), "accepted")
             .when(F.isnull("input_md5"), "not_found")
             .otherwise("skipped_duplicate")
         )
-        judged = has_activity(files, accepted, "file_id", "is_accepted")
-        self.deliveries.write(judged.withColumn("status", status), number)
+        with staged(with_digest(batch).drop("content"), "digests") as files:
+            new = (
+                files.dropna(subset="input_md5")
+                .groupBy("input_md5")
+                .agg(F.min("file_id").alias("file_id"))
+                .join(known.distinct(), "input_md5", "left_anti")
+            )
+            judged = has_activity(files, new, "file_id", "is_new").withColumn("status", status)
+            logged = self.deliveries.write(judged, number)
+        accepted = logged.where("status = 'accepted'").select("file_id", "input_md5")
+        self.accepted.write(batch.join(beside_content(accepted), "file_id"), number)
 
     def result(self) -> DataFrame:
         return (
-            self.deliveries.read()
+            self.deliveries.read(self.accepted.numbers())
             .groupBy("input_md5", "size_bytes")
             .agg(
                 F.count("*").alias("deliveries"),

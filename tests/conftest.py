@@ -5,6 +5,7 @@ import os
 import pytest
 
 from rollbook.session import build_session
+from rollbook.workspace import Scratch
 from tests.awkward import awkward_tables
 from tests.builders import write_tables
 
@@ -33,6 +34,13 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def scratch():
+    """Staged tables that last for one test."""
+    with Scratch() as tables:
+        yield tables
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The sample tables, with about 3,000 fellows."""

@@ -12,7 +12,7 @@ from rollbook.plans.cleaning.jobs import run_cleaning
 from rollbook.plans.cleaning.rules import CLEANERS, RosterCleaner
 from rollbook.plans.cleaning.sql import CLEANED_SOURCES
 from rollbook.plans.quality.run_history import parse_logs
-from rollbook.schemas import ENGAGEMENTS, ROSTER, SOURCES, SURVEY, InputError, Table
+from rollbook.schemas import ENGAGEMENTS, ROSTER, SOURCES, SURVEY, WEEKLY_LOG, InputError, Table
 from rollbook.session import fallback_settings
 from rollbook.sources.inputs import read_input
 from rollbook.sources.run_log import read_run_logs
@@ -23,6 +23,7 @@ from tests.builders import (
     frame,
     read_csv_folder,
     read_logs,
+    read_rows,
     workbook_bytes,
     write_tables,
 )
@@ -113,22 +114,22 @@ def test_a_survey_workbook_under_a_title_is_recognised_and_cleaned(spark, tmp_pa
 
 
 @pytest.mark.parametrize("ending", ["csv", "parquet"])
-def test_rows_are_numbered_in_order_when_many_tasks_share_a_file(spark, tmp_path, ending):
+def test_rows_are_numbered_in_order_when_many_tasks_share_a_file(spark, scratch, tmp_path, ending):
     for name, weeks in (("a", range(1, 100)), ("b", range(100, 2000))):
         (tmp_path / f"{name}.csv").write_bytes(csv_bytes([["week"], *zip(weeks)]))
         pq.write_table(pa.table({"week": weeks}), tmp_path / f"{name}.parquet", row_group_size=200)
     with fallback_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        delivered = read_input(spark, f"{tmp_path}/*.{ending}", NUMBERS, multiline=False)
+        delivered = read_input(spark, f"{tmp_path}/*.{ending}", scratch, NUMBERS)
         assert_rows(delivered.rows, [(number, number) for number in range(1, 2000)])
 
 
-def test_a_short_record_is_padded_and_a_long_one_refused(spark, tmp_path):
+def test_a_short_record_is_padded_and_a_long_one_refused(spark, scratch, tmp_path):
     (tmp_path / "short.csv").write_text('a,b (c)\n"1,\n,"\n2,3\n')
     (tmp_path / "long.csv").write_text(f"a,b\n1\n1,{'2' * 5000},3\n")
-    padded = read_input(spark, str(tmp_path / "short.csv"), NUMBERS).rows
+    padded = read_input(spark, str(tmp_path / "short.csv"), scratch, NUMBERS).rows
     assert_rows(padded, [(1, "1,\n,", None), (2, "2", "3")])
     with pytest.raises(InputError, match="Record 2 has more fields than the header"):
-        read_input(spark, str(tmp_path / "long.csv"), NUMBERS)
+        read_input(spark, str(tmp_path / "long.csv"), scratch, NUMBERS)
 
 
 @pytest.mark.parametrize("source", [ROSTER, SURVEY, ENGAGEMENTS], ids=lambda source: source.name)
@@ -152,6 +153,66 @@ def test_old_exports_can_be_reproduced(spark):
     assert_rows(cleaned.select("phone_number"), [("234031234567",)])
 
 
+@pytest.mark.parametrize(
+    ("job", "source"), [
+        (cleaning.clean_weekly_log, WEEKLY_LOG), (cleaning.clean_engagements, ENGAGEMENTS)
+    ]
+)
+def test_the_export_and_the_log_agree_with_the_cleaned_rows(
+    spark, awkward_dir, tmp_path, job, source
+):
+    cleaned = rows_of(job(spark, awkward_dir, str(tmp_path)))
+    exported = read_csv_folder(tmp_path / f"{source.name}_cleaned.csv")
+    assert list(exported[0]) == list(source.types)
+    as_text = [tuple("" if value is None else str(value) for value in row) for row in cleaned]
+    assert_rows([tuple(record.values()) for record in exported], as_text)
+    (log,) = read_logs(tmp_path)
+    counts = {issue["issue"]: issue.get("count") for issue in log["issues_found"]}
+    removed = sum(
+        counts.get(name, 0)
+        for name in ("week_out_of_range", "exact_duplicate_rows", "double_entries")
+    )
+    assert (log["rows_in"] - removed, log["rows_out"]) == (len(cleaned), len(cleaned))
+    assert 0 < counts["missing_alc_code"] <= sum("ALC-UNKNOWN" in row for row in cleaned)
+
+
+def test_applying_the_trail_to_the_raw_tables_gives_the_cleaned_ones(spark, data_dir):
+    trail = cleaning.cleaning_change_trail(spark, data_dir).collect()
+    assert len({row[:3] for row in trail}) == len(trail)
+    for name, source in SOURCES.items():
+        rows = {row["ingest_seq"]: row for row in read_rows(data_dir, source)}
+        changes = [change for change in trail if change.source_table == name]
+        for change in changes:
+            if change.action == "changed":
+                assert rows[change.ingest_seq][
+                    change.column_name
+                ] == change.old_value != change.new_value
+                rows[change.ingest_seq][change.column_name] = change.new_value
+            else:
+                del rows[change.ingest_seq]
+        assert all(
+            (change.kept_seq in rows) == (change.action == "duplicate") for change in changes
+        )
+        dates = f"REPLACE ({source.date_column}::TEXT AS {source.date_column})" * bool(
+            source.date_column
+        )
+        cleaned = run_sql(f"SELECT * {dates} FROM ({CLEANED_SOURCES[name]})", data_dir)
+        assert_rows([tuple(row.values()) for row in rows.values()], cleaned)
+
+
+def test_a_meeting_without_a_centre_is_traced_to_the_first_with_one(spark, tmp_path):
+    meetings = [{"alc_code": code} for code in (None, "B", "A", "A", "ALC-UNKNOWN")]
+    meetings += [{"alc_code": None, "state": state} for state in ("elsewhere", "Elsewhere")]
+    data_dir = write_tables(tmp_path, employer_engagement=meetings, alc_weekly_log=[{}] * 2)
+    expected = [
+        (n, "", "duplicate", None, None, kept) for n, kept in ((1, 2), (4, 3), (5, 2), (7, 6))
+    ]
+    expected += [(n, "", "out_of_range", None, None, None) for n in (1, 2)]
+    expected.append((6, "alc_code", "changed", None, "ALC-UNKNOWN", None))
+    expected.append((6, "state", "changed", "elsewhere", "Elsewhere", None))
+    assert_rows(cleaning.cleaning_change_trail(spark, data_dir).drop("source_table"), expected)
+
+
 def test_removals_add_up_to_the_rows_dropped(spark, data_dir):
     issues = lookups.cleaning_dry_run(spark, data_dir).toArrow().to_pylist()
     for name, cleaner in CLEANERS.items():

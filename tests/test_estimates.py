@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.sql import (
     ANSWERED_WEEKS,
     CURRENT_RETURNS,
+    EARLIEST_ROWS,
     EMPLOYER,
     FIRST_ROWS,
     IS_CENTRE,
@@ -27,6 +28,7 @@ from rollbook.plans.estimates.risk_model import predict_non_completion
 from rollbook.plans.estimates.segments import cluster_patterns
 from rollbook.schemas import ENGAGEMENTS, ROSTER, SURVEY, WEEKLY_LOG
 from rollbook.sources.tables import read_table, read_tables
+from tests.builders import fid, write_tables
 from tests.compare import assert_matches_sql, assert_rows, rows_of, run_sql
 
 KNOWN_AT_THE_END = ["cohort_number", "track", "completion_status"]
@@ -227,3 +229,42 @@ def test_each_centre_gets_ten_unmet_employers_whatever_happens_later(spark, awkw
     past = read_table(spark, awkward_dir, ENGAGEMENTS).where("engagement_date < '2024-11'")
     assert suggestions
     assert_rows(recommend_employers(past).drop("met_later"), [row[:3] for row in suggestions])
+
+
+@pytest.mark.parametrize("tables", ["sample", "awkward", "many_tracks"])
+def test_centre_effects_are_those_of_the_whole_model(spark, request, tmp_path, tables):
+    if tables == "many_tracks":
+        outcomes = ["complete", None, "complete"]
+        roster = [
+            {
+                "fellow_id": fid(n),
+                "alc_code": f"C{n % 31}",
+                "track": f"T{n % 90}",
+                "completion_status": outcomes[n % 31 % 3],
+            }
+            for n in range(2000)
+        ]
+        data_dir = write_tables(tmp_path, fellows_cohort=roster)
+    else:
+        data_dir = request.getfixturevalue(f"{tables}_dir")
+    columns = "alc_code, cohort_number, track, completion_status IS NOT DISTINCT FROM 'complete'"
+    fellows = rows_of(run_sql(f"SELECT {columns} FROM {EARLIEST_ROWS} WHERE {IS_CENTRE}", data_dir))
+    levels = list({level for row in fellows for level in enumerate(row[:3])})
+    design = np.array(
+        [[row[factor] == value for factor, value in levels] for row in fellows], float
+    )
+    done, effects = np.array([row[3] for row in fellows]), np.zeros(len(levels))
+    for _ in range(20):
+        chance = 1 / (1 + np.exp(-design @ effects))
+        curvature = (design.T * chance * (1 - chance)) @ design + np.eye(len(levels))
+        effects -= np.linalg.solve(curvature, design.T @ (chance - done) + effects)
+
+    found = estimates.adjusted_centre_effects(spark, data_dir).collect()
+    assert sorted(row.alc_code for row in found) == sorted({row[0] for row in fellows})
+    for code, *figures in found:
+        place = levels.index((0, code))
+        own = design[:, place] == 1
+        expected = np.sum(1 / (1 + np.exp(effects[place] - design[own] @ effects)))
+        assert figures == pytest.approx(
+            [own.sum(), done[own].sum(), expected, np.exp(effects[place])], rel=1e-4
+        )

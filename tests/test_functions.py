@@ -171,8 +171,6 @@ def test_csv_text_agrees_with_pythons_own(spark, rows):
         return F.transform(csv_text.split_records(content), csv_text.split_fields)
 
     assert apply(spark, parse, [written.getvalue()]) == [rows]
-    lines = "\n".join(apply(spark, csv_text.join_fields, rows))
-    assert list(csv.reader(io.StringIO(lines, newline=""))) == rows
 
 
 def test_a_very_long_quoted_field_is_read_whole(spark):

@@ -2,12 +2,15 @@
 
 import re
 from collections import Counter
+from contextlib import suppress
 from datetime import datetime
+from itertools import takewhile
 
-from rollbook.plans import ingest, merges
+from rollbook.plans import ingest, merges, reports
+from rollbook.plans.reports import sql
 from rollbook.schemas import ENGAGEMENTS, PROCESSED_FILES, ROSTER, SOURCES, SURVEY, WEEKLY_LOG
-from tests.builders import read_logs, read_rows
-from tests.compare import assert_rows
+from tests.builders import read_logs, read_rows, write_tables
+from tests.compare import assert_rows, rows_of, run_sql
 from tests.plain_files import File, is_valid_id, parse_csv, read_inbox, typed_value
 
 CHECKED = {
@@ -133,7 +136,7 @@ def test_each_roster_file_is_cleaned_alone(spark, data_dir, tmp_path):
         files[f"file_id={file.file_id}"] = [file.header, *cleaned]
 
     assert_rows(ingest.clean_roster_files(spark, data_dir, str(tmp_path)), outcomes)
-    written = list(tmp_path.glob("rosters/*/part-*"))
+    written = list(tmp_path.glob("rosters/*/part-*.csv"))
     assert len(written) == len(files)
     assert {path.parent.name: parse_csv(path.read_bytes()) for path in written} == files
     quarantine = spark.read.parquet(str(tmp_path / "quarantine.parquet"))
@@ -141,25 +144,37 @@ def test_each_roster_file_is_cleaned_alone(spark, data_dir, tmp_path):
     assert sorted(log["file_id"] for log in read_logs(tmp_path)) == [row[0] for row in outcomes]
 
 
-def rows_kept(file: File, source) -> int:
-    rows = list(file.values(source.cleaned_types).values())
-    if source is ROSTER:
-        return len({row["fellow_id"] for row in rows if is_valid_id(row["fellow_id"])})
-    if source is WEEKLY_LOG:
-        return len({tuple(row.values()) for row in rows if row["week_number"] in range(1, 13)})
-    if source is SURVEY:
-        return len({(row["fellow_id"], row["week"]) for row in rows})
-    assert source is ENGAGEMENTS
-    centres = {}
-    for row in rows:
+def kept_records(records: list[dict], source) -> dict[int, dict]:
+    """The typed records that cleaning keeps, by their number from 1."""
+
+    def occasion(row: dict) -> tuple:
         state = row["state"] and row["state"].strip().title()
-        occasion = (row["employer_name"], state, row["engagement_type"], row["engagement_date"])
-        centres.setdefault(occasion, set()).add(row["alc_code"])
-    return sum(len(codes - {None, "ALC-UNKNOWN"}) or 1 for codes in centres.values())
+        return row["employer_name"], state, row["engagement_type"], row["engagement_date"]
+
+    rivals = {}
+    for number, row in enumerate(records, 1):
+        if source is ROSTER:
+            key, rank = is_valid_id(row["fellow_id"]) and row["fellow_id"], row["enrollment_date"]
+        elif source is WEEKLY_LOG:
+            key, rank = row["week_number"] in range(1, 13) and tuple(row.values()), None
+        elif source is SURVEY:
+            key, rank = (row["fellow_id"], row["week"]), row["response_timestamp"]
+        else:
+            key, rank = (occasion(row), row["alc_code"] or "ALC-UNKNOWN"), None
+        if key:
+            rivals.setdefault(key, []).append((rank is not None, rank, number))
+    if source is ENGAGEMENTS:
+        for named in [meeting for meeting, code in rivals if code != "ALC-UNKNOWN"]:
+            rivals.pop((named, "ALC-UNKNOWN"), None)
+    return {number: records[number - 1] for *_, number in map(min, rivals.values())}
+
+
+def rows_kept(file: File, source) -> int:
+    return len(kept_records(list(file.values(source.cleaned_types).values()), source))
 
 
 def test_inbox_load(spark, data_dir, tmp_path):
-    known, expected, written = processed_digests(data_dir), [], Counter()
+    known, expected, written = processed_digests(data_dir), [], {}
     for file in read_inbox(data_dir):
         source = next(filter(file.holds, file.candidates), None)
         if file.fault in ("not_found", "bad_extension"):
@@ -170,7 +185,7 @@ def test_inbox_load(spark, data_dir, tmp_path):
             outcome = ("unreadable" if file.fault else "unknown_type", None, None, None)
         else:
             known.add(file.md5)
-            written[source.name, file.file_id] = rows_kept(file, source)
+            written[file.md5] = (source.name, file.file_id), rows_kept(file, source)
             outcome = ("success", source.name, len(file.records), rows_kept(file, source))
         expected.append((file.file_id, file.md5, *outcome))
 
@@ -181,7 +196,7 @@ def test_inbox_load(spark, data_dir, tmp_path):
         for name in SOURCES
         for row in loader.cleaned(name).select("file_id").collect()
     ]
-    assert Counter(stored) == written
+    assert Counter(stored) == Counter(dict(written.values()))
     assert {row.input_md5 for row in loader.index.entries().collect()} == known
     logs = read_logs(tmp_path)
     logged = sorted((log["file_id"], log["status"]) for log in logs)
@@ -190,6 +205,102 @@ def test_inbox_load(spark, data_dir, tmp_path):
         assert ("error" in log) == (log["status"] not in ("success", "skipped_duplicate"))
 
 
+def any_date(text: str | None):
+    layouts = {
+        r"\d{4}-\d\d-\d\d": "%Y-%m-%d",
+        r"\d{4}-\d\d-\d\d \d\d:\d\d:[0-5]\d": "%Y-%m-%d %H:%M:%S",
+        r"\d{4}/\d\d/\d\d": "%Y/%m/%d",
+        r"\d\d/\d\d/\d{4}": "%d/%m/%Y",
+        r"\d\d-[A-Za-z]{3}-\d{4}": "%d-%b-%Y",
+    }
+    for pattern, layout in layouts.items():
+        if re.fullmatch(pattern, (text or "").strip(), re.ASCII):
+            with suppress(ValueError):
+                return datetime.strptime(text.strip(), layout).date()
+    return None
+
+
+def handed_on(data_dir: str, files: list[File]) -> list[dict]:
+    """The cleaned records of each content's last successful file, without null or blank values."""
+    known, latest, handed = processed_digests(data_dir), {}, []
+    for file in files:
+        source = next(filter(file.holds, file.candidates), None)
+        if source and (file.force_rerun or file.md5 not in known):
+            known.add(file.md5)
+            latest[file.md5] = file, source
+    for file, source in sorted(latest.values(), key=lambda entry: entry[0].file_id):
+        records = list(
+            file.values({name: source.types[name] for name in source.data_columns}).values()
+        )
+        for record in records if source.date_column else ():
+            record[source.date_column] = any_date(record[source.date_column])
+        others = [name for name in file.header if name and name not in source.data_columns]
+        extras = list(file.values(dict.fromkeys(others, "string")).values())
+        for number, row in sorted(kept_records(records, source).items()):
+            names = [name for name in ("state", "phone_number") if name in row]
+            row |= zip(names, standard_record(names, [row[name] for name in names]))
+            if "alc_code" in row:
+                row["alc_code"] = row["alc_code"] or "ALC-UNKNOWN"
+            row["extras"] = ";".join(
+                f"{name}={value or ''}" for name, value in extras[number - 1].items()
+            )
+            row.update(
+                file_id=file.file_id, record_no=number, file_type=source.name, input_md5=file.md5
+            )
+            handed.append({name: value for name, value in row.items() if value not in (None, "")})
+    return handed
+
+
+def test_files_are_handed_on_with_their_extras_and_all_dates(spark, data_dir, tmp_path):
+    handed = ingest.cleaned_csv_handoff(spark, data_dir, str(tmp_path))
+    expected = handed_on(data_dir, read_inbox(data_dir))
+    assert_rows(handed, [tuple(map(row.get, handed.columns)) for row in expected])
+    files = [parse_csv(path.read_bytes()) for path in tmp_path.glob("csv/*/*.csv")]
+    assert sum(len(file) - 1 for file in files) == len(expected)
+
+
+def test_report_movements_between_two_loads(spark, sample_dir, tmp_path):
+    lines = {
+        "lowest_completion_centres": "alc_code, NULL, completion_rate_pct",
+        "absent_fellows": "fellow_id, NULL, weeks_absent",
+        "attendance_trend": "geopolitical_zone, week_number::TEXT, total_fellows_present",
+        "certification_ranking": "state, track, certification_rate_pct",
+        "at_risk_fellows": "fellow_id, NULL, avg_survey_score",
+    }
+
+    def figures(files: list[File]) -> dict:
+        tables = {name: [] for name in SOURCES}
+        for row in handed_on(sample_dir, files):
+            source = SOURCES[row["file_type"]]
+            dates = {name: str(row[name]) for name in row.keys() & {source.date_column}}
+            tables[source.name].append(dict.fromkeys(source.data_columns) | row | dates)
+        folder = write_tables(tmp_path / str(len(files)), **tables)
+        return {
+            (name, subject, detail): figure
+            for name, line in lines.items()
+            for statement in [f"SELECT {line}::DOUBLE FROM ({getattr(sql, name.upper())})"]
+            for subject, detail, figure in rows_of(run_sql(statement, folder))
+        }
+
+    files = read_inbox(sample_dir)
+    first = list(takewhile(lambda file: file.listed_at < datetime(2024, 5, 20, 6), files))
+    before, after = figures(first), figures(files)
+    expected = [(*line, None, after[line], "entered") for line in after.keys() - before]
+    expected += [(*line, before[line], None, "left") for line in before.keys() - after]
+    for line in before.keys() & after:
+        movement = "same" if before[line] == after[line] else "changed"
+        expected.append((*line, before[line], after[line], movement))
+    assert_rows(reports.weekly_report_changes(spark, sample_dir, str(tmp_path / "store")), expected)
+
+    store = reports.movements.ReportStore(spark, str(tmp_path / "store"))
+    tables = [run_sql(f"FROM {name}", store.tables) for name in SOURCES]
+    inbox = spark.read.parquet(f"{sample_dir}/inbox_files.parquet")
+    store.run("second", inbox.where(inbox.file_id > first[-1].file_id))
+    assert_rows(store.compare("first", "second"), expected)
+    for name, table in zip(SOURCES, tables):
+        assert_rows(run_sql(f"FROM {name}", store.tables), table)
+
+
 def test_interrupted_archive_equals_an_uninterrupted_one(spark, data_dir):
     index = {digest: ("earlier", None, None) for digest in processed_digests(data_dir)}
     for file in read_inbox(data_dir):

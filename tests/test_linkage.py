@@ -92,7 +92,9 @@ def test_the_record_has_the_latest_contacts_however_many_there_are(spark, tmp_pa
         tmp_path, fellows_cohort=roster, roster_updates=updates, reflection_survey=survey
     )
     assert_rows(
-        matching.fellow_record_linkage(spark, data_dir).select("person_id", "phone_number", "email"),
+        matching.fellow_record_linkage(spark, data_dir).select(
+            "person_id", "phone_number", "email"
+        ),
         [(fid(1), "2348030000001", "a1@example.test"), (fid(2), "2349030000002", None)],
     )
 
@@ -100,7 +102,9 @@ def test_the_record_has_the_latest_contacts_however_many_there_are(spark, tmp_pa
 def test_a_contact_weighs_less_the_more_strangers_share_it():
     def reaching(people: float, persons: float) -> np.ndarray:
         chance, within = np.array([1, 0.02, 0.01]), np.array([1, 0.95, 0.9])
-        return sum(n * np.einsum("i,j,k", p, p, p) for n, p in ((people, chance), (persons, within)))
+        return sum(
+            n * np.einsum("i,j,k", p, p, p) for n, p in ((people, chance), (persons, within))
+        )
 
     tiers = [reaching(500, 500), reaching(5000, 100), reaching(10**7, 10)]
     private, office, help_desk, _ = match_model.match_probabilities(reaching(10**9, 700), tiers)

@@ -4,8 +4,11 @@ import inspect
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from rollbook import streaming
 from rollbook.plans import ingest, lookups, quality, reports
+from rollbook.session import fallback_settings
 
 READ_ONLY = [
     job
@@ -46,3 +49,35 @@ def test_csv_files_are_decoded_without_python(plan_of):
 
 def test_a_workbook_is_decoded_only_once(plan_of):
     assert len(re.findall(r"\(\d+\) ArrowEvalPython", plan_of(ingest.workbook_scan))) == 1
+
+
+def test_only_the_responses_of_silent_fellows_are_sorted(plan_of):
+    tree = plan_of(reports.at_risk_fellows).partition("\n\n")[0]
+    assert tree.rindex("SortAggregate") < tree.index("LeftSemi")
+
+
+@pytest.mark.parametrize(
+    "job", [ingest.ingest_inbox, ingest.ingest_resume, streaming.stream_inbox_dedup]
+)
+def test_the_bytes_of_files_are_never_shuffled(spark, awkward_dir, tmp_path, monkeypatch, job):
+    def shuffled_columns(plan) -> set[str]:
+        children = [plan.children().apply(place) for place in range(plan.children().size())]
+        own = plan.schema().fieldNames() if plan.nodeName() == "Exchange" else ()
+        return set(own).union(*map(shuffled_columns, children))
+
+    def write(writer, *arguments, **options):
+        plan = writer._df._jdf.queryExecution().executedPlan()
+        shuffled.update(
+            shuffled_columns(plan.initialPlan() if "Adaptive" in plan.nodeName() else plan)
+        )
+        parquet(writer, *arguments, **options)
+
+    for name in ("inbox_files.parquet", "processed_files.parquet"):
+        spark.read.parquet(f"{awkward_dir}/{name}").repartition(64).write.parquet(
+            f"{tmp_path}/{name}"
+        )
+    shuffled, parquet = set(), DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", write)
+    with fallback_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        job(spark, str(tmp_path))
+    assert "input_md5" in shuffled and "content" not in shuffled

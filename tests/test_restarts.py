@@ -6,13 +6,13 @@ from pathlib import Path
 import pytest
 
 from rollbook.plans.ingest.archive import Archive
-from rollbook.plans.ingest.index import ContentIndex
 from rollbook.plans.ingest.load import InboxLoader
 from rollbook.plans.merges.roster import PLACEMENT, StoredRoster
 from rollbook.plans.merges.sql import ROSTER_UPSERT
 from rollbook.plans.merges.survey import StoredSurvey
 from rollbook.schemas import INBOX, ROSTER, ROSTER_UPDATES, SURVEY
 from rollbook.sources.batches import BatchFolder, KeyedTable
+from rollbook.sources.content_index import ContentIndex
 from rollbook.sources.tables import read_tables, split_by_arrival
 from tests.builders import csv_bytes, fid, frame, read_logs, read_rows
 from tests.compare import assert_matches_sql, assert_rows, rows_of
@@ -74,13 +74,35 @@ def test_a_load_that_stops_before_the_index_is_repeated(spark, inbox, tmp_path,
         assert_rows(stored, [(1, 1), (1, 2), (2, 1), (2, 2)])
 
 
+def test_a_reload_replaces_the_rows_of_its_content(spark, inbox, tmp_path):
+    loader = InboxLoader(spark, str(tmp_path), hand_on=True)
+
+    def assert_each_content_once(*numbers_in_order: int) -> None:
+        stored = loader.table(SURVEY.name).orderBy("ingest_seq").select("fellow_id", "week")
+        assert_rows(
+            stored, [(fid(n), week) for n in numbers_in_order for week in (1, 2)], ordered=True
+        )
+        assert len(list(tmp_path.glob("csv/*/*.csv"))) == 2
+
+    loader.load(inbox)
+    written = {path for path in tmp_path.rglob("*") if "run_logs" not in path.parts}
+    loader.load(inbox)
+    assert {path for path in tmp_path.rglob("*") if "run_logs" not in path.parts} == written
+    loader.load(inbox.fillna({"force_rerun": True}))
+    assert_each_content_once(2, 1)
+    loader.index.forget(DIGESTS[1:])
+    loader.load(inbox)
+    assert_each_content_once(1, 2)
+
+
 def test_the_archive_skips_what_it_holds_until_that_is_forgotten(spark, inbox, tmp_path):
     archive = Archive(spark, str(tmp_path))
-    archive.write_new(inbox.where("file_id > 1"))
+    archive.load(inbox.where("file_id > 1"), stop_halfway=True)
     archive.load(inbox)
     archive.load(inbox)
     assert last_statuses(tmp_path) == ["skipped_duplicate"] * 3
     assert spark.read.parquet(str(tmp_path / "contents")).count() == 2
+    assert [path.name for path in tmp_path.glob("*/batch=*")] == ["batch=0"] * 2
 
     archive.index.forget(DIGESTS[1:])
     archive.load(inbox)

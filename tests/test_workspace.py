@@ -5,6 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from rollbook.cli import JOBS
 from rollbook.workspace import shared_folder, staged
 
 
@@ -24,3 +25,26 @@ def test_only_a_local_session_may_go_without_a_shared_folder():
     assert Path(shared_folder(session_without_a_shared_folder("local[2]"))).is_dir()
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(session_without_a_shared_folder("yarn"))
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "clean_roster",
+        "ingest_inbox",
+        "ingest_resume",
+        "survey_file_merge",
+        "similar_fellow_pairs",
+        "shared_contact_clusters",
+        "employer_name_groups",
+        "fellow_record_linkage",
+        "employer_recommendations",
+        "stream_daily_track_responses",
+    ],
+)
+def test_a_job_leaves_only_the_tables_that_its_result_reads(spark, awkward_dir, name):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("rollbook/*/_SUCCESS"))
+    read = " ".join(JOBS[name](spark, awkward_dir).inputFiles())
+    staged_tables = [mark.parent.name for mark in set(shared.glob("rollbook/*/_SUCCESS")) - before]
+    assert [table for table in staged_tables if table not in read] == []
