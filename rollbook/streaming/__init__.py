@@ -1,7 +1,8 @@
 """Structured Streaming jobs that keep tables current as rows and files arrive.
 
 Rows may come weeks late and must still count, so no job uses a watermark. State is kept per key,
-never per row of a key, and is aggregated before the shuffle.
+never per row of a key, and is aggregated before the shuffle. What must be remembered of single rows
+lies in tables beside the output.
 """
 
 from rollbook.streaming.attendance import stream_zone_attendance
