@@ -180,6 +180,10 @@ class Codec:
         self._database.from_arrow(vocabulary).create("vocabulary")
         self._database.from_arrow(merges).create("merges")
         self._byte_ids = self._query(BYTE_IDS)[0].to_numpy()
+        data, offsets = bytes_of(vocabulary["content"].combine_chunks())
+        inner = np.delete(np.arange(len(data)), offsets[:-1])
+        self._adjacent = np.zeros((256, 256), bool)
+        self._adjacent[data[inner - 1], data[inner]] = True
         self._split, self._cache = Splitter(_matcher), WordCache()
 
     def encode(self, texts: pa.Array) -> pa.Array:
@@ -205,13 +209,15 @@ class Codec:
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         data, offsets = bytes_of(words)
-        word, ids = owners(offsets).astype(np.int32), self._byte_ids[data]
+        # No token spans two bytes that stand side by side in none, so a word falls apart there.
+        bounds = np.union1d(offsets, np.flatnonzero(~self._adjacent[data[:-1], data[1:]]) + 1)
+        word, ids = owners(bounds).astype(np.int32), self._byte_ids[data]
         next_ids = np.roll(ids, -1)
-        next_ids[offsets[1:] - 1] = -1
+        next_ids[bounds[1:] - 1] = -1
         starts = np.arange(len(data), dtype=np.int32)
         rows = pa.table({"word": word, "start": starts, "id": ids, "next_id": next_ids})
 
-        long = (np.diff(offsets) > LONG_WORD_BYTES)[word]
+        long = (np.diff(bounds) > LONG_WORD_BYTES)[word]
         id_at = np.full(len(data), -1)
         for query, chosen in ((ENCODE_WORDS, ~long), (ENCODE_LONG_WORDS, long)):
             if chosen.any():
