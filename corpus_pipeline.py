@@ -41,13 +41,12 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     """
     wrapped = docs.select("doc_id", "text", "source", F.struct("*").dropFields("text").alias("row"))
     changed = F.col("removed_lines") > 0
-    cleaned = remove_boilerplate(wrapped, keep_first=True).where(
-        ~changed | F.col("text").rlike(r"\S")
-    )
     length = F.when(changed, F.length("text")).otherwise(F.col("row.n_chars"))
     updated = {"text": F.col("text"), "n_chars": length}
-    return cleaned.select(
-        [updated.get(name, F.col("row")[name]).alias(name) for name in docs.columns]
+    return (
+        remove_boilerplate(wrapped, keep_first=True)
+        .where(~changed | F.col("text").rlike(r"\S"))
+        .select([updated.get(name, F.col("row")[name]).alias(name) for name in docs.columns])
     )
 
 

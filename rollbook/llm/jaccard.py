@@ -191,12 +191,11 @@ class JaccardJoin:
         ends = np.array([left[rows], right[columns]])
         involved = np.bincount(ends.ravel(), minlength=len(tile)) > 0
         tile, pairs = tile.filter(involved), (np.cumsum(involved) - 1)[ends]
-        a, b = self._ascend(
-            tile["text"].combine_chunks(), pairs, lambda depth: first_shared(depth)[
-                rows, columns
-            ] < TREES
-        )
 
+        def met_at(depth: int) -> np.ndarray:
+            return first_shared(depth)[rows, columns] < TREES
+
+        a, b = self._ascend(tile["text"].combine_chunks(), pairs, met_at)
         nodes, links = tile["node"].to_numpy(), np.zeros(len(tile), np.int64)
         np.add.at(links, np.append(a, b), tile["copies"].to_numpy()[np.append(b, a)])
         roots = nodes[lowest_connected(a, b, len(nodes))]

@@ -53,17 +53,15 @@ def scan_licences(
         "licences": F.array_sort(F.array_distinct(confirmed.family)),
         "findings": F.col(found),
     }
-    return docs.withColumn(
-        found, computed_once(F.array_compact(findings))
-    ).withColumns(summary).drop(found)
+    scanned = docs.withColumn(found, computed_once(F.array_compact(findings)))
+    return scanned.withColumns(summary).drop(found)
 
 
 def words_of(text: Column) -> Column:
     """The words from which the model's n-grams are formed."""
     spelled = F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
-    return F.filter(
-        F.regexp_extract_all(spelled, F.lit(WORD), 0), lambda word: ~word.isin(*STOP_WORDS)
-    )
+    words = F.regexp_extract_all(spelled, F.lit(WORD), 0)
+    return F.filter(words, lambda word: ~word.isin(*STOP_WORDS))
 
 
 def ngrams_of(words: Column) -> Column:
@@ -103,9 +101,8 @@ def _finding(wording: Column, number: Column, model: LicenceModel, min_similarit
     openers = sorted({gram.split()[0] for gram in model.weights})
 
     def examine(words: Column) -> Column:
-        return F.when(
-            F.exists(words, lambda word: word.isin(openers)), let(ngrams_of(words), classify)
-        )
+        has_evidence = F.exists(words, lambda word: word.isin(openers))
+        return F.when(has_evidence, let(ngrams_of(words), classify))
 
     return let(words_of(wording), examine)
 

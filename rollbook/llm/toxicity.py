@@ -104,9 +104,8 @@ class _Reading:
         self.owners = np.searchsorted(words.offsets, starts, side="right") - 1
 
     def _triggered_lines(self) -> Iterator[tuple[int, int]]:
-        bounds = np.union1d(
-            self._words.offsets, np.flatnonzero(self._symbols == Symbol.LINE_END) + 1
-        )
+        after_line_ends = np.flatnonzero(self._symbols == Symbol.LINE_END) + 1
+        bounds = np.union1d(self._words.offsets, after_line_ends)
         triggers = np.flatnonzero(np.isin(self._symbols, TRIGGERS))
         ends = np.unique(np.searchsorted(bounds, triggers, side="right"))
         return zip(bounds[ends - 1].tolist(), bounds[ends].tolist())
