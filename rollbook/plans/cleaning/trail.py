@@ -41,9 +41,8 @@ def trace_changes(cleaner: Cleaner, raw: DataFrame, kept: DataFrame) -> DataFram
         "duplicate": matched.where(F.col(POSITION) != F.col("kept_seq")).drop("record"),
         rejection: raw.where(cleaner.rejects()).select(POSITION),
     }
-    return union_all(
-        rows.withColumn("action", F.lit(name)) for name, rows in by_action.items()
-    ).select(
+    actions = (rows.withColumn("action", F.lit(name)) for name, rows in by_action.items())
+    return union_all(actions).select(
         F.lit(cleaner.source.name).alias("source_table"),
         POSITION,
         F.coalesce("column_name", F.lit("")).alias("column_name"),

@@ -72,28 +72,13 @@ class InboxLoader:
         load = self.index.next_load()
 
         with Scratch() as scratch:
-            listed = scratch.stage(_list(inbox), "digests")
-            firsts = self._first_of_each_kind(listed)
-            wanted = union_all(
-                [firsts.where("any_forced OR NOT is_known"), listed.where("is_forced")]
-            )
-            opened = scratch.stage(_open(inbox, wanted), "opened-files", partition_by="file_type")
-            # The sources that have any file to load: four at most.
-            present = Observation()
-            judged = _judge(listed, firsts, opened).observe(
-                present, F.collect_set("file_type").alias("sources")
-            )
-            verdicts = scratch.stage(judged, "verdicts")
+            opened, verdicts, sources = self._examine(inbox, scratch)
             accepted = verdicts.where(F.col("status") == LOADED)
             chosen = opened.join(accepted, "file_id", "left_semi")
+            store = partial(self._store, chosen, load, scratch)
             # What an interrupted load left under this number has to be replaced, even by nothing.
-            sources = present.get["sources"]
-            stale = [
-                name for name in SOURCES if sources and load in self._cleaned_folder(name).numbers()
-            ]
-            stores = [
-                partial(self._store, name, chosen, load, scratch) for name in {*sources, *stale}
-            ]
+            stale = {name for name in SOURCES if load in self._cleaned_folder(name).numbers()}
+            stores = [partial(store, name) for name in sources | stale] if sources else []
             outcomes = stage(_with_findings(verdicts, run_together(self.spark, stores)), "outcomes")
             if sources and self.files:
                 self._hand_on(sources, opened, accepted, load)
@@ -113,19 +98,12 @@ class InboxLoader:
         ``by_load=False`` suits inboxes whose file ids go on from one load to the next. Only the
         files are ranked; no record is sorted.
         """
-        band = [F.col("load")] * by_load + [F.shiftright("file_id", 16)]
-        files = number_rows(
-            self.index.entries().dropna().withColumn("all", F.lit(0)),
-            ["all"],
-            band,
-            "file_id",
-            "rank",
-        )
+        band = [F.col("load") if by_load else F.lit(0), F.shiftright("file_id", 16)]
+        loaded = self.index.entries().dropna().withColumn("all", F.lit(0))
+        files = number_rows(loaded, ["all"], band, "file_id", "rank").drop("all")
         # A file is a single value of under 2 GB, so 31 bits can number its records.
         position = F.shiftleft("rank", 31) + F.col(POSITION)
-        return self._records_of(source_name, files).withColumn(POSITION, position).drop(
-            "all", "rank"
-        )
+        return self._records_of(source_name, files).withColumn(POSITION, position).drop("rank")
 
     def write_tables(self, data_dir: str) -> None:
         """Store all that has been loaded as a data folder for the reports."""
@@ -143,6 +121,16 @@ class InboxLoader:
         schema = ", ".join([_ORIGIN, SOURCES[name].cleaned_schema, *traces])
         return BatchFolder(self.spark, f"{self.output_dir}/cleaned/{name}", schema)
 
+    def _examine(self, inbox: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame, set[str]]:
+        """The files that had to be opened, each file's status, and the sources with any to load."""
+        listed = scratch.stage(_list(inbox), "digests")
+        firsts = self._first_of_each_kind(listed)
+        wanted = union_all([firsts.where("any_forced OR NOT is_known"), listed.where("is_forced")])
+        opened = scratch.stage(_open(inbox, wanted), "opened-files", partition_by="file_type")
+        found, sources = Observation(), F.collect_set("file_type").alias("sources")
+        verdicts = scratch.stage(_judge(listed, firsts, opened).observe(found, sources), "verdicts")
+        return opened, verdicts, set(found.get["sources"])
+
     def _first_of_each_kind(self, listed: DataFrame) -> DataFrame:
         """The first of the files that read alike, and whether the index knows their content."""
         firsts = listed.groupBy(*_ALIKE).agg(
@@ -150,7 +138,7 @@ class InboxLoader:
         )
         return has_activity(firsts, self.index.entries(), "input_md5", "is_known")
 
-    def _store(self, name: str, accepted: DataFrame, load: int, scratch: Scratch) -> DataFrame:
+    def _store(self, accepted: DataFrame, load: int, scratch: Scratch, name: str) -> DataFrame:
         """Write what the ``accepted`` files of one source hold, and return those files' audits."""
         cleaner, source, scope = self.cleaners[name], SOURCES[name], ["file_id"]
         files = accepted.where(F.col("file_type") == name)
@@ -163,7 +151,7 @@ class InboxLoader:
             set_aside.write(cleaner.quarantine(raw), load)
         return audit(cleaner, raw, stored, scope).select(*scope, "rows_out", "issues_found")
 
-    def _hand_on(self, names: list[str], opened: DataFrame, accepted: DataFrame, load: int) -> None:
+    def _hand_on(self, names: set[str], opened: DataFrame, accepted: DataFrame, load: int) -> None:
         last = accepted.groupBy("input_md5").agg(F.max("file_id").alias("file_id"))
         files = opened.drop("records").join(last, "file_id")
         self.files.write(files, {name: self._cleaned_folder(name).read([load]) for name in names})

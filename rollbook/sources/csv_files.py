@@ -58,7 +58,7 @@ def write_each(records: DataFrame, key: str, path: str, keep_others: bool = Fals
     """Write one CSV file per ``key``, to ``<path>/<key>=<value>``, in place of any earlier one.
 
     ``records`` has the key, a position and text ``fields``. A key's first record is its header, and
-    all of them have equally many fields and fit one task. Files of other keys are removed, unless
+    all of them have equally many fields and fit one task. The whole export is replaced, unless
     ``keep_others``. Spark's writer takes a fixed number of columns, so it runs once per width.
     """
     spark, width = records.sparkSession, F.col("width")
@@ -75,7 +75,8 @@ def write_each(records: DataFrame, key: str, path: str, keep_others: bool = Fals
         writer.options(**options, partitionOverwriteMode=mode).csv(path)
 
     with staged(records.withColumn("width", F.size("fields")), "csv-records", "width") as sized:
-        if not keep_others:
-            write(sized.limit(0), 1, "static")
         widths = [row.width for row in sized.select(width).distinct().collect()]
+        if not keep_others:
+            first = widths.pop() if widths else 1
+            write(sized.where(width == first), first, "static")
         run_together(spark, [partial(write, sized.where(width == n), n, "dynamic") for n in widths])

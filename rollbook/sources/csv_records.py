@@ -68,9 +68,8 @@ def _with_entry_state(stretches: DataFrame, in_order: WindowSpec) -> DataFrame:
 
 
 def _by_case(is_open: str, prefix: str = "") -> Column:
-    return F.when(F.col(is_open), F.col(f"{prefix}if_inside")).otherwise(
-        F.col(f"{prefix}if_outside")
-    )
+    outside, inside = (F.col(prefix + case) for case in _CASES)
+    return F.when(F.col(is_open), inside).otherwise(outside)
 
 
 def _lines(spark: SparkSession, path: str) -> DataFrame:
@@ -88,12 +87,10 @@ def _lines(spark: SparkSession, path: str) -> DataFrame:
     in_split = Window.partitionBy("file", "split").orderBy("row")
     so_far = in_split.rowsBetween(Window.unboundedPreceding, 0)
     filled = ~F.col("line").isin("", "\r")
+    counts = {f"records_{c}": F.count_if(filled & ~F.col(f"open_{c}")).over(so_far) for c in _CASES}
     return _with_entry_state(lines, in_split).withColumns(
         {
-            **{
-                f"records_{c}": F.count_if(filled & ~F.col(f"open_{c}")).over(so_far)
-                for c in _CASES
-            },
+            **counts,
             "is_utf8": F.bool_and(F.is_valid_utf8("line")).over(so_far),
             "is_last": F.lead("row").over(in_split).isNull(),
         }
@@ -138,14 +135,9 @@ def _records(lines: DataFrame, splits: DataFrame) -> DataFrame:
             "position": F.when(is_header, 0).otherwise(F.col("earlier_overall") + number),
         }
     )
-    is_part = continues | F.col("if_outside")
+    line, key, is_part = F.col("line"), ["file", "position"], continues | F.col("if_outside")
     parts = F.array_sort(F.collect_list(F.struct("split", "row", "line")))
-    joined = placed.where(is_part).groupBy("file", "position").agg(
-        F.array_join(parts["line"], "\n")
-    )
-    whole = placed.where(~is_part & ~F.col("line").isin("", "\r")).select(
-        "file", "position", "line"
-    )
-    line = F.col("line")
+    joined = placed.where(is_part).groupBy(key).agg(F.array_join(parts["line"], "\n"))
+    whole = placed.where(~is_part & ~line.isin("", "\r")).select(*key, line)
     record = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
     return whole.union(joined).select("position", csv_text.split_fields(record).alias("fields"))

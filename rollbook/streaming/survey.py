@@ -80,9 +80,8 @@ class DailyTrackResponses(StreamJob):
         )
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
-        return arrivals.where(
-            FELLOW_ID.is_valid() & F.col("response_timestamp").isNotNull()
-        ).select(
+        usable = FELLOW_ID.is_valid() & F.col("response_timestamp").isNotNull()
+        return arrivals.where(usable).select(
             "fellow_id",
             *(row_hash(self.table.data_columns, seed).alias(f"hash{seed}") for seed in (0, 1)),
             "survey_score",
