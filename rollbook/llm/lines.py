@@ -52,10 +52,7 @@ def remove_boilerplate(
     identity = [named(key).alias("id"), F.xxhash64(named(text)).alias("text_hash")]
     with Scratch() as scratch:
         lines = scratch.stage(_hashed_lines(docs, identity, text, site), "lines")
-        widespread = _widespread_lines(lines, min_sites, sketch_bits, scratch)
-        found = salted_join(
-            lines, widespread, _LINE, spread_by=["row", "number"], rows_per_slice=ROWS_PER_SLICE
-        )
+        found = _widespread(lines, min_sites, sketch_bits, scratch)
         if keep_first:
             found = found.where(~F.col("id").eqNullSafe(F.col("first_id")))
         losses = found.groupBy(*_DOCUMENT).agg(F.collect_set("number").alias("lost"))
@@ -89,27 +86,22 @@ def _hashed_lines(docs: DataFrame, identity: list[Column], text: str, site: str)
     )
 
 
-def _widespread_lines(
-    lines: DataFrame, min_sites: int, sketch_bits: int, scratch: Scratch
-) -> DataFrame:
-    """The lines with a spread of at least ``min_sites``, each with the lowest id that has it."""
+def _widespread(lines: DataFrame, min_sites: int, sketch_bits: int, scratch: Scratch) -> DataFrame:
+    """The rows of lines with a spread of ``min_sites`` or more, with the line's ``first_id``."""
     margin = math.ceil(_STANDARD_ERRORS * 1.04 / math.sqrt(2**sketch_bits) * min_sites)
     estimate = F.hll_sketch_estimate(F.hll_sketch_agg("site", sketch_bits))
     estimates = lines.groupBy(*_LINE).agg(estimate.alias("sites"), F.min("id").alias("first_id"))
     possible = scratch.stage(estimates.where(F.col("sites") >= min_sites - margin), "spreads")
-    certain = F.col("sites") > min_sites + margin
+    slicing = {"spread_by": ["row", "number"], "rows_per_slice": ROWS_PER_SLICE}
+    suspects = scratch.replace(lines, salted_join(lines, possible, _LINE, **slicing), "suspects")
 
     # A doubtful line may still be very common, on its few sites.
-    doubtful = salted_join(
-        lines,
-        possible.where(~certain).drop("sites"),
-        _LINE,
-        spread_by=["row", "number"],
-        rows_per_slice=ROWS_PER_SLICE,
-    )
-    counted = doubtful.groupBy(*_LINE, "first_id").agg(F.count_distinct("site").alias("sites"))
-    confirmed = counted.where(F.col("sites") >= min_sites)
-    return scratch.stage(possible.where(certain).unionByName(confirmed), "boilerplate")
+    certain = F.col("sites") > min_sites + margin
+    doubtful = suspects.where(~certain)
+    counted = doubtful.groupBy(*_LINE).agg(F.count_distinct("site").alias("exact"))
+    confirmed = counted.where(F.col("exact") >= min_sites)
+    settled = salted_join(doubtful, confirmed, _LINE, "left_semi", **slicing)
+    return suspects.where(certain).unionByName(settled)
 
 
 def _without_lines(text: Column, numbers: Column) -> Column:
