@@ -24,7 +24,7 @@ from rollbook.llm import minhash
 from rollbook.llm.arrays import lists_of, padded
 from rollbook.llm.columns import ROWS_PER_SLICE, named, text_of
 from rollbook.llm.minhash import DIGITS, TREES, bits_below, chance_to_meet
-from rollbook.llm.tasks import with_text_results
+from rollbook.llm.tasks import groups, with_text_results
 from rollbook.operators.components import connected_components, lowest_connected
 from rollbook.operators.joins import salted_join
 from rollbook.workspace import Scratch, stage
@@ -160,27 +160,30 @@ class JaccardJoin:
 
     def _verify(self, members: DataFrame, contents: DataFrame) -> DataFrame:
         """For each tile and ``node``, its number of ``links`` there and a ``root`` they lead to."""
+        tile = ["cell", "low", "high"]
 
-        def verify_tile(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            _, low, high = (part.as_py() for part in key)
-            return self._links_in(pa.Table.from_batches(batches), low, high)
+        def verify_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for (_, low, high), rows in groups(batches, tile):
+                yield from self._links_in(rows, low, high)
 
-        texts = contents.groupBy("digest").agg(F.first("text").alias("text"))
-        other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-        tiles = {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
+        # The tiles of a cell go to tasks in turn. A hash would give some tasks several large ones.
+        tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        turn = F.pmod(F.hash("cell") + F.expr("high * (high + 1) div 2 + low"), F.lit(tasks))
         return (
-            texts.join(members, "digest")
-            .withColumn("other", other)
-            .withColumns(tiles)
+            contents.groupBy("digest")
+            .agg(F.first("text").alias("text"))
+            .join(members, "digest")
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
             .drop("digest", "blocks", "other")
-            .groupBy("cell", *tiles)
-            .applyInArrow(verify_tile, "node long, root long, links long")
+            .repartitionById(tasks, turn.cast("int"))
+            .sortWithinPartitions(tile)
+            .mapInArrow(verify_tiles, "node long, root long, links long")
         )
 
     def _links_in(self, tile: pa.Table, low: int, high: int) -> Iterator[pa.RecordBatch]:
-        blocks, trees, leaves = tile["block"].to_numpy(), tile["trees"].to_numpy(), padded(
-            tile["leaves"]
-        )
+        blocks, trees = tile["block"].to_numpy(), tile["trees"].to_numpy()
+        leaves = padded(tile["leaves"])
         left, right = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
         first_shared = cache(partial(minhash.first_shared_trees, leaves[left], leaves[right]))
         # A pair belongs to the cell of the first subtree that it shares, so it is counted once.

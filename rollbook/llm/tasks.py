@@ -3,7 +3,8 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterator
-from itertools import pairwise
+from itertools import groupby, pairwise
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
@@ -47,6 +48,20 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     return (slice(first, end) for first, end in pairwise([*firsts, len(texts)]))
 
 
+def groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[list, pa.Table]]:
+    """The rows of each key in turn, from batches that are sorted by those numeric columns."""
+
+    def runs() -> Iterator[tuple[list, pa.RecordBatch]]:
+        for batch in filter(len, batches):
+            values = np.column_stack([batch[key].to_numpy() for key in keys])
+            changes = np.flatnonzero((values[1:] != values[:-1]).any(axis=1)) + 1
+            for start, end in pairwise([0, *changes, len(batch)]):
+                yield values[start].tolist(), batch[start:end]
+
+    for key, parts in groupby(runs(), itemgetter(0)):
+        yield key, pa.Table.from_batches(rows for _, rows in parts)
+
+
 def with_text_results(
     docs: DataFrame, text: str, start: Callable[[], TextWork], columns: str
 ) -> DataFrame:
