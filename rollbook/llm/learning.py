@@ -36,9 +36,8 @@ def logistic_regression(features: np.ndarray, labels: np.ndarray, prior: np.ndar
 
     def loss(weights: np.ndarray) -> float:
         logits = features @ weights
-        return np.sum(np.logaddexp(0, logits) - labels * logits) + np.sum(
-            (weights - prior) ** 2
-        ) / 2
+        misfit = np.sum(np.logaddexp(0, logits) - labels * logits)
+        return misfit + np.sum((weights - prior) ** 2) / 2
 
     weights = prior
     for _ in range(30):

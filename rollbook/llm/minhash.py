@@ -47,9 +47,8 @@ def shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 def leaves_of(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Each set's leaf in each tree."""
-    multipliers = np.random.RandomState(0).randint(
-        1 << 32, size=TREES * DIGITS, dtype=np.uint32
-    ) | 1
+    random = np.random.RandomState(0)
+    multipliers = random.randint(1 << 32, size=TREES * DIGITS, dtype=np.uint32) | 1
     values = (hashes >> np.uint64(32)).astype(np.uint32)
     minima = np.empty((len(multipliers), len(offsets) - 1), np.uint32)
     firsts = np.unique(offsets[:-1] // _SHINGLES_AT_ONCE, return_index=True)[1]

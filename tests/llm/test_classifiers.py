@@ -162,7 +162,6 @@ def test_the_temperature_undoes_overconfidence():
 )
 def test_held_out_accuracy_on_the_samples(spark, large_dir, query, label, rare, least_recall):
     scored = query(spark, large_dir).join(queries.read(spark, large_dir, "labels"), "doc_id")
-    truth, predicted = np.array(
-        rows_of(scored.where("held_out").select(label, "predicted"))
-    ).T == rare
+    outcomes = rows_of(scored.where("held_out").select(label, "predicted"))
+    truth, predicted = np.array(outcomes).T == rare
     assert truth[predicted].mean() >= 0.97 and predicted[truth].mean() >= least_recall

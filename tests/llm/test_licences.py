@@ -66,9 +66,8 @@ def test_paragraphs_of_a_long_text_and_a_prediction_without_confirmation(spark):
     body = prose(Random(0), 90_000)
     text = f"{fragment}\n{body}\nAll rights reserved.\n\nReleased under the ISC License."
     docs = documents(spark, [{"doc_id": None, "text": text}] * 2)
-    first, second = scan_licences(
-        docs.withColumns({"licences": F.lit(1), "found": F.lit(2)})
-    ).collect()
+    clashing = docs.withColumns({"licences": F.lit(1), "found": F.lit(2)})
+    first, second = scan_licences(clashing).collect()
     assert first == second and (first.licences, first.found) == (["ISC", "proprietary"], 2)
     found = [(finding.paragraph, finding.family, finding.confirmed) for finding in first.findings]
     assert found == [(0, "BSD", False), (2, "proprietary", True), (4, "ISC", True)]
