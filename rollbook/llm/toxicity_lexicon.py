@@ -41,9 +41,12 @@ def lowered_words(texts: pa.Array) -> Words:
 
 
 def terms_of(words: Words) -> Iterator[pa.Array]:
-    """The distinct words themselves, then their stems of each length: null unless they go on."""
+    """The distinct words themselves, then their stems of each length: null unless they go on.
+
+    The grammar's own words have no stems, or "loser" would bring suspicion on "loses".
+    """
     yield (spelled := words.distinct.cast(pa.string()))
-    lengths = pc.utf8_length(spelled)
+    lengths = pc.if_else(pc.is_in(spelled, pa.array(list(KNOWN_WORDS))), 0, pc.utf8_length(spelled))
     for length in STEM_LENGTHS:
         stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(spelled, 0, length), "*", "")
         yield pc.if_else(pc.greater(lengths, length), stems, None)

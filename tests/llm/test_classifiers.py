@@ -75,8 +75,9 @@ def test_clauses_decide_and_not_single_words(spark):
 
 def test_insults_are_learned_with_their_unseen_forms(spark):
     texts, marks = labelled_corpus()
+    texts = [text.replace("zorvum", "loser").replace("zorvak", "losers") for text in texts]
     scorer = ToxicityScorer.fit(documents(spark, texts), labels(spark, marks))
-    new = ["the zorvish bado of zorvel", "the bado of kilu", "you are not a zorvish"]
+    new = ["the zorvish bado of zorvel", "the bado loses and loses", "you are not a zorvish"]
     scored = scorer.score(documents(spark, new)).select("doc_id", F.col("score") >= 0.5)
     assert_rows(scored, [(0, True), (1, False), (2, False)])
 
