@@ -71,12 +71,18 @@ def _values(df: DataFrame, scope: Sequence[str]) -> list[str]:
     return [name for name in df.columns if name not in (POSITION, EXTRAS, *scope, *TRACES.values())]
 
 
+def _gathered(rows: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """A delivered file fits one task, so one shuffle by file serves all the counts that follow."""
+    return rows.repartition(*scope) if scope else rows
+
+
 def _arrivals(cleaner: Cleaner, raw: DataFrame, scope: Sequence[str]) -> DataFrame:
     # Equal rows are counted by 128 bits of hash, so that the table isn't shuffled a second time.
     digest = [row_hash(_values(raw, scope), seed).alias(f"hash{seed}") for seed in (0, 1)]
     rejected, copies = F.col("rejected"), F.col("count")
     return (
-        raw.groupBy(*scope, *digest, cleaner.rejects().alias("rejected"))
+        _gathered(raw.select(*scope, *digest, cleaner.rejects().alias("rejected")), scope)
+        .groupBy(*scope, "hash0", "hash1", rejected)
         .count()
         .groupBy(*scope)
         .agg(
@@ -111,7 +117,8 @@ def _survivors(traced: DataFrame, flaws: dict[str, Column], scope: Sequence[str]
     if TRACES["state"] in traced.columns:
         figures["states_before"] = F.count_distinct(TRACES["state"])
         figures["states_after"] = F.count_distinct("state")
-    return traced.groupBy(*scope).agg(*(figure.alias(name) for name, figure in figures.items()))
+    named = (figure.alias(name) for name, figure in figures.items())
+    return _gathered(traced, scope).groupBy(*scope).agg(*named)
 
 
 def _issue(name: str, **figures: Column) -> Column:

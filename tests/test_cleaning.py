@@ -184,10 +184,9 @@ def test_applying_the_trail_to_the_raw_tables_gives_the_cleaned_ones(spark, data
         changes = [change for change in trail if change.source_table == name]
         for change in changes:
             if change.action == "changed":
-                assert rows[change.ingest_seq][
-                    change.column_name
-                ] == change.old_value != change.new_value
-                rows[change.ingest_seq][change.column_name] = change.new_value
+                row = rows[change.ingest_seq]
+                assert row[change.column_name] == change.old_value != change.new_value
+                row[change.column_name] = change.new_value
             else:
                 del rows[change.ingest_seq]
         assert all(
