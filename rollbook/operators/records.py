@@ -27,13 +27,15 @@ RESPONSE_ORDER = ("response_timestamp", POSITION)
 RETURN_KEY = ("alc_code", "week_number", "facilitator_name")
 
 
-def roster_order(keep: Keep, enrolled: Column) -> list[ColumnOrName]:
+def roster_order(keep: Keep, enrolled: Column | None = None) -> list[ColumnOrName]:
     """The order in which a fellow's rows are preferred: as they arrived, or by enrolment date.
 
-    By enrolment date, a row without a real date comes first.
+    By enrolment date, a row without a real date comes first. The date is ``enrolled``, if that is
+    read in another way than as ``yyyy-MM-dd``.
     """
     if keep not in ("first", "earliest"):
         raise ValueError(f"keep must be 'first' or 'earliest', not {keep!r}")
+    enrolled = iso_date("enrollment_date") if enrolled is None else enrolled
     return [POSITION] if keep == "first" else [enrolled, POSITION]
 
 
@@ -47,8 +49,7 @@ def one_row_per_fellow(
     valid = roster.where(id_format.is_valid())
     if not columns:
         return valid.select("fellow_id").distinct()
-    preferred = roster_order(keep, iso_date("enrollment_date"))
-    order = {f"_order{place}": value for place, value in enumerate(preferred)}
+    order = {f"_order{place}": value for place, value in enumerate(roster_order(keep))}
     narrow = valid.select("fellow_id", *columns, *order.values())
     named = narrow.toDF("fellow_id", *columns, *order)
     return first_per_key(named, ["fellow_id"], list(order)).drop(*order)

@@ -3,7 +3,7 @@
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook.operators.joins import has_activity, salted_join
@@ -127,9 +127,8 @@ class InboxLoader:
         firsts = self._first_of_each_kind(listed)
         wanted = union_all([firsts.where("any_forced OR NOT is_known"), listed.where("is_forced")])
         opened = scratch.stage(_open(inbox, wanted), "opened-files", partition_by="file_type")
-        found, sources = Observation(), F.collect_set("file_type").alias("sources")
-        verdicts = scratch.stage(_judge(listed, firsts, opened).observe(found, sources), "verdicts")
-        return opened, verdicts, set(found.get["sources"])
+        verdicts = scratch.stage(_judge(listed, firsts, opened), "verdicts")
+        return opened, verdicts, set(verdicts.agg(F.collect_set("file_type")).first()[0])
 
     def _first_of_each_kind(self, listed: DataFrame) -> DataFrame:
         """The first of the files that read alike, and whether the index knows their content."""

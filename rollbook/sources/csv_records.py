@@ -5,7 +5,7 @@ lines before it, so each split is worked through for both cases. A pass over the
 settles which case holds, and how many records came before. Damage is found at any file size.
 """
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rollbook.schemas import InputError
@@ -26,29 +26,19 @@ def read_records(spark: SparkSession, path: str, scratch: Scratch) -> tuple[list
     """
     with Scratch() as reading:
         lines = reading.stage(_lines(spark, path), "lines")
-        splits, damage = _splits(lines), Observation()
-        fault = F.when(F.col("fault").isNotNull(), F.struct("file", "fault"))
-        splits = reading.stage(splits.observe(damage, F.min(fault).alias("first")), "splits")
-        if first := damage.get["first"]:
-            raise InputError(f"{first.file}: {FAULT_MESSAGES[first.fault]}")
-
-        header, shape = F.to_json(F.when(F.col("position") == 0, F.col("fields"))), Observation()
-        records = _records(lines, splits).observe(
-            shape,
-            F.from_json(F.min(header), "array<string>").alias("header"),
-            (F.min(header) != F.max(header)).alias("headers_differ"),
-            F.max(F.size("fields")).alias("width"),
-        )
-        records = scratch.stage(records, "records").where("position > 0")
-    names = list(shape.get["header"] or [])
-    if shape.get["headers_differ"]:
-        raise InputError(
-            f"The files at {path} have different headers. Load them through the inbox."
-        )
-    if names and shape.get["width"] > len(names):
+        splits = reading.stage(_splits(lines), "splits")
+        if damaged := splits.dropna(subset="fault").orderBy("file", "fault").first():
+            raise InputError(f"{damaged.file}: {FAULT_MESSAGES[damaged.fault]}")
+        stored = scratch.stage(_records(lines, splits), "records")
+    header = F.when(F.col("position") == 0, F.col("fields"))
+    names, others, width = stored.agg(F.min(header), F.max(header), F.max(F.size("fields"))).first()
+    if names != others:
+        raise InputError(f"The files at {path} have different headers. Load them as an inbox.")
+    records = stored.where("position > 0")
+    if names and width > len(names):
         (first_long,) = records.where(F.size("fields") > len(names)).agg(F.min("position")).first()
         raise InputError(f"Record {first_long} has more fields than the header.")
-    return names, records
+    return names or [], records
 
 
 def _with_entry_state(stretches: DataFrame, in_order: WindowSpec) -> DataFrame:
