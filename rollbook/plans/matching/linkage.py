@@ -22,14 +22,17 @@ from rollbook.functions.text import letters, normalise_label, strip
 from rollbook.operators.components import connected_components
 from rollbook.operators.joins import salted_join, with_group_totals
 from rollbook.plans.matching import match_model
-from rollbook.plans.matching.contacts import distinct_contacts
 from rollbook.schemas import POSITION, ROSTER, ROSTER_UPDATES, SURVEY
 from rollbook.sources.tables import read_tables, union_all
 from rollbook.workspace import Scratch, run_together, stage
 
 MATCH_THRESHOLD = 0.9
 
-_DETAILS = ("first_name", "last_name", "state", "alc_code", "phone_number", "email")
+# Rows of the roster were written before the programme, answers during it, and updates after it.
+_BEFORE, _DURING, _AFTER = range(3)
+
+_CONTACTS = ("phone_number", "email")
+_DETAILS = ("first_name", "last_name", "state", "alc_code", *_CONTACTS)
 _FIELDS = ("first", "last", "place")
 _SEPARATOR = "\N{INFORMATION SEPARATOR ONE}"
 
@@ -39,28 +42,21 @@ def _key(*parts: Column | str) -> Column:
     return F.concat(*(piece for part in parts for piece in (part, F.lit(_SEPARATOR))))
 
 
-def _all_rows(roster: DataFrame, updates: DataFrame, survey: DataFrame) -> DataFrame:
-    """The rows of valid ids with their ``recency``: roster, then survey, then updates."""
-    times = [
-        (roster, F.lit(None)),
-        (survey, F.col("response_timestamp")),
-        (updates, F.col("export_date")),
-    ]
+def _dated(rows: DataFrame, era: int, time: Column) -> DataFrame:
+    """The rows of valid ids, with the id's number as ``node`` and with their ``recency``."""
+    recency = F.struct(F.lit(era).alias("era"), time.cast("timestamp_ntz").alias("time"), POSITION)
+    valid = rows.where(FELLOW_ID.is_valid())
+    return valid.withColumns({"node": FELLOW_ID.number(), "recency": recency})
+
+
+def _records(roster: DataFrame, updates: DataFrame) -> DataFrame:
     return union_all(
-        rows.withColumns(
-            {
-                "recency": F.struct(
-                    F.lit(era).alias("era"), time.cast("timestamp_ntz").alias("time"), POSITION
-                ),
-                "is_record": F.lit(rows is not survey),
-            }
-        )
-        for era, (rows, time) in enumerate(times)
-    ).where(FELLOW_ID.is_valid())
+        [_dated(roster, _BEFORE, F.lit(None)), _dated(updates, _AFTER, F.col("export_date"))]
+    )
 
 
-def build_profiles(roster: DataFrame, updates: DataFrame, survey: DataFrame) -> DataFrame:
-    """For each id of the roster and updates, the latest ``value`` and ``recency`` of each detail.
+def build_profiles(roster: DataFrame, updates: DataFrame) -> DataFrame:
+    """For each id, the latest ``value`` of each detail, with its ``recency``.
 
     ``first``, ``last`` and ``place`` hold what must be equal at each level of agreement. Names are
     close if they sound alike, and places if they are in one state.
@@ -70,42 +66,42 @@ def build_profiles(roster: DataFrame, updates: DataFrame, survey: DataFrame) ->
         "last_name": strip("last_name"),
         "state": normalise_label("state"),
         "alc_code": F.when(is_centre(), F.upper(strip("alc_code"))),
-        "phone_number": usable_phone(),
-        "email": usable_email(),
-    }
-    dated = {
-        name: F.when(F.col(name) != "", F.struct("recency", F.col(name).alias("value")))
-        for name in given
     }
+    latest = (
+        F.max(F.when(value != "", F.struct("recency", value.alias("value")))).alias(name)
+        for name, value in zip(given, map(F.col, given))
+    )
     first, last, nothing = letters("first_name.value"), letters("last_name.value"), F.lit("")
     levels = {
         "first": F.array(nothing, F.soundex(first), first),
         "last": F.array(nothing, F.soundex(last), last),
         "place": F.array(nothing, "state.value", _key("state.value", "alc_code.value")),
     }
-    return (
-        _all_rows(roster, updates, survey)
-        .withColumns(given)
-        .groupBy(FELLOW_ID.number().alias("node"))
-        .agg(
-            F.bool_or("is_record").alias("has_record"),
-            *(F.max(dated[name]).alias(name) for name in _DETAILS),
-        )
-        .where("has_record")
-        .withColumns(levels)
-    )
+    details = _records(roster, updates).withColumns(given).groupBy("node").agg(*latest)
+    return details.withColumns(levels)
 
 
-def _sharers(profiles: DataFrame, contacts: DataFrame) -> DataFrame:
-    """Each id with each contact that others hold too, and that contact's ``tier``.
+def _weighed_contacts(rows: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each id's contacts with their ``kind``, their last use, and a ``tier`` if others hold them.
 
     Tier 0 has up to ten holders, tier 1 up to a hundred, and so on.
     """
+    usable = F.posexplode(F.array(usable_phone(), usable_email())).alias("kind", "contact")
+    uses = rows.select("node", "recency", usable).dropna(subset="contact")
+    last_uses = uses.groupBy("node", "kind", "contact").agg(F.max("recency").alias("recency"))
+    contacts = scratch.stage(last_uses, "contacts")
     holders = contacts.groupBy("contact").count().where("count > 1")
     tiers = holders.select("contact", F.floor(F.log10(F.col("count") - 1)).alias("tier"))
-    shared = salted_join(contacts, tiers, ["contact"], spread_by=["node"])
-    compared = profiles.select("node", *_FIELDS)
-    return salted_join(shared, compared, ["node"], spread_by=["contact"], sized_like=contacts)
+    weighed = salted_join(contacts, tiers, ["contact"], "left", spread_by=["node"])
+    return scratch.replace(contacts, weighed, "contacts")
+
+
+def _best_contacts(contacts: DataFrame) -> DataFrame:
+    """Each id's latest phone and address. A help desk's counts only if the id gave none rarer."""
+    rarity = -F.coalesce("tier", F.lit(0))
+    choice = F.struct(rarity.alias("rarity"), "recency", F.col("contact").alias("value"))
+    best = (F.max(F.when(F.col("kind") == kind, choice)) for kind in range(len(_CONTACTS)))
+    return contacts.groupBy("node").agg(*best).toDF("node", *_CONTACTS)
 
 
 def _keyed(profiles: DataFrame, patterns: Sequence[match_model.Pattern]) -> DataFrame:
@@ -156,13 +152,18 @@ def link_fellows(
 ) -> DataFrame:
     """Every id with its person: their lowest id, their number of ids and their merged record.
 
-    Each value of the record is the latest usable one in any row of any of the person's ids.
+    Each value of the record is the latest usable one in any row of any of the person's ids, except
+    that a contact which many hold yields to a personal one.
     """
-    profiles = stage(build_profiles(roster, updates, survey), "profiles")
-    ids = profiles.select("node", *_DETAILS)
+    answers = _dated(survey, _DURING, F.col("response_timestamp"))
     with Scratch() as scratch:
-        contacts = scratch.stage(distinct_contacts(_all_rows(roster, updates, survey)), "contacts")
-        sharers = scratch.stage(_sharers(profiles, contacts), "sharers")
+        contacts = _weighed_contacts(union_all([_records(roster, updates), answers]), scratch)
+        profiles = build_profiles(roster, updates).join(_best_contacts(contacts), "node", "left")
+        profiles = stage(profiles, "profiles")
+        ids, compared = profiles.select("node", *_DETAILS), profiles.select("node", *_FIELDS)
+        shared = contacts.select("node", "contact", "tier").dropna()
+        sharers = salted_join(shared, compared, ["node"], spread_by=["contact"])
+        sharers = scratch.stage(sharers, "sharers")
         components = connected_components(find_links(profiles, sharers, threshold), scratch=scratch)
         persons = stage(ids.join(components, "node"), "persons")
     linked = with_group_totals(

@@ -8,7 +8,7 @@ import pytest
 
 from rollbook.plans import matching
 from rollbook.plans.matching import linkage, match_model
-from rollbook.schemas import ROSTER, ROSTER_UPDATES, SURVEY
+from rollbook.schemas import ROSTER, ROSTER_UPDATES
 from rollbook.sources.tables import read_tables
 from tests.builders import fid, write_tables
 from tests.compare import assert_rows
@@ -87,6 +87,7 @@ def test_ids_of_one_person_are_merged_and_relatives_kept_apart(spark, population
 def test_the_record_has_the_latest_contacts_however_many_there_are(spark, tmp_path):
     roster = [{"fellow_id": fid(n), "phone_number": f"0803000000{n}"} for n in (1, 2)]
     survey = [{"fellow_id": fid(1), "email": f"a{n}@example.test"} for n in range(30, 0, -1)]
+    survey += [{"fellow_id": fid(n), "phone_number": HELP_DESK} for n in range(1, 20)]
     updates = [{"fellow_id": fid(2), "phone_number": phone} for phone in ("09030000002", "junk")]
     data_dir = write_tables(
         tmp_path, fellows_cohort=roster, roster_updates=updates, reflection_survey=survey
@@ -112,7 +113,7 @@ def test_a_contact_weighs_less_the_more_strangers_share_it():
 
 
 def test_group_counts_equal_comparing_every_pair(spark, awkward_dir):
-    tables = read_tables(spark, awkward_dir, ROSTER, ROSTER_UPDATES, SURVEY)
+    tables = read_tables(spark, awkward_dir, ROSTER, ROSTER_UPDATES)
     profiles = linkage.build_profiles(*tables).selectExpr("node", "first", "last", "place")
     expected = np.zeros(match_model.SHAPE)
     for (_, *one), (_, *other) in combinations(profiles.collect(), 2):
