@@ -143,11 +143,12 @@ class InboxLoader:
         files = accepted.where(F.col("file_type") == name)
         raw = scratch.stage(records_with_extras(files, source, keep=scope), "records")
         traced = cleaner.traced(raw, scope).sortWithinPartitions(*scope)
-        stored = self._cleaned_folder(name).write(traced, load)
+        writes = [partial(self._cleaned_folder(name).write, traced, load)]
         if cleaner.quarantine_issue:
             schema = f"{_ORIGIN}, {source.schema}, quarantine_reason string"
             set_aside = BatchFolder(self.spark, f"{self.output_dir}/quarantine/{name}", schema)
-            set_aside.write(cleaner.quarantine(raw), load)
+            writes.append(lambda: set_aside.write(cleaner.quarantine(raw), load))
+        stored = run_together(self.spark, writes)[0]
         return audit(cleaner, raw, stored, scope).select(*scope, "rows_out", "issues_found")
 
     def _hand_on(self, names: set[str], opened: DataFrame, accepted: DataFrame, load: int) -> None:
