@@ -4,11 +4,12 @@
 2. The tries are cut into subtrees at the shortest prefix that the target recall can ever need.
    Subtrees with much the same members go to one *cell*, so a text travels about once, and not once
    per tree or per partner.
-3. A large cell is cut into blocks, and a task gets two of them. There each text looks up its whole
-   labels in the sorted tries, verifies what it meets exactly, and shortens its prefixes for as long
-   as its estimated recall is below the target. A task returns a count and one link per text, never
-   the pairs.
-4. Connected components of those links are the classes.
+3. In a very large cell, one linear pass verifies a whole *crowd* of near copies at once.
+4. A large cell is cut into blocks, and a task gets two of them, unless both are of its crowd. There
+   each text looks up its whole labels in the sorted tries, verifies what it meets exactly, and
+   shortens its prefixes for as long as its estimated recall is below the target. A task returns a
+   count and one link per text, never the pairs.
+5. Connected components of those links are the classes.
 """
 
 from collections.abc import Callable, Iterator
@@ -20,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.llm import minhash
+from rollbook.llm import crowds, minhash
 from rollbook.llm.arrays import lists_of, padded
 from rollbook.llm.columns import ROWS_PER_SLICE, named, text_of
 from rollbook.llm.minhash import DIGITS, TREES, bits_below, chance_to_meet
@@ -39,8 +40,8 @@ class JaccardJoin:
     of all links that is found is expected to be ``target_recall`` or more.
 
     A block holds about ``block_texts`` texts or ``block_bytes`` bytes, whichever is less. That
-    bounds a task's memory. The time to count the links within a group of different texts grows
-    with the square of its size, and is spread evenly over tasks.
+    bounds a task's memory. The crowd in a large group of near copies takes linear time. Each text
+    of the group that is outside it is compared with all the others, spread evenly over tasks.
     """
 
     threshold: float = 0.8
@@ -60,14 +61,14 @@ class JaccardJoin:
         has a null id. An empty table gives no rows.
         """
         with Scratch() as scratch:
-            rows, texts = self._classified(docs, scratch)
+            rows, texts = self._classified(docs, crowds.all_similar, scratch)
             joined = _spread_join(rows, texts, "digest", spread_by="row")
             return stage(joined.select("doc_id", "class_id", "n_links"), "classes")
 
     def representatives(self, docs: DataFrame) -> DataFrame:
         """One whole row of each class: that with the lowest id, or any of those that tie."""
         with Scratch() as scratch:
-            texts = self._classified(docs, scratch)[1]
+            texts = self._classified(docs, crowds.all_connected, scratch)[1]
             kept = stage(texts.where("represents").select("digest"), "representatives")
         copies = docs.select(
             self._digest(), F.struct("*").alias("row"), named(self.key).alias("key")
@@ -78,8 +79,13 @@ class JaccardJoin:
     def _digest(self) -> Column:
         return F.unhex(F.md5(text_of(self.text))).alias("digest")
 
-    def _classified(self, docs: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
-        """Each row's digest, and each digest's ``class_id``, ``n_links`` and ``represents``."""
+    def _classified(
+        self, docs: DataFrame, test: crowds.Test, scratch: Scratch
+    ) -> tuple[DataFrame, DataFrame]:
+        """Each row's digest, and each digest's ``class_id``, ``n_links`` and ``represents``.
+
+        All texts of a crowd, which ``test`` picks, count as linked to each other.
+        """
         contents = docs.select(
             named(self.key).alias("doc_id"), text_of(self.text).alias("text"), self._digest()
         )
@@ -94,7 +100,7 @@ class JaccardJoin:
         texts = scratch.stage(folded, "texts")
 
         with Scratch() as search:
-            found = scratch.stage(self._verify(self._blocks(texts, search), contents), "links")
+            found = scratch.stage(self._search(texts, contents, test, search), "links")
 
         ends = found.select(F.col("node").alias("node_a"), F.col("root").alias("node_b"))
         degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
@@ -127,8 +133,34 @@ class JaccardJoin:
     def _shortest_prefix(self) -> int:
         return minhash.depth_for(self.threshold, self.target_recall)
 
-    def _blocks(self, texts: DataFrame, scratch: Scratch) -> DataFrame:
-        """The members of each cell, with their block and the ``trees`` that bring them there."""
+    def _search(
+        self, texts: DataFrame, contents: DataFrame, test: crowds.Test, scratch: Scratch
+    ) -> DataFrame:
+        """Rows of a ``node``, some of its ``links``, and a ``root`` that those lead to."""
+        members = self._members(texts, scratch)
+        distinct = contents.groupBy("digest").agg(F.first("text").alias("text"))
+        candidates = scratch.stage(distinct.join(members, "digest", "left_semi"), "candidates")
+        alone = members.withColumn("crowd", F.lit(None).cast("long"))
+        blocks = scratch.stage(self._in_blocks(alone, settled=F.lit(False)), "blocks")
+        crowded = blocks.where(F.col("blocks") >= crowds.MIN_BLOCKS)
+        if crowded.isEmpty():
+            return self._verify(blocks, candidates)
+
+        def passes(some: pa.Array, jurors: np.ndarray) -> np.ndarray:
+            return test(self._sets(some), jurors, self.threshold)
+
+        gathered = scratch.stage(crowds.find_crowds(crowded, candidates, passes), "crowds")
+        members = members.join(gathered.select("node", "crowd"), "node", "left")
+        members = scratch.stage(members, "crowd-members")
+        largest = members.groupBy("cell").agg(F.mode("crowd", True).alias("largest"))
+        regrouped = _spread_join(members, largest, "cell", spread_by="node")
+        settled = F.coalesce(F.col("crowd") == F.col("largest"), F.lit(False))
+        regrouped = scratch.replace(members, regrouped, "regrouped")
+        blocks = scratch.replace(blocks, self._in_blocks(regrouped, settled), "blocks")
+        return self._verify(blocks, candidates).unionByName(_links_within(gathered))
+
+    def _members(self, texts: DataFrame, scratch: Scratch) -> DataFrame:
+        """The members of each cell, with the ``trees`` that bring them there."""
         leaves = texts.select("node", F.posexplode("leaves").alias("tree", "leaf"))
         prefix = F.shiftright("leaf", bits_below(self._shortest_prefix))
         leaves = leaves.select("node", "tree", prefix.alias("prefix"))
@@ -151,14 +183,29 @@ class JaccardJoin:
             .agg(F.bit_or("trees").alias("trees"))
             .join(texts.drop("first_id"), "node")
         )
-        members = scratch.stage(members, "members")
-        load = F.greatest(F.count("*") / self.block_texts, F.sum("bytes") / self.block_bytes)
-        sizes = members.groupBy("cell").agg(F.ceil(load).alias("blocks"))
-        sized = _spread_join(members, sizes, "cell", spread_by="node")
-        block = F.pmod(F.xxhash64("node"), "blocks")
-        return scratch.stage(sized.withColumn("block", block).drop("bytes"), "blocks")
-
-    def _verify(self, members: DataFrame, contents: DataFrame) -> DataFrame:
+        return scratch.stage(members, "members")
+
+    def _in_blocks(self, members: DataFrame, settled: Column) -> DataFrame:
+        """Each member's ``block``, and how many of its cell's first ``blocks`` it has to meet.
+
+        The ``settled`` members need not meet each other, and get the last blocks to themselves.
+        """
+
+        def blocks_for(chosen: Column) -> Column:
+            count, size = F.count_if(chosen), F.sum(F.when(chosen, F.col("bytes")))
+            return F.ceil(F.greatest(count / self.block_texts, size / self.block_bytes))
+
+        sizes = members.groupBy("cell").agg(
+            blocks_for(~settled).alias("front"), blocks_for(settled).alias("back")
+        )
+        sized = _spread_join(members, sizes.where("front > 0"), "cell", spread_by="node")
+        front, back, lot = F.col("front"), F.col("back"), F.xxhash64("node")
+        block = F.when(settled, front + F.pmod(lot, back)).otherwise(F.pmod(lot, front))
+        blocks = F.when(settled, front).otherwise(front + back)
+        kept = ["cell", "node", "digest", "copies", "leaves", "trees", "crowd"]
+        return sized.select(*kept, block.alias("block"), blocks.alias("blocks"))
+
+    def _verify(self, members: DataFrame, candidates: DataFrame) -> DataFrame:
         """For each tile and ``node``, its number of ``links`` there and a ``root`` they lead to."""
         tile = ["cell", "low", "high"]
 
@@ -170,9 +217,7 @@ class JaccardJoin:
         tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         turn = F.pmod(F.hash("cell") + F.expr("high * (high + 1) div 2 + low"), F.lit(tasks))
         return (
-            contents.groupBy("digest")
-            .agg(F.first("text").alias("text"))
-            .join(members, "digest")
+            candidates.join(members, "digest")
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
             .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
             .drop("digest", "blocks", "other")
@@ -188,6 +233,8 @@ class JaccardJoin:
         first_shared = cache(partial(minhash.first_shared_trees, leaves[left], leaves[right]))
         # A pair belongs to the cell of the first subtree that it shares, so it is counted once.
         ours = (trees[left, None] >> first_shared(self._shortest_prefix) & 1).astype(bool)
+        crowd = tile["crowd"].fill_null(-1).to_numpy()
+        ours &= (crowd[left, None] != crowd[right]) | (crowd[right] < 0)
         rows, columns = np.nonzero(np.triu(ours, 1) if low == high else ours)
         if not len(rows):
             return
@@ -204,6 +251,9 @@ class JaccardJoin:
         roots = nodes[lowest_connected(a, b, len(nodes))]
         yield pa.record_batch({"node": nodes, "root": roots, "links": links}).filter(links > 0)
 
+    def _sets(self, texts: pa.Array) -> minhash.ShingleSets:
+        return minhash.ShingleSets(*minhash.shingles(texts, self.width))
+
     def _ascend(
         self, texts: pa.Array, pairs: np.ndarray, met_at: Callable[[int], np.ndarray]
     ) -> np.ndarray:
@@ -212,7 +262,7 @@ class JaccardJoin:
         A link that was found with some chance stands for ``1 / chance`` links, which gives a text's
         recall. One link just at the threshold is assumed, so that finding few proves nothing.
         """
-        sets = minhash.ShingleSets(*minhash.shingles(texts, self.width))
+        sets = self._sets(texts)
         similarity, searching = np.full(pairs.shape[1], np.nan), np.ones(len(texts), bool)
         for depth in range(DIGITS, self._shortest_prefix - 1, -1):
             wanted = np.isnan(similarity) & searching[pairs].any(axis=0)
@@ -229,5 +279,12 @@ class JaccardJoin:
         return pairs[:, similarity >= self.threshold]
 
 
+def _links_within(gathered: DataFrame) -> DataFrame:
+    """Link each text of a crowd to the rows of all its other texts."""
+    totals = gathered.groupBy("crowd").agg(F.min("node"), F.sum("copies"))
+    joined = _spread_join(gathered, totals.toDF("crowd", "root", "rows"), "crowd", spread_by="node")
+    return joined.select("node", "root", (F.col("rows") - F.col("copies")).alias("links"))
+
+
 def _spread_join(facts: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> DataFrame:
     return salted_join(facts, lookup, [key], spread_by=[spread_by], rows_per_slice=ROWS_PER_SLICE)

@@ -106,19 +106,26 @@ class ShingleSets:
         new_shingle = np.append(True, hashes[1:] != hashes[:-1])
         distinct = new_shingle | np.append(True, sets[1:] != sets[:-1])
         sets, new_shingle = sets[distinct], new_shingle[distinct]
-        self._sizes = np.bincount(sets)
+        self.sizes = np.bincount(sets)
 
         shared = ~(new_shingle & np.append(new_shingle[1:], True))
         bits = np.cumsum(new_shingle[shared], dtype=np.uint64)
-        self._bitmaps = np.zeros((len(self._sizes), int(bits.max(initial=0)) // 64 + 1), np.uint64)
+        self._bitmaps = np.zeros((len(self.sizes), int(bits.max(initial=0)) // 64 + 1), np.uint64)
         np.bitwise_or.at(self._bitmaps, (sets[shared], bits // 64), np.uint64(1) << bits % 64)
 
     def jaccard(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        """The exact similarity of each pair of sets."""
+        """The exact similarity of each pair of sets. A set must not be paired with itself."""
         common = np.zeros(len(a), np.int64)
         step = max(1, _WORDS_AT_ONCE // self._bitmaps.shape[1])
         for start in range(0, len(a), step):
             some = slice(start, start + step)
             both = self._bitmaps[a[some]] & self._bitmaps[b[some]]
             common[some] = np.bitwise_count(both).sum(axis=1)
-        return common / (self._sizes[a] + self._sizes[b] - common)
+        return common / (self.sizes[a] + self.sizes[b] - common)
+
+    def overlap_with_majority(self, voters: np.ndarray) -> tuple[int, np.ndarray]:
+        """How many shingles most ``voters`` share with each other, and how many each set has."""
+        votes = sum(np.unpackbits(row.view(np.uint8)).astype(int) for row in self._bitmaps[voters])
+        chosen = votes > max(len(voters) // 2, 1)
+        held = np.bitwise_count(self._bitmaps & np.packbits(chosen).view(np.uint64))
+        return int(chosen.sum()), held.sum(axis=1, dtype=np.int64)

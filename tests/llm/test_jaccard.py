@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from rollbook.llm import minhash, queries, sql
+from rollbook.llm import crowds, minhash, queries, sql
 from rollbook.llm.jaccard import JaccardJoin
 from tests.compare import assert_matches_sql, assert_rows
 from tests.llm.corpus import documents, prose
@@ -55,6 +55,47 @@ def test_classes_and_links_whatever_the_blocks(spark, join):
     assert_rows(join.classes(documents(spark, corpus())), brute_force(corpus(), 0.8))
 
 
+def crowded_corpus() -> list[str]:
+    """Two overlapping groups of close and distant near copies, some of them repeated."""
+    random = Random(5)
+    first = prose(random, 250)
+    originals = [first] * 150 + [edited(random, first, 6)] * 60
+    texts = [edited(random, text, random.choice([1, 1, 1, 2, 2, 3, 5, 9])) for text in originals]
+    return texts + texts[:20]
+
+
+def test_crowds_change_neither_links_nor_representatives(spark):
+    docs, expected = documents(spark, crowded_corpus()), brute_force(crowded_corpus(), 0.8)
+    join = JaccardJoin(block_texts=20)
+    assert_rows(join.classes(docs), expected)
+    assert_rows(join.representatives(docs).select("doc_id"), list({(row[1],) for row in expected}))
+
+
+@pytest.mark.parametrize("jurors", [1, 2, 5, crowds.JURORS])
+def test_whoever_passes_a_jury_really_belongs_together(jurors):
+    texts, jury = crowded_corpus(), np.arange(jurors)
+    sets = minhash.ShingleSets(*minhash.shingles(pa.array(texts), 5))
+    similar = [texts[place] for place in np.flatnonzero(crowds.all_similar(sets, jury, 0.8))]
+    connected = [texts[place] for place in np.flatnonzero(crowds.all_connected(sets, jury, 0.8))]
+    assert all(links == len(similar) - 1 for _, _, links in brute_force(similar, 0.8))
+    assert {class_id for _, class_id, _ in brute_force(connected, 0.8)} == {0}
+    if jurors == crowds.JURORS:
+        assert 90 < len(similar) < len(connected)
+
+
+def test_a_crowd_without_outsiders_needs_no_tiles(spark, monkeypatch):
+    original, verify, tiled = prose(Random(6), 200), JaccardJoin._verify, []
+
+    def counting(self, members, candidates):
+        tiled.append(members.count())
+        return verify(self, members, candidates)
+
+    monkeypatch.setattr(JaccardJoin, "_verify", counting)
+    docs = documents(spark, [f"{original} page{number}" for number in range(3000)])
+    assert_rows(JaccardJoin().classes(docs), [(number, 0, 2999) for number in range(3000)])
+    assert tiled == [0]
+
+
 def test_prefixes_are_shortened_until_weak_links_are_found_too(spark):
     assert minhash.chance_to_meet(0.5, minhash.DIGITS) < 0.25
     found = JaccardJoin(threshold=0.5).classes(documents(spark, corpus()))
