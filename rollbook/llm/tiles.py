@@ -55,9 +55,11 @@ def pair_products(
 
 
 def best_per_tile(
-    vectors: DataFrame, index: Callable[
-        [np.ndarray], Search
-    ], k: int, score_type: str, tiling: Tiling
+    vectors: DataFrame,
+    index: Callable[[np.ndarray], Search],
+    k: int,
+    score_type: str,
+    tiling: Tiling,
 ) -> DataFrame:
     """Each query's ``k`` best candidates in each tile, best first and ties by id.
 

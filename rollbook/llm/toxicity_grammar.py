@@ -97,10 +97,10 @@ def _threat(intended: bool, symbol: Symbol) -> Arc:
 
 def _target(state: str, symbol: Symbol) -> Arc:
     """Abuse or a curse after the person addressed is an attack, and so is a menace before them."""
+    if (state, symbol) == ("menace", Symbol.PERSON):
+        return "addressed", Symbol.ATTACK, THREATENED
     if symbol == Symbol.PERSON:
-        return ("addressed", Symbol.ATTACK, THREATENED) if state == "menace" else (
-            "addressed", symbol, 1
-        )
+        return "addressed", symbol, 1
     if symbol == Symbol.MENACE:
         return "menace", Symbol.LINK, 1
     if state in ("addressed", "nearby") and symbol in (Symbol.ABUSE, Symbol.CURSE):
