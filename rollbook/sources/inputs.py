@@ -59,9 +59,8 @@ def read_input(
         return Input(source, rows.select(F.col(POSITION).cast("bigint"), *others), was_numbered)
     if ending not in (inbox.CSV, inbox.XLSX):
         raise InputError(f"The input must end in .parquet, .csv or .xlsx: {path}.")
-    header, records = (
-        read_records if ending == inbox.CSV else _read_workbook
-    )(spark, path, scratch)
+    read = read_records if ending == inbox.CSV else _read_workbook
+    header, records = read(spark, path, scratch)
     return _typed_input(_checked_source(header, source), header, records)
 
 
