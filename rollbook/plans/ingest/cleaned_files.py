@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.schemas import EXTRAS, POSITION, SOURCES, Table
-from rollbook.sources import filesystem
-from rollbook.sources.csv_files import write_each
+from rollbook.sources.csv_files import read_each, write_each
 from rollbook.sources.inbox import CSV, extra_headings, open_files
 from rollbook.sources.tables import union_all
 
@@ -50,13 +49,7 @@ class CleanedFiles:
 
         An empty field is null. ``extras`` lists the other fields as ``heading=value;...``.
         """
-        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        found = reader.load(filesystem.glob(self.spark, filesystem.literal_pattern(self.path)))
-        digest = F.regexp_extract("path", r"input_md5=(\w+)/[^/]+\z", 1)
-        listed = found.select(
-            "content", F.col("path").alias("file_path"), digest.alias("input_md5")
-        )
-        opened = open_files(listed.join(entries, "input_md5"), [CSV])
+        opened = open_files(read_each(entries, "input_md5", self.path), [CSV])
 
         def per_source(value: Callable[[Table], object]) -> Column:
             return F.coalesce(

@@ -1,4 +1,4 @@
-"""Exports, written and read back by Spark's own CSV source.
+"""Exports as CSV, of a whole table or with one file per key, and the ways to read them back.
 
 The dialect is the usual one: UTF-8, commas, a header in every file, quotes doubled inside quoted
 fields, and backslashes as plain text.
@@ -7,12 +7,13 @@ fields, and backslashes as plain text.
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rollbook.functions.columns import quoted
 from rollbook.schemas import POSITION
+from rollbook.sources import filesystem, mounted_files
 from rollbook.workspace import run_together, staged
 
 _DIALECT = {
@@ -59,18 +60,62 @@ def write_each(records: DataFrame, key: str, path: str, keep_others: bool = Fals
 
     ``records`` has the key, a position and text ``fields``. A key's first record is its header, and
     all of them have equally many fields and fit one task. The whole export is replaced, unless
-    ``keep_others``. Spark's writer takes a fixed number of columns, so it runs once per width.
+    ``keep_others``.
     """
+    spark = records.sparkSession
+    root = filesystem.mounted_path(spark, path)
+    if root is None or not keep_others:
+        _write_partitions(records, key, path, keep_others)
+        return
+
+    name = F.col(key).cast("string").alias(key)
+    lines = records.select(name, POSITION, _line(F.col("fields")).cast("binary").alias("line"))
+    ordered = _by_key(lines, key).sortWithinPartitions(key, POSITION).drop(POSITION)
+    unwritten = mounted_files.write_lines(ordered, key, root)
+    with staged(unwritten, "unwritten") as keys:
+        if not keys.isEmpty():
+            _write_partitions(records.join(keys, key, "left_semi"), key, path, keep_others)
+
+
+def read_each(entries: DataFrame, key: str, path: str) -> DataFrame:
+    """Each entry with a file from :func:`write_each`, and its ``file_path`` and ``content``."""
+    spark = entries.sparkSession
+    if root := filesystem.mounted_path(spark, path):
+        return mounted_files.read_files(_by_key(entries, key), key, root)
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    found = reader.load(filesystem.glob(spark, filesystem.literal_pattern(path)))
+    value = F.regexp_extract("path", rf"{key}=([^/]+)/[^/]+\z", 1)
+    files = found.select(value.alias(key), F.col("path").alias("file_path"), "content")
+    return entries.join(files, key)
+
+
+def _by_key(rows: DataFrame, key: str) -> DataFrame:
+    # Left to itself Spark would go by bytes, and give thousands of small files to one task.
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
+
+
+def _line(fields: Column) -> Column:
+    """Text fields as a line of CSV. A leading ``#`` is quoted, or it might pass for a comment."""
+
+    def written(field: Column, index: Column) -> Column:
+        is_special = field.rlike(r'[",\r\n]') | ((index == 0) & field.startswith("#"))
+        in_quotes = F.concat(F.lit('"'), F.replace(field, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(is_special, in_quotes).otherwise(field)
+
+    # Most records need no quotes, and one look at all their text shows that.
+    needs_care = F.array_join(fields, "").rlike(r'[",\r\n#]')
+    safe = F.when(needs_care, F.transform(fields, written)).otherwise(fields)
+    return F.concat(F.array_join(safe, ",", ""), F.lit("\n"))
+
+
+def _write_partitions(records: DataFrame, key: str, path: str, keep_others: bool) -> None:
+    """Write by Spark's own writer. It takes a fixed number of columns, so runs once per width."""
     spark, width = records.sparkSession, F.col("width")
     options = {**_DIALECT, "header": False, "emptyValue": "", "lineSep": "\n"}
-    # Left to itself Spark would go by bytes, and give thousands of small files to one task.
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def write(rows: DataFrame, columns: int, mode: str) -> None:
         fields = (F.col("fields")[place] for place in range(columns))
-        ordered = rows.repartition(tasks, key).sortWithinPartitions(key, POSITION).select(
-            key, *fields
-        )
+        ordered = _by_key(rows, key).sortWithinPartitions(key, POSITION).select(key, *fields)
         writer = ordered.write.mode("overwrite").partitionBy(key)
         writer.options(**options, partitionOverwriteMode=mode).csv(path)
 

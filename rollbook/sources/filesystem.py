@@ -44,6 +44,13 @@ def lies_in(spark: SparkSession, path: str, folder: str) -> bool:
     return in_full(path).startswith(in_full(folder))
 
 
+def mounted_path(spark: SparkSession, path: str) -> str | None:
+    """The path as the operating system knows it, or None if only Hadoop can reach its storage."""
+    storage, location = _locate(spark, path)
+    address = storage.makeQualified(location).toUri()
+    return address.getPath() if address.getScheme() == "file" else None
+
+
 def is_one_split(spark: SparkSession, pattern: str) -> bool:
     """Whether the pattern names a single file that is no larger than what Spark gives one task."""
     storage, location = _locate(spark, pattern)
