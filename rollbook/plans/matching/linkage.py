@@ -1,16 +1,18 @@
 """Which fellow ids are one person, judged by names, places and contacts together.
 
 A shared phone alone may be a household, and a shared name alone a coincidence, so a model weighs
-the evidence. It judges every pair of ids, yet no pair is ever formed. Ids that agree in certain
+the evidence. It judges every pair of ids, yet forms few of them. Ids that agree in certain
 respects have the same key, and a key with n ids stands for n(n-1)/2 such pairs. The model is fitted
-to those numbers, and then all ids that share the key of a pattern it accepts are linked.
+to those numbers, and then all ids that share the key of a pattern it accepts are linked. Only the
+holders of a rare contact are compared directly, which moves each once instead of once per pattern.
 
 No contact is discarded. Contacts are put in tiers by how many ids hold them, and the model learns
 how much sharing one of each tier says: a lot for a private phone, next to nothing for a help desk.
 """
 
 from collections.abc import Sequence
-from functools import partial
+from functools import partial, reduce
+from operator import and_
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,6 +30,9 @@ from rollbook.workspace import Scratch, run_together, stage
 
 MATCH_THRESHOLD = 0.9
 
+# How many tiers are compared directly. Up to a hundred holders make under fifty pairs for each.
+_PAIRED_TIERS = 2
+
 # Rows of the roster were written before the programme, answers during it, and updates after it.
 _BEFORE, _DURING, _AFTER = range(3)
 
@@ -128,23 +133,57 @@ def count_pairs(profiles: DataFrame, patterns: Sequence[match_model.Pattern]) ->
     return pairs
 
 
+def _compared(sharers: DataFrame) -> DataFrame:
+    """Each pair of holders of a contact, with the level of agreement that each field reaches."""
+
+    def level(field: str) -> Column:
+        one, other = F.col(f"a.{field}"), F.col(f"b.{field}")
+        return F.when(one[2] == other[2], 2).when(one[1] == other[1], 1).otherwise(0).alias(field)
+
+    pairs = sharers.alias("a").join(sharers.alias("b"), "contact").where("a.node < b.node")
+    ends = (F.col(f"{side}.node").alias(f"node_{side}") for side in "ab")
+    return pairs.select("contact", *ends, *map(level, _FIELDS))
+
+
+def count_compared(sharers: DataFrame) -> np.ndarray:
+    """Like :func:`count_pairs` for every pattern, where each contact has few holders."""
+    pairs = np.zeros(match_model.SHAPE)
+    for *levels, number in _compared(sharers).groupBy(*_FIELDS).count().collect():
+        pairs[tuple(slice(level + 1) for level in levels)] += number
+    return pairs
+
+
+def _compared_links(sharers: DataFrame, patterns: Sequence[match_model.Pattern]) -> DataFrame:
+    """Under each pattern, link each holder of a contact to the lowest one that agrees that far."""
+
+    def lowest(pattern: match_model.Pattern) -> Column:
+        agrees = reduce(and_, (F.col(field) >= level for field, level in zip(_FIELDS, pattern)))
+        return F.min(F.when(agrees, F.col("node_a")))
+
+    partners = F.array_distinct(F.array_compact(F.array(*map(lowest, patterns))))
+    holders = _compared(sharers).groupBy("contact", "node_b").agg(partners.alias("partners"))
+    return holders.select(F.explode("partners").alias("node_a"), "node_b")
+
+
 def find_links(profiles: DataFrame, sharers: DataFrame, threshold: float) -> DataFrame:
     """Links that connect any two ids that are one person with at least that probability."""
     (last_tier,) = sharers.agg(F.max("tier")).first()
     groups = [sharers.where(F.col("tier") == tier) for tier in range((last_tier or 0) + 1)]
     everyone = profiles.withColumn("contact", F.lit(""))
-    counting = [partial(count_pairs, ids, match_model.EVERY_PATTERN) for ids in groups]
+    rare, common = groups[:_PAIRED_TIERS], groups[_PAIRED_TIERS:]
+    counting = [partial(count_compared, ids) for ids in rare]
+    counting += [partial(count_pairs, ids, match_model.EVERY_PATTERN) for ids in common]
     counting.append(partial(count_pairs, everyone, match_model.POPULATION_PATTERNS))
     *by_tier, overall = run_together(profiles.sparkSession, counting)
-    keyed = union_all(
-        _keyed(ids, match_model.weakest_accepted(chances, threshold))
-        for ids, chances in zip(
-            [*groups, everyone], match_model.match_probabilities(overall, by_tier)
-        )
-    )
+    accepted = [
+        match_model.weakest_accepted(chances, threshold)
+        for chances in match_model.match_probabilities(overall, by_tier)
+    ]
+    direct = [_compared_links(ids, patterns) for ids, patterns in zip(rare, accepted) if patterns]
+    keyed = union_all(map(_keyed, [*common, everyone], accepted[len(rare) :]))
     lowest = F.min("node").alias("node_a")
     linked = with_group_totals(keyed, ["pattern", "key"], lowest, spread_by=["node"])
-    return linked.select("node_a", F.col("node").alias("node_b"))
+    return union_all([*direct, linked.select("node_a", F.col("node").alias("node_b"))])
 
 
 def link_fellows(

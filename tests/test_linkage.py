@@ -11,7 +11,7 @@ from rollbook.plans.matching import linkage, match_model
 from rollbook.schemas import ROSTER, ROSTER_UPDATES
 from rollbook.sources.tables import read_tables
 from tests.builders import fid, write_tables
-from tests.compare import assert_rows
+from tests.compare import assert_rows, rows_of
 
 HELP_DESK = "08000000000"
 
@@ -122,9 +122,32 @@ def test_group_counts_equal_comparing_every_pair(spark, awkward_dir):
             expected[pattern] += all(a is not None and a == b for a, b in values)
     everyone = profiles.selectExpr("*", "'' AS contact")
     assert (linkage.count_pairs(everyone, match_model.EVERY_PATTERN) == expected).all()
+    assert (linkage.count_compared(everyone) == expected).all()
 
 
 def test_a_pattern_is_accepted_only_with_all_that_agree_more():
     chances = np.zeros(match_model.SHAPE)
     chances[2, 1:, :] = chances[1:, 2, 2] = chances[0, 0, 1] = 1
     assert match_model.weakest_accepted(chances, 0.9) == [(1, 2, 2), (2, 1, 0)]
+
+
+def test_rare_contacts_give_the_same_links_without_a_copy_per_pattern(
+    spark, population_dir, scratch, monkeypatch
+):
+    def links() -> set[tuple]:
+        return set(rows_of(linkage.find_links(profiles, sharers, 0.9).where("node_a != node_b")))
+
+    def watched(ids, patterns):
+        copied.append(ids.where("contact != ''").count())
+        return keyed(ids, patterns)
+
+    tables = read_tables(spark, population_dir, ROSTER, ROSTER_UPDATES)
+    profiles = scratch.stage(linkage.build_profiles(*tables), "profiles")
+    homes = profiles.selectExpr("*", "concat('home ', node % 900) AS contact", "0 AS tier")
+    offices = profiles.selectExpr("*", "concat('office ', node % 60) AS contact", "1 AS tier")
+    sharers, copied, keyed = homes.union(offices), [], linkage._keyed
+    monkeypatch.setattr(linkage, "_keyed", watched)
+    direct = links()
+    assert direct and not any(copied)
+    monkeypatch.setattr(linkage, "_PAIRED_TIERS", 0)
+    assert links() == direct and any(copied)
