@@ -64,7 +64,7 @@ def write_each(records: DataFrame, key: str, path: str, keep_others: bool = Fals
     """
     spark = records.sparkSession
     root = filesystem.mounted_path(spark, path)
-    if root is None or not keep_others:
+    if root is None:
         _write_partitions(records, key, path, keep_others)
         return
 
@@ -72,9 +72,14 @@ def write_each(records: DataFrame, key: str, path: str, keep_others: bool = Fals
     lines = records.select(name, POSITION, _line(F.col("fields")).cast("binary").alias("line"))
     ordered = _by_key(lines, key).sortWithinPartitions(key, POSITION).drop(POSITION)
     unwritten = mounted_files.write_lines(ordered, key, root)
-    with staged(unwritten, "unwritten") as keys:
-        if not keys.isEmpty():
-            _write_partitions(records.join(keys, key, "left_semi"), key, path, keep_others)
+    if keep_others:
+        with staged(unwritten, "unwritten") as keys:
+            if not keys.isEmpty():
+                _write_partitions(records.join(keys, key, "left_semi"), key, path, keep_others)
+    else:
+        # The tasks run within the overwrite: after the earlier export, before the mark of success.
+        writer = unwritten.write.mode("overwrite").partitionBy(key)
+        writer.option("partitionOverwriteMode", "static").csv(path)
 
 
 def read_each(entries: DataFrame, key: str, path: str) -> DataFrame:

@@ -41,7 +41,7 @@ def write_lines(lines: DataFrame, key: str, root: str) -> DataFrame:
         )
         for value, group in groupby(rows, itemgetter(0)):
             folder = _folder(root, key, value)
-            if others := set(_data_files(folder)) - {_FILE_NAME}:
+            if others := set(_make_or_list(folder)) - {_FILE_NAME}:
                 values = pa.array([value], pa.string())
                 yield pa.record_batch({key: values, "other_files": [len(others)]})
             else:
@@ -89,8 +89,16 @@ def _data_files(folder: str) -> list[str]:
         return []
 
 
+def _make_or_list(folder: str) -> list[str]:
+    """Make the folder, or list it if it exists. Looking first would queue twice for its parent."""
+    try:
+        os.makedirs(folder)
+    except FileExistsError:
+        return _data_files(folder)
+    return []
+
+
 def _write_whole(folder: str, lines: Iterable[bytes]) -> None:
-    os.makedirs(folder, exist_ok=True)
     # Readers pass over hidden files, so a task that stops halfway shows them nothing.
     unfinished = f"{folder}/.{uuid.uuid4().hex}.tmp"
     with open(unfinished, "xb") as file:

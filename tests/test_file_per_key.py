@@ -4,11 +4,13 @@ from itertools import product
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from rollbook.plans.ingest.cleaned_files import CleanedFiles
-from rollbook.schemas import SURVEY
+from rollbook.plans.ingest.roster_files import clean_each_roster
+from rollbook.schemas import INBOX, ROSTER, SURVEY
 from rollbook.sources import csv_files, filesystem
-from tests.builders import csv_bytes, fid
+from tests.builders import csv_bytes, fid, frame
 from tests.compare import assert_rows
 
 
@@ -62,3 +64,20 @@ def test_a_file_is_replaced_however_it_was_written(spark, tmp_path, monkeypatch)
     assert_rows(stored(), expected)
     as_remote_storage(monkeypatch)
     assert_rows(stored(), expected)
+
+
+def test_rosters_of_all_widths_replace_the_last_export_in_one_pass(spark, tmp_path, monkeypatch):
+    def counted(writer, path):
+        passes.append(path)
+        to_csv(writer, path)
+
+    export = tmp_path / "rosters"
+    write(spark, export, {"earlier": [["gone"]]})
+    headers = [[*ROSTER.required, *extras] for extras in ("", "a", "ab")]
+    inbox = frame(spark, INBOX, [{"content": csv_bytes([names, [fid(2)]])} for names in headers])
+    passes, to_csv = [], DataFrameWriter.csv
+    monkeypatch.setattr(DataFrameWriter, "csv", counted)
+    clean_each_roster(inbox, str(tmp_path))
+    lines = [(name, content.count(b"\n")) for name, content in contents(export)]
+    assert lines == [(f"file_id={number}", 2) for number in (1, 2, 3)]
+    assert len(passes) == 1 and (export / "_SUCCESS").exists()
